@@ -1,5 +1,6 @@
 """Null and dangling references, and the report rows that they cost."""
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.marks import total
 from rollbook.operators.joins import flag_found
+from rollbook.operators.layout import literal_table
 from rollbook.plans.extracts import with_subject_and_program
 from rollbook.sources.tables import Source, open_tables
 
@@ -59,7 +61,8 @@ def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     listed = [(table, column) for table, columns in REFERENCES.items() for column in columns]
-    return spark.createDataFrame(listed, reference).join(counts, reference, "left").fillna(0)
+    all_references = literal_table(spark, listed, "table_name string, column_name string")
+    return all_references.join(counts, reference, "left").fillna(0)
 
 
 def calendar_dropped_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,5 +91,5 @@ def calendar_dropped_rows(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _union(parts) -> DataFrame:
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)

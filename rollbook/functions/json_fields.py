@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def json_object(text: str, fields: str) -> Column:
@@ -12,27 +12,30 @@ def json_object(text: str, fields: str) -> Column:
     ``from_json`` alone would ignore whatever follows the first value, so the text is parsed as the
     first of two array items: then trailing text is a syntax error or a third item.
     """
-    padded = F.concat(F.lit("[["), F.col(text), F.lit(",null]]"))
-    parsed = F.from_json(padded, f"array<array<struct<{fields}>>>", _STRICT_JSON)
-    return F.get(F.get(F.filter(parsed, lambda items: F.size(items) == 2), 0), 0)
+    padded = f"'[[' || {text} || ',null]]'"
+    parsed = f"from_json({padded}, 'array<array<struct<{fields}>>>', {_STRICT_JSON})"
+    return F.expr(f"get(get(filter({parsed}, items -> size(items) = 2), 0), 0)")
 
 
-def is_blank_id(value: Column) -> Column:
-    """Whether a variant is missing, null, empty text or the number zero."""
-    return F.coalesce(F.to_json(value).isin("null", '""', "0", "0.0", "-0.0"), F.lit(True))
+def is_blank_id(variant: str, *wildcards: str) -> Column:
+    """Whether a variant is missing, null, the number zero, empty text or one of the wildcards."""
+    blanks = ["null", "0", "0.0", "-0.0", *(f'"{text}"' for text in ("", *wildcards))]
+    return F.expr(f"coalesce(to_json({variant}), 'null') IN {tuple(blanks)}")
 
 
-def id_value(value: Column) -> Column:
+def id_value(variant: str) -> Column:
     """A variant's 64-bit integer, given as a number or a string of digits; otherwise null."""
-    kind = F.schema_of_variant(value)
-    text = value.try_cast("string")
-    is_integer = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(r"\A[0-9]+\z"))
-    return F.when(is_integer, text.try_cast("bigint"))
+    return F.expr(
+        rf"""CASE WHEN schema_of_variant({variant}) = 'BIGINT'
+                    OR to_json({variant}) RLIKE r'\A"[0-9]+"\z'
+                  THEN try_cast(try_cast({variant} AS string) AS bigint) END"""
+    )
 
 
-def leading_day(text: Column) -> Column:
+def leading_day(text: str) -> Column:
     """The real ``yyyy-MM-dd`` day that the text starts with, or null.
 
     Time and offset are left unread, because converting them could shift the day.
     """
-    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+    day = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    return F.expr(f"try_cast(regexp_extract({text}, r'{day}', 0) AS date)")

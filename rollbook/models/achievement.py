@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.analytics.facts import of_known_students, scored_results, with_grade
@@ -10,7 +10,7 @@ from rollbook.analytics.growth import PAIR, pre_post_growth
 from rollbook.functions.days import day_of
 from rollbook.models.fitting import NotConverged, fit_linear
 from rollbook.sources.tables import Source, open_tables
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_measuring
 
 
 def ability_difficulty_fit(
@@ -111,7 +111,5 @@ def _refit_tests(cells: DataFrame) -> tuple[DataFrame, float]:
         F.max("effect").alias("before"),
         (shortfall / (F.sum("results") + 1)).alias("effect"),
     )
-    moves = Observation()
-    largest = F.max(F.abs(F.col("effect") - F.col("before"))).alias("largest")
-    tests = materialize(refitted.observe(moves, largest).drop("before"))
-    return tests, moves.get.get("largest") or 0.0
+    tests, moves = materialize_measuring(refitted, largest=F.expr("max(abs(effect - before))"))
+    return tests.drop("before"), moves["largest"] or 0.0

@@ -1,6 +1,6 @@
 """Each tutor's contribution to their students' growth."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.analytics.growth import PAIR, minutes_between_tests, pre_post_growth
@@ -8,7 +8,7 @@ from rollbook.models.fitting import NotConverged, fit_linear
 from rollbook.operators.joins import join_groups
 from rollbook.plans.extracts import look_up
 from rollbook.sources.tables import Source, open_tables
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_measuring
 
 # Imagined average pairs that draw the effect of a program or tutor with few pairs towards zero.
 PRIOR_PAIRS = 10.0
@@ -91,6 +91,5 @@ def _sweep(shares: DataFrame, effects: DataFrame) -> tuple[DataFrame, float]:
             F.abs(step).alias("step"),
         )
     )
-    steps = Observation()
-    effects = materialize(stepped.observe(steps, F.max("step").alias("largest")).drop("step"))
-    return effects, steps.get.get("largest") or 0.0
+    effects, steps = materialize_measuring(stepped, largest=F.max("step"))
+    return effects.drop("step"), steps["largest"] or 0.0

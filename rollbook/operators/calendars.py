@@ -4,6 +4,9 @@ A calendar row carries ``first_day``, ``last_day`` and ``day_cells``: one cell p
 range, joined by ``|``. This form has a fixed schema, so calendars of different ranges fit in one
 table, and building it costs work per marked day rather than per day of the range. It is spread
 into one column per day only at the end.
+
+Calendars are put together from strips. A ``strip`` is the text of the days from ``strip_start`` to
+``strip_end``; the shortest one is a single mark.
 """
 
 from collections.abc import Sequence
@@ -12,6 +15,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.marks import MARK_SEPARATOR
+
 CELL_SEPARATOR = "|"
 CALENDAR_COLUMNS = ("first_day", "last_day", "day_cells")
 
@@ -32,30 +37,36 @@ def day_spine(bounds: DataFrame) -> DataFrame:
     return bounds.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
 
 
-def join_cells(cells: DataFrame, keys: Sequence[str], fill: str, *totals: Column) -> DataFrame:
-    """Reduce rows of ``keys``, ``day`` and ``cell``, at most one per day, to one row per key.
+def as_strips(rows: DataFrame, day: Column, marks: Column) -> DataFrame:
+    """Make each row a strip of one day."""
+    return rows.withColumns({"strip_start": day, "strip_end": day, "strip": marks})
 
-    ``strip`` runs from the key's own first marked day, ``strip_start``, to its last, ``strip_end``,
-    with ``fill`` on the days between that have no cell. Undated rows count only in ``totals``.
-    """
-    marked = F.when(F.col("day").isNotNull(), F.struct("day", "cell"))
-    entries = F.col("_entries")
 
-    def after_gap(entry: Column, index: Column) -> Column:
-        gap = F.datediff(entry["day"], F.get(entries, index - 1)["day"]) - 1
-        return F.concat(_fills_before(fill, F.coalesce(gap, F.lit(0))), entry["cell"])
+def merge_strips(
+    strips: DataFrame, keys: Sequence[str], fill: str, *totals: Column, order: Sequence[str] = ()
+) -> DataFrame:
+    """Join the strips of each key into one, with ``fill`` on the days between them.
 
+    Strips of the same day share a cell, in the given ``order``. Undated ones count only in the
+    aggregates ``totals``.
+    """
+    piece = F.struct("strip_start", *order, "strip_end", "strip")
+    dated = F.collect_list(F.when(F.expr("strip_start IS NOT NULL"), piece))
+    gap = "datediff(piece.strip_start, get(_pieces, i - 1).strip_end)"
+    joint = (
+        f"CASE WHEN i = 0 THEN '' WHEN {gap} = 0 THEN '{MARK_SEPARATOR}'"
+        f" ELSE '{CELL_SEPARATOR}' || repeat(_filled, {gap} - 1) END"
+    )
+    merged = {
+        "strip_start": "get(_pieces, 0).strip_start",
+        "strip_end": "try_element_at(_pieces, -1).strip_end",
+        "strip": f"array_join(transform(_pieces, (piece, i) -> {joint} || piece.strip), '')",
+    }
     return (
-        cells.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(marked)).alias("_entries"), *totals)
-        .withColumns(
-            {
-                "strip_start": F.get(entries, 0)["day"],
-                "strip_end": F.get(entries, F.size(entries) - 1)["day"],
-                "strip": F.array_join(F.transform(entries, after_gap), CELL_SEPARATOR),
-            }
-        )
-        .drop("_entries")
+        strips.groupBy(*keys)
+        .agg(F.sort_array(dated).alias("_pieces"), _filled_cell(fill).alias("_filled"), *totals)
+        .withColumns({name: F.expr(text) for name, text in merged.items()})
+        .drop("_pieces", "_filled")
     )
 
 
@@ -68,7 +79,7 @@ def pad_to_range(strips: DataFrame, bounds: DataFrame, by: Sequence[str], fill:
         whole_range = bounds.select(F.struct("first_day", "last_day")).scalar()
         ranged = strips.withColumn("_range", whole_range).select("*", "_range.*")
     day_cells = F.concat(
-        _fills_before(fill, F.datediff("strip_start", "first_day")),
+        F.repeat(_filled_cell(fill), F.datediff("strip_start", "first_day")),
         F.col("strip"),
         F.repeat(F.lit(CELL_SEPARATOR + fill), F.datediff("last_day", "strip_end")),
     )
@@ -90,7 +101,7 @@ def widen(calendars: DataFrame, day_range: DayRange | None = None) -> DataFrame:
     return calendars.withColumn("_cells", cells).selectExpr(*kept, *days)
 
 
-def _fills_before(fill: str, days: Column) -> Column:
+def _filled_cell(fill: str) -> Column:
     if CELL_SEPARATOR in fill:
         raise ValueError(f"A fill mark cannot contain {CELL_SEPARATOR!r}.")
-    return F.repeat(F.lit(fill + CELL_SEPARATOR), days)
+    return F.lit(fill + CELL_SEPARATOR)

@@ -1,12 +1,17 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_measuring
+
+# A task looks at about this many links at a time, which bounds its memory.
+LINKS_PER_STEP = 500_000
 
 
 def link_to_smallest(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -16,47 +21,62 @@ def link_to_smallest(members: DataFrame, group: Sequence[str], node: str) -> Dat
     return members.join(shared, list(group)).select("a", F.col(node).alias("b"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> DataFrame:
     """The ``component`` (its smallest node) and its ``size`` for each linked ``node``.
 
-    In every pass each node moves to the neighbour, or itself, that draws the lowest hash, and the
-    links follow. The graph loses a steady share of its nodes each time whatever its shape, so even
-    one long chain needs only logarithmically many passes. A hub costs nothing extra, because its
-    neighbours are only ever reduced to a minimum.
+    In every pass all nodes draw a hash. Each moves to the node with the lowest draw that a task
+    can see it connected to, and the links follow. A task sees at least both ends of a link, so the
+    graph loses a steady share of its nodes whatever its shape, and even one long chain needs only
+    logarithmically many passes. A hub's links stay spread over the tasks.
     """
     moves = []
-    remaining = _distinct_links(links)
+    remaining, _ = _distinct_links(links)
     for seed in count():
-        move = _choose_leaders(remaining, seed)
+        move = _choose_leaders(remaining, seed, links_per_step)
         moves.append(move)
-        remaining = _distinct_links(_follow(_follow(remaining, "a", move), "b", move))
-        if remaining.isEmpty():
+        remaining, left = _distinct_links(_follow(_follow(remaining, "a", move), "b", move))
+        if not left:
             break
 
     # Composing from the last pass backwards keeps every join as small as its own pass.
     leaders = moves.pop()
     for move in reversed(moves):
-        leaders = _follow(move, "leader", leaders)
-    leaders = materialize(leaders)
+        leaders = materialize(_follow(move, "leader", leaders))
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return leaders.join(components, "leader").select("node", "component", "size")
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a <> b")
+    stored, measured = materialize_measuring(ordered.distinct(), links=F.count("*"))
+    return stored, measured["links"] or 0
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``leader`` with the lowest hash among itself and its neighbours."""
-    draw_a, draw_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
-    offers = links.select(
-        F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        F.least(draw_a, draw_b).alias("draw"),
-        F.explode(F.array("a", "b")).alias("node"),
-    )
+def _choose_leaders(links: DataFrame, seed: int, links_per_step: int) -> DataFrame:
+    """For each ``node``, the ``leader`` with the lowest draw among those that tasks offer it."""
+
+    def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first in batches:
+            step = pd.concat([first, *islice(batches, links_per_step // max(len(first), 1))])
+            ends = np.concatenate([step["a"], step["b"]])
+            draws = np.concatenate([step["draw_a"], step["draw_b"]])
+            # The hash is one-to-one on 64-bit ids, so nodes can be numbered by their draws.
+            draws, first_seen, numbers = np.unique(draws, return_index=True, return_inverse=True)
+            one, other = numbers.reshape(2, -1)
+            root = np.arange(len(draws))
+            while (root[one] != root[other]).any():
+                lower, higher = np.sort([root[one], root[other]], axis=0)
+                np.minimum.at(root, higher, lower)
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends[first_seen]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[root], "draw": draws[root]})
+
+    offers = links.selectExpr(
+        "a", "b", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b"
+    ).mapInPandas(offer_leaders, "node bigint, leader bigint, draw bigint")
     return materialize(offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader")))
 
 

@@ -8,11 +8,9 @@ the scan.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from rollbook.functions.days import day_of
-
 SCOPE_FIELDS = ("location_id", "program_id", "semester_id")
 ID_FIELDS = (*SCOPE_FIELDS, "subject_id")
 DATE_FIELDS = ("date_from", "date_to")
@@ -34,6 +32,10 @@ class ReportFilter:
     date_from: date | None = None
     date_to: date | None = None
 
+    @classmethod
+    def of_request(cls, request: Row) -> "ReportFilter":
+        return cls(**{field: request[field] for field in FILTER_FIELDS})
+
     def columns(self) -> dict[str, Column]:
         """The wanted values as constant columns."""
         values = {field: getattr(self, field) for field in FILTER_FIELDS}
@@ -51,29 +53,26 @@ def wanted(field: str) -> Column:
     return F.col(WANTED[field])
 
 
-def has_wanted(field: str) -> Column:
-    """The row's own ``field`` equals the wanted id, or none is wanted."""
-    return wanted(field).isNull() | (F.col(field) == wanted(field))
-
-
-def in_scope() -> Column:
-    """The row belongs to the wanted location, program and semester."""
-    location, program, semester = map(has_wanted, SCOPE_FIELDS)
-    return location & program & semester
+def has_wanted(*fields: str) -> Column:
+    """For each field, the row's own id equals the wanted one, or none is wanted."""
+    tests = [f"({WANTED[field]} IS NULL OR {field} = {WANTED[field]})" for field in fields]
+    return F.expr(" AND ".join(tests))
 
 
-def in_period(first_day: Column, last_day: Column) -> Column:
+def in_period(first_day: str, last_day: str) -> Column:
     """The days from first to last overlap the wanted ones. Reversed bounds match nothing."""
-    start, end = map(wanted, DATE_FIELDS)
-    ends_late_enough = end.isNull() | ((first_day <= end) & (start <= end))
-    return start.isNull() | ((last_day >= start) & ends_late_enough)
+    start, end = (WANTED[field] for field in DATE_FIELDS)
+    ends_late_enough = f"{end} IS NULL OR ({first_day} <= {end} AND {start} <= {end})"
+    return F.expr(f"{start} IS NULL OR ({last_day} >= {start} AND ({ends_late_enough}))")
 
 
 def selects_session() -> Column:
     """The session is in scope and in period. Its subject is tested separately."""
-    return in_scope() & in_period(day_of(), day_of())
+    day = "CAST(session_date AS date)"
+    return has_wanted(*SCOPE_FIELDS) & in_period(day, day)
 
 
 def is_filtered() -> Column:
     """At least one filter is set. Tutor reports select nothing otherwise."""
-    return F.coalesce(*map(wanted, ID_FIELDS)).isNotNull() | wanted("date_from").isNotNull()
+    fields = (*ID_FIELDS, "date_from")
+    return F.expr(" OR ".join(f"{WANTED[field]} IS NOT NULL" for field in fields))

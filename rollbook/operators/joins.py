@@ -15,6 +15,11 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def join_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Inner join on ``session_id``. Both sides grow with the data, so neither is broadcast."""
+    return rows.join(sessions.hint("merge"), "session_id")
+
+
 def referring_to(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
     """The rows whose ``column`` is the id of a row of ``table``."""
     return rows.join(table.select(F.col("id").alias(column)), column, "left_semi")

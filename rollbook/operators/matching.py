@@ -5,72 +5,45 @@ is filed under the site it names, or under "all sites", and each session looks u
 keys. The remaining filters are checked on these candidates only.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.days import day_of
-from rollbook.operators.filters import (
-    FILTER_FIELDS,
-    SCOPE_FIELDS,
-    WANTED,
-    selects_session,
-    wanted,
-)
+from rollbook.operators.filters import WANTED, selects_session
 from rollbook.operators.joins import salted_join
 
-ALL_SITES = "*"
+# The key that stands for all sites. It only picks candidates, and the wanted location is checked
+# on each of them, so a real location with this id would still be served correctly.
+ALL_SITES = -1
 
 # A request takes part in the join as about 100 bytes of ids and dates.
 MAX_BROADCAST_REQUESTS = 250_000
 
-MAX_PUSHED_DOWN_REQUESTS = 32
 
-
-def session_envelope(requests: DataFrame) -> Column:
-    """A constant predicate that holds for every session that any of the requests can select.
-
-    For a handful of requests it lets Parquet or the database skip the rest of the table. Many
-    requests cover most of it anyway, and the predicate is then simply true.
-    """
-    few = requests.select(*FILTER_FIELDS).take(MAX_PUSHED_DOWN_REQUESTS + 1)
-    if not few or len(few) > MAX_PUSHED_DOWN_REQUESTS:
-        return F.lit(bool(few))
-    values = {field: {request[field] for request in few} for field in FILTER_FIELDS}
-    envelope = F.lit(True)
-    for field in SCOPE_FIELDS:
-        if None not in values[field]:
-            envelope &= F.col(field).isin(sorted(values[field]))
-    if None not in values["date_from"]:
-        envelope &= day_of() >= min(values["date_from"]).isoformat()
-    if None not in values["date_from"] | values["date_to"]:
-        envelope &= day_of() <= max(values["date_to"]).isoformat()
-    return envelope
-
-
-def as_wanted(requests: DataFrame, *carried: Column | str) -> DataFrame:
+def as_wanted(requests: DataFrame, *carried: str) -> DataFrame:
     """The requests' ids and filters, filed under the ``site`` whose rows they can select."""
-    filters = [F.col(field).alias(name) for field, name in WANTED.items()]
-    site = F.coalesce(wanted("location_id").cast("string"), F.lit(ALL_SITES))
-    return requests.select("message_id", *filters, *carried).withColumn("site", site)
+    filters = [f"{field} AS {name}" for field, name in WANTED.items()]
+    site = f"coalesce(location_id, {ALL_SITES}) AS site"
+    return requests.selectExpr("message_id", site, *filters, *carried)
 
 
 def under_sites(rows: DataFrame) -> DataFrame:
     """File each row under all sites and, if it has a location, under that one too."""
-    sites = F.array(F.lit(ALL_SITES), F.col("location_id").cast("string"))
-    return rows.withColumn("site", F.explode(sites)).where(F.col("site").isNotNull())
+    sites = F.expr(f"explode(array({ALL_SITES}, nullif(location_id, {ALL_SITES})))")
+    return rows.withColumn("site", sites).where("site IS NOT NULL")
 
 
 def match_sessions(
-    sessions: DataFrame, requests: DataFrame, max_broadcast: int = MAX_BROADCAST_REQUESTS
+    sessions: DataFrame, requests: DataFrame, at_most: int | None = None
 ) -> DataFrame:
     """One row per request and session in its scope and period, with the wanted values.
 
-    A batch that is counted to be small is broadcast, so sessions are not shuffled at all. A larger
-    one is joined by shuffle, with the busy sites split over tasks.
+    A batch that is known to be small is broadcast, so sessions are not shuffled at all. A larger
+    one is joined by shuffle, with the busy sites split over tasks. ``at_most`` bounds the number
+    of requests; without it they are counted.
     """
     filed = as_wanted(requests)
     candidates = under_sites(sessions)
-    if requests.count() <= max_broadcast:
+    if (requests.count() if at_most is None else at_most) <= MAX_BROADCAST_REQUESTS:
         matched = candidates.join(F.broadcast(filed), "site").where(selects_session())
     else:
         partitions = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,9 +13,11 @@ from rollbook.functions.days import day_of
 from rollbook.functions.marks import NO_SESSION, PRESENT, total
 from rollbook.operators.calendars import day_bounds, day_spine, widen
 from rollbook.operators.filters import ReportFilter
+from rollbook.operators.layout import literal_table
 from rollbook.operators.numbering import number_rows
 from rollbook.plans import catalogue, extracts
 from rollbook.plans.extracts import Selection
+from rollbook.plans.narrowing import narrowed
 from rollbook.plans.student_reports import attendance_calendar
 from rollbook.plans.tutor_reports import WORKLOAD_KEYS, workload, workload_calendar
 from rollbook.sinks.report_csv import read_report, report_path, write_report
@@ -186,7 +188,8 @@ def calendar_day_totals(calendar: DataFrame, fill: str = NO_SESSION) -> DataFram
     The day columns are recognized by their ``yyyy-MM-dd`` headings alone.
     """
     places = {name: place for place, name in enumerate(calendar.columns, 1) if _is_day(name)}
-    day_columns = calendar.sparkSession.createDataFrame(
+    day_columns = literal_table(
+        calendar.sparkSession,
         [(index, name, place) for index, (name, place) in enumerate(places.items())],
         "day_index int, heading string, column_number int",
     )
@@ -214,7 +217,7 @@ def _is_day(heading: str) -> bool:
 
 
 def _select(spark: SparkSession, source: Source, report_filter: ReportFilter) -> Selection:
-    return Selection.of_filter(open_tables(spark, source), report_filter)
+    return Selection.of_filter(narrowed(open_tables(spark, source), [report_filter]), report_filter)
 
 
 def _export_path(spark: SparkSession, output: str | None, report: catalogue.Report) -> str:

@@ -13,7 +13,7 @@ from rollbook.operators.filters import (
     is_filtered,
     selects_session,
 )
-from rollbook.operators.joins import flag_found, referring_to, require_any
+from rollbook.operators.joins import flag_found, join_sessions, referring_to, require_any
 from rollbook.operators.matching import match_sessions
 from rollbook.sources.tables import Tables
 
@@ -37,8 +37,10 @@ class Selection:
         return cls(tables, sessions.where(selects_session()))
 
     @classmethod
-    def of_requests(cls, tables: Tables, requests: DataFrame) -> "Selection":
-        return cls(tables, match_sessions(tables["sessions"], requests), ("message_id",))
+    def of_requests(
+        cls, tables: Tables, requests: DataFrame, at_most: int | None = None
+    ) -> "Selection":
+        return cls(tables, match_sessions(tables["sessions"], requests, at_most), ("message_id",))
 
     def sessions(self) -> DataFrame:
         """The sessions of a tutor request. A request without any filter selects none."""
@@ -56,14 +58,15 @@ class Selection:
             "program_id",
             WANTED["subject_id"],
         )
-        return self.tables[table].join(sessions, "session_id").where(has_wanted("subject_id"))
+        return join_sessions(self.tables[table], sessions).where(has_wanted("subject_id"))
+
+    def attendance(self) -> DataFrame:
+        """The selected attendance records of existing students."""
+        return referring_to(self.rows_of("session_students"), "student_id", self.tables["students"])
 
     def with_attendance(self, rows: DataFrame) -> DataFrame:
         """Keep a request's rows only if it also selects attendance, of any student."""
-        attendance = self.rows_of("session_students")
-        return require_any(
-            rows, referring_to(attendance, "student_id", self.tables["students"]), self.by
-        )
+        return require_any(rows, self.attendance(), self.by)
 
 
 def look_up(rows: DataFrame, table: DataFrame, reference: str, **renamed: str) -> DataFrame:

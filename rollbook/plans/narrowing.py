@@ -1,0 +1,49 @@
+"""Cutting the tables down to what a few requests can select, before any report is built."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.functions.days import day_of
+from rollbook.operators.filters import FILTER_FIELDS, SCOPE_FIELDS, ReportFilter
+from rollbook.operators.joins import referring_to
+from rollbook.sources.tables import Tables
+from rollbook.workspace import materialize_measuring
+
+
+def narrowed(tables: Tables, filters: Sequence[ReportFilter]) -> Tables:
+    """Tables that give the same reports for these filters, at a cost that follows their size.
+
+    The filters become constants that Parquet or the database can skip by. If all of them name a
+    site, their sessions are stored first: once Spark knows that those are few, it drops the other
+    attendance and results while scanning instead of shuffling them.
+    """
+    sessions = tables["sessions"].where(_envelope(filters))
+    if not filters or any(one.location_id is None for one in filters):
+        return tables.replacing(sessions=sessions)
+    sessions, ids = materialize_measuring(sessions, lowest=F.min("id"), highest=F.max("id"))
+    in_id_range = F.col("session_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
+
+    def open_table(name: str) -> DataFrame:
+        if "session_id" not in tables[name].columns:
+            return tables[name]
+        return referring_to(tables[name].where(in_id_range), "session_id", sessions)
+
+    return Tables(open_table).replacing(sessions=sessions)
+
+
+def _envelope(filters: Sequence[ReportFilter]) -> Column:
+    """A predicate that holds for every session that any of the filters can select."""
+    if not filters:
+        return F.lit(False)
+    values = {field: {getattr(one, field) for one in filters} for field in FILTER_FIELDS}
+    envelope = F.lit(True)
+    for field in SCOPE_FIELDS:
+        if None not in values[field]:
+            envelope &= F.col(field).isin(sorted(values[field]))
+    if None not in values["date_from"]:
+        envelope &= day_of() >= min(values["date_from"]).isoformat()
+    if None not in values["date_from"] | values["date_to"]:
+        envelope &= day_of() <= max(values["date_to"]).isoformat()
+    return envelope

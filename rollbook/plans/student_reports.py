@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.days import day_of
-from rollbook.functions.marks import ABSENT, attendance_mark, ordered_marks, total
-from rollbook.operators.calendars import CALENDAR_COLUMNS, day_bounds, join_cells, pad_to_range
+from rollbook.functions.days import day_of, month_of
+from rollbook.functions.marks import ABSENT, attendance_mark, total
+from rollbook.operators.calendars import (
+    CALENDAR_COLUMNS,
+    as_strips,
+    day_bounds,
+    merge_strips,
+    pad_to_range,
+)
 from rollbook.plans.extracts import Selection, student_sessions, with_subject_and_program
 from rollbook.sinks.report_csv import CsvLayout
 from rollbook.workspace import materialize
@@ -32,6 +38,9 @@ SUMMARY_KEYS = ("id", "first_name", "last_name", "subject", "program_name")
 TOTALS = ("duration_total", "absent_count", "present_count")
 SUMMARY_COLUMNS = (*SUMMARY_KEYS, *TOTALS)
 
+# The marks of one day follow the time of the session, and then the order of entry.
+MARK_ORDER = ("session_date", "id")
+
 ATTENDANCE_LIST_LAYOUT = CsvLayout({name: name for name in ATTENDANCE_COLUMNS})
 ATTENDANCE_CALENDAR_LAYOUT = CsvLayout(
     {name: name for name in SUMMARY_COLUMNS},
@@ -58,11 +67,6 @@ def attendance_totals() -> list[Column]:
     ]
 
 
-def day_marks() -> Column:
-    """Aggregate one day's attendance records into their cell, by session time and then entry."""
-    return ordered_marks(attendance_mark(), "session_date", "id")
-
-
 def attendance_calendar(
     selection: Selection, fill: str = ABSENT, match_program: bool = False
 ) -> DataFrame:
@@ -89,16 +93,22 @@ def attendance_calendar(
 def _attendance_strips(selection: Selection, fill: str) -> DataFrame:
     """Totals and marks per student, subject and program.
 
-    Records are reduced by day first and meet the students only afterwards, so the walk-in guests'
-    shared record is spread over many tasks until it is no larger than its report rows.
+    Records are reduced to text by month first and meet the students only afterwards, so the walk-in
+    guests' shared record is spread over many tasks until it is no larger than its report rows.
     """
     tables = selection.tables
     keys = [*selection.by, "student_id", "subject", "program_name"]
     records = with_subject_and_program(selection.rows_of("session_students"), tables)
-    cells = records.groupBy(*keys, day_of().alias("day")).agg(
-        day_marks().alias("cell"), *attendance_totals()
+    # Records come grouped by session, where a map-side merge would find nothing to merge.
+    records = records.withColumn("month", month_of()).repartition(*keys, "month")
+    months = merge_strips(
+        as_strips(records, day_of(), attendance_mark()),
+        [*keys, "month"],
+        fill,
+        *attendance_totals(),
+        order=MARK_ORDER,
     )
-    strips = join_cells(cells, keys, fill, *(F.sum(name).alias(name) for name in TOTALS))
+    strips = merge_strips(months, keys, fill, *(F.sum(name).alias(name) for name in TOTALS))
     students = tables["students"].select("id", "first_name", "last_name")
     return strips.withColumnRenamed("student_id", "id").join(students, "id")
 

@@ -8,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.days import day_of
 from rollbook.functions.marks import NO_SESSION, PRESENT, any_flag, repeated_mark, total
-from rollbook.operators.calendars import CALENDAR_COLUMNS, day_bounds, join_cells, pad_to_range
+from rollbook.operators.calendars import (
+    CALENDAR_COLUMNS,
+    as_strips,
+    day_bounds,
+    merge_strips,
+    pad_to_range,
+)
 from rollbook.operators.layout import conform
 from rollbook.plans.extracts import Selection, named_people, tutor_sessions
 from rollbook.sinks.report_csv import CsvLayout
@@ -103,7 +109,8 @@ def workload_calendar(selection: Selection, fill: str = NO_SESSION) -> DataFrame
     sessions = selection.sessions()
     tutor = [*by, "tutor_id"]
     days = sessions.withColumn("day", day_of())
-    cells = days.groupBy(*tutor, "day").agg(repeated_mark(PRESENT, F.count("*")).alias("cell"))
-    rows = workload(sessions, selection.tables, by).join(join_cells(cells, tutor, fill), tutor)
+    per_day = days.groupBy(*tutor, "day").count()
+    cells = as_strips(per_day, F.col("day"), repeated_mark(PRESENT, F.col("count")))
+    rows = workload(sessions, selection.tables, by).join(merge_strips(cells, tutor, fill), tutor)
     calendars = pad_to_range(rows, day_bounds(days, by), by, fill)
     return materialize(calendars.select(*by, *WORKLOAD_COLUMNS, *CALENDAR_COLUMNS))

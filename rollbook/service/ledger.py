@@ -1,19 +1,32 @@
 """The status ledger, which tells the requesting application when a report is ready."""
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_groups
 from rollbook.service.requests import decode_requests, valid_requests
 from rollbook.sinks.stored_tables import StepFolders
+from rollbook.sources.database import Database
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.tables import Source, open_tables
-from rollbook.workspace import new_folder
+from rollbook.workspace import materialize, new_folder
 
 DONE = "DONE"
 
 
-class Ledger:
+class Ledger(Protocol):
+    """Where the service records finished reports."""
+
+    def read(self) -> DataFrame:
+        """The ledger as it stands now; later updates do not change the returned frame."""
+
+    def mark_done(self, finished: DataFrame) -> None:
+        """Mark the rows of each finished ``s3_output_key`` done: all of them, or none."""
+
+
+class StoredLedger:
     """The ledger as a series of complete versions under ``path``.
 
     It starts as the source's ``organization_report`` table. Keys that the application enters there
@@ -26,7 +39,6 @@ class Ledger:
         self._versions = StepFolders(spark, path, SCHEMAS["organization_report"])
 
     def read(self) -> DataFrame:
-        """The ledger as it stands now; later updates do not change the returned frame."""
         entered = open_tables(self._spark, self._source)["organization_report"]
         version = self._versions.latest()
         if version is None:
@@ -36,11 +48,25 @@ class Ledger:
         return stored.unionByName(join_groups(entered, known_keys, ["s3_output_key"], "left_anti"))
 
     def mark_done(self, finished: DataFrame) -> None:
-        """Store a version with the finished keys done. If that fails, the last version stands."""
         version = self._versions.latest()
         self._versions.write(apply_done(self.read(), finished), (version or 0) + 1)
 
 
+class DatabaseLedger:
+    """The ``organization_report`` table of the live database, updated in place."""
+
+    def __init__(self, spark: SparkSession, database: Database):
+        self._spark = spark
+        self._database = database
+
+    def read(self) -> DataFrame:
+        return materialize(self._database.scan(self._spark, "organization_report"))
+
+    def mark_done(self, finished: DataFrame) -> None:
+        keys = finished.select("s3_output_key").distinct()
+        self._database.update("organization_report", f"status = '{DONE}', retry_count = 0", keys)
+
+
 def is_done() -> Column:
     return F.col("status").eqNullSafe(DONE)
 
@@ -66,7 +92,7 @@ def status_update(spark: SparkSession, source: Source, output: str | None = None
     The result shows every ledger row before and after.
     """
     tables = open_tables(spark, source)
-    ledger = Ledger(spark, tables, f"{output or new_folder(spark, 'service')}/ledger")
+    ledger = StoredLedger(spark, tables, f"{output or new_folder(spark, 'service')}/ledger")
     finished = valid_requests(tables["report_requests"])
     before = ledger.read().withColumns(
         {"old_status": F.col("status"), "old_retry_count": F.col("retry_count")}

@@ -1,13 +1,10 @@
 """Decoding, validating and routing the messages of the request queue."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.json_fields import id_value, is_blank_id, json_object, leading_day
-from rollbook.operators.filters import FILTER_FIELDS, ID_FIELDS
+from rollbook.operators.filters import DATE_FIELDS, FILTER_FIELDS, ID_FIELDS, SCOPE_FIELDS
 from rollbook.operators.joins import join_groups
 from rollbook.plans.catalogue import REPORTS, STUDENT, TUTOR
 from rollbook.sources.tables import Source, open_tables
@@ -20,12 +17,24 @@ ANY_SUBJECT = "all"
 SELECTORS = ("entity", "data_type", "sort_key")
 REQUEST_COLUMNS = ("message_id", *SELECTORS, *FILTER_FIELDS, "s3_output_key", "problem")
 
+_TEXT_FIELDS = (*SELECTORS, "s3_output_key")
+
 # Ids are read as variants because the number 0 means unset while the text "0" is an id.
 _BODY_FIELDS = ", ".join(
-    [f"{name} string" for name in (*SELECTORS, "date", "date_end", "s3_output_key")]
+    [f"{name} string" for name in (*_TEXT_FIELDS, "date", "date_end")]
     + [f"{name} variant" for name in ID_FIELDS]
 )
-_EMPTY_OR_DOT_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
+
+_BAD_ID = " OR ".join(f"(NOT unset.{name} AND {name} IS NULL)" for name in ID_FIELDS)
+_BAD_DATE = " OR ".join(f"(NOT unset.{name} AND {name} IS NULL)" for name in DATE_FIELDS)
+_FIRST_PROBLEM = rf"""
+CASE WHEN fields IS NULL THEN 'malformed'
+     WHEN entity IS NULL OR entity NOT IN ('{TUTOR}', '{STUDENT}') THEN 'bad_entity'
+     WHEN {_BAD_ID} THEN 'bad_id'
+     WHEN {_BAD_DATE} THEN 'bad_date'
+     WHEN s3_output_key IS NULL OR s3_output_key RLIKE r'(\A|/)\.?\.?(/|\z)' THEN 'bad_key'
+END
+"""
 
 
 def with_fields(messages: DataFrame) -> DataFrame:
@@ -37,33 +46,26 @@ def decode_requests(messages: DataFrame) -> DataFrame:
     """One typed request per message, however often it was delivered.
 
     Besides the message's own columns there are the selectors, filters and output key, the
-    ``report`` asked for, if any, and the first ``problem`` found, which is null for a valid request.
+    ``report`` asked for, if any, and the first ``problem`` found, which is null if it is valid.
+    A filter is bad if it is set but unreadable, and a key if it could lead out of its folder.
     """
-    fields = F.col("fields")
-    ids = {name: _decode_id(fields[name], name == "subject_id") for name in ID_FIELDS}
-    no_start = fields["date"].eqNullSafe(UNSET_DATE)
-    no_end = no_start | fields["date_end"].eqNullSafe(UNSET_DATE)
-    dates = {
-        "date_from": _unless(no_start, leading_day(fields["date"])),
-        "date_to": _unless(no_end, leading_day(fields["date_end"])),
-    }
-    key = fields["s3_output_key"]
-    problem = (
-        F.when(fields.isNull(), "malformed")
-        .when(fields["entity"].isNull() | ~fields["entity"].isin(TUTOR, STUDENT), "bad_entity")
-        .when(reduce(or_, (is_bad for _, is_bad in ids.values())), "bad_id")
-        .when(reduce(or_, (is_bad for _, is_bad in dates.values())), "bad_date")
-        .when(key.isNull() | key.rlike(_EMPTY_OR_DOT_SEGMENT), "bad_key")
+    no_start = F.col("fields.date").eqNullSafe(UNSET_DATE)
+    unset = F.struct(
+        *(is_blank_id(f"fields.{name}").alias(name) for name in SCOPE_FIELDS),
+        is_blank_id("fields.subject_id", ANY_SUBJECT).alias("subject_id"),
+        no_start.alias("date_from"),
+        (no_start | F.col("fields.date_end").eqNullSafe(UNSET_DATE)).alias("date_to"),
     )
-    decoded = with_fields(messages).select(
-        *messages.columns,
-        *(fields[name].alias(name) for name in SELECTORS),
-        *(value.alias(name) for name, (value, _) in (ids | dates).items()),
-        key.alias("s3_output_key"),
-        _route(fields).alias("report"),
-        problem.alias("problem"),
+    values = {name: id_value(f"fields.{name}") for name in ID_FIELDS}
+    values |= {"date_from": leading_day("fields.date"), "date_to": leading_day("fields.date_end")}
+    return (
+        with_fields(messages)
+        .select("*", *(f"fields.{name}" for name in _TEXT_FIELDS), unset.alias("unset"))
+        .withColumns({name: F.when(F.expr(f"NOT unset.{name}"), values[name]) for name in values})
+        .withColumns({"report": _route(), "problem": F.expr(_FIRST_PROBLEM)})
+        .drop("fields", "unset")
+        .dropDuplicates(["message_id"])
     )
-    return decoded.dropDuplicates(["message_id"])
 
 
 def is_valid() -> Column:
@@ -105,23 +107,11 @@ def equivalent_requests(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _decode_id(value: Column, allows_any: bool) -> tuple[Column, Column]:
-    unset = is_blank_id(value)
-    if allows_any:
-        unset |= value.try_cast("string").eqNullSafe(ANY_SUBJECT)
-    return _unless(unset, id_value(value))
-
-
-def _unless(unset: Column, value: Column) -> tuple[Column, Column]:
-    """A filter's value, and whether it is bad: set, but unreadable."""
-    return F.when(~unset, value), ~unset & value.isNull()
-
-
-def _route(fields: Column) -> Column:
-    routes = []
+def _route() -> Column:
+    """The name of the report whose selectors the request has."""
+    cases = []
     for report in REPORTS.values():
-        selected = (fields["entity"] == report.entity) & (fields["sort_key"] == report.sort_key)
-        if report.data_type is not None:
-            selected &= fields["data_type"] == report.data_type
-        routes.append(F.when(selected, report.name))
-    return F.coalesce(*routes)
+        required = {name: getattr(report, name) for name in SELECTORS}
+        tests = [f"{name} = '{value}'" for name, value in required.items() if value is not None]
+        cases.append(f"WHEN {' AND '.join(tests)} THEN '{report.name}'")
+    return F.expr(f"CASE {' '.join(cases)} END")

@@ -15,23 +15,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.filters import FILTER_FIELDS
-from rollbook.operators.matching import session_envelope
-from rollbook.plans.catalogue import ATTENDANCE, REPORTS, SESSIONS, TUTOR, Report
+from rollbook.operators.filters import FILTER_FIELDS, ReportFilter
+from rollbook.plans.catalogue import ATTENDANCE, REPORTS, SESSIONS, STUDENT, TUTOR, Report
 from rollbook.plans.extracts import Selection
-from rollbook.service.demand import COUNT_COLUMNS, count_selected, report_source
+from rollbook.plans.narrowing import narrowed
+from rollbook.service.demand import count_selected, source_rows
 from rollbook.service.ledger import Ledger
 from rollbook.service.requests import is_valid
 from rollbook.session import run_side_by_side
 from rollbook.sinks.report_files import write_requested_reports
 from rollbook.sources.tables import Tables
-from rollbook.workspace import materialize
+from rollbook.workspace import materialize, materialize_measuring
 
 INVALID = "invalid"
 NO_DATA = "no_data"
 NO_REPORT = "no_report"
 WRITTEN = "written"
 
+# The table in which a request must find rows to have any data.
+SOURCE_OF_ENTITY = {TUTOR: SESSIONS, STUDENT: ATTENDANCE}
+
+# The filters of up to this many requests are pushed into the table scans.
+FEW_REQUESTS = 32
+
 
 class ReportRun:
     """The outcomes and report rows of a batch of decoded requests.
@@ -43,15 +49,22 @@ class ReportRun:
     def __init__(self, tables: Tables, requests: DataFrame):
         self._spark = tables["sessions"].sparkSession
         needed = ["message_id", "entity", *FILTER_FIELDS, "s3_output_key", "report", "problem"]
-        requests = materialize(requests.select(needed), self._spark)
+        requests, batch = materialize_measuring(
+            requests.select(needed),
+            self._spark,
+            size=F.count_if(is_valid()),
+            entities=F.array_join(F.collect_set(F.when(is_valid(), F.col("entity"))), " "),
+            reports=F.array_join(F.collect_set(F.when(is_valid(), F.col("report"))), " "),
+        )
         valid = requests.where(is_valid())
-
-        kinds = valid.select("entity", "report").distinct().collect()
-        self.reports = [REPORTS[kind.report] for kind in kinds if kind.report]
-        sources = {SESSIONS if kind.entity == TUTOR else ATTENDANCE for kind in kinds}
+        self._size = batch["size"] or 0
+        self.reports = [REPORTS[name] for name in (batch["reports"] or "").split()]
+        sources = {SOURCE_OF_ENTITY[entity] for entity in (batch["entities"] or "").split()}
         sources |= {report.source for report in self.reports}
 
-        self._tables = tables.replacing(sessions=tables["sessions"].where(session_envelope(valid)))
+        if self._size <= FEW_REQUESTS:
+            tables = narrowed(tables, list(map(ReportFilter.of_request, valid.take(FEW_REQUESTS))))
+        self._tables = tables
         self._rows: dict[str, DataFrame] = {}
         invalid = requests.where(~is_valid()).select(
             "message_id", "s3_output_key", F.lit(INVALID).alias("outcome")
@@ -70,7 +83,8 @@ class ReportRun:
         """The rows of all written requests for one kind of report, by ``message_id``."""
         if report.name not in self._rows:
             requests = self.written().where(F.col("report") == report.name)
-            self._rows[report.name] = report.build(Selection.of_requests(self._tables, requests))
+            selection = Selection.of_requests(self._tables, requests, self._size)
+            self._rows[report.name] = report.build(selection)
         return self._rows[report.name]
 
     def write_files(self, output: str, published: DataFrame | None = None) -> DataFrame:
@@ -127,14 +141,9 @@ def newest_per_key(requests: DataFrame) -> DataFrame:
 
 def _classify(counted: DataFrame) -> DataFrame:
     """Add the ``outcome`` and ``source_rows``, the rows that the request's report is made of."""
-    source_rows = F.coalesce(
-        *(F.when(F.col("source") == table, F.col(name)) for table, name in COUNT_COLUMNS.items())
-    )
     outcome = (
         F.when(F.coalesce("session_rows", "attendance_rows") == 0, NO_DATA)
-        .when(source_rows > 0, WRITTEN)
+        .when(source_rows() > 0, WRITTEN)
         .otherwise(NO_REPORT)
     )
-    return counted.withColumn("source", report_source()).withColumns(
-        {"source_rows": source_rows, "outcome": outcome}
-    )
+    return counted.withColumns({"source_rows": source_rows(), "outcome": outcome})

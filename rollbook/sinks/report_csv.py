@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
-from rollbook.operators.calendars import CELL_SEPARATOR, DayRange, widen
+from rollbook.operators.calendars import DayRange, widen
 from rollbook.sources.tables import Source, open_tables
 from rollbook.workspace import list_names, new_folder
 
@@ -30,6 +30,9 @@ _DIALECT = {
 # What writing a report leaves in its folder: parts, their checksums and Spark's commit markers.
 _REPORT_CONTENT = re.compile(r"\.?(part-\d+[\w-]*\.csv|_SUCCESS)(\.crc)?|_temporary")
 
+# A calendar's cells as CSV fields. Only cells with several marks hold a comma and need quotes.
+_DAY_FIELDS = r"""replace(regexp_replace(day_cells, r'\w ,[^|]*+', '"$0"'), '|', ',')"""
+
 CSV_ROUNDTRIP_SQL = """
 SELECT id, session_date, nullif(start_time, '') AS start_time, student_count, substitute,
        nullif(notes, '') AS notes
@@ -60,21 +63,21 @@ class CsvLayout:
 
     def header_line(self) -> Column:
         """The header as text. A calendar's days come from ``first_day`` and ``last_day``."""
-        headings = [_quoted(F.lit(heading)) for heading in self.headers.values()]
+        headings = [_quoted(f"'{heading}'") for heading in self.headers.values()]
         if self.is_calendar:
-            headings.append(F.sequence("first_day", "last_day").cast("array<string>"))
-        return F.concat_ws(",", *headings)
+            headings.append("CAST(sequence(first_day, last_day) AS array<string>)")
+        return F.expr(f"concat_ws(',', {', '.join(headings)})")
 
     def data_line(self, schema: StructType) -> Column:
         """A row as text, for writing many reports of different widths in one job."""
         fields = []
         for name in self.headers:
             data_type = schema[name].dataType
-            text = F.coalesce(F.expr(_as_text(name, data_type)), F.lit(""))
-            fields.append(_quoted(text) if data_type.typeName() == "string" else text)
+            text = _quoted(name) if data_type == StringType() else _as_text(name, data_type)
+            fields.append(f"coalesce({text}, '')")
         if self.is_calendar:
-            fields.append(_day_fields())
-        return F.concat_ws(",", *fields)
+            fields.append(_DAY_FIELDS)
+        return F.expr(f"concat_ws(',', {', '.join(fields)})")
 
 
 def report_path(output: str, key: str) -> str:
@@ -120,13 +123,6 @@ def _as_text(name: str, data_type: DataType) -> str:
     return f"CAST(`{name}` AS STRING)"
 
 
-def _quoted(text: Column) -> Column:
-    quote = F.lit('"')
-    escaped = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(r'[,"\r\n]'), escaped).otherwise(text)
-
-
-def _day_fields() -> Column:
-    """``day_cells`` as CSV fields. Only cells with several marks hold a comma and need quotes."""
-    quoted = F.regexp_replace("day_cells", r"\w ,[^|]*+", '"$0"')
-    return F.replace(quoted, F.lit(CELL_SEPARATOR), F.lit(","))
+def _quoted(text: str) -> str:
+    needs_quotes = " OR ".join(f"contains({text}, {special!r})" for special in ',"\r\n')
+    return f"""if({needs_quotes}, '"' || replace({text}, '"', '""') || '"', {text})"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.operators.joins import join_groups
+from rollbook.operators.layout import literal_table
 from rollbook.workspace import exists, list_names
 
 
@@ -48,7 +49,7 @@ class StepFolders:
         """The rows of the given steps, by default of all complete ones."""
         folders = [self._folder(step) for step in (self.newest_first() if steps is None else steps)]
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folder(self, step: int) -> str:

@@ -1,10 +1,12 @@
 """One handle on all of an organization's tables, wherever they are stored."""
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources.schemas import SCHEMAS, check_schema
+from rollbook.workspace import modified_at
 
 
 class Tables:
@@ -32,9 +34,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     The stored schema is checked first, because Parquet would read a missing column as all null.
     """
-    stored = spark.read.parquet(f"{folder}/{name}.parquet")
-    check_schema(name, stored.schema)
-    return stored.to(SCHEMAS[name])
+    path = f"{folder}/{name}.parquet"
+    _check_stored_schema(spark, path, name, modified_at(spark, path))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -42,3 +44,9 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Tables):
         return source
     return Tables(lambda name: read_table(spark, source, name))
+
+
+@lru_cache(maxsize=256)
+def _check_stored_schema(spark: SparkSession, path: str, name: str, modified: int) -> None:
+    """Reading the schema takes a Spark job, so a table is checked again only once it changed."""
+    check_schema(name, spark.read.parquet(path).schema)

@@ -93,10 +93,18 @@ class LiveJob(ABC):
         with _defaults(self.spark, STATE_SETTINGS):
             return writer.start()
 
+    def inbox_streams(self, files_per_batch: int | None = None) -> list[DataFrame]:
+        """Streams of the Parquet files that arrive in ``<output>/inbox/<table>``."""
+        for name in self.streamed:
+            make_folder(self.spark, self._inbox(name))
+        return [
+            read_arrivals(self.spark, self._inbox(name), name, files_per_batch)
+            for name in self.streamed
+        ]
+
     def catch_up(self) -> None:
-        """Work off the files that have arrived in ``<output>/inbox/<table>`` since the last run."""
-        streams = [read_arrivals(self.spark, self._inbox(name), name) for name in self.streamed]
-        self.start(*streams).awaitTermination()
+        """Work off the files that have reached the inbox since the last run."""
+        self.start(*self.inbox_streams()).awaitTermination()
 
     def replay(self, waves: int = REPLAY_WAVES) -> DataFrame:
         """Bring the job up to date with the source's stored history, and return its result.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.days import days_spanned
 from rollbook.plans.catalogue import REPORTS
-from rollbook.service.ledger import Ledger
+from rollbook.service.ledger import Ledger, StoredLedger
 from rollbook.service.requests import decode_requests
 from rollbook.service.run import ReportRun
 from rollbook.sinks.stored_tables import KeyedTable
@@ -34,7 +34,7 @@ class ReportService(LiveJob):
         ledger: Ledger | None = None,
     ):
         super().__init__(spark, source, output, progress)
-        self.ledger = ledger or Ledger(spark, source, f"{self.output}/ledger")
+        self.ledger = ledger or StoredLedger(spark, source, f"{self.output}/ledger")
         self._published = KeyedTable(
             spark,
             f"{self.output}/published",

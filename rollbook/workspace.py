@@ -8,9 +8,10 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -44,6 +45,19 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(
+    rows: DataFrame, spark: SparkSession | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also working out aggregates of the rows in the same job.
+
+    All measures are ``None`` if Spark finds that there are no rows without running the job.
+    """
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    stored = materialize(rows.observe(observation, *named), spark)
+    return stored, dict.fromkeys(measures) | observation.get
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for results whose partitions and row order must be kept."""
     context = rows.sparkSession.sparkContext
@@ -76,6 +90,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When the file or folder last changed, in milliseconds since the epoch."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.exists(path):
+        raise FileNotFoundError(location)
+    return filesystem.getFileStatus(path).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is not a folder."""
     filesystem, path = _resolve(spark, folder)
@@ -96,5 +118,5 @@ def rename(spark: SparkSession, old: str, new: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
