@@ -9,12 +9,14 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 def json_object(text: str, fields: str) -> Column:
     """The given top-level fields as a struct, or null unless the text is exactly one JSON object.
 
-    ``from_json`` alone would ignore whatever follows the first value, so the text is parsed as the
-    first of two array items: then trailing text is a syntax error or a third item.
+    ``from_json`` alone would ignore whatever follows the first value. So the text is parsed as the
+    first item of an array, and counts only if the second item is a seal made from its own hash.
     """
-    padded = f"'[[' || {text} || ',null]]'"
-    parsed = f"from_json({padded}, 'array<array<struct<{fields}>>>', {_STRICT_JSON})"
-    return F.expr(f"get(get(filter({parsed}, items -> size(items) = 2), 0), 0)")
+    seal = f"xxhash64({text})"
+    sealed = f"""'[' || {text} || ',{{"_seal":' || {seal} || '}}]'"""
+    items = f"from_json({sealed}, 'array<struct<{fields}, _seal string>>', {_STRICT_JSON})"
+    is_whole = f"get(items, 1)._seal = string({seal})"
+    return F.expr(f"get(get(filter(array({items}), items -> {is_whole}), 0), 0)")
 
 
 def is_blank_id(variant: str, *wildcards: str) -> Column:

@@ -21,10 +21,8 @@ def student_segments(
     """
     profiles = materialize(_profiles(open_tables(spark, source)))
     axes = [F.log1p("records"), F.col("absence_rate"), F.col("mean_percent")]
-    size, *moments = profiles.agg(
-        F.count("*"), *(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
-    ).first()
-    if size == 0:
+    moments = profiles.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
+    if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
     standardized = [
         (axis - mean) / spread if spread else F.lit(0.0)

@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder}/{name}.parquet"
     _check_stored_schema(spark, path, name, modified_at(spark, path))
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path).selectExpr(*SCHEMAS[name].names)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
