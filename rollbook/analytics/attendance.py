@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.analytics.facts import attendance_records, of_known_students
+from rollbook.analytics.facts import attendance_records, known_attendance, of_known_students
 from rollbook.functions.days import day_of, month_of, week_of
 from rollbook.functions.marks import ABSENT, NO_SESSION, PRESENT, is_absent, minutes_present
 from rollbook.sources.tables import Source, Tables, open_tables
@@ -123,7 +123,7 @@ def weekly_attendance_trend(
     )
     trailing_rate = F.sum("absences").over(trailing) / F.sum("records").over(trailing)
     return (
-        of_known_students(attendance_records(tables), tables)
+        known_attendance(tables)
         .where(F.col("location_id").isNotNull() & F.col("session_date").isNotNull())
         .groupBy("location_id", week_of().alias("week_start"))
         .agg(*_record_counts())

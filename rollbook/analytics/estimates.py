@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.analytics.facts import (
-    attendance_records,
-    of_known_students,
-    scored_results,
-    with_grade,
-)
+from rollbook.analytics.facts import attendance_records, known_results, of_known_students
 from rollbook.functions.days import month_of
 from rollbook.functions.marks import is_absent
 from rollbook.operators.joins import join_groups
@@ -74,7 +69,7 @@ def approx_score_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     norms = F.percentile_approx("percent", list(NORMS.values()), PERCENTILE_ACCURACY)
     return (
-        with_grade(scored_results(tables), tables)
+        known_results(tables)
         .groupBy("subject_id", "grade_level")
         .agg(
             F.count("*").alias("results"),

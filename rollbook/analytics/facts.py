@@ -1,44 +1,50 @@
 """Attendance records and usable results, as the analyses and models see them.
 
-Rows of deleted students are still in here. Callers that aggregate per student apply
-:func:`of_known_students` afterwards, when the walk-in guests' shared record has shrunk to a few
-rows, instead of shuffling it whole.
+Rows of deleted students do not count. Jobs that aggregate per student drop them afterwards, with
+:func:`of_known_students`, when the walk-in guests' shared record has shrunk to a few rows. Other
+jobs start from :func:`known_attendance` or :func:`known_results`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.scores import is_finite, percent
-from rollbook.operators.joins import referring_to
+from rollbook.operators.joins import look_up, referring_to, salted_join
 from rollbook.sources.tables import Tables
 
 
 def attendance_records(tables: Tables) -> DataFrame:
     """Roll call entries of existing sessions. ``subject_id`` and ``duration`` are the entry's."""
-    return tables["session_students"].join(_session_details(tables), "session_id")
+    return salted_join(tables["session_students"], _session_details(tables), "session_id")
 
 
 def scored_results(tables: Tables) -> DataFrame:
     """Results with an existing session and a finite ``percent``, with the test's details."""
     tests = tables["assessments"].where(is_finite("max_score") & (F.col("max_score") > 0))
-    tests = tests.select(F.col("id").alias("assessment_id"), "max_score", "pre", "post")
-    return (
-        tables["assessments_students"]
-        .where(is_finite("score"))
-        .join(tests, "assessment_id")
-        .join(_session_details(tables), "session_id")
-        .withColumn("percent", percent())
-    )
+    dated = salted_join(tables["assessments_students"], _session_details(tables), "session_id")
+    results = look_up(dated, "assessment_id", tests, "max_score", "pre", "post", how="inner")
+    return results.where(is_finite("score")).withColumn("percent", percent())
+
+
+def known_attendance(tables: Tables) -> DataFrame:
+    """The attendance records of existing students."""
+    records = attendance_records(tables)
+    return referring_to(records, "student_id", tables["students"], tables["session_students"])
+
+
+def known_results(tables: Tables) -> DataFrame:
+    """The scored results of existing students, with their ``grade_level``."""
+    return with_grade(scored_results(tables), tables, tables["assessments_students"])
 
 
 def of_known_students(rows: DataFrame, tables: Tables) -> DataFrame:
     return referring_to(rows, "student_id", tables["students"])
 
 
-def with_grade(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_grade(rows: DataFrame, tables: Tables, origin: DataFrame | None = None) -> DataFrame:
     """The rows of existing students, with their ``grade_level``."""
-    grades = tables["students"].select(F.col("id").alias("student_id"), "grade_level")
-    return rows.join(grades, "student_id")
+    students = tables["students"]
+    return look_up(rows, "student_id", students, "grade_level", how="inner", origin=origin)
 
 
 def _session_details(tables: Tables) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.analytics.facts import attendance_records, of_known_students, scored_results
 from rollbook.functions.days import day_of, week_of
 from rollbook.functions.marks import is_absent, total, usable_minutes
+from rollbook.operators.joins import look_up, referring_to
 from rollbook.operators.running import totals_before
 from rollbook.sources.tables import Source, Tables, open_tables
 from rollbook.workspace import materialize
@@ -102,9 +103,10 @@ def minutes_before_assessment(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     moment = [*COURSE, "session_date"]
-    dates = tables["sessions"].select(F.col("id").alias("session_id"), "session_date")
-    sittings = tables["assessments_students"].select(*COURSE, "session_id").distinct()
-    sittings = of_known_students(sittings.join(dates, "session_id").dropna(), tables)
+    results = tables["assessments_students"]
+    sittings = results.select(*COURSE, "session_id").distinct()
+    sittings = look_up(sittings, "session_id", tables["sessions"], "session_date", origin=results)
+    sittings = referring_to(sittings.dropna(), "student_id", tables["students"], origin=results)
     lessons = (
         attendance_records(tables)
         .where(~is_absent())

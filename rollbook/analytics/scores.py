@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics.facts import (
     attendance_records,
+    known_results,
     of_known_students,
     scored_results,
     with_grade,
@@ -48,7 +49,7 @@ def assessment_score_stats(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     out_of_range = (F.col("score") < 0) | (F.col("score") > F.col("max_score"))
     results = materialize(
-        of_known_students(scored_results(tables), tables).select(
+        known_results(tables).select(
             "assessment_id", "student_id", "percent", out_of_range.alias("out_of_range")
         )
     )
@@ -59,8 +60,7 @@ def assessment_score_stats(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if("out_of_range").alias("out_of_range"),
     )
     return (
-        _distribution(results, ["assessment_id"], "percent")
-        .join(totals, "assessment_id")
+        join_groups(_distribution(results, ["assessment_id"], "percent"), totals, ["assessment_id"])
         .groupBy(totals.columns)
         .agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))
         .select("assessment_id", "results", "students", "mean_percent", *QUARTILES, "out_of_range")

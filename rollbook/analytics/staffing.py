@@ -7,7 +7,7 @@ from rollbook.analytics.facts import attendance_records, of_known_students
 from rollbook.functions.days import day_of, month_of
 from rollbook.functions.marks import is_absent, total, usable_minutes
 from rollbook.operators.intervals import count_overlaps
-from rollbook.plans.extracts import look_up
+from rollbook.operators.joins import look_up
 from rollbook.sources.tables import Source, open_tables
 
 # Some 4,000 years. Reading a longer duration as this one keeps a session's end representable.
@@ -34,9 +34,8 @@ def tutor_timesheet(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     keys, totals = months.columns[:2], months.columns[2:]
-    return look_up(months, tables["tutors"], "tutor_id").select(
-        *keys, "first_name", "last_name", *totals
-    )
+    named = look_up(months, "tutor_id", tables["tutors"], "first_name", "last_name")
+    return named.select(*keys, "first_name", "last_name", *totals)
 
 
 def tutor_double_booking(spark: SparkSession, source: Source) -> DataFrame:

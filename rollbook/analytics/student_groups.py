@@ -4,9 +4,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.analytics.facts import attendance_records, of_known_students
+from rollbook.analytics.facts import attendance_records, known_attendance
 from rollbook.functions.marks import is_absent
 from rollbook.operators.components import connected_components, link_to_smallest
+from rollbook.operators.joins import join_groups
 from rollbook.sources.tables import Source, open_tables
 from rollbook.workspace import materialize
 
@@ -17,8 +18,8 @@ def student_circles(spark: SparkSession, source: Source) -> DataFrame:
     Circles can be rescheduled or evaluated apart from each other.
     """
     tables = open_tables(spark, source)
-    present = attendance_records(tables).where(~is_absent())
-    seats = materialize(of_known_students(present, tables).select("session_id", "student_id"))
+    present = known_attendance(tables).where(~is_absent())
+    seats = materialize(present.select("session_id", "student_id").distinct())
     circles = connected_components(link_to_smallest(seats, ["session_id"], "student_id"))
     students = seats.select("student_id").distinct()
     return students.join(circles, F.col("student_id") == F.col("node"), "left").select(
@@ -52,7 +53,7 @@ def duplicate_student_clusters(spark: SparkSession, source: Source) -> DataFrame
 
     block = ["location_id", "grade_level", "first_name"]
     crowded = registrations.groupBy(block).count().where(F.col("count") > 1)
-    patterns = registrations.join(crowded, block, "left_semi").withColumn(
+    patterns = join_groups(registrations, crowded, block, "left_semi").withColumn(
         "pattern", F.explode(_wildcard_patterns(F.col("last_name")))
     )
     links = link_to_smallest(patterns, [*block, "pattern"], "student_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import total
-from rollbook.operators.joins import flag_found
+from rollbook.operators.joins import look_up
 from rollbook.operators.layout import literal_table
 from rollbook.plans.extracts import with_subject_and_program
 from rollbook.sources.tables import Source, open_tables
@@ -68,16 +68,14 @@ def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
 def calendar_dropped_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Explain, per location, which attendance records never reach the student calendar and why."""
     tables = open_tables(spark, source)
-    has_name = F.col("first_name").isNotNull() & F.col("last_name").isNotNull()
-    session_details = ("location_id", "program_id", "session_date")
-    records = tables["session_students"]
-    records = flag_found(records, "session_id", tables["sessions"], "has_session", *session_details)
-    records = flag_found(
-        records, "student_id", tables["students"], "has_student", has_name.alias("has_name")
-    )
+    has_name = (F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).alias("has_name")
+    session = (F.lit(True).alias("has_session"), "location_id", "program_id", "session_date")
+    entries = tables["session_students"]
+    records = look_up(entries, "session_id", tables["sessions"], *session, origin=entries)
+    records = look_up(records, "student_id", tables["students"], has_name, origin=entries)
     reason = (
-        F.when(~F.col("has_session"), "no_session")
-        .when(~F.col("has_student"), "no_student")
+        F.when(F.col("has_session").isNull(), "no_session")
+        .when(F.col("has_name").isNull(), "no_student")
         .when(~F.col("has_name"), "no_name")
         .when(F.col("subject").isNull(), "no_subject")
         .when(F.col("program_name").isNull(), "no_program")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import is_absent
+from rollbook.operators.joins import join_groups
 from rollbook.sources.tables import Source, open_tables
 
 _SEAT = ["session_id", "student_id"]
@@ -71,9 +72,6 @@ def results_without_attendance(spark: SparkSession, source: Source) -> DataFrame
         .when(F.col("called"), "not_listed")
         .otherwise("no_roll_call")
     )
-    return (
-        sittings.join(seats, _SEAT, "left")
-        .where(~F.col("marked_absent").eqNullSafe(False))
-        .join(called, "session_id", "left")
-        .select(*_SEAT, "results", reason.alias("reason"))
-    )
+    unseen = sittings.join(seats, _SEAT, "left").where(~F.col("marked_absent").eqNullSafe(False))
+    explained = join_groups(unseen, called, ["session_id"], "left")
+    return explained.select(*_SEAT, "results", reason.alias("reason"))

@@ -52,15 +52,18 @@ def absence_risk_model(
     )
 
     at_cutoff = past.groupBy("student_id").agg(*(v.alias(name) for name, v in history.items()))
-    return (
-        of_known_students(records.where(day_of() >= cutoff), tables)
-        .join(at_cutoff, "student_id", "left")
-        .select(
-            F.col("id").alias("attendance_id"),
-            "student_id",
-            "absent",
-            (logistic(habit) if risk is None else risk).alias("risk"),
-        )
+    students = tables["students"].selectExpr("id AS student_id")
+    coming = salted_join(
+        records.where(day_of() >= cutoff),
+        materialize(students.join(at_cutoff, "student_id", "left")),
+        "student_id",
+        origin=tables["session_students"],
+    )
+    return coming.select(
+        F.col("id").alias("attendance_id"),
+        "student_id",
+        "absent",
+        (logistic(habit) if risk is None else risk).alias("risk"),
     )
 
 

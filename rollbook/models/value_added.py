@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics.growth import PAIR, minutes_between_tests, pre_post_growth
 from rollbook.models.fitting import NotConverged, fit_linear
-from rollbook.operators.joins import join_groups
-from rollbook.plans.extracts import look_up
+from rollbook.operators.joins import join_groups, look_up
 from rollbook.sources.tables import Source, open_tables
 from rollbook.workspace import materialize, materialize_measuring
 
@@ -28,7 +27,8 @@ def tutor_value_added(
     assigned at random, so it describes and does not prove a cause.
     """
     tables = open_tables(spark, source)
-    teaching = materialize(minutes_between_tests(pre_post_growth(spark, tables), tables, "tutor_id"))
+    growth = pre_post_growth(spark, tables)
+    teaching = materialize(minutes_between_tests(growth, tables, "tutor_id"))
     pairs = materialize(
         teaching.groupBy(*PAIR, "program_id", "pre_percent", "post_percent").agg(
             F.sum("minutes").alias("all_minutes")
@@ -49,9 +49,8 @@ def tutor_value_added(
     for _ in range(max_sweeps):
         effects, largest_step = _sweep(shares, effects)
         if largest_step <= tolerance:
-            return look_up(effects, tables["tutors"], "tutor_id").select(
-                "tutor_id", "first_name", "last_name", *effects.columns[1:]
-            )
+            named = look_up(effects, "tutor_id", tables["tutors"], "first_name", "last_name")
+            return named.select("tutor_id", "first_name", "last_name", *effects.columns[1:])
     raise NotConverged(f"Tutor effects still move by {largest_step}.")
 
 
@@ -81,7 +80,7 @@ def _sweep(shares: DataFrame, effects: DataFrame) -> tuple[DataFrame, float]:
     before = F.max("value_added")
     step = (F.sum(share * error) - PRIOR_PAIRS * before) / (F.sum(share) + PRIOR_PAIRS)
     stepped = (
-        current.join(errors, PAIR)
+        join_groups(current, errors, PAIR)
         .groupBy("tutor_id")
         .agg(
             F.count("*").alias("pairs"),

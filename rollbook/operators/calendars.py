@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import MARK_SEPARATOR
+from rollbook.operators.joins import join_groups
 
 CELL_SEPARATOR = "|"
 CALENDAR_COLUMNS = ("first_day", "last_day", "day_cells")
@@ -74,7 +75,7 @@ def pad_to_range(strips: DataFrame, bounds: DataFrame, by: Sequence[str], fill:
     """Turn strips into calendars over their group's range; keys with no marked day drop out."""
     strips = strips.where(F.col("strip_start").isNotNull())
     if by:
-        ranged = strips.join(bounds, list(by))
+        ranged = join_groups(strips, bounds, by)
     else:
         whole_range = bounds.select(F.struct("first_day", "last_day")).scalar()
         ranged = strips.withColumn("_range", whole_range).select("*", "_range.*")

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import join_groups
 from rollbook.workspace import materialize, materialize_measuring
 
 # A task looks at about this many links at a time, which bounds its memory.
@@ -18,7 +19,7 @@ def link_to_smallest(members: DataFrame, group: Sequence[str], node: str) -> Dat
     """Links ``a``-``b`` that connect each group through its smallest member, one per member."""
     hubs = members.groupBy(*group).agg(F.min(node).alias("a"), F.max(node).alias("_largest"))
     shared = hubs.where(F.col("a") != F.col("_largest"))
-    return members.join(shared, list(group)).select("a", F.col(node).alias("b"))
+    return join_groups(members, shared, group).select("a", F.col(node).alias("b"))
 
 
 def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> DataFrame:
@@ -45,7 +46,7 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
     components = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return leaders.join(components, "leader").select("node", "component", "size")
+    return join_groups(leaders, components, ["leader"]).select("node", "component", "size")
 
 
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import join_groups
 from rollbook.operators.numbering import number_rows
 from rollbook.workspace import materialize
 
@@ -21,7 +22,7 @@ def count_overlaps(intervals: DataFrame) -> DataFrame:
     placed = _place_in_sequence(intervals)
     longest = placed.groupBy("owner").agg(F.max(F.col("to") - F.col("from")).alias("longest"))
     starts = (
-        placed.join(longest.where(F.col("longest") > 0), "owner")
+        join_groups(placed, longest.where(F.col("longest") > 0), ["owner"])
         .withColumn("level", _levels_up_to(F.col("longest")))
         .select("id", "level", F.expr("shiftright(`from` - 1, level)").alias("block"))
     )
@@ -33,7 +34,7 @@ def count_overlaps(intervals: DataFrame) -> DataFrame:
         F.count("*").alias("others"), F.min("id").alias("smallest")
     )
     return (
-        entries.join(other_side, ["level", "block", "is_start"])
+        join_groups(entries, other_side, ["level", "block", "is_start"])
         .groupBy("id")
         .agg(F.sum("others").alias("overlaps"), F.min("smallest").alias("first_overlap_id"))
     )

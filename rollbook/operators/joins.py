@@ -1,66 +1,109 @@
-"""Joins for nullable keys, existence checks and hot keys."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are looked for in a sample. It steers only where rows go, never which rows are joined.
+SAMPLE_SHARE = 0.01
 
-def join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+# At most 200 keys can hold this share of the rows. Milder skew is left to adaptive execution.
+HOT_SHARE = 0.005
+LANES_PER_PARTITION = 8
+
+
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on keys for which null is a value like any other; the left side's keys are kept."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    """Inner, left or semi join on an integer key that spreads the hot keys of ``rows`` over tasks.
 
+    A hot key gets lanes in proportion to its share. Its rows pick a lane, and its rows in ``other``
+    are copied to each. Shares are sampled from ``origin``, the stored table that the rows come
+    from, which spares computing them twice. None of this is needed if ``other`` is small enough
+    for Spark to broadcast, and a stream cannot be sampled.
+    """
+    if rows.isStreaming or _fits_broadcast(other):
+        return rows.join(other, key, how)
+    origin = rows if origin is None else origin
+    hot = _lanes_of_hot_keys(origin, key)
+    if not hot:
+        return rows.join(other.hint("merge"), key, how)
+    cases = " ".join(f"WHEN {key} <=> {value} THEN {count}" for value, count in hot.items())
+    lanes = F.expr(f"CASE {cases} ELSE 1 END")
+    own_columns = [name for name in origin.columns if name in rows.columns]
+    identity = ["id"] if "id" in own_columns else own_columns
+    spread = rows.withColumn("_lane", F.pmod(F.hash(*identity), lanes))
+    copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return spread.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")
 
-def join_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Inner join on ``session_id``. Both sides grow with the data, so neither is broadcast."""
-    return rows.join(sessions.hint("merge"), "session_id")
 
+def look_up(
+    rows: DataFrame,
+    reference: str,
+    table: DataFrame,
+    *columns: Column | str,
+    how: str = "left",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``columns`` of the ``table`` row whose id is in the column ``reference``.
 
-def referring_to(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
-    """The rows whose ``column`` is the id of a row of ``table``."""
-    return rows.join(table.select(F.col("id").alias(column)), column, "left_semi")
+    Give the ``origin`` of rows that are not aggregated yet, to have their hot references salted.
+    """
+    target = table.select(F.col("id").alias(reference), *columns)
+    if origin is None:
+        return rows.join(target, reference, how)
+    return salted_join(rows, target, reference, how, origin)
 
 
-def flag_found(
-    rows: DataFrame, column: str, table: DataFrame, flag: str, *carried: Column | str
+def referring_to(
+    rows: DataFrame, reference: str, table: DataFrame, origin: DataFrame | None = None
 ) -> DataFrame:
-    """Add whether ``column`` is the id of a row of ``table``, and that row's carried columns."""
-    found = table.select(F.col("id").alias(column), F.lit(True).alias(flag), *carried)
-    return rows.join(found, column, "left").withColumn(flag, F.col(flag).isNotNull())
+    """The rows whose ``reference`` is the id of a row of ``table``."""
+    return look_up(rows, reference, table, how="left_semi", origin=origin)
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to aggregates of their groups. As in ``groupBy``, null is a key like any other.
+
+    A plain join would reuse the aggregation's partitioning, and adaptive execution could then not
+    split a hot group. The null-safe comparison gives both sides a shuffle that it can split.
+    """
+    renamed = {key: f"_group_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"`{key}` <=> {other}" for key, other in renamed.items()))
+    return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
 def require_any(rows: DataFrame, gate: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep a group's rows only if ``gate`` has any row for it. No keys make one group of all."""
     if by:
-        return rows.join(gate.select(*by).distinct(), list(by), "left_semi")
-    return rows.where(gate.select(F.lit(1)).exists())
+        return join_groups(rows, gate.select(*by).distinct(), by, "left_semi")
+    return rows.limit(0) if gate.isEmpty() else rows
 
 
-def salted_join(
-    facts: DataFrame,
-    other: DataFrame,
-    key: str,
-    condition: Column,
-    spread_by: str,
-    partitions: int,
-) -> DataFrame:
-    """Inner join on ``key`` and ``condition`` that spreads the hot keys of ``facts`` over tasks.
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
-    A key that holds more than one partition's fair share of the facts gets one lane per share. Its
-    facts pick a lane by ``spread_by``, and its rows in ``other`` are copied to each lane.
-    """
-    sizes = facts.groupBy(key).agg(F.count("*").alias("_size"))
-    shares = F.ceil(F.col("_size") * partitions / sizes.agg(F.sum("_size")).scalar())
-    # Fewer than `partitions` keys can exceed one share, which bounds the broadcast.
-    hot = F.broadcast(sizes.select(key, shares.alias("_lanes")).where(F.col("_lanes") > 1))
-    lanes = F.coalesce("_lanes", F.lit(1))
-    spread = facts.join(hot, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
-    copied = other.join(hot, key, "left").withColumn(
-        "_lane", F.explode(F.sequence(F.lit(0), lanes - 1))
-    )
-    joined = spread.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"])
-    return joined.where(condition).drop("_lane")
+
+def _lanes_of_hot_keys(origin: DataFrame, key: str) -> dict[str, int]:
+    """The number of lanes for each hot key, which is given as an SQL literal."""
+    partitions = int(origin.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = origin.select(key).sample(SAMPLE_SHARE, seed=0)
+    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + int(1 / HOT_SHARE))
+    shares = {count[key]: count.rows / largest[0].rows for count in largest[1:]}
+    lanes = {
+        "NULL" if value is None else f"{value}L": ceil(share * partitions * LANES_PER_PARTITION)
+        for value, share in shares.items()
+        if share >= HOT_SHARE
+    }
+    return {value: count for value, count in lanes.items() if count > 1}

@@ -44,8 +44,7 @@ def match_sessions(
     filed = as_wanted(requests)
     candidates = under_sites(sessions)
     if (requests.count() if at_most is None else at_most) <= MAX_BROADCAST_REQUESTS:
-        matched = candidates.join(F.broadcast(filed), "site").where(selects_session())
+        paired = candidates.join(F.broadcast(filed), "site")
     else:
-        partitions = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        matched = salted_join(candidates, filed, "site", selects_session(), "id", partitions)
-    return matched.drop("site")
+        paired = salted_join(candidates, filed, "site")
+    return paired.where(selects_session()).drop("site")

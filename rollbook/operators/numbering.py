@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import join_groups
 from rollbook.workspace import checkpoint
 
 
@@ -34,8 +35,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "line_number"
 def number_rows_per_group(
     rows: DataFrame, group: str, order: Sequence[str], name: str = "line_number"
 ) -> DataFrame:
-    """Number the rows of each non-null ``group`` from 1, however large one group is."""
+    """Number the rows of each ``group`` from 1, however large one group is."""
     numbered = number_rows(rows, [group, *order], name)
     starts = numbered.groupBy(group).agg((F.min(name) - 1).alias("_before"))
-    restarted = numbered.join(starts, group).withColumn(name, F.col(name) - F.col("_before"))
-    return restarted.select(*rows.columns, name)
+    restarted = (F.col(name) - F.col("_before")).alias(name)
+    return join_groups(numbered, starts, [group]).select(*rows.columns, restarted)

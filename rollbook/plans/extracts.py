@@ -13,10 +13,14 @@ from rollbook.operators.filters import (
     is_filtered,
     selects_session,
 )
-from rollbook.operators.joins import flag_found, join_sessions, referring_to, require_any
+from rollbook.operators.joins import look_up, require_any, salted_join
 from rollbook.operators.matching import match_sessions
 from rollbook.sources.tables import Tables
 
+NAMES = ("first_name", "last_name")
+TIMEFRAME = ("timeframe", "timeframe_start", "timeframe_end")
+TEST_DETAILS = ("letter", "cycle", "pre", "mid", "post", "version")
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -58,39 +62,42 @@ class Selection:
             "program_id",
             WANTED["subject_id"],
         )
-        return join_sessions(self.tables[table], sessions).where(has_wanted("subject_id"))
+        rows = salted_join(self.tables[table], sessions, "session_id")
+        return rows.where(has_wanted("subject_id"))
+
+    def of_students(self, table: str, *columns: str) -> DataFrame:
+        """Those of :meth:`rows_of` whose student exists, with the given columns of the student."""
+        students, origin = self.tables["students"], self.tables[table]
+        rows = self.rows_of(table)
+        return look_up(rows, "student_id", students, *columns, how="inner", origin=origin)
 
     def attendance(self) -> DataFrame:
-        """The selected attendance records of existing students."""
-        return referring_to(self.rows_of("session_students"), "student_id", self.tables["students"])
+        return self.of_students("session_students")
 
     def with_attendance(self, rows: DataFrame) -> DataFrame:
         """Keep a request's rows only if it also selects attendance, of any student."""
         return require_any(rows, self.attendance(), self.by)
 
 
-def look_up(rows: DataFrame, table: DataFrame, reference: str, **renamed: str) -> DataFrame:
-    """Add the columns of the ``table`` row that ``reference`` points to, or nulls without one."""
-    return rows.join(table.withColumnsRenamed({"id": reference, **renamed}), reference, "left")
-
-
 def with_tutor_and_program(sessions: DataFrame, tables: Tables) -> DataFrame:
     """Add the tutor's and the program's names. The id of a deleted program is blanked."""
-    named = look_up(sessions.withColumnRenamed("id", "session_id"), tables["tutors"], "tutor_id")
-    named = flag_found(named, "program_id", tables["programs"], "has_program", "program_name")
-    return named.withColumn("program_id", F.when(F.col("has_program"), F.col("program_id")))
+    named = look_up(sessions, "tutor_id", tables["tutors"], *NAMES, origin=tables["sessions"])
+    named = look_up(
+        named, "program_id", tables["programs"], "program_name", F.col("id").alias("found_id")
+    )
+    return named.withColumns({"session_id": F.col("id"), "program_id": F.col("found_id")})
 
 
 def with_subject_and_program(attendance: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``subject`` and ``program_name`` under which reports show an attendance row."""
-    titled = look_up(attendance, tables["subjects"], "subject_id")
-    labelled = titled.withColumn("subject", subject_label("subject_id", "title")).drop("title")
-    return look_up(labelled, tables["programs"], "program_id")
+    titled = look_up(attendance, "subject_id", tables["subjects"], "title")
+    labelled = titled.withColumn("subject", subject_label("subject_id", "title"))
+    return look_up(labelled, "program_id", tables["programs"], "program_name")
 
 
 def named_people(people: DataFrame, reference: str) -> DataFrame:
     """The id, as ``reference``, and names of the tutors or students who have both names."""
-    return people.select(F.col("id").alias(reference), "first_name", "last_name").dropna()
+    return people.select(F.col("id").alias(reference), *NAMES).dropna()
 
 
 def tutor_sessions(selection: Selection) -> DataFrame:
@@ -105,8 +112,7 @@ def tutor_sessions(selection: Selection) -> DataFrame:
         "start_time",
         "duration",
         "notes",
-        "first_name",
-        "last_name",
+        *NAMES,
         "program_name",
         "program_id",
     )
@@ -118,21 +124,17 @@ def student_sessions(selection: Selection) -> DataFrame:
     ``id`` is the student. ``session_id`` is the id of the attendance record, not of its session,
     because that is the number that attendance reports show under this heading.
     """
-    attendance = with_subject_and_program(selection.rows_of("session_students"), selection.tables)
-    attendance = attendance.withColumns({"session_id": F.col("id"), "id": F.col("student_id")})
-    return attendance.join(selection.tables["students"], "id").select(
+    attendance = selection.of_students("session_students", *NAMES, "grade_level", *TIMEFRAME)
+    return with_subject_and_program(attendance, selection.tables).select(
         *selection.by,
-        "id",
-        "first_name",
-        "last_name",
+        F.col("student_id").alias("id"),
+        *NAMES,
         "grade_level",
-        "session_id",
+        F.col("id").alias("session_id"),
         "absent",
         "duration",
         "session_date",
-        "timeframe",
-        "timeframe_start",
-        "timeframe_end",
+        *TIMEFRAME,
         "subject",
         "program_name",
     )
@@ -140,26 +142,20 @@ def student_sessions(selection: Selection) -> DataFrame:
 
 def student_assessments(selection: Selection) -> DataFrame:
     """One row per selected result of an existing student, whose id is ``id``."""
-    tables = selection.tables
-    results = selection.rows_of("assessments_students").withColumnRenamed("student_id", "id")
-    results = results.join(tables["students"], "id")
-    results = look_up(results, tables["assessments"], "assessment_id", title="assessment_title")
-    return look_up(results, tables["subjects"], "subject_id", title="subject_title").select(
+    tests = selection.tables["assessments"].withColumnRenamed("title", "assessment_title")
+    subjects = selection.tables["subjects"].withColumnRenamed("title", "subject_title")
+    rows = selection.of_students("assessments_students", *NAMES)
+    rows = look_up(rows, "assessment_id", tests, "assessment_title", "max_score", *TEST_DETAILS)
+    return look_up(rows, "subject_id", subjects, "subject_title").select(
         *selection.by,
-        "id",
-        "first_name",
-        "last_name",
+        F.col("student_id").alias("id"),
+        *NAMES,
         "session_date",
         "session_id",
         "assessment_title",
         "subject_id",
         "subject_title",
-        "letter",
-        "cycle",
-        "pre",
-        "mid",
-        "post",
-        "version",
+        *TEST_DETAILS,
         "score",
         "max_score",
     )

@@ -73,9 +73,9 @@ def is_done() -> Column:
 
 def apply_done(ledger: DataFrame, finished: DataFrame) -> DataFrame:
     """Set the rows whose ``s3_output_key`` is in ``finished`` to done, with no retries."""
-    keys = finished.select("s3_output_key").distinct().withColumn("_finished", F.lit(True))
+    keys = finished.select("s3_output_key").dropna().distinct().withColumn("_finished", F.lit(True))
     return (
-        ledger.join(keys, "s3_output_key", "left")
+        join_groups(ledger, keys, ["s3_output_key"], "left")
         .withColumns(
             {
                 "status": F.when(F.col("_finished"), DONE).otherwise(F.col("status")),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.scores import is_finite, normalized_score
-from rollbook.operators.joins import flag_found
+from rollbook.operators.joins import look_up
 from rollbook.sinks.stored_tables import StepFolders
 from rollbook.sources.tables import Source
 from rollbook.streaming.live import LiveJob
@@ -32,16 +32,13 @@ class AssessmentScores(LiveJob):
         return StepFolders(self.spark, f"{self.output}/quarantine", _COLUMNS)
 
     def transform(self, results: DataFrame) -> DataFrame:
-        tables = self.tables
-        results = flag_found(results, "student_id", tables["students"], "has_student")
-        results = flag_found(results, "session_id", tables["sessions"], "has_session")
-        results = flag_found(
-            results, "assessment_id", tables["assessments"], "has_assessment", "max_score"
-        )
+        for kind, carried in {"student": [], "session": [], "assessment": ["max_score"]}.items():
+            found = F.lit(True).alias(f"has_{kind}")
+            results = look_up(results, f"{kind}_id", self.tables[f"{kind}s"], found, *carried)
         problem = (
-            F.when(~F.col("has_student"), "no_student")
-            .when(~F.col("has_session"), "no_session")
-            .when(~F.col("has_assessment"), "no_assessment")
+            F.when(F.col("has_student").isNull(), "no_student")
+            .when(F.col("has_session").isNull(), "no_session")
+            .when(F.col("has_assessment").isNull(), "no_assessment")
             .when(~is_finite("score"), "no_score")
             .when(~is_finite("max_score") | (F.col("max_score") == 0), "no_maximum")
         )

@@ -47,11 +47,13 @@ def test_numbers_restart_in_each_group(spark):
         assert places == list(range(1, len(places) + 1))
 
 
-def test_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark):
-    facts = spark.range(8000).selectExpr("id", "if(id % 10 < 8, 1, id % 50) AS site")
-    wishes = spark.range(100).selectExpr("id % 50 AS site", "id AS lowest")
-    salted = salted_join(facts, wishes, "site", F.expr("id >= lowest"), "id", partitions=64)
-    assert tuples(salted) == tuples(facts.join(wishes, "site").where("id >= lowest"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_salted_join_equals_a_plain_one_and_splits_hot_keys(spark, how):
+    key = "CASE WHEN id % 10 < 5 THEN -1 WHEN id % 10 < 9 THEN NULL ELSE id % 500 END AS site"
+    facts = spark.range(20_000).selectExpr("id", key)
+    wishes = spark.range(200).selectExpr("id % 100 - 1 AS site", "id AS wish")
+    salted = salted_join(facts, wishes, "site", how)
+    assert tuples(salted) == tuples(facts.join(wishes, "site", how))
     sizes = rows_per_task(salted)
     assert max(sizes) < 0.45 * sum(sizes)
 
