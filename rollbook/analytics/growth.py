@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.analytics.facts import attendance_records, of_known_students, scored_results
-from rollbook.functions.days import day_of, week_of
+from rollbook.functions.days import day_of, month_of, week_of
 from rollbook.functions.marks import is_absent, total, usable_minutes
 from rollbook.operators.joins import look_up, referring_to
+from rollbook.operators.layout import stack
 from rollbook.operators.running import totals_before
 from rollbook.sources.tables import Source, Tables, open_tables
 from rollbook.workspace import materialize
@@ -55,20 +56,25 @@ def pre_post_growth(spark: SparkSession, source: Source) -> DataFrame:
 def minutes_between_tests(pairs: DataFrame, tables: Tables, *split_by: str) -> DataFrame:
     """Add to each pair the ``minutes`` attended in its subject from pre-test to post-test day.
 
-    With ``split_by`` there is a row for each value of those attendance columns. Attendance is
-    first summed per day, so a pair meets at most a calendar's worth of rows for each.
+    With ``split_by`` there is a row for each value of those attendance columns, besides one with
+    nulls. Attendance is first summed per day, and meets a pair month by month, which spreads the
+    walk-in guests' shared record over tasks.
     """
     daily = (
         attendance_records(tables)
         .where(~is_absent() & (F.col("duration") > 0))
         .groupBy(*COURSE, *split_by, day_of().alias("day"))
         .agg(F.sum("duration").alias("minutes"))
-        .withColumnsRenamed({name: f"daily_{name}" for name in COURSE})
+        .withColumn("month", month_of("day"))
+    )
+    months = F.sequence(month_of("pre_day"), month_of("post_day"), F.expr("INTERVAL 1 MONTH"))
+    taught = (
+        pairs.withColumn("month", F.explode(months))
+        .join(daily, [*COURSE, "month"])
+        .where(F.col("day").between(F.col("pre_day"), F.col("post_day")))
     )
-    same_course = [F.col(name) == F.col(f"daily_{name}") for name in COURSE]
-    in_between = F.col("day").between(F.col("pre_day"), F.col("post_day"))
     return (
-        pairs.join(daily, [*same_course, in_between], "left")
+        stack([pairs, taught])
         .groupBy(*pairs.columns, *split_by)
         .agg(total("minutes").alias("minutes"))
     )

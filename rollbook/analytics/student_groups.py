@@ -53,10 +53,8 @@ def duplicate_student_clusters(spark: SparkSession, source: Source) -> DataFrame
 
     block = ["location_id", "grade_level", "first_name"]
     crowded = registrations.groupBy(block).count().where(F.col("count") > 1)
-    patterns = join_groups(registrations, crowded, block, "left_semi").withColumn(
-        "pattern", F.explode(_wildcard_patterns(F.col("last_name")))
-    )
-    links = link_to_smallest(patterns, [*block, "pattern"], "student_id")
+    patterns = _wildcard_patterns(join_groups(registrations, crowded, block, "left_semi"))
+    links = link_to_smallest(patterns, [*block, "position", "rest"], "student_id")
     return connected_components(links).toDF("student_id", "cluster_id", "cluster_size")
 
 
@@ -70,22 +68,14 @@ def _cleaned(name: str) -> Column:
     return F.lower(F.trim(compose_accents(name))).alias(name)
 
 
-def _wildcard_patterns(name: Column) -> Column:
-    """Every way to put one wildcard in place of a character or between two.
+def _wildcard_patterns(registrations: DataFrame) -> DataFrame:
+    """A row for every way to put a wildcard in the last name, for a character or between two.
 
-    A pattern is the wildcard's position and the text around it. Two names are at most one edit
-    apart exactly if they share a pattern.
+    A pattern is the wildcard's ``position`` and the ``rest`` of the text. Two names are at most one
+    edit apart exactly if they share a pattern.
     """
-    length = F.length(name)
-
-    def replacing(position: Column) -> Column:
-        rest = F.overlay(name, F.lit(""), position, F.lit(1))
-        return F.struct(position.alias("position"), rest.alias("rest"))
-
-    def inserting(position: Column) -> Column:
-        return F.struct(position.alias("position"), name.alias("rest"))
-
-    return F.concat(
-        F.transform(F.sequence(F.lit(1), length), replacing),
-        F.transform(F.sequence(F.lit(1), length + 1), inserting),
+    return (
+        registrations.withColumn("replaced", F.explode(F.lit([0, 1])))
+        .withColumn("position", F.expr("explode(sequence(1, length(last_name) + 1 - replaced))"))
+        .withColumn("rest", F.overlay("last_name", F.lit(""), "position", "replaced"))
     )

@@ -1,14 +1,11 @@
 """Null and dangling references, and the report rows that they cost."""
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import total
 from rollbook.operators.joins import look_up
-from rollbook.operators.layout import literal_table
+from rollbook.operators.layout import literal_table, stack
 from rollbook.plans.extracts import with_subject_and_program
 from rollbook.sources.tables import Source, open_tables
 
@@ -36,13 +33,13 @@ def broken_link_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     reference = ["table_name", "column_name"]
-    values = _union(
+    values = stack(
         tables[table]
         .unpivot([], list(columns), "column_name", "id")
         .select(F.lit(table).alias("table_name"), "column_name", "id")
         for table, columns in REFERENCES.items()
     )
-    ids = _union(
+    ids = stack(
         tables[table].select(F.lit(column).alias("column_name"), "id", F.lit(True).alias("found"))
         for column, table in TARGETS.items()
     )
@@ -87,7 +84,3 @@ def calendar_dropped_rows(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("location_id", reason.alias("reason"))
         .agg(F.count("*").alias("records"), total("duration").alias("minutes"))
     )
-
-
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, parts)

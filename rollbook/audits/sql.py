@@ -76,3 +76,45 @@ WHERE NOT EXISTS (
     WHERE a.session_id = r.session_id AND a.student_id = r.student_id AND absent IS NOT TRUE
 )
 """
+
+DUPLICATE_SESSIONS_SQL = """
+SELECT id AS session_id, min(id) OVER same AS original_id, count(*) OVER same AS copies,
+       location_id, session_date
+FROM sessions
+WINDOW same AS (
+    PARTITION BY tutor_id, location_id, program_id, semester_id, subject_id, session_date,
+                 start_time, duration, student_count, substitute, notes
+)
+QUALIFY id > original_id
+"""
+
+STRAY_SESSION_DATES_SQL = """
+SELECT id AS session_id, location_id, semester_id, session_date::DATE AS session_day,
+       (session_day - middle)::INTEGER AS days_off,
+       (session_day - to_years(round_even(days_off / 365.25, 0)::INTEGER))::DATE AS likely_day
+FROM sessions
+JOIN (
+    SELECT semester_id, quantile_disc(session_date::DATE, 0.5) AS middle FROM sessions GROUP BY ALL
+) USING (semester_id)
+WHERE abs(days_off) > 183
+"""
+
+START_TIME_AUDIT_SQL = """
+WITH typed AS (
+    SELECT *, session_date::TIME = TIME '00:00' AS day_only,
+           date_trunc('minute', try_strptime(
+               upper(trim(start_time)),
+               ['%H:%M', '%H:%M:%S', '%I:%M %p', '%I:%M%p', '%I:%M:%S %p', '%I:%M:%S%p']
+           ))::TIME AS typed_time
+    FROM sessions WHERE session_date IS NOT NULL
+)
+SELECT id AS session_id, location_id, session_date, start_time,
+       session_date::DATE + typed_time AS typed_start,
+       CASE WHEN typed_time IS NULL
+                THEN CASE WHEN day_only THEN 'no_time'
+                          WHEN trim(start_time) <> '' THEN 'unreadable' END
+            WHEN typed_start <> date_trunc('minute', session_date)
+                THEN if(day_only, 'recoverable', 'disagrees')
+       END AS finding
+FROM typed WHERE finding IS NOT NULL
+"""

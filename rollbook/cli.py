@@ -1,9 +1,9 @@
 """The command line: ``python -m rollbook <command> --source <tables> --output <folder>``."""
 
-import argparse
 import inspect
 import json
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from rollbook.analytics import attendance, estimates, growth, scores, staffing, student_groups
-from rollbook.audits import references, roll_calls
+from rollbook.audits import deliveries, references, roll_calls, session_entries
 from rollbook.models import achievement, forecast, note_topics, risk, segments, value_added
 from rollbook.operators.filters import DATE_FIELDS, FILTER_FIELDS, ReportFilter
 from rollbook.plans import exports, student_totals
@@ -24,6 +24,7 @@ from rollbook.sources.database import Database
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.tables import Source, open_tables
 from rollbook.streaming import alerts, report_service, scoring, totals
+from rollbook.workspace import scratch_space
 
 BATCH_JOBS = {
     job.__name__: job
@@ -41,6 +42,7 @@ BATCH_JOBS = {
         requests.requests_route,
         requests.equivalent_requests,
         demand.request_match_counts,
+        demand.request_filter_funnel,
         demand.stale_reports,
         demand.report_size_estimate,
         ledger.status_update,
@@ -49,6 +51,8 @@ BATCH_JOBS = {
         exports.extract_student_sessions,
         exports.extract_assessments,
         exports.tutor_summary,
+        exports.student_summary,
+        exports.student_day_marks,
         exports.student_calendar_per_program,
         exports.calendar_wide,
         exports.calendar_spine,
@@ -61,6 +65,10 @@ BATCH_JOBS = {
         roll_calls.headcount_reconciliation,
         roll_calls.attendance_dedup,
         roll_calls.results_without_attendance,
+        session_entries.duplicate_sessions,
+        session_entries.stray_session_dates,
+        session_entries.start_time_audit,
+        deliveries.delivery_audit,
         attendance.attendance_rollup,
         attendance.attendance_month_grid,
         attendance.chronic_absence,
@@ -108,29 +116,30 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = session_builder().getOrCreate()
     source, shared = _open_source(spark, options)
     try:
-        options.command(spark, source, options, shared)
+        with scratch_space(spark):
+            options.command(spark, source, options, shared)
     except jobs.InvalidRequest as refusal:
         print(f"Invalid request: {refusal}", file=sys.stderr)
         return 2
     return 0
 
 
-def _export(spark: SparkSession, source: Source, options: argparse.Namespace, shared: dict) -> None:
+def _export(spark: SparkSession, source: Source, options: Namespace, shared: dict) -> None:
     report_filter = ReportFilter(**{field: getattr(options, field) for field in FILTER_FIELDS})
     exports.export_report(spark, source, REPORTS[options.report], report_filter, shared["output"])
 
 
-def _request(spark: SparkSession, source: Source, options: argparse.Namespace, shared: dict) -> None:
+def _request(spark: SparkSession, source: Source, options: Namespace, shared: dict) -> None:
     jobs.serve_request(spark, source, options.body, **shared)
 
 
-def _run(spark: SparkSession, source: Source, options: argparse.Namespace, shared: dict) -> None:
+def _run(spark: SparkSession, source: Source, options: Namespace, shared: dict) -> None:
     job = BATCH_JOBS[options.job]
     result = job(spark, source, **_accepted_by(job, shared))
     result.write.parquet(f"{options.output}/results/{options.job}", mode="overwrite")
 
 
-def _live(spark: SparkSession, source: Source, options: argparse.Namespace, shared: dict) -> None:
+def _live(spark: SparkSession, source: Source, options: Namespace, shared: dict) -> None:
     kind = LIVE_JOBS[options.job]
     job = kind(spark, source, **_accepted_by(kind, shared))
     if options.replay:
@@ -143,7 +152,7 @@ def _accepted_by(job, shared: dict) -> dict:
     return {name: value for name, value in shared.items() if name in parameters}
 
 
-def _open_source(spark: SparkSession, options: argparse.Namespace) -> tuple[Source, dict]:
+def _open_source(spark: SparkSession, options: Namespace) -> tuple[Source, dict]:
     """The tables, and the arguments that go to every job that takes them."""
     source, shared = options.source, {"output": options.output}
     if source.startswith("jdbc:"):
@@ -158,8 +167,8 @@ def _open_source(spark: SparkSession, options: argparse.Namespace) -> tuple[Sour
     return source, shared
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    common = ArgumentParser(add_help=False)
     common.add_argument("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
     common.add_argument("--output", required=True, help="folder for reports, ledger and results")
     common.add_argument("--queue", help="Parquet table of requests, if not among the tables")
@@ -171,10 +180,10 @@ def _parser() -> argparse.ArgumentParser:
         help="mark reports done in the database instead of in <output>/ledger",
     )
 
-    parser = argparse.ArgumentParser(prog="rollbook", description="Tutoring reports on Spark.")
+    parser = ArgumentParser(prog="rollbook", description="Tutoring reports on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, command, purpose: str) -> argparse.ArgumentParser:
+    def add_command(name: str, command, purpose: str) -> ArgumentParser:
         subparser = commands.add_parser(name, parents=[common], help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         return subparser

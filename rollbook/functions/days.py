@@ -1,8 +1,12 @@
-"""Calendar periods of zone-less timestamps; none depends on the session time zone."""
+"""Days, periods and times of zone-less timestamps; none depends on the session time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The ways in which a time of day may be typed.
+_24_HOUR_TIME = r"\A *([01]?[0-9]|2[0-3])(:[0-5][0-9]){1,2} *\z"
+_12_HOUR_TIME = r"\A *(0?[1-9]|1[0-2])(:[0-5][0-9]){1,2} *[AaPp][Mm] *\z"
+
 
 def day_of(timestamp: str = "session_date") -> Column:
     return F.col(timestamp).cast("date")
@@ -21,3 +25,24 @@ def month_of(timestamp: str = "session_date") -> Column:
 def days_spanned(first_day: Column | str, last_day: Column | str) -> Column:
     """The number of days from the first to the last, both included."""
     return F.datediff(last_day, first_day) + 1
+
+
+def is_midnight(timestamp: str = "session_date") -> Column:
+    """True where only a day was entered, without a time."""
+    return F.col(timestamp) == day_of(timestamp).cast("timestamp_ntz")
+
+
+def minute_of_day(timestamp: str = "session_date") -> Column:
+    return F.hour(timestamp) * 60 + F.minute(timestamp)
+
+
+def typed_minute_of_day(text: str) -> Column:
+    """The minute of the day in text such as ``16:30``, ``16:30:00`` or ``4:30 PM``, else null."""
+    hour, minute = (
+        F.regexp_extract(text, "([0-9]+):([0-9]+)", group).try_cast("int") for group in (1, 2)
+    )
+    afternoon = F.when(F.upper(text).contains("PM"), 12).otherwise(0)
+    full_hour = F.when(F.col(text).rlike(_24_HOUR_TIME), hour).when(
+        F.col(text).rlike(_12_HOUR_TIME), hour % 12 + afternoon
+    )
+    return full_hour * 60 + minute

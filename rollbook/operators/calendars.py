@@ -22,6 +22,7 @@ CELL_SEPARATOR = "|"
 CALENDAR_COLUMNS = ("first_day", "last_day", "day_cells")
 
 DayRange = tuple[date | None, date | None]
+NO_DAYS: DayRange = (None, None)
 
 
 def day_bounds(
@@ -89,12 +90,9 @@ def pad_to_range(strips: DataFrame, bounds: DataFrame, by: Sequence[str], fill:
     )
 
 
-def widen(calendars: DataFrame, day_range: DayRange | None = None) -> DataFrame:
-    """Spread calendars that share one range into a ``yyyy-MM-dd`` column per day.
-
-    A schema must be known before a job runs, so the range is read from one row unless given.
-    """
-    first, last = day_range or calendars.select("first_day", "last_day").first() or (None, None)
+def widen(calendars: DataFrame, day_range: DayRange) -> DataFrame:
+    """Spread calendars that share one range into a ``yyyy-MM-dd`` column per day."""
+    first, last = day_range
     width = (last - first).days + 1 if first else 0
     kept = [f"`{name}`" for name in calendars.columns if name not in CALENDAR_COLUMNS]
     days = [f"_cells[{index}] AS `{first + timedelta(index)}`" for index in range(width)]

@@ -5,12 +5,15 @@ requests and a single one. In the second case they are constants, which Spark fo
 the scan.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
+from rollbook.functions.days import day_of
+
 SCOPE_FIELDS = ("location_id", "program_id", "semester_id")
 ID_FIELDS = (*SCOPE_FIELDS, "subject_id")
 DATE_FIELDS = ("date_from", "date_to")
@@ -76,3 +79,19 @@ def is_filtered() -> Column:
     """At least one filter is set. Tutor reports select nothing otherwise."""
     fields = (*ID_FIELDS, "date_from")
     return F.expr(" OR ".join(f"{WANTED[field]} IS NOT NULL" for field in fields))
+
+
+def envelope(filters: Sequence[ReportFilter]) -> Column:
+    """A test against constants that every session passes which any of the filters can select."""
+    if not filters:
+        return F.lit(False)
+    values = {field: {getattr(one, field) for one in filters} for field in FILTER_FIELDS}
+    passes = F.lit(True)
+    for field in SCOPE_FIELDS:
+        if None not in values[field]:
+            passes &= F.col(field).isin(sorted(values[field]))
+    if None not in values["date_from"]:
+        passes &= day_of() >= min(values["date_from"]).isoformat()
+    if None not in values["date_from"] | values["date_to"]:
+        passes &= day_of() <= max(values["date_to"]).isoformat()
+    return passes

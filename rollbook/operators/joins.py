@@ -1,9 +1,10 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from math import ceil
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Hot keys are looked for in a sample. It steers only where rows go, never which rows are joined.
@@ -13,6 +14,52 @@ SAMPLE_SHARE = 0.01
 HOT_SHARE = 0.005
 LANES_PER_PARTITION = 8
 
+HotKeys = Mapping[int | None, float]
+
+_sampled: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The hot values of an integer column, each with its share. A frame is sampled only once."""
+    known = _sampled.setdefault(rows, {})
+    if key not in known:
+        sample = rows.select(key).sample(SAMPLE_SHARE, seed=0)
+        counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
+        largest = counts.orderBy(F.desc("is_total"), F.desc("n")).take(1 + int(1 / HOT_SHARE))
+        shares = {count[key]: count.n / largest[0].n for count in largest[1:]}
+        known[key] = {value: share for value, share in shares.items() if share >= HOT_SHARE}
+    return known[key]
+
+
+def join_in_lanes(
+    rows: DataFrame,
+    other: DataFrame,
+    key: str,
+    hot: HotKeys,
+    identity: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Inner, left or semi join by shuffle, in which each hot key is spread over several tasks.
+
+    A hot key gets lanes in proportion to its share. Its rows pick a lane by their ``identity``
+    columns, so a repeated task picks the same, and its rows in ``other`` are copied to each lane.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_lanes = partitions * LANES_PER_PARTITION
+    cases = [
+        f"WHEN {key} <=> {'NULL' if value is None else f'{value}L'} THEN {ceil(share * all_lanes)}"
+        for value, share in hot.items()
+        if share * all_lanes > 1
+    ]
+    on = [key]
+    if cases:
+        lanes = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+        rows = rows.withColumn("_lane", F.pmod(F.hash(*identity), lanes))
+        other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        on.append("_lane")
+    # A stream is planned anew for every batch, and Spark stays free to broadcast a small one.
+    return rows.join(other if rows.isStreaming else other.hint("merge"), on, how).drop("_lane")
+
 
 def salted_join(
     rows: DataFrame,
@@ -23,24 +70,16 @@ def salted_join(
 ) -> DataFrame:
     """Inner, left or semi join on an integer key that spreads the hot keys of ``rows`` over tasks.
 
-    A hot key gets lanes in proportion to its share. Its rows pick a lane, and its rows in ``other``
-    are copied to each. Shares are sampled from ``origin``, the stored table that the rows come
-    from, which spares computing them twice. None of this is needed if ``other`` is small enough
-    for Spark to broadcast, and a stream cannot be sampled.
+    Hot keys are sampled from ``origin``, the stored table that the rows come from, which spares
+    computing the rows twice; for a stream it is the stored history. None of this is needed if
+    ``other`` is small enough for Spark to broadcast.
     """
-    if rows.isStreaming or _fits_broadcast(other):
-        return rows.join(other, key, how)
     origin = rows if origin is None else origin
-    hot = _lanes_of_hot_keys(origin, key)
-    if not hot:
-        return rows.join(other.hint("merge"), key, how)
-    cases = " ".join(f"WHEN {key} <=> {value} THEN {count}" for value, count in hot.items())
-    lanes = F.expr(f"CASE {cases} ELSE 1 END")
+    if _fits_broadcast(other):
+        return rows.join(other, key, how)
     own_columns = [name for name in origin.columns if name in rows.columns]
     identity = ["id"] if "id" in own_columns else own_columns
-    spread = rows.withColumn("_lane", F.pmod(F.hash(*identity), lanes))
-    copied = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")
+    return join_in_lanes(rows, other, key, hot_keys(origin, key), identity, how)
 
 
 def look_up(
@@ -68,6 +107,18 @@ def referring_to(
     return look_up(rows, reference, table, how="left_semi", origin=origin)
 
 
+def referred_to_by(table: DataFrame, batch: DataFrame, reference: str) -> DataFrame:
+    """At least those rows of ``table`` whose id is among the batch's ``reference`` values.
+
+    An outer join would shuffle a large table for the sake of a small batch. This cuts the table
+    down while it is scanned.
+    """
+    ids = batch.select(F.col(reference).alias("id"))
+    if _fits_broadcast(table) or not _fits_broadcast(ids):
+        return table
+    return table.join(ids, "id", "left_semi")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -81,29 +132,11 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def require_any(rows: DataFrame, gate: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep a group's rows only if ``gate`` has any row for it. No keys make one group of all."""
-    if by:
-        return join_groups(rows, gate.select(*by).distinct(), by, "left_semi")
-    return rows.limit(0) if gate.isEmpty() else rows
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's estimated size is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def _lanes_of_hot_keys(origin: DataFrame, key: str) -> dict[str, int]:
-    """The number of lanes for each hot key, which is given as an SQL literal."""
-    partitions = int(origin.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = origin.select(key).sample(SAMPLE_SHARE, seed=0)
-    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("rows"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + int(1 / HOT_SHARE))
-    shares = {count[key]: count.rows / largest[0].rows for count in largest[1:]}
-    lanes = {
-        "NULL" if value is None else f"{value}L": ceil(share * partitions * LANES_PER_PARTITION)
-        for value, share in shares.items()
-        if share >= HOT_SHARE
-    }
-    return {value: count for value, count in lanes.items() if count > 1}
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_threshold(table.sparkSession)

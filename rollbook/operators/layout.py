@@ -1,28 +1,30 @@
 """Bringing frames into a fixed column layout."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     """Select the layout's columns in order: missing ones become typed nulls, others are dropped."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in layout
-        ]
+    values = dict.fromkeys(layout.names, "NULL") | {name: f"`{name}`" for name in rows.columns}
+    return rows.selectExpr(
+        [f"CAST({values[c.name]} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in layout]
     )
 
 
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def literal_table(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A few constant rows, handed over through Arrow so that no Python worker has to start."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

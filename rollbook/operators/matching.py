@@ -1,50 +1,68 @@
-"""Pairing a table of requests with the sessions that each one selects.
+"""Pairing a table of requests with the rows that each one selects.
 
 Optional filters on their own would compare every request with every session. Instead, a request
-is filed under the site it names, or under "all sites", and each session looks under those two
-keys. The remaining filters are checked on these candidates only.
+is filed on one shelf: that of its location, or else of its program, or else of its semester, or
+else the one for requests that cover everything. Each session looks on its own four shelves, and
+the remaining filters are checked on these candidates only.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.filters import WANTED, selects_session
-from rollbook.operators.joins import salted_join
+from rollbook.operators.filters import SCOPE_FIELDS, WANTED, selects_session, wanted
+from rollbook.operators.joins import broadcast_threshold, hot_keys, join_in_lanes
 
-# The key that stands for all sites. It only picks candidates, and the wanted location is checked
-# on each of them, so a real location with this id would still be served correctly.
-ALL_SITES = -1
+# A shelf number has the kind of shelf in its two lowest bits and the id above them. Ids that differ
+# only in the two bits that are lost share a shelf, which adds candidates but never a match.
+SHELVES = (*(f"shiftleft({field}, 2) + {kind}" for kind, field in enumerate(SCOPE_FIELDS)), "3L")
 
 # A request takes part in the join as about 100 bytes of ids and dates.
 MAX_BROADCAST_REQUESTS = 250_000
 
 
 def as_wanted(requests: DataFrame, *carried: str) -> DataFrame:
-    """The requests' ids and filters, filed under the ``site`` whose rows they can select."""
+    """The requests' ids, their filters as wanted values, and the ``carried`` expressions."""
     filters = [f"{field} AS {name}" for field, name in WANTED.items()]
-    site = f"coalesce(location_id, {ALL_SITES}) AS site"
-    return requests.selectExpr("message_id", site, *filters, *carried)
-
+    return requests.selectExpr("message_id", *filters, *carried)
 
-def under_sites(rows: DataFrame) -> DataFrame:
-    """File each row under all sites and, if it has a location, under that one too."""
-    sites = F.expr(f"explode(array({ALL_SITES}, nullif(location_id, {ALL_SITES})))")
-    return rows.withColumn("site", sites).where("site IS NOT NULL")
 
-
-def match_sessions(
-    sessions: DataFrame, requests: DataFrame, at_most: int | None = None
+def join_requests(
+    rows: DataFrame,
+    requests: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    count: int | None = None,
 ) -> DataFrame:
-    """One row per request and session in its scope and period, with the wanted values.
+    """Join rows, told apart by ``identity``, to requests on an integer key.
 
-    A batch that is known to be small is broadcast, so sessions are not shuffled at all. A larger
-    one is joined by shuffle, with the busy sites split over tasks. ``at_most`` bounds the number
-    of requests; without it they are counted.
+    A small batch is broadcast, if the session allows broadcasts, so the rows are not shuffled at
+    all. A larger one is joined by shuffle, and keys with many rows or many requests are split over
+    tasks. The requests are counted unless ``count`` is given.
     """
-    filed = as_wanted(requests)
-    candidates = under_sites(sessions)
-    if (requests.count() if at_most is None else at_most) <= MAX_BROADCAST_REQUESTS:
-        paired = candidates.join(F.broadcast(filed), "site")
-    else:
-        paired = salted_join(candidates, filed, "site")
-    return paired.where(selects_session()).drop("site")
+    count = requests.count() if count is None else count
+    if count <= MAX_BROADCAST_REQUESTS and broadcast_threshold(rows.sparkSession) >= 0:
+        return rows.join(F.broadcast(requests), key)
+    busy, asked_for = hot_keys(rows, key), hot_keys(requests, key)
+    hot = {value: max(busy.get(value, 0), asked_for.get(value, 0)) for value in busy | asked_for}
+    return join_in_lanes(rows, requests, key, hot, identity)
+
+
+def match_sessions(sessions: DataFrame, requests: DataFrame, count: int) -> DataFrame:
+    """One row per request and session in its scope and period, with the wanted values."""
+    filed = as_wanted(requests, f"coalesce({', '.join(SHELVES)}) AS shelf")
+    if count <= MAX_BROADCAST_REQUESTS:
+        return _look_on(SHELVES, sessions, filed, count)
+    # Nearly all requests name a site. Taking the others apart spares a shuffle for every shelf.
+    names_site = wanted("location_id").isNotNull()
+    by_site = _look_on(SHELVES[:1], sessions, filed.where(names_site))
+    return by_site.unionByName(_look_on(SHELVES[1:], sessions, filed.where(~names_site)))
+
+
+def _look_on(
+    shelves: Sequence[str], sessions: DataFrame, filed: DataFrame, count: int | None = None
+) -> DataFrame:
+    looking = sessions.selectExpr("*", f"explode(array({', '.join(shelves)})) AS shelf")
+    candidates = join_requests(looking.where("shelf IS NOT NULL"), filed, "shelf", ["id"], count)
+    return candidates.where(selects_session()).drop("shelf")

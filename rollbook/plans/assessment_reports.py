@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from rollbook.functions.days import day_of
 from rollbook.functions.scores import normalized_score
-from rollbook.plans.extracts import Selection, student_assessments
+from rollbook.plans.content import Content
+from rollbook.plans.extracts import student_assessments
+from rollbook.plans.selection import Selection
 from rollbook.sinks.report_csv import CsvLayout
 
 SCORE_COLUMNS = (
@@ -39,6 +41,6 @@ def as_score_list(extract: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return scored.select(*by, *SCORE_COLUMNS)
 
 
-def score_list(selection: Selection) -> DataFrame:
+def score_list(selection: Selection) -> Content:
     """One row per selected result, repeats included."""
-    return as_score_list(student_assessments(selection), selection.by)
+    return Content(as_score_list(student_assessments(selection), selection.by))

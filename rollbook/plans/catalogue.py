@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from rollbook.plans import assessment_reports, student_reports, tutor_reports
-from rollbook.plans.extracts import Selection
+from rollbook.plans.content import Content
+from rollbook.plans.selection import Selection
 from rollbook.sinks.report_csv import CsvLayout
 
 # The values of a request's entity field.
@@ -28,14 +30,9 @@ class Report:
     data_type: str | None
     sort_key: str
     source: str
-    build: Callable[[Selection], DataFrame]
+    build: Callable[[Selection], Content]
     layout: CsvLayout
 
-    def rows(self, selection: Selection) -> DataFrame:
-        """The report's rows. Results are reported only for requests that select attendance."""
-        rows = self.build(selection)
-        return selection.with_attendance(rows) if self.source == RESULTS else rows
-
 
 TUTOR_DETAIL = Report(
     name="tutor_detail",
@@ -103,3 +100,9 @@ REPORTS = {
         ASSESSMENT_BY_STUDENT,
     )
 }
+
+
+def per_report(value_of: Callable[[Report], object]) -> Column:
+    """The SQL value that belongs to a request's ``report``; null if it names none."""
+    cases = [f"WHEN '{name}' THEN {value_of(report)}" for name, report in REPORTS.items()]
+    return F.expr(f"CASE report {' '.join(cases)} END")

@@ -16,9 +16,9 @@ from rollbook.operators.filters import ReportFilter
 from rollbook.operators.layout import literal_table
 from rollbook.operators.numbering import number_rows
 from rollbook.plans import catalogue, extracts
-from rollbook.plans.extracts import Selection
-from rollbook.plans.narrowing import narrowed
-from rollbook.plans.student_reports import attendance_calendar
+from rollbook.plans.content import Content
+from rollbook.plans.selection import Selection
+from rollbook.plans.student_reports import attendance_calendar, attendance_summary, day_marks
 from rollbook.plans.tutor_reports import WORKLOAD_KEYS, workload, workload_calendar
 from rollbook.sinks.report_csv import read_report, report_path, write_report
 from rollbook.sources.tables import Source, open_tables
@@ -38,9 +38,9 @@ def export_report(
     output: str | None = None,
 ) -> DataFrame:
     """Build any of the six reports for one filter, write it as CSV and return its rows."""
-    rows = report.rows(_select(spark, source, report_filter))
-    write_report(report.layout.arrange(rows), _export_path(spark, output, report))
-    return rows
+    content = _build(report, _select(spark, source, report_filter))
+    report.layout.write(content.rows, _export_path(spark, output, report), content.day_range())
+    return content.rows
 
 
 def tutor_detail(
@@ -101,7 +101,8 @@ def assessment_by_student(
 ) -> DataFrame:
     """Export assessment results ordered by student; ``line_number`` is the place in the file."""
     report = catalogue.ASSESSMENT_BY_STUDENT
-    rows = number_rows(report.rows(_select(spark, source, report_filter)), report.layout.order)
+    content = _build(report, _select(spark, source, report_filter))
+    rows = number_rows(content.rows, report.layout.order)
     write_report(rows.drop("line_number"), _export_path(spark, output, report))
     return rows
 
@@ -133,6 +134,21 @@ def tutor_summary(spark: SparkSession, source: Source) -> DataFrame:
     return number_rows(workload(tables["sessions"], tables), WORKLOAD_KEYS)
 
 
+def student_summary(
+    spark: SparkSession, source: Source, report_filter: ReportFilter = EVERYTHING
+) -> DataFrame:
+    """List attendance totals per student, subject and program, numbered in report order."""
+    selection = _select(spark, source, report_filter)
+    totals = attendance_summary(selection.rows_of("session_students"), selection.tables)
+    return number_rows(totals, ["id", "subject", "program_name"])
+
+
+def student_day_marks(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the student calendar in long form, a row per marked day, for tools that pivot."""
+    tables = open_tables(spark, source)
+    return day_marks(tables["session_students"], tables)
+
+
 def student_calendar_per_program(
     spark: SparkSession,
     source: Source,
@@ -140,7 +156,7 @@ def student_calendar_per_program(
     fill: str = NO_SESSION,
 ) -> DataFrame:
     """Give student calendars beside their own program's totals, with free days marked as such."""
-    return attendance_calendar(_select(spark, source, report_filter), fill, match_program=True)
+    return attendance_calendar(_select(spark, source, report_filter), fill, match_program=True).rows
 
 
 def calendar_wide(
@@ -157,7 +173,8 @@ def calendar_wide(
         build, default_filter = attendance_calendar, EVERYTHING
     else:
         raise ValueError(f"There is no calendar for the entity {entity!r}.")
-    return widen(build(_select(spark, source, report_filter or default_filter), fill))
+    content = build(_select(spark, source, report_filter or default_filter), fill)
+    return widen(content.rows, content.day_range())
 
 
 def calendar_spine(spark: SparkSession, source: Source) -> DataFrame:
@@ -217,7 +234,15 @@ def _is_day(heading: str) -> bool:
 
 
 def _select(spark: SparkSession, source: Source, report_filter: ReportFilter) -> Selection:
-    return Selection.of_filter(narrowed(open_tables(spark, source), [report_filter]), report_filter)
+    return Selection.of_filter(open_tables(spark, source), report_filter)
+
+
+def _build(report: catalogue.Report, selection: Selection) -> Content:
+    """Results are reported only if the same filter also selects attendance, of any student."""
+    content = report.build(selection)
+    if report.source == catalogue.RESULTS and not selection.has_attendance():
+        return Content(content.rows.limit(0))
+    return content
 
 
 def _export_path(spark: SparkSession, output: str | None, report: catalogue.Report) -> str:

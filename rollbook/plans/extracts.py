@@ -1,20 +1,11 @@
 """The joined extracts that reports are made of: tutor sessions, attendance and results."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.marks import subject_label
-from rollbook.operators.filters import (
-    WANTED,
-    ReportFilter,
-    has_wanted,
-    is_filtered,
-    selects_session,
-)
-from rollbook.operators.joins import look_up, require_any, salted_join
-from rollbook.operators.matching import match_sessions
+from rollbook.operators.joins import look_up
+from rollbook.plans.selection import Selection
 from rollbook.sources.tables import Tables
 
 NAMES = ("first_name", "last_name")
@@ -22,63 +13,6 @@ TIMEFRAME = ("timeframe", "timeframe_start", "timeframe_end")
 TEST_DETAILS = ("letter", "cycle", "pre", "mid", "post", "version")
 
 
-@dataclass(frozen=True)
-class Selection:
-    """What one request, or each of a table of requests, selects from the tables.
-
-    ``scope`` holds the sessions in scope and period along with the wanted values. ``by`` names the
-    columns that tell requests apart; every extract and report starts with them, so one plan serves
-    any number of requests.
-    """
-
-    tables: Tables
-    scope: DataFrame
-    by: tuple[str, ...] = ()
-
-    @classmethod
-    def of_filter(cls, tables: Tables, report_filter: ReportFilter) -> "Selection":
-        sessions = tables["sessions"].withColumns(report_filter.columns())
-        return cls(tables, sessions.where(selects_session()))
-
-    @classmethod
-    def of_requests(
-        cls, tables: Tables, requests: DataFrame, at_most: int | None = None
-    ) -> "Selection":
-        return cls(tables, match_sessions(tables["sessions"], requests, at_most), ("message_id",))
-
-    def sessions(self) -> DataFrame:
-        """The sessions of a tutor request. A request without any filter selects none."""
-        return self.scope.where(is_filtered() & has_wanted("subject_id"))
-
-    def rows_of(self, table: str) -> DataFrame:
-        """Attendance or result rows of the sessions in scope, with session date and program.
-
-        The wanted subject is tested on the row, not on its session.
-        """
-        sessions = self.scope.select(
-            *self.by,
-            F.col("id").alias("session_id"),
-            "session_date",
-            "program_id",
-            WANTED["subject_id"],
-        )
-        rows = salted_join(self.tables[table], sessions, "session_id")
-        return rows.where(has_wanted("subject_id"))
-
-    def of_students(self, table: str, *columns: str) -> DataFrame:
-        """Those of :meth:`rows_of` whose student exists, with the given columns of the student."""
-        students, origin = self.tables["students"], self.tables[table]
-        rows = self.rows_of(table)
-        return look_up(rows, "student_id", students, *columns, how="inner", origin=origin)
-
-    def attendance(self) -> DataFrame:
-        return self.of_students("session_students")
-
-    def with_attendance(self, rows: DataFrame) -> DataFrame:
-        """Keep a request's rows only if it also selects attendance, of any student."""
-        return require_any(rows, self.attendance(), self.by)
-
-
 def with_tutor_and_program(sessions: DataFrame, tables: Tables) -> DataFrame:
     """Add the tutor's and the program's names. The id of a deleted program is blanked."""
     named = look_up(sessions, "tutor_id", tables["tutors"], *NAMES, origin=tables["sessions"])

@@ -196,6 +196,26 @@ SELECT first_day + (place - 1) AS session_day, place + 7 AS column_number,
 FROM cells GROUP BY ALL
 """
 
+STUDENT_DAY_MARKS_SQL = f"""
+SELECT id AS student_id, subject, program_name, session_date::DATE AS session_day,
+       string_agg(if(absent, 'A', 'P'), ' ,' ORDER BY session_date, session_id) AS marks
+FROM ({STUDENT_SESSIONS_SQL})
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND subject IS NOT NULL
+  AND program_name IS NOT NULL AND session_date IS NOT NULL
+GROUP BY ALL
+"""
+
+STUDENT_SUMMARY_SQL = f"""
+SELECT id, first_name, last_name, subject, program_name,
+       coalesce(sum(duration), 0)::BIGINT AS duration_total,
+       count(*) FILTER (WHERE absent) AS absent_count, count(*) AS present_count,
+       row_number() OVER (ORDER BY id, subject, program_name) AS line_number
+FROM ({STUDENT_SESSIONS_SQL})
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+  AND subject IS NOT NULL AND program_name IS NOT NULL
+GROUP BY id, first_name, last_name, subject, program_name
+"""
+
 STUDENT_SUMMARY_MERGE_SQL = f"""
 SELECT id, subject, program_name, coalesce(sum(duration), 0)::BIGINT AS duration_total,
        count(*) FILTER (WHERE absent) AS absent_count, count(*) AS present_count,

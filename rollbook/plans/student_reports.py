@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.days import day_of, month_of
-from rollbook.functions.marks import ABSENT, attendance_mark, total
+from rollbook.functions.marks import ABSENT, attendance_mark, ordered_marks, total
 from rollbook.operators.calendars import (
     CALENDAR_COLUMNS,
     as_strips,
@@ -14,8 +14,12 @@ from rollbook.operators.calendars import (
     merge_strips,
     pad_to_range,
 )
-from rollbook.plans.extracts import Selection, student_sessions, with_subject_and_program
+from rollbook.operators.joins import look_up
+from rollbook.plans.content import Content
+from rollbook.plans.extracts import named_people, student_sessions, with_subject_and_program
+from rollbook.plans.selection import Selection
 from rollbook.sinks.report_csv import CsvLayout
+from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
 
 ATTENDANCE_COLUMNS = (
@@ -49,9 +53,9 @@ ATTENDANCE_CALENDAR_LAYOUT = CsvLayout(
 )
 
 
-def attendance_list(selection: Selection) -> DataFrame:
+def attendance_list(selection: Selection) -> Content:
     """One row per selected attendance record, with its day and its ``P`` or ``A`` mark."""
-    return (
+    return Content(
         student_sessions(selection)
         .withColumns({"session_date": day_of(), "present": attendance_mark()})
         .select(*selection.by, *ATTENDANCE_COLUMNS)
@@ -67,9 +71,42 @@ def attendance_totals() -> list[Column]:
     ]
 
 
+def attendance_summary(records: DataFrame, tables: Tables) -> DataFrame:
+    """Totals per student, subject and program of records that carry their session's program.
+
+    Records that lack any of the names are left out.
+    """
+    return (
+        with_subject_and_program(records, tables)
+        .dropna(subset=["subject", "program_name"])
+        .groupBy(F.col("student_id").alias("id"), "subject", "program_name")
+        .agg(*attendance_totals())
+        .join(named_people(tables["students"], "id"), "id")
+        .select(*SUMMARY_COLUMNS)
+    )
+
+
+def day_marks(entries: DataFrame, tables: Tables) -> DataFrame:
+    """The calendar's marked cells, one per row, from a table or a stream of roll call entries."""
+    cell = ["student_id", "subject", "program_name", "session_day"]
+    sessions, stored = tables["sessions"], tables["session_students"]
+    records = look_up(
+        entries, "session_id", sessions, "session_date", "program_id", how="inner", origin=stored
+    )
+    return (
+        with_subject_and_program(records, tables)
+        .withColumn("session_day", day_of())
+        .dropna(subset=cell)
+        .groupBy(cell)
+        .agg(ordered_marks(attendance_mark(), *MARK_ORDER).alias("marks"))
+        .join(named_people(tables["students"], "student_id"), "student_id")
+        .select(*cell, "marks")
+    )
+
+
 def attendance_calendar(
     selection: Selection, fill: str = ABSENT, match_program: bool = False
-) -> DataFrame:
+) -> Content:
     """Totals per student, subject and program, each beside a calendar of daily marks.
 
     By default every program's totals stand beside the calendar of every program in which the
@@ -81,13 +118,12 @@ def attendance_calendar(
     groups = materialize(_attendance_strips(selection, fill))
     bounds = day_bounds(groups, by, "strip_start", "strip_end")
     shown = groups.dropna(subset=SUMMARY_KEYS)
-    if match_program:
-        return pad_to_range(shown, bounds, by, fill).select(
-            *by, *SUMMARY_COLUMNS, *CALENDAR_COLUMNS
-        )
-    return pad_to_range(_across_programs(shown, by), bounds, by, fill).select(
-        *by, *SUMMARY_COLUMNS, "calendar_program", *CALENDAR_COLUMNS
-    )
+    columns = [*by, *SUMMARY_COLUMNS]
+    if not match_program:
+        shown = _across_programs(shown, by)
+        columns.append("calendar_program")
+    rows = pad_to_range(shown, bounds, by, fill)
+    return Content(rows.select(*columns, *CALENDAR_COLUMNS), bounds)
 
 
 def _attendance_strips(selection: Selection, fill: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.days import day_of
 from rollbook.operators.filters import ReportFilter
-from rollbook.plans.extracts import Selection, named_people, with_subject_and_program
-from rollbook.plans.student_reports import TOTALS, attendance_totals
+from rollbook.plans.selection import Selection
+from rollbook.plans.student_reports import TOTALS, attendance_summary
 from rollbook.sinks.stored_tables import KeyedTable
 from rollbook.sources.tables import Source, Tables, open_tables
 from rollbook.workspace import new_folder
@@ -42,7 +42,7 @@ class StudentTotals:
         known = self._stored.read().select(*_GROUP, F.struct(*TOTALS, "first_load").alias("old"))
         number = F.lit(load).cast("bigint")
         merged = (
-            self._totals(records)
+            attendance_summary(records, self._tables)
             .join(known, _GROUP, "left")
             .withColumns({name: F.col(name) + F.zeroifnull(f"old.{name}") for name in TOTALS})
             .withColumns({"first_load": F.coalesce("old.first_load", number), "last_load": number})
@@ -59,15 +59,6 @@ class StudentTotals:
         )
         return self._stored.read().select(*_GROUP, *TOTALS, action.alias("merge_action"))
 
-    def _totals(self, records: DataFrame) -> DataFrame:
-        return (
-            with_subject_and_program(records, self._tables)
-            .dropna(subset=["subject", "program_name"])
-            .groupBy(F.col("student_id").alias("id"), "subject", "program_name")
-            .agg(*attendance_totals())
-            .join(named_people(self._tables["students"], "id"), "id", "left_semi")
-        )
-
 
 def student_summary_merge(
     spark: SparkSession,

@@ -15,8 +15,11 @@ from rollbook.operators.calendars import (
     merge_strips,
     pad_to_range,
 )
+from rollbook.operators.joins import look_up
 from rollbook.operators.layout import conform
-from rollbook.plans.extracts import Selection, named_people, tutor_sessions
+from rollbook.plans.content import Content
+from rollbook.plans.extracts import named_people, tutor_sessions
+from rollbook.plans.selection import Selection
 from rollbook.sinks.report_csv import CsvLayout
 from rollbook.sources.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema_of
 from rollbook.sources.tables import Tables
@@ -52,7 +55,8 @@ HEADINGS = {
 }
 
 WORKLOAD_KEYS = ("first_name", "last_name", "tutor_id", "program_name")
-WORKLOAD_COLUMNS = (*WORKLOAD_KEYS, "total_students", "substitute_flag", "sessions")
+WORKLOAD_TOTALS = ("total_students", "substitute_flag", "sessions")
+WORKLOAD_COLUMNS = (*WORKLOAD_KEYS, *WORKLOAD_TOTALS)
 
 SESSION_LIST_LAYOUT = CsvLayout(HEADINGS)
 WORKLOAD_CALENDAR_LAYOUT = CsvLayout(
@@ -68,9 +72,9 @@ def as_session_list(extract: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return conform(extract, StructType([*carried, *SESSION_LIST_SCHEMA]))
 
 
-def session_list(selection: Selection) -> DataFrame:
+def session_list(selection: Selection) -> Content:
     """One row per selected session."""
-    return as_session_list(tutor_sessions(selection), selection.by)
+    return Content(as_session_list(tutor_sessions(selection), selection.by))
 
 
 def workload_totals() -> list[Column]:
@@ -88,29 +92,45 @@ def in_named_programs(sessions: DataFrame, tables: Tables) -> DataFrame:
     return sessions.join(programs, "program_id")
 
 
-def workload(sessions: DataFrame, tables: Tables, by: Sequence[str] = ()) -> DataFrame:
+def workload(sessions: DataFrame, tables: Tables) -> DataFrame:
     """Totals per tutor and program name. Sessions that lack any of the names are left out."""
     return (
         in_named_programs(sessions, tables)
-        .groupBy(*by, "tutor_id", "program_name")
+        .groupBy("tutor_id", "program_name")
         .agg(*workload_totals())
         .join(named_people(tables["tutors"], "tutor_id"), "tutor_id")
-        .select(*by, *WORKLOAD_COLUMNS)
+        .select(*WORKLOAD_COLUMNS)
     )
 
 
-def workload_calendar(selection: Selection, fill: str = NO_SESSION) -> DataFrame:
+def workload_calendar(selection: Selection, fill: str = NO_SESSION) -> Content:
     """Workload totals beside the tutor's calendar, which has a ``P`` for each session of a day.
 
     The calendar is the tutor's across all programs, so their rows share it. Its range covers all
     selected sessions, also those that form no row. A tutor with no dated session gets no row.
     """
     by = selection.by
-    sessions = selection.sessions()
-    tutor = [*by, "tutor_id"]
-    days = sessions.withColumn("day", day_of())
-    per_day = days.groupBy(*tutor, "day").count()
-    cells = as_strips(per_day, F.col("day"), repeated_mark(PRESENT, F.col("count")))
-    rows = workload(sessions, selection.tables, by).join(merge_strips(cells, tutor, fill), tutor)
-    calendars = pad_to_range(rows, day_bounds(days, by), by, fill)
-    return materialize(calendars.select(*by, *WORKLOAD_COLUMNS, *CALENDAR_COLUMNS))
+    tutors = materialize(_workload_strips(selection, fill))
+    bounds = day_bounds(tutors, by, "strip_start", "strip_end")
+    named = tutors.join(named_people(selection.tables["tutors"], "tutor_id"), "tutor_id")
+    rows = pad_to_range(named, bounds, by, fill).select("*", F.inline("programs"))
+    return Content(rows.select(*by, *WORKLOAD_COLUMNS, *CALENDAR_COLUMNS), bounds)
+
+
+def _workload_strips(selection: Selection, fill: str) -> DataFrame:
+    """Each tutor's marks and their totals in all ``programs``, from one pass over the sessions.
+
+    Sessions are counted per day and per program before the shuffle, so what is gathered for a
+    tutor is bounded by the calendar and the catalogue of programs.
+    """
+    tutor = [*selection.by, "tutor_id"]
+    programs = selection.tables["programs"]
+    counts = (
+        look_up(selection.sessions(), "program_id", programs, "program_name")
+        .withColumn("day", day_of())
+        .groupingSets([[*tutor, "day"], [*tutor, "program_name"]], *tutor, "day", "program_name")
+        .agg(*workload_totals())
+    )
+    program = F.when(F.col("program_name").isNotNull(), F.struct("program_name", *WORKLOAD_TOTALS))
+    cells = as_strips(counts, F.col("day"), repeated_mark(PRESENT, F.col("sessions")))
+    return merge_strips(cells, tutor, fill, F.collect_list(program).alias("programs"))

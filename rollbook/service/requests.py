@@ -14,6 +14,9 @@ from rollbook.workspace import new_folder
 UNSET_DATE = "0001-01-01T00:00:00Z"
 ANY_SUBJECT = "all"
 
+# An output key with an empty, "." or ".." segment, which could lead out of the folder of reports.
+UNSAFE_KEY = r"(\A|/)\.?\.?(/|\z)"
+
 SELECTORS = ("entity", "data_type", "sort_key")
 REQUEST_COLUMNS = ("message_id", *SELECTORS, *FILTER_FIELDS, "s3_output_key", "problem")
 
@@ -27,12 +30,12 @@ _BODY_FIELDS = ", ".join(
 
 _BAD_ID = " OR ".join(f"(NOT unset.{name} AND {name} IS NULL)" for name in ID_FIELDS)
 _BAD_DATE = " OR ".join(f"(NOT unset.{name} AND {name} IS NULL)" for name in DATE_FIELDS)
-_FIRST_PROBLEM = rf"""
+_FIRST_PROBLEM = f"""
 CASE WHEN fields IS NULL THEN 'malformed'
      WHEN entity IS NULL OR entity NOT IN ('{TUTOR}', '{STUDENT}') THEN 'bad_entity'
      WHEN {_BAD_ID} THEN 'bad_id'
      WHEN {_BAD_DATE} THEN 'bad_date'
-     WHEN s3_output_key IS NULL OR s3_output_key RLIKE r'(\A|/)\.?\.?(/|\z)' THEN 'bad_key'
+     WHEN s3_output_key IS NULL OR s3_output_key RLIKE r'{UNSAFE_KEY}' THEN 'bad_key'
 END
 """
 

@@ -10,20 +10,21 @@ Every request gets an outcome:
 - ``written``: the report is written, and only then is its key marked done.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.filters import FILTER_FIELDS, ReportFilter
-from rollbook.plans.catalogue import ATTENDANCE, REPORTS, SESSIONS, STUDENT, TUTOR, Report
-from rollbook.plans.extracts import Selection
-from rollbook.plans.narrowing import narrowed
-from rollbook.service.demand import count_selected, source_rows
+from rollbook.functions.days import days_spanned
+from rollbook.operators.filters import FILTER_FIELDS
+from rollbook.operators.layout import conform, stack
+from rollbook.plans.catalogue import REPORTS, RESULTS, STUDENT, TUTOR, Report, per_report
+from rollbook.plans.selection import Selection
 from rollbook.service.ledger import Ledger
 from rollbook.service.requests import is_valid
 from rollbook.session import run_side_by_side
 from rollbook.sinks.report_files import write_requested_reports
+from rollbook.sources.schemas import BIGINT, BOOLEAN, DATE, schema_of
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize, materialize_measuring
 
@@ -32,45 +33,37 @@ NO_DATA = "no_data"
 NO_REPORT = "no_report"
 WRITTEN = "written"
 
-# The table in which a request must find rows to have any data.
-SOURCE_OF_ENTITY = {TUTOR: SESSIONS, STUDENT: ATTENDANCE}
-
-# The filters of up to this many requests are pushed into the table scans.
-FEW_REQUESTS = 32
+# What a run finds out about its requests, in pieces that are then summed up per request.
+_FINDING = schema_of(
+    message_id=BIGINT, has_data=BOOLEAN, is_row=BOOLEAN, first_day=DATE, last_day=DATE
+)
 
 
 class ReportRun:
-    """The outcomes and report rows of a batch of decoded requests.
+    """The report rows and outcomes of a batch of decoded requests.
 
     All requests for one kind of report share one plan, so the number of Spark jobs does not grow
-    with the number of requests.
+    with the number of requests. The rows are built once and stored. Outcomes, headers and files are
+    all taken from that copy, so they agree even if the source changes during the run.
+
+    :attr:`outcomes` has each message's ``s3_output_key``, ``report`` and ``outcome``. Written ones
+    also have a ``row_count`` and ``column_count``, and calendars a ``first_day`` and ``last_day``.
     """
 
     def __init__(self, tables: Tables, requests: DataFrame):
-        self._spark = tables["sessions"].sparkSession
-        needed = ["message_id", "entity", *FILTER_FIELDS, "s3_output_key", "report", "problem"]
-        requests, batch = materialize_measuring(
-            requests.select(needed),
-            self._spark,
-            size=F.count_if(is_valid()),
-            entities=F.array_join(F.collect_set(F.when(is_valid(), F.col("entity"))), " "),
-            reports=F.array_join(F.collect_set(F.when(is_valid(), F.col("report"))), " "),
-        )
-        valid = requests.where(is_valid())
-        self._size = batch["size"] or 0
-        self.reports = [REPORTS[name] for name in (batch["reports"] or "").split()]
-        sources = {SOURCE_OF_ENTITY[entity] for entity in (batch["entities"] or "").split()}
-        sources |= {report.source for report in self.reports}
-
-        if self._size <= FEW_REQUESTS:
-            tables = narrowed(tables, list(map(ReportFilter.of_request, valid.take(FEW_REQUESTS))))
+        spark = tables["sessions"].sparkSession
         self._tables = tables
-        self._rows: dict[str, DataFrame] = {}
-        invalid = requests.where(~is_valid()).select(
-            "message_id", "s3_output_key", F.lit(INVALID).alias("outcome")
+        self._built: dict[str, DataFrame] = {}
+        self._groups = _request_groups()
+        needed = ["message_id", "entity", *FILTER_FIELDS, "s3_output_key", "report", "problem"]
+        self._requests, self._sizes = materialize_measuring(
+            requests.selectExpr(needed),
+            spark,
+            **{group: F.count_if(belongs) for group, belongs in self._groups.items()},
         )
-        classified = _classify(count_selected(self._tables, valid, sources or {SESSIONS}))
-        self.outcomes = materialize(classified.unionByName(invalid, allowMissingColumns=True))
+        asked_for = [group for group, size in self._sizes.items() if size]
+        findings = run_side_by_side(spark, self._work_off, asked_for)
+        self.outcomes = materialize(_sum_up(self._requests, findings))
 
     def written(self) -> DataFrame:
         return self.outcomes.where(F.col("outcome") == WRITTEN)
@@ -81,11 +74,11 @@ class ReportRun:
 
     def rows(self, report: Report) -> DataFrame:
         """The rows of all written requests for one kind of report, by ``message_id``."""
-        if report.name not in self._rows:
-            requests = self.written().where(F.col("report") == report.name)
-            selection = Selection.of_requests(self._tables, requests, self._size)
-            self._rows[report.name] = report.build(selection)
-        return self._rows[report.name]
+        if report.name not in self._built:
+            return report.build(self._select(report.name)).rows
+        if report.source != RESULTS:
+            return self._built[report.name]
+        return self._built[report.name].join(self.written(), "message_id", "left_semi")
 
     def write_files(self, output: str, published: DataFrame | None = None) -> DataFrame:
         """Write the newest request's report for each key, and return the requests written.
@@ -98,27 +91,26 @@ class ReportRun:
             earlier = published.select("s3_output_key", F.col("message_id").alias("_published"))
             is_newer = F.col("_published").isNull() | (F.col("message_id") > F.col("_published"))
             files = files.join(earlier, "s3_output_key", "left").where(is_newer).drop("_published")
-        files = materialize(files)
-
-        def write_kind(report: Report) -> None:
-            own_files = files.where(F.col("report") == report.name)
-            write_requested_reports(self.rows(report), own_files, report.layout, output)
-
-        run_side_by_side(self._spark, write_kind, self.reports)
-        return files
-
-    def with_row_counts(self, requests: DataFrame) -> DataFrame:
-        """Add ``row_count``, the lines of the report, to rows of :attr:`outcomes`."""
-        calendars = [report for report in self.reports if report.layout.is_calendar]
-        row_count = F.col("source_rows")
-        if calendars:
-            rows = reduce(DataFrame.union, (self.rows(c).select("message_id") for c in calendars))
-            counts = rows.groupBy("message_id").agg(F.count("*").alias("_calendar_rows"))
-            requests = requests.join(counts, "message_id", "left")
-            is_calendar = F.col("report").isin([report.name for report in calendars])
-            row_count = F.when(is_calendar, F.zeroifnull("_calendar_rows")).otherwise(row_count)
-        counted = requests.withColumn("row_count", F.when(F.col("outcome") == WRITTEN, row_count))
-        return counted.drop("_calendar_rows")
+        kinds = {name: (REPORTS[name].layout, rows) for name, rows in sorted(self._built.items())}
+        return write_requested_reports(files, kinds, output)
+
+    def _select(self, group: str) -> Selection:
+        requests = self._requests.where(self._groups[group])
+        return Selection.of_requests(self._tables, requests, self._sizes[group] or 0)
+
+    def _work_off(self, group: str) -> DataFrame:
+        """Build the reports of one group of requests, or check them for data, and give findings."""
+        selection = self._select(group)
+        if group not in REPORTS:
+            data = selection.sessions() if group == TUTOR else selection.attendance()
+            return _finding(materialize(data.select("message_id").distinct()), has_data=True)
+        report = REPORTS[group]
+        content = report.build(selection)
+        rows = self._built[group] = materialize(content.rows)
+        findings = _finding(rows, has_data=report.source != RESULTS, is_row=True)
+        if content.bounds is None:
+            return findings
+        return findings.union(_finding(content.bounds, has_data=True))
 
 
 def serve(tables: Tables, requests: DataFrame, output: str, ledger: Ledger) -> ReportRun:
@@ -132,6 +124,16 @@ def serve(tables: Tables, requests: DataFrame, output: str, ledger: Ledger) -> R
     return run
 
 
+def outcome(has_data: Column, has_report: Column) -> Column:
+    """A decoded request's outcome, given whether it selects data and a report can be made of it."""
+    return (
+        F.when(~is_valid(), INVALID)
+        .when(has_data & has_report, WRITTEN)
+        .when(has_data, NO_REPORT)
+        .otherwise(NO_DATA)
+    )
+
+
 def newest_per_key(requests: DataFrame) -> DataFrame:
     """For each output key, the request with the highest message id."""
     recency = Window.partitionBy("s3_output_key").orderBy(F.desc("message_id"))
@@ -139,11 +141,49 @@ def newest_per_key(requests: DataFrame) -> DataFrame:
     return ranked.where(F.col("_recency") == 1).drop("_recency")
 
 
-def _classify(counted: DataFrame) -> DataFrame:
-    """Add the ``outcome`` and ``source_rows``, the rows that the request's report is made of."""
-    outcome = (
-        F.when(F.coalesce("session_rows", "attendance_rows") == 0, NO_DATA)
-        .when(source_rows() > 0, WRITTEN)
-        .otherwise(NO_REPORT)
+def _request_groups() -> dict[str, Column]:
+    """The requests that share a plan: one group per report to build, one per entity to check.
+
+    A check for data is needed where building would not tell: for requests that name no report, and
+    for lists of results, which are written only if attendance is selected too.
+    """
+    groups = {name: F.col("report") == name for name in REPORTS}
+    needs_check = F.coalesce(per_report(lambda report: report.source == RESULTS), F.lit(True))
+    groups |= {entity: (F.col("entity") == entity) & needs_check for entity in (TUTOR, STUDENT)}
+    return {group: is_valid() & belongs for group, belongs in groups.items()}
+
+
+def _finding(rows: DataFrame, **facts: bool) -> DataFrame:
+    return conform(rows.withColumns({name: F.lit(fact) for name, fact in facts.items()}), _FINDING)
+
+
+def _sum_up(requests: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
+    found = (
+        stack([conform(requests.limit(0), _FINDING), *findings])
+        .groupBy("message_id")
+        .agg(
+            F.bool_or("has_data").alias("has_data"),
+            F.count_if("is_row").alias("rows"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
+    )
+    # A calendar is written even if it has only its header.
+    has_report = (F.col("rows") > 0) | per_report(lambda report: report.layout.is_calendar)
+    days = F.zeroifnull(days_spanned("first_day", "last_day"))
+    columns = per_report(lambda report: len(report.layout.headers)) + days
+    is_written = F.col("outcome") == WRITTEN
+    return (
+        requests.join(found, "message_id", "left")
+        .withColumn("outcome", outcome(F.col("has_data"), has_report))
+        .select(
+            "message_id",
+            "s3_output_key",
+            F.when(is_valid(), F.col("report")).alias("report"),
+            "outcome",
+            F.when(is_written, F.col("rows")).alias("row_count"),
+            F.when(is_written, columns).alias("column_count"),
+            "first_day",
+            "last_day",
+        )
     )
-    return counted.withColumns({"source_rows": source_rows(), "outcome": outcome})

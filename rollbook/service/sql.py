@@ -153,6 +153,38 @@ LEFT JOIN (SELECT message_id, count(*) AS n FROM their_attendance GROUP BY ALL)
 LEFT JOIN (SELECT message_id, count(*) AS n FROM their_results GROUP BY ALL) r USING (message_id)
 """
 
+REQUEST_FILTER_FUNNEL_SQL = f"""
+WITH valid AS (SELECT * FROM ({_ALL_REQUESTS}) WHERE problem IS NULL),
+countable AS (
+    SELECT 'tutor' AS entity, * FROM sessions
+    UNION ALL BY NAME
+    SELECT 'student' AS entity, * FROM ({reports.ATTENDANCE_RECORDS_SQL})
+),
+tested AS (
+    SELECT q.message_id, q.entity, q.entity = 'student' OR ({_FILTERED_TUTOR_REQUEST}) AS filtered,
+           x.id IS NOT NULL AS in_location,
+           in_location AND (q.program_id IS NULL OR q.program_id = x.program_id) AS in_program,
+           in_program AND (q.semester_id IS NULL OR q.semester_id = x.semester_id) AS in_semester,
+           in_semester AND (q.subject_id IS NULL OR q.subject_id = x.subject_id) AS in_subject,
+           in_subject AND (date_from IS NULL OR session_date::DATE >= date_from)
+                      AND (date_to IS NULL OR session_date::DATE <= date_to) AS in_dates
+    FROM valid q LEFT JOIN countable x
+      ON x.entity = q.entity AND (q.location_id IS NULL OR q.location_id = x.location_id)
+),
+funnels AS (
+    SELECT message_id, entity, filtered,
+           {_each("count(*) FILTER (WHERE in_{field}) AS after_{field}",
+                  ("location", "program", "semester", "subject", "dates"))}
+    FROM tested GROUP BY ALL
+)
+SELECT * EXCLUDE (filtered),
+       CASE WHEN NOT filtered THEN 'no_filter' WHEN after_location = 0 THEN 'location'
+            WHEN after_program = 0 THEN 'program' WHEN after_semester = 0 THEN 'semester'
+            WHEN after_subject = 0 THEN 'subject' WHEN after_dates = 0 THEN 'dates'
+       END AS emptied_by
+FROM funnels
+"""
+
 STALE_REPORTS_SQL = f"""
 {WITH_SELECTIONS_SQL}
 SELECT message_id, report, count(*) AS newer_rows, max(session_date) AS latest_session

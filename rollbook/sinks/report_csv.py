@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
-from rollbook.operators.calendars import DayRange, widen
+from rollbook.operators.calendars import NO_DAYS, DayRange
+from rollbook.operators.layout import literal_table, stack
+from rollbook.session import run_side_by_side
 from rollbook.sources.tables import Source, open_tables
-from rollbook.workspace import list_names, new_folder
+from rollbook.workspace import list_names, new_folder, rename
 
 _DIALECT = {
     "header": True,
@@ -28,7 +30,7 @@ _DIALECT = {
 }
 
 # What writing a report leaves in its folder: parts, their checksums and Spark's commit markers.
-_REPORT_CONTENT = re.compile(r"\.?(part-\d+[\w-]*\.csv|_SUCCESS)(\.crc)?|_temporary")
+_REPORT_CONTENT = re.compile(r"\.?(part-\d+[\w-]*\.(csv|txt)|_SUCCESS)(\.crc)?|_temporary")
 
 # A calendar's cells as CSV fields. Only cells with several marks hold a comma and need quotes.
 _DAY_FIELDS = r"""replace(regexp_replace(day_cells, r'\w ,[^|]*+', '"$0"'), '|', ',')"""
@@ -52,14 +54,20 @@ class CsvLayout:
     order: Sequence[str] = ()
     is_calendar: bool = False
 
-    def arrange(self, rows: DataFrame, day_range: DayRange | None = None) -> DataFrame:
-        """The rows of one report with the file's columns and headings, in the file's order."""
-        if self.order:
-            rows = rows.orderBy(*self.order)
-        shown = [F.col(name).alias(heading) for name, heading in self.headers.items()]
+    def write(self, rows: DataFrame, path: str, day_range: DayRange = NO_DAYS) -> None:
+        """Write the rows of one report in parallel, replacing an earlier report at ``path``.
+
+        Calendars are rendered straight to lines, which is many times faster than handing Spark's
+        CSV writer hundreds of columns.
+        """
         if self.is_calendar:
-            return widen(rows.select(*shown, "first_day", "last_day", "day_cells"), day_range)
-        return rows.select(shown)
+            # This row has no cells and sorts first, so even a calendar without rows gets a header.
+            opening = literal_table(rows.sparkSession, [day_range], "first_day date, last_day date")
+            line = F.when(F.col("day_cells").isNotNull(), self.data_line(rows.schema))
+            _write_lines(stack([opening, rows]).orderBy(*self.order), self.header_line(), line, path)
+        else:
+            shown = [F.col(name).alias(heading) for name, heading in self.headers.items()]
+            write_report((rows.orderBy(*self.order) if self.order else rows).select(shown), path)
 
     def header_line(self) -> Column:
         """The header as text. A calendar's days come from ``first_day`` and ``last_day``."""
@@ -69,7 +77,7 @@ class CsvLayout:
         return F.expr(f"concat_ws(',', {', '.join(headings)})")
 
     def data_line(self, schema: StructType) -> Column:
-        """A row as text, for writing many reports of different widths in one job."""
+        """A row as text, which needs no column per day and so fits reports of any width."""
         fields = []
         for name in self.headers:
             data_type = schema[name].dataType
@@ -89,10 +97,7 @@ def write_report(rows: DataFrame, path: str) -> None:
 
     A folder that holds anything but a report, such as other reports, is left alone and is an error.
     """
-    names = list_names(rows.sparkSession, path)
-    foreign = [name for name in names if not _REPORT_CONTENT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a report: it holds {foreign[0]}")
+    _check_replaceable(rows.sparkSession, path)
     texts = [f"{_as_text(field.name, field.dataType)} AS `{field.name}`" for field in rows.schema]
     rows.selectExpr(*texts).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
 
@@ -117,6 +122,24 @@ def csv_roundtrip(spark: SparkSession, source: Source, output: str | None = None
     return read_report(spark, path, notes.schema)
 
 
+def _check_replaceable(spark: SparkSession, path: str) -> None:
+    foreign = [name for name in list_names(spark, path) if not _REPORT_CONTENT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not a report: it holds {foreign[0]}")
+
+
+def _write_lines(rows: DataFrame, header: Column, line: Column, path: str) -> None:
+    """Like :func:`write_report`, with the header and each row's line given as finished text."""
+    spark = rows.sparkSession
+    _check_replaceable(spark, path)
+    # The lower 33 bits of this id count the rows of a partition.
+    starts_part = F.monotonically_increasing_id() % 2**33 == 0
+    text = rows.select(F.concat_ws("\n", F.when(starts_part, header), line))
+    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    parts = [name.removesuffix(".txt") for name in list_names(spark, path) if name.endswith(".txt")]
+    run_side_by_side(spark, lambda p: rename(spark, f"{path}/{p}.txt", f"{path}/{p}.csv"), parts)
+
+
 def _as_text(name: str, data_type: DataType) -> str:
     if isinstance(data_type, BooleanType):
         return f"CASE WHEN `{name}` THEN 'True' WHEN NOT `{name}` THEN 'False' END"

@@ -6,100 +6,149 @@ lines by Spark, shuffled by request and streamed to their files by the executors
 A report that is too large for one task gets a parallel write to itself.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.layout import stack
 from rollbook.session import run_side_by_side
-from rollbook.sinks.report_csv import CsvLayout, report_path, write_report
-from rollbook.workspace import qualified
+from rollbook.sinks.report_csv import CsvLayout, report_path
+from rollbook.workspace import arrow_uri, materialize, materialize_measuring
 
-MAX_ROWS_FOR_ONE_TASK = 250_000
+# A session setting. If it is true, an ordinary report is one file at its key instead of a folder.
+PLAIN_FILES_SETTING = "spark.rollbook.reports.plainFiles"
 
+# A report's size is its rows times its columns; a million is about 7 MB of an attendance list. One
+# task writes any report up to the first size and none beyond the second. In between it writes
+# those that are a small part of their batch, so that the job never waits long for one task.
+ALWAYS_ORDINARY_SIZE = 1_000_000
+MAX_ORDINARY_SIZE = 15_000_000
+MAX_ORDINARY_SHARE = 0.125
 
-def write_requested_reports(
-    rows: DataFrame,
-    files: DataFrame,
-    layout: CsvLayout,
-    output: str,
-    max_rows_for_one_task: int = MAX_ROWS_FOR_ONE_TASK,
-) -> None:
-    """Write a report under ``<output>/reports/`` for every row of ``files``.
+PARALLEL_WRITES_PER_TURN = 1000
 
-    ``files`` has a unique ``message_id`` and ``s3_output_key``, the request's ``source_rows`` and
-    its ``first_day`` and ``last_day``. ``rows`` has the report rows by ``message_id``. A report
-    without rows gets just its header. All files are complete when this returns.
+Kinds = Mapping[str, tuple[CsvLayout, DataFrame]]
+
+
+def write_requested_reports(files: DataFrame, kinds: Kinds, output: str) -> DataFrame:
+    """Write a report under ``<output>/reports/`` for every row of ``files``, and return these rows.
+
+    ``files`` has a unique ``message_id`` and ``s3_output_key``, the kind of ``report``, its
+    ``row_count`` and ``column_count``, and a calendar's ``first_day`` and ``last_day``. ``kinds``
+    has the layout of each kind and its rows by ``message_id``. A report without rows gets just its
+    header. All files are complete when this returns.
     """
-    is_ordinary = F.col("source_rows") <= max_rows_for_one_task
-    headers = files.select(
-        "message_id",
-        F.struct("s3_output_key", "first_day", "last_day", is_ordinary.alias("is_ordinary")).alias(
-            "file"
-        ),
-        layout.header_line().alias("line"),
+    size = F.col("row_count") * F.col("column_count")
+    files, sizes = materialize_measuring(
+        files, smallest=F.min(size), largest=F.max(size), total=F.sum(size)
     )
-    body = rows.join(files.where(is_ordinary).select("message_id"), "message_id", "left_semi")
-    body = body.select("message_id", *layout.order, layout.data_line(rows.schema).alias("line"))
-    lines = (
-        headers.unionByName(body, allowMissingColumns=True)
+    if sizes["total"] is None:
+        return files
+    as_plain_files = files.sparkSession.conf.get(PLAIN_FILES_SETTING, "false").lower() == "true"
+    limit = MAX_ORDINARY_SIZE
+    if not as_plain_files:
+        limit = min(limit, max(ALWAYS_ORDINARY_SIZE, MAX_ORDINARY_SHARE * sizes["total"]))
+
+    remaining = [files.where(size > limit)] if sizes["largest"] > limit else []
+    if sizes["smallest"] <= limit:
+        writer = _file_writer(arrow_uri(files.sparkSession, output), as_plain_files)
+        lines = _sorted_lines(files.where(size <= limit), kinds)
+        passed_on, measured = materialize_measuring(
+            lines.mapInArrow(writer, "message_id bigint"), reports=F.count("*")
+        )
+        if measured["reports"]:
+            remaining.append(files.join(passed_on, "message_id", "left_semi"))
+    if remaining:
+        for turn in batched(stack(remaining).toLocalIterator(), PARALLEL_WRITES_PER_TURN):
+            _write_in_parallel(files.sparkSession, turn, kinds, output)
+    return files
+
+
+def _sorted_lines(files: DataFrame, kinds: Kinds) -> DataFrame:
+    """Each report's lines in one partition, in order. Its header also has its ``s3_output_key``."""
+    parts, places = [], []
+    for name, (layout, rows) in kinds.items():
+        header = layout.header_line().alias("line")
+        own_files = files.where(F.col("report") == name)
+        parts.append(own_files.select("message_id", "s3_output_key", header))
+        body = [layout.data_line(rows.schema).alias("line")]
+        if layout.order:
+            places.append(f"place_in_{name}")
+            body.append(F.struct(*layout.order).alias(places[-1]))
+        parts.append(rows.join(files, "message_id", "left_semi").select("message_id", *body))
+    return (
+        stack(parts)
         .repartition("message_id")
-        .sortWithinPartitions("message_id", F.col("file").isNull(), *layout.order)
-        .select("message_id", "file", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
-    )
-    passed_on = lines.mapInArrow(
-        _file_writer(qualified(rows.sparkSession, output)), lines.drop("line").schema
+        .sortWithinPartitions("message_id", F.col("s3_output_key").isNull(), *places)
+        .select("message_id", "s3_output_key", F.col("line").cast("binary"))
     )
 
-    def write_in_parallel(request: Row) -> None:
-        own_rows = rows.where(F.col("message_id") == request.message_id)
-        arranged = layout.arrange(own_rows, (request.file.first_day, request.file.last_day))
-        write_report(arranged, report_path(output, request.file.s3_output_key))
 
-    run_side_by_side(rows.sparkSession, write_in_parallel, passed_on.collect())
+def _write_in_parallel(spark: SparkSession, files: Sequence[Row], kinds: Kinds, output: str) -> None:
+    """Give each report a Spark write. The rows are split first, so that each reads only its own."""
+    due = {}
+    for name, (_, rows) in kinds.items():
+        ids = [file.message_id for file in files if file.report == name]
+        rows = rows.where(F.col("message_id").isin(ids))
+        due[name] = materialize(rows, split_by=["message_id"]) if len(ids) > 1 else rows
 
+    def write(file: Row) -> None:
+        layout, _ = kinds[file.report]
+        rows = due[file.report].where(F.col("message_id") == file.message_id)
+        layout.write(rows, report_path(output, file.s3_output_key), (file.first_day, file.last_day))
 
-def _file_writer(output_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    run_side_by_side(spark, write, files)
+
+
+def _file_writer(
+    output_uri: str, as_plain_files: bool
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that writes the reports in its sorted lines and returns those it had to pass on.
 
-    It is self-contained, so executors need PyArrow but not this package.
+    It passes on a report that would leave files of an earlier one beside it. It is self-contained,
+    so executors need PyArrow but not this package.
     """
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from itertools import chain, groupby, pairwise
+        from posixpath import dirname
         from uuid import uuid4
 
         from pyarrow import compute, fs
 
         def cut_at_headers() -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                starts = compute.indices_nonzero(batch["file"].is_valid()).to_pylist()
+                starts = compute.indices_nonzero(batch["s3_output_key"].is_valid()).to_pylist()
                 for start, end in pairwise(sorted({0, *starts, batch.num_rows})):
                     yield batch.slice(start, end - start)
 
-        def holds_other_files(folder: str, part: str) -> bool:
-            if filesystem.get_file_info(folder).is_file:
-                return True
-            entries = filesystem.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-            return any(entry.is_file and entry.path != part for entry in entries)
-
-        filesystem, root = fs.FileSystem.from_uri(output_uri.replace("s3a://", "s3://", 1))
+        def only_file_of(path: str) -> str | None:
+            found = filesystem.get_file_info(path).type
+            part = f"{path}/part-00000.csv"
+            if found == fs.FileType.NotFound:
+                return path if as_plain_files else part
+            if found == fs.FileType.File:
+                return path if as_plain_files else None
+            entries = filesystem.get_file_info(fs.FileSelector(path))
+            return None if any(entry.is_file and entry.path != part for entry in entries) else part
+
+        filesystem, root = fs.FileSystem.from_uri(output_uri)
         filesystem.create_dir(f"{root}/_staging")
         for _, pieces in groupby(cut_at_headers(), lambda piece: piece["message_id"][0].as_py()):
             first = next(pieces)
-            file = first["file"][0]
-            folder = f"{root}/reports/{file['s3_output_key'].as_py()}"
-            part = f"{folder}/part-00000.csv"
-            if not file["is_ordinary"].as_py() or holds_other_files(folder, part):
-                yield first.slice(0, 1).select(["message_id", "file"])
+            target = only_file_of(f"{root}/reports/{first['s3_output_key'][0].as_py()}")
+            if target is None:
+                yield first.slice(0, 1).select(["message_id"])
                 continue
             # Readers see the earlier report or the whole new one, also if this task is lost.
             staged = f"{root}/_staging/{uuid4().hex}"
             with filesystem.open_output_stream(staged) as stream:
                 for piece in chain([first], pieces):
-                    stream.write(b"".join(piece["line"].to_pylist()))
-            filesystem.create_dir(folder)
-            filesystem.move(staged, part)
+                    stream.write(b"\n".join(piece["line"].to_numpy(zero_copy_only=False)) + b"\n")
+            filesystem.create_dir(dirname(target))
+            filesystem.move(staged, target)
 
     return write_files

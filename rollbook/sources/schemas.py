@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
 
 BIGINT = LongType()
 BOOLEAN = BooleanType()
+DATE = DateType()
 DOUBLE = DoubleType()
 STRING = StringType()
 TIMESTAMP = TimestampNTZType()

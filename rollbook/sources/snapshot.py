@@ -1,10 +1,9 @@
 """A checked copy of the database, so that all reports of a run read the same data."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.layout import stack
 from rollbook.session import run_side_by_side
 from rollbook.sources.schemas import DATABASE_TABLES, SCHEMAS, check_schema
 from rollbook.sources.tables import Source, Tables, open_tables
@@ -41,7 +40,7 @@ def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     """The row count and null count of every column of the nine database tables."""
     tables = open_tables(spark, source)
     profiles = run_side_by_side(spark, lambda name: _profile(name, tables[name]), DATABASE_TABLES)
-    return reduce(DataFrame.unionByName, profiles)
+    return stack(profiles)
 
 
 def _copy_table(tables: Tables, name: str, output: str) -> DataFrame:

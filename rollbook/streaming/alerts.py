@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import referring_to
+from rollbook.operators.joins import look_up, referring_to
 from rollbook.sinks.stored_tables import StepFolders
 from rollbook.sources.tables import Source
 from rollbook.streaming.live import LiveJob
@@ -31,13 +31,11 @@ class AbsenceAlerts(LiveJob):
         Repeats are dropped per session and the rest is counted map-side, so the walk-in guests'
         shared record never gathers in one task.
         """
-        semesters = self.tables["sessions"].select(F.col("id").alias("session_id"), "semester_id")
+        sessions, history = self.tables["sessions"], self.tables["session_students"]
+        absences = roll_calls.where("absent").select("student_id", "session_id").dropna().distinct()
         missed = (
-            roll_calls.where("absent")
-            .select("student_id", "session_id")
-            .dropna()
-            .dropDuplicates()
-            .join(semesters.dropna(), "session_id")
+            look_up(absences, "session_id", sessions, "semester_id", how="inner", origin=history)
+            .where(F.col("semester_id").isNotNull())
             .groupBy("student_id", "semester_id")
             .agg(F.count("*").alias("missed"))
         )

@@ -1,11 +1,8 @@
 """The report service as a stream: each batch of messages gets its files, then its ledger update."""
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.functions.days import days_spanned
-from rollbook.plans.catalogue import REPORTS
 from rollbook.service.ledger import Ledger, StoredLedger
 from rollbook.service.requests import decode_requests
 from rollbook.service.run import ReportRun
@@ -50,8 +47,8 @@ class ReportService(LiveJob):
         with scratch_space(self.spark):
             run = ReportRun(open_tables(self.spark, self.source), decode_requests(batch))
             if not self._published.has(batch_id):
-                files = run.with_row_counts(run.write_files(self.output, self._published.read()))
-                self._published.upsert(files.withColumn("column_count", _column_count()), batch_id)
+                files = run.write_files(self.output, self._published.read())
+                self._published.upsert(files, batch_id)
             self.record(run.finished(), batch_id)
 
     def is_stored(self, batch_id: int) -> bool:
@@ -106,13 +103,3 @@ def report_service_restart(
     drill = RestartDrill(spark, open_tables(spark, source), output)
     drill.replay()
     return drill.ledger.read()
-
-
-def _column_count() -> Column:
-    days = F.zeroifnull(days_spanned("first_day", "last_day"))
-    widths = []
-    for name, report in REPORTS.items():
-        fixed = F.lit(len(report.layout.headers))
-        width = fixed + days if report.layout.is_calendar else fixed
-        widths.append(F.when(F.col("report") == name, width))
-    return F.coalesce(*widths)

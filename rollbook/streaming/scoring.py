@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.scores import is_finite, normalized_score
-from rollbook.operators.joins import look_up
+from rollbook.operators.joins import look_up, referred_to_by
 from rollbook.sinks.stored_tables import StepFolders
-from rollbook.sources.tables import Source
+from rollbook.sources.tables import Source, Tables, open_tables
 from rollbook.streaming.live import LiveJob
 
 _COLUMNS = (
@@ -17,6 +17,30 @@ _COLUMNS = (
 )
 
 
+def score_results(results: DataFrame, tables: Tables) -> DataFrame:
+    """Each result with either its ``normalized_score`` or the first ``problem`` that it has."""
+    checked = results
+    for kind, carried in {"student": [], "session": [], "assessment": ["max_score"]}.items():
+        table = referred_to_by(tables[f"{kind}s"].select("id", *carried), results, f"{kind}_id")
+        found = F.lit(True).alias(f"has_{kind}")
+        checked = look_up(checked, f"{kind}_id", table, found, *carried, origin=results)
+    problem = (
+        F.when(F.col("has_student").isNull(), "no_student")
+        .when(F.col("has_session").isNull(), "no_session")
+        .when(F.col("has_assessment").isNull(), "no_assessment")
+        .when(~is_finite("score"), "no_score")
+        .when(~is_finite("max_score") | (F.col("max_score") == 0), "no_maximum")
+    )
+    return checked.select(
+        "student_id",
+        "assessment_id",
+        "session_id",
+        "score",
+        F.when(problem.isNull(), normalized_score()).alias("normalized_score"),
+        problem.alias("problem"),
+    )
+
+
 class AssessmentScores(LiveJob):
     """Appends usable results to ``<output>/scores`` and the others to ``<output>/quarantine``."""
 
@@ -32,32 +56,16 @@ class AssessmentScores(LiveJob):
         return StepFolders(self.spark, f"{self.output}/quarantine", _COLUMNS)
 
     def transform(self, results: DataFrame) -> DataFrame:
-        for kind, carried in {"student": [], "session": [], "assessment": ["max_score"]}.items():
-            found = F.lit(True).alias(f"has_{kind}")
-            results = look_up(results, f"{kind}_id", self.tables[f"{kind}s"], found, *carried)
-        problem = (
-            F.when(F.col("has_student").isNull(), "no_student")
-            .when(F.col("has_session").isNull(), "no_session")
-            .when(F.col("has_assessment").isNull(), "no_assessment")
-            .when(~is_finite("score"), "no_score")
-            .when(~is_finite("max_score") | (F.col("max_score") == 0), "no_maximum")
-        )
-        return results.select(
-            "student_id",
-            "assessment_id",
-            "session_id",
-            "score",
-            F.when(problem.isNull(), normalized_score()).alias("normalized_score"),
-            problem.alias("problem"),
-        )
+        return results
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        """Each batch meets the tables as they stand by then, so a new session's results count."""
+        scored = score_results(batch, open_tables(self.spark, self.source)).persist()
         try:
-            self.scores.write(batch.where(F.col("problem").isNull()), batch_id)
-            self.quarantine.write(batch.where(F.col("problem").isNotNull()), batch_id)
+            self.scores.write(scored.where(F.col("problem").isNull()), batch_id)
+            self.quarantine.write(scored.where(F.col("problem").isNotNull()), batch_id)
         finally:
-            batch.unpersist()
+            scored.unpersist()
 
     def is_stored(self, batch_id: int) -> bool:
         return self.quarantine.has(batch_id)

@@ -1,6 +1,6 @@
 """What each live job holds once all rows have arrived, stated in plain DuckDB SQL for the tests."""
 
-from rollbook.plans.sql import ATTENDANCE_RECORDS_SQL, NORMALIZED_SCORE_SQL, STUDENT_SESSIONS_SQL
+from rollbook.plans.sql import ATTENDANCE_RECORDS_SQL, NORMALIZED_SCORE_SQL
 from rollbook.service.sql import REQUESTS_DECODE_SQL, SERVICE_SUMMARY_SQL, WITH_SELECTIONS_SQL
 
 PUBLISHED_REPORTS_SQL = f"""
@@ -49,15 +49,6 @@ WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND program_name IS NOT N
 GROUP BY ALL
 """
 
-STUDENT_DAY_MARKS_SQL = f"""
-SELECT id AS student_id, subject, program_name, session_date::DATE AS session_day,
-       string_agg(if(absent, 'A', 'P'), ' ,' ORDER BY session_date, session_id) AS marks
-FROM ({STUDENT_SESSIONS_SQL})
-WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND subject IS NOT NULL
-  AND program_name IS NOT NULL AND session_date IS NOT NULL
-GROUP BY ALL
-"""
-
 ASSESSMENT_SCORES_SQL = f"""
 SELECT student_id, assessment_id, session_id, score,
        CASE WHEN problem IS NULL THEN {NORMALIZED_SCORE_SQL} END AS normalized_score, problem

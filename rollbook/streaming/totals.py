@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.days import day_of
-from rollbook.functions.marks import attendance_mark, ordered_marks
-from rollbook.operators.filters import ReportFilter
 from rollbook.plans.catalogue import STUDENT, TUTOR
-from rollbook.plans.extracts import Selection, named_people, with_subject_and_program
-from rollbook.plans.student_reports import MARK_ORDER
+from rollbook.plans.extracts import named_people
+from rollbook.plans.student_reports import day_marks
 from rollbook.plans.tutor_reports import in_named_programs, workload_totals
 from rollbook.service.requests import with_fields
 from rollbook.sinks.stored_tables import KeyedTable
@@ -93,16 +91,7 @@ class StudentDayMarks(LiveTable):
     keys = ("student_id", "subject", "program_name", "session_day")
 
     def transform(self, roll_calls: DataFrame) -> DataFrame:
-        tables = self.tables.replacing(session_students=roll_calls)
-        records = Selection.of_filter(tables, ReportFilter()).rows_of("session_students")
-        return (
-            with_subject_and_program(records, tables)
-            .withColumn("session_day", day_of())
-            .dropna(subset=self.keys)
-            .groupBy(*self.keys)
-            .agg(ordered_marks(attendance_mark(), *MARK_ORDER).alias("marks"))
-            .join(named_people(tables["students"], "student_id"), "student_id")
-        )
+        return day_marks(roll_calls, self.tables)
 
 
 class MissingRollCalls(LiveTable):

@@ -5,7 +5,7 @@ never loses them.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -33,15 +33,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rollbook/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and read it back, by default in their session.
 
-    This cuts the lineage and tells the optimizer the true size of the result.
+    This cuts the lineage and tells the optimizer the true size of the result. A filter on the
+    ``split_by`` columns reads only the matching part of the table.
     """
     spark = spark or rows.sparkSession
     scratch = _scratch_folder.get()
     path = f"{scratch}/{uuid4().hex}" if scratch else new_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*split_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -85,6 +88,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The URI under which a task reaches ``location`` with PyArrow."""
+    return qualified(spark, location).replace("s3a://", "s3://", 1)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     filesystem, path = _resolve(spark, location)
     return filesystem.exists(path)

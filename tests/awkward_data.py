@@ -128,6 +128,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         ],
     }
     tables["sessions"] += [tables["sessions"][id % 3] | {"id": id} for id in range(500, 530)]
+    tables["sessions"].append({"id": 530, "semester_id": 1, "session_date": datetime(2024, 2, 29)})
     tables["assessments_students"] += tables["assessments_students"][:40]
 
     keys = [f"site {number % 4}/r{number} (copy).csv" for number in range(70)]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.plans.sql import STUDENT_DAY_MARKS_SQL
 from rollbook.streaming import sql as streaming_sql
 from rollbook.streaming.alerts import AbsenceAlerts
 from rollbook.streaming.live import STATE_SETTINGS
@@ -43,6 +44,19 @@ def test_a_batch_stored_just_before_a_crash_counts_once(spark, awkward, output,
     assert_matches_sql(kind(spark, awkward, output).replay(), awkward, sql)
 
 
+@pytest.mark.parametrize(
+    ("kind", "sql"),
+    [
+        (StudentDayMarks, STUDENT_DAY_MARKS_SQL),
+        (AssessmentScores, streaming_sql.ASSESSMENT_SCORES_SQL),
+        (AbsenceAlerts, streaming_sql.ABSENCE_ALERTS_SQL),
+    ],
+    ids=["marks", "scores", "alerts"],
+)
+def test_joins_to_tables_too_large_to_broadcast(spark, awkward, as_if_large, output, kind, sql):
+    assert_matches_sql(kind(spark, awkward, output).replay(waves=2), awkward, sql)
+
+
 def test_a_late_entry_repairs_its_day_in_session_order(spark, make_source, output):
     source = make_source(
         sessions=[

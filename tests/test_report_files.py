@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.layout import literal_table
+from rollbook.plans import exports
+from rollbook.sinks import report_files
 from rollbook.sinks.report_csv import CsvLayout, read_report, report_path, write_report
-from rollbook.sinks.report_files import write_requested_reports
 from tests.support import at, read_csv, tuples
 
 PIECES = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "NULL", "é🙂"]
@@ -16,7 +17,7 @@ TEXTS = sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})
 NOTES = CsvLayout({"note": "Note, as typed", "id": "id"}, order=["id"])
 
 
-def write_notes(spark, output, notes_by_key, max_rows_for_one_task=10_000):
+def write_notes(spark, output, notes_by_key):
     reports = list(enumerate(notes_by_key.items()))
     rows = literal_table(
         spark,
@@ -25,10 +26,11 @@ def write_notes(spark, output, notes_by_key, max_rows_for_one_task=10_000):
     )
     files = literal_table(
         spark,
-        [(number, key, len(notes), None, None) for number, (key, notes) in reports],
-        "message_id bigint, s3_output_key string, source_rows long, first_day date, last_day date",
+        [(number, key, "notes", len(notes), 2, None, None) for number, (key, notes) in reports],
+        "message_id bigint, s3_output_key string, report string, row_count bigint,"
+        " column_count int, first_day date, last_day date",
     )
-    write_requested_reports(rows, files, NOTES, output, max_rows_for_one_task)
+    report_files.write_requested_reports(files, {"notes": (NOTES, rows)}, output)
 
 
 def text_of(output, key):
@@ -62,9 +64,10 @@ def test_any_text_survives_writing_and_reading(spark, output):
     assert tuples(read_report(spark, path, written.schema)) == tuples(expected)
 
 
-@pytest.mark.parametrize("max_rows_for_one_task", [0, 10_000], ids=["large", "ordinary"])
-def test_both_writers_keep_text_and_order(spark, output, max_rows_for_one_task):
-    write_notes(spark, output, {"all.csv": TEXTS, "none.csv": []}, max_rows_for_one_task)
+@pytest.mark.parametrize("max_size", [-1, 0, 10_000], ids=["large", "mixed", "ordinary"])
+def test_both_writers_keep_text_and_order(spark, output, monkeypatch, max_size):
+    monkeypatch.setattr(report_files, "MAX_ORDINARY_SIZE", max_size)
+    write_notes(spark, output, {"all.csv": TEXTS, "none.csv": []})
     header = ["Note, as typed", "id"]
     lines = [[text, str(id)] for id, text in enumerate(TEXTS)]
     assert read_csv(output, "all.csv") == [header, *lines]
@@ -73,7 +76,7 @@ def test_both_writers_keep_text_and_order(spark, output, max_rows_for_one_task):
 
 def test_reports_that_span_arrow_batches_stay_whole(spark, output):
     notes = {f"{size}.csv": ["x"] * size for size in (9_999, 1, 25_000, 10_000)}
-    write_notes(spark, output, notes, max_rows_for_one_task=50_000)
+    write_notes(spark, output, notes)
     for key, expected in notes.items():
         assert [int(id) for _, id in read_csv(output, key)[1:]] == list(range(len(expected)))
 
@@ -88,6 +91,31 @@ def test_a_report_replaces_an_earlier_one_of_any_shape(spark, output):
     assert [read_csv(output, key)[1:] for key in keys] == [[["new", "0"]]] * 3
 
 
+def test_plain_files_stand_directly_at_their_keys(spark, output):
+    write_notes(spark, output, {"was a folder.csv": ["old"]})
+    spark.conf.set(report_files.PLAIN_FILES_SETTING, True)
+    try:
+        for note in ("first", "second"):
+            write_notes(spark, output, dict.fromkeys(["site/a.csv.gz", "was a folder.csv"], [note]))
+    finally:
+        spark.conf.unset(report_files.PLAIN_FILES_SETTING)
+    expected = '"Note, as typed",id\nsecond,0\n'
+    assert Path(output, "reports", "site", "a.csv.gz").read_text() == expected
+    assert text_of(output, "was a folder.csv") == expected
+
+
+def test_a_calendar_in_several_parts_equals_its_wide_table(spark, awkward, as_if_large, output):
+    exports.student_calendar(spark, awkward, output)
+    exports.student_calendar(spark, awkward, output)
+    assert len(list(Path(output, "reports", "student_calendar.csv").glob("part-*"))) > 1
+    wide = exports.calendar_wide(spark, awkward, "student", fill="A").drop("calendar_program")
+    header, *lines = read_csv(output, "student_calendar.csv")
+    assert header == wide.columns
+    assert sorted(lines) == sorted([str(value) for value in row] for row in tuples(wide))
+    order = [(int(id), subject, program) for id, _, _, subject, program, *_ in lines]
+    assert order == sorted(order)
+
+
 def test_a_key_that_names_a_folder_of_reports_never_destroys_them(spark, output):
     write_notes(spark, output, {"march/a.csv": ["kept"], "march": ["beside it"]})
     with pytest.raises(FileExistsError):

@@ -10,7 +10,7 @@ from rollbook.operators.filters import ReportFilter
 from rollbook.operators.layout import literal_table
 from rollbook.plans import exports
 from rollbook.plans.assessment_reports import SCORE_COLUMNS, as_score_list
-from rollbook.plans.extracts import Selection
+from rollbook.plans.selection import Selection
 from rollbook.plans.student_totals import StudentTotals
 from rollbook.plans.tutor_reports import SESSION_LIST_SCHEMA, as_session_list
 from rollbook.sources.tables import open_tables

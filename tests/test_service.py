@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
+from rollbook.audits.deliveries import delivery_audit
 from rollbook.operators import matching
 from rollbook.plans.catalogue import REPORTS
-from rollbook.service import jobs
+from rollbook.service import demand, jobs
 from rollbook.service import sql as service_sql
 from rollbook.service.ledger import StoredLedger
 from rollbook.streaming.report_service import ReportService, RestartDrill
@@ -107,10 +108,19 @@ def test_a_batch_writes_what_the_request_gives_alone(spark, awkward, served, out
     assert arrange(alone) == arrange(in_batch)
 
 
-def test_a_queue_too_large_to_broadcast_gives_the_same_rows(spark, awkward, monkeypatch):
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (jobs.student_detail_requests, service_sql.STUDENT_DETAIL_REQUESTS_SQL),
+        (jobs.report_service_batch, service_sql.REPORT_SERVICE_BATCH_SQL),
+        (demand.request_match_counts, service_sql.REQUEST_MATCH_COUNTS_SQL),
+    ],
+    ids=["rows", "outcomes", "counts"],
+)
+@pytest.mark.usefixtures("as_if_large")
+def test_a_queue_too_large_to_broadcast_gives_the_same(spark, awkward, monkeypatch, job, sql):
     monkeypatch.setattr(matching, "MAX_BROADCAST_REQUESTS", 0)
-    rows = jobs.student_detail_requests(spark, awkward)
-    assert_matches_sql(rows, awkward, service_sql.STUDENT_DETAIL_REQUESTS_SQL)
+    assert_matches_sql(job(spark, awkward), awkward, sql)
 
 
 def test_each_outcome_and_a_second_run(spark, three_sites, output):
@@ -167,6 +177,19 @@ def test_recovery_redoes_only_open_keys_by_their_newest_request(spark, three_sit
     assert done_keys(spark, three_sites, output) == FINISHED - {"shared"}
 
 
+def test_the_delivery_audit_compares_ledger_and_storage(spark, three_sites, output):
+    jobs.report_service_batch(spark, three_sites, output)
+    Path(output, "reports", "invalid").write_text("a report that was put here by hand")
+    assert dict(tuples(delivery_audit(spark, three_sites, output), "s3_output_key", "finding")) == {
+        "shared": "delivered",
+        "header only": "delivered",
+        "no results": "done_without_file",
+        "no route": "done_without_file",
+        "invalid": "file_not_marked",
+        "no data": "waiting",
+    }
+
+
 def test_the_ledger_takes_over_keys_entered_later(spark, make_source, output):
     first = [{"s3_output_key": key, "status": "PENDING"} for key in ("a", "a", None)]
     ledger = StoredLedger(spark, make_source(organization_report=first), output)

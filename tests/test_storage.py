@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import look_up
 from rollbook.operators.layout import literal_table
 from rollbook.plans.exports import assessment_detail, tutor_summary
 from rollbook.plans.sql import TUTOR_SUMMARY_SQL
@@ -63,6 +64,12 @@ def test_reports_run_straight_from_the_database(spark, awkward, database):
     assert_matches_sql(tutor_summary(spark, database.tables(spark)), awkward, TUTOR_SUMMARY_SQL)
 
 
+def test_small_catalogues_of_the_database_are_broadcast(spark, database):
+    attendance = database.scan(spark, "session_students")
+    titled = look_up(attendance, "subject_id", database.scan(spark, "subjects"), "title")
+    assert "BroadcastHashJoin" in plan_of(titled)
+
+
 def test_the_database_ledger_is_updated_in_place(spark, database):
     ledger = DatabaseLedger(spark, database)
     before = ledger.read()
