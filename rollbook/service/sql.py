@@ -72,14 +72,18 @@ FROM decoded
 
 
 def _selected(rows: str, condition: str) -> str:
+    """Requests with and without a location are joined apart, so that DuckDB can hash the former."""
     same_ids = " AND ".join(f"(q.{name} IS NULL OR q.{name} = x.{name})" for name in _ID_FIELDS)
-    return f"""
-    SELECT q.message_id, q.report, q.sent_at, x.*
-    FROM valid q JOIN ({rows}) x ON {same_ids}
-     AND (q.date_from IS NULL OR x.session_date::DATE >= q.date_from)
-     AND (q.date_to IS NULL OR x.session_date::DATE <= q.date_to)
-    WHERE {condition}
-    """
+    return " UNION ALL ".join(
+        f"""
+        SELECT q.message_id, q.report, q.sent_at, x.*
+        FROM valid q JOIN ({rows}) x ON {location}
+        WHERE {condition} AND {same_ids}
+          AND (q.date_from IS NULL OR x.session_date::DATE >= q.date_from)
+          AND (q.date_to IS NULL OR x.session_date::DATE <= q.date_to)
+        """
+        for location in ("q.location_id = x.location_id", "q.location_id IS NULL")
+    )
 
 
 _FILTERED_TUTOR_REQUEST = """
