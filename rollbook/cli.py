@@ -23,8 +23,9 @@ from rollbook.sources import snapshot
 from rollbook.sources.database import Database
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.tables import Source, open_tables
+from rollbook.sources.warehouse import catalog_tables, store_bucketed
 from rollbook.streaming import alerts, report_service, scoring, totals
-from rollbook.workspace import scratch_space
+from rollbook.workspace import qualified, scratch_space
 
 BATCH_JOBS = {
     job.__name__: job
@@ -139,6 +140,14 @@ def _run(spark: SparkSession, source: Source, options: Namespace, shared: dict)
     result.write.parquet(f"{options.output}/results/{options.job}", mode="overwrite")
 
 
+def _bucket(spark: SparkSession, source: Source, options: Namespace, shared: dict) -> None:
+    spark.sql(
+        "CREATE DATABASE IDENTIFIER(:name) LOCATION :folder",
+        {"name": options.database, "folder": qualified(spark, options.output)},
+    )
+    store_bucketed(spark, source, options.database, options.buckets)
+
+
 def _live(spark: SparkSession, source: Source, options: Namespace, shared: dict) -> None:
     kind = LIVE_JOBS[options.job]
     job = kind(spark, source, **_accepted_by(kind, shared))
@@ -161,6 +170,8 @@ def _open_source(spark: SparkSession, options: Namespace) -> tuple[Source, dict]
         source = database.tables(spark)
         if options.update_database:
             shared["ledger"] = ledger.DatabaseLedger(spark, database)
+    elif source.startswith("catalog:"):
+        source = catalog_tables(spark, source.removeprefix("catalog:"))
     if options.queue:
         queue = spark.read.schema(SCHEMAS["report_requests"]).parquet(options.queue)
         source = open_tables(spark, source).replacing(report_requests=queue)
@@ -169,7 +180,9 @@ def _open_source(spark: SparkSession, options: Namespace) -> tuple[Source, dict]
 
 def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
-    common.add_argument("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
+    common.add_argument(
+        "--source", required=True, help="folder of Parquet tables, JDBC URL or catalog:<database>"
+    )
     common.add_argument("--output", required=True, help="folder for reports, ledger and results")
     common.add_argument("--queue", help="Parquet table of requests, if not among the tables")
     common.add_argument("--jdbc-schema", help="database schema that holds the tables")
@@ -200,6 +213,10 @@ def _parser() -> ArgumentParser:
     run = add_command("run", _run, "run a batch job and store its result in <output>/results")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job", help=", ".join(BATCH_JOBS))
 
+    bucket = add_command("bucket", _bucket, "copy the tables into a catalog database at <output>")
+    bucket.add_argument("database", help="name of the new database")
+    bucket.add_argument("--buckets", type=int, required=True, help="number of buckets per table")
+
     live = add_command("live", _live, "run a live job on the files that reach <output>/inbox")
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("--every", help='keep running, with a batch e.g. every "30 seconds"')

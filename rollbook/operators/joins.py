@@ -31,6 +31,16 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return known[key]
 
 
+def lanes_of(spark: SparkSession, key: str, hot: HotKeys) -> Column:
+    """The number of tasks to spread a row's key over: one, or for a hot key more by its share."""
+    all_lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cases = [
+        f"WHEN {key} <=> {'NULL' if value is None else f'{value}L'} THEN {ceil(share * all_lanes)}"
+        for value, share in hot.items()
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+
 def join_in_lanes(
     rows: DataFrame,
     other: DataFrame,
@@ -39,21 +49,17 @@ def join_in_lanes(
     identity: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """Inner, left or semi join by shuffle, in which each hot key is spread over several tasks.
+    """Inner, left or semi join of large sides, in which each hot key is spread over several tasks.
 
-    A hot key gets lanes in proportion to its share. Its rows pick a lane by their ``identity``
-    columns, so a repeated task picks the same, and its rows in ``other`` are copied to each lane.
+    The rows of a hot key pick a lane by their ``identity`` columns, so a repeated task picks the
+    same, and its rows in ``other`` are copied to each lane. Without hot keys the join is a plain
+    one, which needs no shuffle on bucketed tables.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_lanes = partitions * LANES_PER_PARTITION
-    cases = [
-        f"WHEN {key} <=> {'NULL' if value is None else f'{value}L'} THEN {ceil(share * all_lanes)}"
-        for value, share in hot.items()
-        if share * all_lanes > 1
-    ]
+    # Rows with a null key reach the shuffle only in a left join.
+    hot = {value: share for value, share in hot.items() if value is not None or how == "left"}
     on = [key]
-    if cases:
-        lanes = F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+    if hot:
+        lanes = lanes_of(rows.sparkSession, key, hot)
         rows = rows.withColumn("_lane", F.pmod(F.hash(*identity), lanes))
         other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         on.append("_lane")

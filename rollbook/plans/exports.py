@@ -17,11 +17,11 @@ from rollbook.operators.layout import literal_table
 from rollbook.operators.numbering import number_rows
 from rollbook.plans import catalogue, extracts
 from rollbook.plans.content import Content
-from rollbook.plans.selection import Selection
+from rollbook.plans.selection import Selection, selects_attendance
 from rollbook.plans.student_reports import attendance_calendar, attendance_summary, day_marks
 from rollbook.plans.tutor_reports import WORKLOAD_KEYS, workload, workload_calendar
 from rollbook.sinks.report_csv import read_report, report_path, write_report
-from rollbook.sources.tables import Source, open_tables
+from rollbook.sources.tables import Source, Tables, open_tables
 from rollbook.workspace import new_folder
 
 EVERYTHING = ReportFilter()
@@ -38,7 +38,7 @@ def export_report(
     output: str | None = None,
 ) -> DataFrame:
     """Build any of the six reports for one filter, write it as CSV and return its rows."""
-    content = _build(report, _select(spark, source, report_filter))
+    content = _build(report, open_tables(spark, source), report_filter)
     report.layout.write(content.rows, _export_path(spark, output, report), content.day_range())
     return content.rows
 
@@ -101,7 +101,7 @@ def assessment_by_student(
 ) -> DataFrame:
     """Export assessment results ordered by student; ``line_number`` is the place in the file."""
     report = catalogue.ASSESSMENT_BY_STUDENT
-    content = _build(report, _select(spark, source, report_filter))
+    content = _build(report, open_tables(spark, source), report_filter)
     rows = number_rows(content.rows, report.layout.order)
     write_report(rows.drop("line_number"), _export_path(spark, output, report))
     return rows
@@ -156,7 +156,8 @@ def student_calendar_per_program(
     fill: str = NO_SESSION,
 ) -> DataFrame:
     """Give student calendars beside their own program's totals, with free days marked as such."""
-    return attendance_calendar(_select(spark, source, report_filter), fill, match_program=True).rows
+    selection = _select(spark, source, report_filter)
+    return attendance_calendar(selection, fill, match_program=True).rows
 
 
 def calendar_wide(
@@ -237,10 +238,10 @@ def _select(spark: SparkSession, source: Source, report_filter: ReportFilter) ->
     return Selection.of_filter(open_tables(spark, source), report_filter)
 
 
-def _build(report: catalogue.Report, selection: Selection) -> Content:
+def _build(report: catalogue.Report, tables: Tables, report_filter: ReportFilter) -> Content:
     """Results are reported only if the same filter also selects attendance, of any student."""
-    content = report.build(selection)
-    if report.source == catalogue.RESULTS and not selection.has_attendance():
+    content = report.build(Selection.of_filter(tables, report_filter))
+    if report.source == catalogue.RESULTS and not selects_attendance(tables, report_filter):
         return Content(content.rows.limit(0))
     return content
 

@@ -1,6 +1,6 @@
 """What one request, or each of a table of requests, selects from the tables."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from rollbook.operators.filters import (
     is_filtered,
     selects_session,
 )
-from rollbook.operators.joins import look_up, referring_to, salted_join
+from rollbook.operators.joins import look_up, salted_join
 from rollbook.operators.matching import match_sessions
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize_measuring
@@ -22,8 +22,8 @@ from rollbook.workspace import materialize_measuring
 # The filters of up to this many requests are pushed into the scan of the sessions.
 FEW_REQUESTS = 32
 
-# Whether there is any attendance is first tried on this many sessions, and only then on all.
-SESSIONS_TRIED_FIRST = 1000
+# Whether there is any attendance is first tried on this many rows, and only then on all.
+ROWS_TRIED_FIRST = 50
 
 
 @dataclass(frozen=True)
@@ -80,13 +80,6 @@ class Selection:
     def attendance(self) -> DataFrame:
         return self.of_students("session_students")
 
-    def has_attendance(self) -> bool:
-        """Whether any attendance is selected. One record settles it, so all are rarely joined."""
-        first = replace(self, scope=self.scope.limit(SESSIONS_TRIED_FIRST), may_be_small=True)
-        records = first.rows_of("session_students")
-        found = not referring_to(records, "student_id", self.tables["students"]).isEmpty()
-        return found or not self.attendance().isEmpty()
-
     @cached_property
     def _sessions_to_join(self) -> tuple[DataFrame, Column]:
         """The sessions' join columns, and a test on ``session_id`` that a scan can skip by."""
@@ -99,3 +92,23 @@ class Selection:
             sessions, lowest=F.min("session_id"), highest=F.max("session_id")
         )
         return stored, F.col("session_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
+
+
+def selects_attendance(tables: Tables, report_filter: ReportFilter) -> bool:
+    """Whether the filter selects any attendance.
+
+    One record settles it, so the full join runs only if a few lookups by id find none.
+    """
+
+    def first_values(rows: DataFrame, column: str) -> list[int | None]:
+        return [value for (value,) in rows.select(column).take(ROWS_TRIED_FIRST)]
+
+    selection = Selection.of_filter(tables, report_filter)
+    entries = (
+        tables["session_students"]
+        .withColumns(report_filter.columns())
+        .where(F.col("session_id").isin(first_values(selection.scope, "id")))
+        .where(has_wanted("subject_id"))
+    )
+    students = tables["students"].where(F.col("id").isin(first_values(entries, "student_id")))
+    return not students.isEmpty() or not selection.attendance().isEmpty()

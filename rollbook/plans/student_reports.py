@@ -133,7 +133,7 @@ def _attendance_strips(selection: Selection, fill: str) -> DataFrame:
     guests' shared record is spread over many tasks until it is no larger than its report rows.
     """
     tables = selection.tables
-    keys = [*selection.by, "student_id", "subject", "program_name"]
+    keys = ["student_id", *selection.by, "subject", "program_name"]
     records = with_subject_and_program(selection.rows_of("session_students"), tables)
     # Records come grouped by session, where a map-side merge would find nothing to merge.
     records = records.withColumn("month", month_of()).repartition(*keys, "month")

@@ -34,12 +34,11 @@ class StoredLedger:
     """
 
     def __init__(self, spark: SparkSession, source: Source, path: str):
-        self._spark = spark
-        self._source = source
+        self._tables = open_tables(spark, source)
         self._versions = StepFolders(spark, path, SCHEMAS["organization_report"])
 
     def read(self) -> DataFrame:
-        entered = open_tables(self._spark, self._source)["organization_report"]
+        entered = self._tables.reopened()["organization_report"]
         version = self._versions.latest()
         if version is None:
             return entered

@@ -64,7 +64,8 @@ class CsvLayout:
             # This row has no cells and sorts first, so even a calendar without rows gets a header.
             opening = literal_table(rows.sparkSession, [day_range], "first_day date, last_day date")
             line = F.when(F.col("day_cells").isNotNull(), self.data_line(rows.schema))
-            _write_lines(stack([opening, rows]).orderBy(*self.order), self.header_line(), line, path)
+            in_order = stack([opening, rows]).orderBy(*self.order)
+            _write_lines(in_order, self.header_line(), line, path)
         else:
             shown = [F.col(name).alias(heading) for name, heading in self.headers.items()]
             write_report((rows.orderBy(*self.order) if self.order else rows).select(shown), path)

@@ -87,7 +87,9 @@ def _sorted_lines(files: DataFrame, kinds: Kinds) -> DataFrame:
     )
 
 
-def _write_in_parallel(spark: SparkSession, files: Sequence[Row], kinds: Kinds, output: str) -> None:
+def _write_in_parallel(
+    spark: SparkSession, files: Sequence[Row], kinds: Kinds, output: str
+) -> None:
     """Give each report a Spark write. The rows are split first, so that each reads only its own."""
     due = {}
     for name, (_, rows) in kinds.items():

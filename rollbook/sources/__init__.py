@@ -1 +1 @@
-"""Where the tables come from: Parquet folders, a live database or a checked snapshot."""
+"""Where the tables come from: Parquet folders, a live database, the catalog or a broker."""

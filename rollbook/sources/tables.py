@@ -21,9 +21,13 @@ class Tables:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
 
+    def reopened(self) -> "Tables":
+        """The same tables as they stand now; an open table keeps the files that it first saw."""
+        return Tables(self._open_table)
+
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped for the given frames."""
-        return Tables(lambda name: frames[name] if name in frames else self[name])
+        return Tables(lambda name: frames[name] if name in frames else self._open_table(name))
 
 
 Source = str | Tables

@@ -55,7 +55,6 @@ class LiveJob(ABC):
         progress: str | None = None,
     ):
         self.spark = spark
-        self.source = source
         self.tables = open_tables(spark, source)
         self.output = output or new_folder(spark, "live")
         self.progress = progress or f"{self.output}/progress"
@@ -80,8 +79,10 @@ class LiveJob(ABC):
         """Start, or resume, on any streaming sources with the declared schemas.
 
         With ``every``, such as ``"30 seconds"``, the job runs until it is stopped. Otherwise it
-        ends once it has worked off what has arrived.
+        ends once it has worked off what has arrived. Tables that :meth:`transform` joins are taken
+        as they stand at the start.
         """
+        self.tables = self.tables.reopened()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(*streams)

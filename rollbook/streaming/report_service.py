@@ -7,7 +7,7 @@ from rollbook.service.ledger import Ledger, StoredLedger
 from rollbook.service.requests import decode_requests
 from rollbook.service.run import ReportRun
 from rollbook.sinks.stored_tables import KeyedTable
-from rollbook.sources.tables import Source, open_tables
+from rollbook.sources.tables import Source
 from rollbook.streaming.live import LiveJob
 from rollbook.workspace import scratch_space
 
@@ -45,7 +45,7 @@ class ReportService(LiveJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_space(self.spark):
-            run = ReportRun(open_tables(self.spark, self.source), decode_requests(batch))
+            run = ReportRun(self.tables.reopened(), decode_requests(batch))
             if not self._published.has(batch_id):
                 files = run.write_files(self.output, self._published.read())
                 self._published.upsert(files, batch_id)
@@ -93,13 +93,13 @@ def report_service_stream(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Run the stored queue through the live service, and list the reports that it leaves."""
-    return ReportService(spark, open_tables(spark, source), output).replay()
+    return ReportService(spark, source, output).replay()
 
 
 def report_service_restart(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Run the stored queue with a stop and restart in mid-queue, and return the final ledger."""
-    drill = RestartDrill(spark, open_tables(spark, source), output)
+    drill = RestartDrill(spark, source, output)
     drill.replay()
     return drill.ledger.read()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.scores import is_finite, normalized_score
 from rollbook.operators.joins import look_up, referred_to_by
 from rollbook.sinks.stored_tables import StepFolders
-from rollbook.sources.tables import Source, Tables, open_tables
+from rollbook.sources.tables import Source, Tables
 from rollbook.streaming.live import LiveJob
 
 _COLUMNS = (
@@ -60,7 +60,7 @@ class AssessmentScores(LiveJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Each batch meets the tables as they stand by then, so a new session's results count."""
-        scored = score_results(batch, open_tables(self.spark, self.source)).persist()
+        scored = score_results(batch, self.tables.reopened()).persist()
         try:
             self.scores.write(scored.where(F.col("problem").isNull()), batch_id)
             self.quarantine.write(scored.where(F.col("problem").isNotNull()), batch_id)

@@ -83,14 +83,15 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """The full URI that Spark would give to ``location``."""
+    """The full path that Spark would give to ``location``."""
     filesystem, path = _resolve(spark, location)
-    return filesystem.makeQualified(path).toUri().toASCIIString()
+    return filesystem.makeQualified(path).toString()
 
 
 def arrow_uri(spark: SparkSession, location: str) -> str:
     """The URI under which a task reaches ``location`` with PyArrow."""
-    return qualified(spark, location).replace("s3a://", "s3://", 1)
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -2,11 +2,13 @@
 
 import pytest
 
+from rollbook.analytics.facts import attendance_records
 from rollbook.analytics.sql import CHRONIC_ABSENCE_SQL
 from rollbook.cli import main
+from rollbook.sources.warehouse import catalog_tables
 from rollbook.streaming.scoring import AssessmentScores
 from rollbook.streaming.sql import ASSESSMENT_SCORES_SQL
-from tests.support import assert_matches_sql, read_csv, request_body
+from tests.support import assert_matches_sql, plan_of, read_csv, request_body
 
 
 @pytest.fixture
@@ -32,6 +34,17 @@ def test_run_stores_the_result(spark, run, awkward, output):
     assert_matches_sql(stored, awkward, CHRONIC_ABSENCE_SQL)
 
 
+def test_a_bucketed_copy_is_a_source_that_joins_without_a_shuffle(
+    spark, school_year, as_if_large, output
+):
+    copy = ["--source", school_year, "--output", f"{output}/tables", "--buckets", "3"]
+    assert main(["bucket", "school", *copy]) == 0
+    assert "Exchange" not in plan_of(attendance_records(catalog_tables(spark, "school")))
+    assert main(["run", "chronic_absence", "--source", "catalog:school", "--output", output]) == 0
+    stored = spark.read.parquet(f"{output}/results/chronic_absence")
+    assert_matches_sql(stored, school_year, CHRONIC_ABSENCE_SQL)
+
+
 def test_live_works_off_the_history(spark, run, awkward, output):
     assert run("live", "assessment_scores", "--replay") == 0
     stored = AssessmentScores(spark, awkward, output).read()

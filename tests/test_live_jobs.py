@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.plans.sql import STUDENT_DAY_MARKS_SQL
+from rollbook.sources.tables import Tables, read_table
 from rollbook.streaming import sql as streaming_sql
 from rollbook.streaming.alerts import AbsenceAlerts
 from rollbook.streaming.live import STATE_SETTINGS
@@ -73,6 +74,21 @@ def test_a_late_entry_repairs_its_day_in_session_order(spark, make_source, outpu
     assert [cell[-1] for cell in arrive(job, session_students=[morning])] == ["P ,A"]
 
 
+def test_results_are_scored_against_sessions_entered_since_the_start(spark, make_source, output):
+    catalogues = make_source(students=[{"id": 1}], assessments=[{"id": 1, "max_score": 8}])
+    sessions = Path(output, "sessions.parquet")
+
+    def open_table(name):
+        return read_table(spark, output if name == "sessions" else catalogues, name)
+
+    job = AssessmentScores(spark, Tables(open_table), output)
+    for id in (1, 2):
+        write_table(sessions / f"{id}.parquet", "sessions", [{"id": id}])
+        result = {"student_id": 1, "assessment_id": 1, "session_id": id, "score": id}
+        scored = arrive(job, assessments_students=[result])
+    assert [row[-2:] for row in scored] == [(12.5, None), (25.0, None)]
+
+
 def test_cases_close_when_the_other_side_arrives_and_stay_closed(spark, empty, output):
     job = MissingRollCalls(spark, empty, output)
     cases = arrive(job, sessions=[{"id": 1}], session_students=[{"id": 1, "session_id": 2}])

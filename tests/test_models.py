@@ -165,7 +165,8 @@ def test_post_scores_are_predicted_as_well_as_by_a_straight_line(spark, school_y
             FROM ({PRE_POST_GROWTH_SQL}) WHERE post_day >= '2025-01-01'""",
     )
     scored = frame(rows)
-    line = np.polyval(np.polyfit(training.pre_percent, training.post_percent, 1), scored.pre_percent)
+    fitted = np.polyfit(training.pre_percent, training.post_percent, 1)
+    line = np.polyval(fitted, scored.pre_percent)
     error = np.linalg.norm(scored.predicted_percent - scored.post_percent)
     assert error < 1.02 * np.linalg.norm(line - scored.post_percent)
 
@@ -197,7 +198,8 @@ def test_the_forecast_beats_the_mean_of_eight_weeks(spark, school_year):
         SELECT location_id, week_start,
                (SELECT count(*) FROM sessions s WHERE s.location_id = known.location_id
                 AND date_trunc('week', session_date) = week_start) AS actual_sessions
-        FROM ({recent}) known, (SELECT DATE '2025-04-14' + 7 * range::INT AS week_start FROM range(4))
+        FROM ({recent}) known,
+             (SELECT DATE '2025-04-14' + 7 * range::INT AS week_start FROM range(4))
     """
     rows = session_demand_forecast(spark, school_year)
     assert_matches_sql(rows.drop("forecast_sessions"), school_year, actual)
@@ -243,7 +245,9 @@ def test_value_added_separates_a_tutor_from_a_strong_colleague(spark, make_sourc
         session_students=entries,
         assessments_students=results,
         students=[{"id": id} for id in range(1400)],
-        assessments=[{"id": id, "max_score": 100, "pre": id == 0, "post": id == 1} for id in (0, 1)],
+        assessments=[
+            {"id": id, "max_score": 100, "pre": id == 0, "post": id == 1} for id in (0, 1)
+        ],
     )
     effects = dict(tuples(tutor_value_added(spark, source), "tutor_id", "value_added"))
     assert effects == pytest.approx(truth, abs=0.8)

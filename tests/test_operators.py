@@ -78,13 +78,14 @@ def test_running_totals_carry_over_blocks(spark):
 
 def test_overlaps_equal_a_comparison_of_all_pairs(spark):
     draw = random.Random(3)
-    spans = [(draw.randrange(3), draw.randrange(300), draw.choice([1, 2, 5, 200])) for _ in range(400)]
+    lengths = [1, 2, 5, 200]
+    spans = [(draw.randrange(3), draw.randrange(300), draw.choice(lengths)) for _ in range(400)]
     spans += [(0, 100, 5)] * 200
     ids = draw.sample(range(-1000, 1000), len(spans))
     rows = [(id, owner, start, start + length) for id, (owner, start, length) in zip(ids, spans)]
     expected = []
     for id, owner, start, end in sorted(rows):
-        others = [r[0] for r in rows if r[0] != id and r[1] == owner and r[2] < end and start < r[3]]
+        others = {r[0] for r in rows if r[1] == owner and r[2] < end and start < r[3]} - {id}
         if others:
             expected.append((id, len(others), min(others)))
     intervals = literal_table(spark, rows, "id bigint, owner int, start int, end int")

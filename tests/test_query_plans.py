@@ -8,7 +8,9 @@ from rollbook.analytics import attendance, estimates, growth, scores, staffing
 from rollbook.audits import references, roll_calls
 from rollbook.operators.filters import ReportFilter
 from rollbook.plans import exports
+from rollbook.plans.selection import Selection
 from rollbook.service import demand, ledger, requests
+from rollbook.sources.tables import open_tables
 from tests.support import plan_of
 
 LAZY_JOBS = [
@@ -54,5 +56,17 @@ def test_one_requests_filters_reach_the_scans(spark, awkward):
     assert "notes" not in plan
 
 
+def test_a_few_requests_read_large_attendance_without_shuffling_it(spark, school_year):
+    tables = open_tables(spark, school_year)
+    few = requests.valid_requests(tables["report_requests"]).where("location_id = 2")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        selection = Selection.of_requests(tables, few, few.count())
+        plan = plan_of(selection.rows_of("session_students"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_the_audit_sample_is_cut_before_the_shuffle(spark, awkward):
     assert ", 20, Partial" in plan_of(estimates.session_audit_sample(spark, awkward))

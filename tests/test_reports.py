@@ -151,6 +151,16 @@ def test_results_are_reported_only_if_the_filter_also_selects_attendance(spark,
     assert tuples(rows, "session_id", "normalized_score") == [(3, 90.0)]
 
 
+def test_attendance_is_found_even_if_only_the_last_session_has_any(spark, make_source):
+    source = make_source(
+        sessions=[{"id": id} for id in range(200)],
+        session_students=[{"id": id, "session_id": id, "student_id": id} for id in range(200)],
+        assessments_students=[{"session_id": 0, "student_id": 199}],
+        students=[{"id": 199}],
+    )
+    assert tuples(exports.assessment_detail(spark, source), "id") == [(199,)]
+
+
 def test_percentages_have_two_decimals_with_ties_to_even(spark):
     cases = [(1, 32, 3.12), (0.23, 40, 0.57), (12, 10, 120.0), (5, 0, None), (5, None, None)]
     rows = literal_table(spark, cases, "score double, max_score double, expected double")
@@ -167,8 +177,8 @@ def test_scores_by_student_are_filed_in_the_order_of_their_line_numbers(spark, a
 
 
 def test_tutor_layout_fills_missing_columns_and_drops_others(spark):
-    extract = literal_table(spark, [(4, "Kim", 7)], "program_id int, first_name string, duration int")
-    rows = as_session_list(extract)
+    columns = "program_id int, first_name string, duration int"
+    rows = as_session_list(literal_table(spark, [(4, "Kim", 7)], columns))
     assert rows.schema == SESSION_LIST_SCHEMA
     filled = {name: value for name, value in rows.first().asDict().items() if value is not None}
     assert filled == {"first_name": "Kim", "duration": 7}

@@ -6,6 +6,7 @@ import pytest
 
 from rollbook.operators.layout import literal_table
 from rollbook.service.requests import UNSET_DATE, decode_requests, requests_decode
+from rollbook.sources.broker import as_messages
 from tests.support import message, request_body, tuples
 
 FEBRUARY = "2025-02-03T23:30:00-08:00"
@@ -13,7 +14,8 @@ VALID = {"problem": None}
 MALFORMED = {"problem": "malformed", "entity": None, "s3_output_key": None, "report": None}
 
 CASES = [
-    *((body, MALFORMED) for body in ("", "ping", "null", "7", '"text"', "[]", "{'entity': 'tutor'}")),
+    *((body, MALFORMED) for body in ("", "ping", "null", "7", '"text"', "[]")),
+    ("{'entity': 'tutor'}", MALFORMED),
     (f"[{request_body()}]", MALFORMED),
     (request_body()[:-1], MALFORMED),
     (request_body()[:20], MALFORMED),
@@ -79,6 +81,14 @@ def test_decoding(decoded, number):
     assert {name: decoded[number][name] for name in expected} == expected, body
 
 
+def test_broker_records_become_messages_in_offset_order(spark):
+    records = [(7, 0, request_body().encode()), (0, 1, b"\xff\xfe"), (7, 1, None)]
+    topic = literal_table(spark, records, "partition int, offset bigint, value binary")
+    requests = decode_requests(as_messages(topic.selectExpr("*", "now() AS timestamp")))
+    problems = [problem for _, problem in tuples(requests, "message_id", "problem")]
+    assert problems == [None, "malformed", "malformed"]
+
+
 def test_invalid_messages_are_quarantined_with_their_body(spark, make_source, output):
     source = make_source(report_requests=[message(1), *[{"message_id": 2, "body": "ping"}] * 2])
     requests_decode(spark, source, output)

@@ -16,7 +16,8 @@ TYPED_MINUTES = {
     "00:00": 0,
     "12:15 AM": 15,
     "12:15 PM": 735,
-    **dict.fromkeys(["", "24:00", "16:60", "16:3", "13:00 PM", "16:30\n", "noon", "9" * 30 + ":00"]),
+    **dict.fromkeys(["", "24:00", "16:60", "16:3", "13:00 PM", "16:30\n", "noon"]),
+    "9" * 30 + ":00": None,
 }
 
 
@@ -50,6 +51,9 @@ def test_each_start_time_finding(spark, make_source):
 
 def test_a_mistyped_year_is_found_and_corrected(spark, make_source):
     days = ["2024-01-09", "2025-01-09", "2025-03-10", "2025-05-30", "2205-02-03"]
-    sessions = [{"id": id, "semester_id": 2, "session_date": at(day)} for id, day in enumerate(days)]
+    sessions = [
+        {"id": id, "semester_id": 2, "session_date": at(day)} for id, day in enumerate(days)
+    ]
     found = stray_session_dates(spark, make_source(sessions=sessions))
-    assert tuples(found, "session_id", "likely_day") == [(0, date(2025, 1, 9)), (4, date(2025, 2, 3))]
+    likely_days = dict(tuples(found, "session_id", "likely_day"))
+    assert likely_days == {0: date(2025, 1, 9), 4: date(2025, 2, 3)}

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.joins import look_up
 from rollbook.operators.layout import literal_table
-from rollbook.plans.exports import assessment_detail, tutor_summary
-from rollbook.plans.sql import TUTOR_SUMMARY_SQL
+from rollbook.plans.exports import assessment_detail, extract_student_sessions, tutor_summary
+from rollbook.plans.sql import STUDENT_SESSIONS_SQL, TUTOR_SUMMARY_SQL
 from rollbook.service.ledger import DatabaseLedger, apply_done
 from rollbook.sinks.stored_tables import KeyedTable, StepFolders
 from rollbook.sources.database import Database
 from rollbook.sources.schemas import DATABASE_TABLES, SchemaMismatch
 from rollbook.sources.snapshot import table_snapshot
 from rollbook.sources.tables import read_table
+from rollbook.sources.warehouse import store_bucketed
 from rollbook.workspace import exists, materialize, scratch_space, shared_folder
 from tests.support import assert_matches_sql, plan_of, tuples
 
@@ -102,11 +103,21 @@ def test_a_snapshot_is_a_source_and_is_replaced_whole(spark, awkward, empty, out
     assert read_table(spark, output, "sessions").isEmpty()
 
 
+def test_a_bucketed_copy_keeps_every_row_of_a_hot_session(spark, awkward, as_if_large):
+    spark.sql("CREATE DATABASE skewed")
+    copy = store_bucketed(spark, awkward, "skewed", buckets=4)
+    for name in DATABASE_TABLES:
+        assert_matches_sql(copy[name], awkward, f"SELECT * FROM {name}")
+    assert len(copy["session_students"].inputFiles()) > 4
+    assert_matches_sql(extract_student_sessions(spark, copy), awkward, STUDENT_SESSIONS_SQL)
+
+
 def test_a_failed_step_is_invisible_and_can_be_redone(spark, output):
     steps = StepFolders(spark, output, "id bigint")
     steps.write(spark.range(1), 0)
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        steps.write(spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) id"), 1)
+        steps.write(failing, 1)
     assert tuples(steps.read()) == [(0,)]
     steps.write(spark.range(5, 6), 1)
     steps.write(spark.range(7, 9), 1)
