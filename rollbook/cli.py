@@ -21,7 +21,7 @@ from rollbook.session import session_builder
 from rollbook.sinks import report_csv
 from rollbook.sources import snapshot
 from rollbook.sources.database import Database
-from rollbook.sources.schemas import SCHEMAS
+from rollbook.sources.schemas import SCHEMAS, SchemaMismatch
 from rollbook.sources.tables import Source, open_tables
 from rollbook.sources.warehouse import catalog_tables, store_bucketed
 from rollbook.streaming import alerts, report_service, scoring, totals
@@ -122,6 +122,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except jobs.InvalidRequest as refusal:
         print(f"Invalid request: {refusal}", file=sys.stderr)
         return 2
+    except (FileNotFoundError, SchemaMismatch) as defect:
+        print(f"Unusable source: {defect}", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.days import day_of, month_of
+from rollbook.functions.days import day_of
 from rollbook.functions.marks import ABSENT, attendance_mark, ordered_marks, total
 from rollbook.operators.calendars import (
     CALENDAR_COLUMNS,
@@ -14,7 +14,7 @@ from rollbook.operators.calendars import (
     merge_strips,
     pad_to_range,
 )
-from rollbook.operators.joins import look_up
+from rollbook.operators.joins import hot_keys, look_up
 from rollbook.plans.content import Content
 from rollbook.plans.extracts import named_people, student_sessions, with_subject_and_program
 from rollbook.plans.selection import Selection
@@ -45,6 +45,9 @@ SUMMARY_COLUMNS = (*SUMMARY_KEYS, *TOTALS)
 # The marks of one day follow the time of the session, and then the order of entry.
 MARK_ORDER = ("session_date", "id")
 
+# Entries whose ids differ only in this many low bits form a run, so a run has at most 16,384.
+RUN_BITS = 14
+
 ATTENDANCE_LIST_LAYOUT = CsvLayout({name: name for name in ATTENDANCE_COLUMNS})
 ATTENDANCE_CALENDAR_LAYOUT = CsvLayout(
     {name: name for name in SUMMARY_COLUMNS},
@@ -129,22 +132,25 @@ def attendance_calendar(
 def _attendance_strips(selection: Selection, fill: str) -> DataFrame:
     """Totals and marks per student, subject and program.
 
-    Records are reduced to text by month first and meet the students only afterwards, so the walk-in
-    guests' shared record is spread over many tasks until it is no larger than its report rows.
+    A hot student, such as the walk-in guests' shared record, is reduced to text in steps: runs of
+    entries from one moment, then days, then the whole strip. No task gathers more of their records
+    than a run has ids. Other students are done after the first step.
     """
     tables = selection.tables
     keys = ["student_id", *selection.by, "subject", "program_name"]
-    records = with_subject_and_program(selection.rows_of("session_students"), tables)
-    # Records come grouped by session, where a map-side merge would find nothing to merge.
-    records = records.withColumn("month", month_of()).repartition(*keys, "month")
-    months = merge_strips(
-        as_strips(records, day_of(), attendance_mark()),
-        [*keys, "month"],
-        fill,
-        *attendance_totals(),
-        order=MARK_ORDER,
+    is_hot = F.col("student_id").isin(list(hot_keys(tables["session_students"], "student_id")))
+    run = {"day": day_of(), "moment": F.col("session_date"), "run": F.shiftright("id", RUN_BITS)}
+    records = (
+        with_subject_and_program(selection.rows_of("session_students"), tables)
+        .withColumns({name: F.when(is_hot, value) for name, value in run.items()})
+        # Records come grouped by session, where a map-side merge would find nothing to merge.
+        .repartition(*keys, *run)
     )
-    strips = merge_strips(months, keys, fill, *(F.sum(name).alias(name) for name in TOTALS))
+    marks = as_strips(records, day_of(), attendance_mark())
+    sums = [F.sum(name).alias(name) for name in TOTALS]
+    runs = merge_strips(marks, [*keys, *run], fill, *attendance_totals(), order=MARK_ORDER)
+    days = merge_strips(runs, [*keys, "day"], fill, *sums, order=["moment", "run"])
+    strips = merge_strips(days, keys, fill, *sums)
     students = tables["students"].select("id", "first_name", "last_name")
     return strips.withColumnRenamed("student_id", "id").join(students, "id")
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.tables import Source, open_tables
-from rollbook.workspace import exists, make_folder, new_folder, rename
+from rollbook.workspace import exists, is_local, make_folder, new_folder, rename
 
 REPLAY_WAVES = 3
 
@@ -91,7 +91,11 @@ class LiveJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._store_once)
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # State keeps its number of partitions for good, and Spark's 200 overwhelm one machine.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _defaults(self.spark, settings):
             return writer.start()
 
     def inbox_streams(self, files_per_batch: int | None = None) -> list[DataFrame]:
@@ -142,7 +146,7 @@ class LiveJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply the settings that the session leaves unset. A starting query takes its own copy."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on one machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
     return context.getCheckpointDir()
@@ -103,7 +108,7 @@ def modified_at(spark: SparkSession, location: str) -> int:
     """When the file or folder last changed, in milliseconds since the epoch."""
     filesystem, path = _resolve(spark, location)
     if not filesystem.exists(path):
-        raise FileNotFoundError(location)
+        raise FileNotFoundError(f"{location} does not exist")
     return filesystem.getFileStatus(path).getModificationTime()
 
 

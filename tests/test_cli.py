@@ -28,6 +28,11 @@ def test_an_invalid_request_is_refused_with_its_problem(run, capsys):
     assert "bad_entity" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(spark, output, capsys):
+    assert main(["run", "calendar_spine", "--source", output, "--output", output]) == 1
+    assert "sessions.parquet does not exist" in capsys.readouterr().err
+
+
 def test_run_stores_the_result(spark, run, awkward, output):
     assert run("run", "chronic_absence") == 0
     stored = spark.read.parquet(f"{output}/results/chronic_absence")

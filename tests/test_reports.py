@@ -1,5 +1,6 @@
 """The six reports on hand-made rows, with the expected values written out."""
 
+import random
 from datetime import date
 
 import pytest
@@ -11,10 +12,11 @@ from rollbook.operators.layout import literal_table
 from rollbook.plans import exports
 from rollbook.plans.assessment_reports import SCORE_COLUMNS, as_score_list
 from rollbook.plans.selection import Selection
+from rollbook.plans.sql import STUDENT_CALENDAR_PER_PROGRAM_SQL
 from rollbook.plans.student_totals import StudentTotals
 from rollbook.plans.tutor_reports import SESSION_LIST_SCHEMA, as_session_list
 from rollbook.sources.tables import open_tables
-from tests.support import at, read_csv, tuples, write_tables
+from tests.support import assert_matches_sql, at, read_csv, tuples, write_tables
 
 PROGRAMS = [{"id": 1, "program_name": "Alpha"}, {"id": 2, "program_name": "Beta"}]
 
@@ -124,6 +126,23 @@ def test_per_program_calendar_tells_free_days_from_absences(spark, september):
     ]
 
 
+def test_a_crowded_cell_keeps_its_order_when_built_in_runs(spark, make_source, as_if_large):
+    starts = [at("2025-09-01 15:00"), at("2025-09-01 09:00"), at("2025-09-03 09:00"), None]
+    draw = random.Random(4)
+    entries = [
+        {"id": id, "student_id": 1, "session_id": draw.randrange(4), "absent": draw.random() < 0.5}
+        for id in draw.sample(range(-100_000, 100_000), 20_000)
+    ]
+    source = make_source(
+        sessions=[{"id": id, "program_id": 1, "session_date": s} for id, s in enumerate(starts)],
+        session_students=entries,
+        students=[{"id": 1, "first_name": "Walk-in", "last_name": "Guest"}],
+        programs=PROGRAMS,
+    )
+    rows = exports.student_calendar_per_program(spark, source)
+    assert assert_matches_sql(rows, source, STUDENT_CALENDAR_PER_PROGRAM_SQL) == 1
+
+
 def test_wide_calendars_have_a_column_per_day_and_any_fill(spark, september):
     days = ["2025-09-01", "2025-09-02", "2025-09-03", "2025-09-04"]
     tutors = exports.calendar_wide(spark, september, fill="it's free")
