@@ -20,6 +20,9 @@ UNSAFE_KEY = r"(\A|/)\.?\.?(/|\z)"
 SELECTORS = ("entity", "data_type", "sort_key")
 REQUEST_COLUMNS = ("message_id", *SELECTORS, *FILTER_FIELDS, "s3_output_key", "problem")
 
+# Valid requests that agree in these columns ask for the same content.
+SAME_CONTENT = ("entity", "report", *FILTER_FIELDS)
+
 _TEXT_FIELDS = (*SELECTORS, "s3_output_key")
 
 # Ids are read as variants because the number 0 means unset while the text "0" is an id.
@@ -84,6 +87,13 @@ def routed_requests(messages: DataFrame) -> DataFrame:
     return valid_requests(messages).where(F.col("report").isNotNull())
 
 
+def distinct_contents(requests: DataFrame) -> DataFrame:
+    """Each thing that valid requests ask for, with its ``first_message_id`` and its ``copies``."""
+    return requests.groupBy(*SAME_CONTENT).agg(
+        F.min("message_id").alias("first_message_id"), F.count("*").alias("copies")
+    )
+
+
 def requests_decode(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Decode the queue, and store its invalid messages in ``<output>/quarantine`` for repair."""
     requests = decode_requests(open_tables(spark, source)["report_requests"])
@@ -101,11 +111,7 @@ def requests_route(spark: SparkSession, source: Source) -> DataFrame:
 def equivalent_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Find requests for the same report with the same filters, which need only one build."""
     requests = routed_requests(open_tables(spark, source)["report_requests"])
-    same = ["report", *FILTER_FIELDS]
-    groups = requests.groupBy(same).agg(
-        F.min("message_id").alias("first_message_id"), F.count("*").alias("copies")
-    )
-    return join_groups(requests, groups, same).select(
+    return join_groups(requests, distinct_contents(requests), SAME_CONTENT).select(
         "message_id", "report", "first_message_id", "copies"
     )
 

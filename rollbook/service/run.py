@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.days import days_spanned
-from rollbook.operators.filters import FILTER_FIELDS
+from rollbook.operators.joins import join_groups
 from rollbook.operators.layout import conform, stack
 from rollbook.plans.catalogue import REPORTS, RESULTS, STUDENT, TUTOR, Report, per_report
 from rollbook.plans.selection import Selection
 from rollbook.service.ledger import Ledger
-from rollbook.service.requests import is_valid
+from rollbook.service.requests import SAME_CONTENT, distinct_contents, is_valid
 from rollbook.session import run_side_by_side
 from rollbook.sinks.report_files import write_requested_reports
 from rollbook.sources.schemas import BIGINT, BOOLEAN, DATE, schema_of
@@ -43,7 +43,8 @@ class ReportRun:
     """The report rows and outcomes of a batch of decoded requests.
 
     All requests for one kind of report share one plan, so the number of Spark jobs does not grow
-    with the number of requests. The rows are built once and stored. Outcomes, headers and files are
+    with the number of requests. Of requests that ask for the same, only the first is built, and its
+    id becomes the ``content_id`` of all. The rows are stored, and outcomes, headers and files are
     all taken from that copy, so they agree even if the source changes during the run.
 
     :attr:`outcomes` has each message's ``s3_output_key``, ``report`` and ``outcome``. Written ones
@@ -55,15 +56,16 @@ class ReportRun:
         self._tables = tables
         self._built: dict[str, DataFrame] = {}
         self._groups = _request_groups()
-        needed = ["message_id", "entity", *FILTER_FIELDS, "s3_output_key", "report", "problem"]
-        self._requests, self._sizes = materialize_measuring(
-            requests.selectExpr(needed),
-            spark,
+        requests = requests.selectExpr("message_id", *SAME_CONTENT, "s3_output_key", "problem")
+        requests = materialize(requests, spark)
+        contents = distinct_contents(requests.where(is_valid()))
+        self._firsts, self._sizes = materialize_measuring(
+            contents.withColumnRenamed("first_message_id", "message_id"),
             **{group: F.count_if(belongs) for group, belongs in self._groups.items()},
         )
         asked_for = [group for group, size in self._sizes.items() if size]
         findings = run_side_by_side(spark, self._work_off, asked_for)
-        self.outcomes = materialize(_sum_up(self._requests, findings))
+        self.outcomes = materialize(_sum_up(requests, self._firsts, findings))
 
     def written(self) -> DataFrame:
         return self.outcomes.where(F.col("outcome") == WRITTEN)
@@ -76,9 +78,8 @@ class ReportRun:
         """The rows of all written requests for one kind of report, by ``message_id``."""
         if report.name not in self._built:
             return report.build(self._select(report.name)).rows
-        if report.source != RESULTS:
-            return self._built[report.name]
-        return self._built[report.name].join(self.written(), "message_id", "left_semi")
+        written = self.written().select("message_id", "content_id")
+        return written.join(self._built[report.name], "content_id").drop("content_id")
 
     def write_files(self, output: str, published: DataFrame | None = None) -> DataFrame:
         """Write the newest request's report for each key, and return the requests written.
@@ -95,7 +96,7 @@ class ReportRun:
         return write_requested_reports(files, kinds, output)
 
     def _select(self, group: str) -> Selection:
-        requests = self._requests.where(self._groups[group])
+        requests = self._firsts.where(self._groups[group])
         return Selection.of_requests(self._tables, requests, self._sizes[group] or 0)
 
     def _work_off(self, group: str) -> DataFrame:
@@ -106,7 +107,8 @@ class ReportRun:
             return _finding(materialize(data.select("message_id").distinct()), has_data=True)
         report = REPORTS[group]
         content = report.build(selection)
-        rows = self._built[group] = materialize(content.rows)
+        rows = materialize(content.rows)
+        self._built[group] = rows.withColumnRenamed("message_id", "content_id")
         findings = _finding(rows, has_data=report.source != RESULTS, is_row=True)
         if content.bounds is None:
             return findings
@@ -147,17 +149,18 @@ def _request_groups() -> dict[str, Column]:
     A check for data is needed where building would not tell: for requests that name no report, and
     for lists of results, which are written only if attendance is selected too.
     """
-    groups = {name: F.col("report") == name for name in REPORTS}
+    builds = {name: F.col("report") == name for name in REPORTS}
     needs_check = F.coalesce(per_report(lambda report: report.source == RESULTS), F.lit(True))
-    groups |= {entity: (F.col("entity") == entity) & needs_check for entity in (TUTOR, STUDENT)}
-    return {group: is_valid() & belongs for group, belongs in groups.items()}
+    checks = {entity: (F.col("entity") == entity) & needs_check for entity in (TUTOR, STUDENT)}
+    return builds | checks
 
 
 def _finding(rows: DataFrame, **facts: bool) -> DataFrame:
     return conform(rows.withColumns({name: F.lit(fact) for name, fact in facts.items()}), _FINDING)
 
 
-def _sum_up(requests: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
+def _sum_up(requests: DataFrame, firsts: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
+    """The outcomes of all requests, from the findings about the first of each content."""
     found = (
         stack([conform(requests.limit(0), _FINDING), *findings])
         .groupBy("message_id")
@@ -167,6 +170,8 @@ def _sum_up(requests: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
         )
+        .join(firsts, "message_id")
+        .withColumnRenamed("message_id", "content_id")
     )
     # A calendar is written even if it has only its header.
     has_report = (F.col("rows") > 0) | per_report(lambda report: report.layout.is_calendar)
@@ -174,13 +179,14 @@ def _sum_up(requests: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
     columns = per_report(lambda report: len(report.layout.headers)) + days
     is_written = F.col("outcome") == WRITTEN
     return (
-        requests.join(found, "message_id", "left")
+        join_groups(requests, found, SAME_CONTENT, "left")
         .withColumn("outcome", outcome(F.col("has_data"), has_report))
         .select(
             "message_id",
             "s3_output_key",
             F.when(is_valid(), F.col("report")).alias("report"),
             "outcome",
+            "content_id",
             F.when(is_written, F.col("rows")).alias("row_count"),
             F.when(is_written, columns).alias("column_count"),
             "first_day",

@@ -37,9 +37,9 @@ def write_requested_reports(files: DataFrame, kinds: Kinds, output: str) -> Data
     """Write a report under ``<output>/reports/`` for every row of ``files``, and return these rows.
 
     ``files`` has a unique ``message_id`` and ``s3_output_key``, the kind of ``report``, its
-    ``row_count`` and ``column_count``, and a calendar's ``first_day`` and ``last_day``. ``kinds``
-    has the layout of each kind and its rows by ``message_id``. A report without rows gets just its
-    header. All files are complete when this returns.
+    ``content_id``, ``row_count`` and ``column_count``, and a calendar's ``first_day`` and
+    ``last_day``. ``kinds`` has the layout of each kind and its rows by ``content_id``. A report
+    without rows gets just its header. All files are complete when this returns.
     """
     size = F.col("row_count") * F.col("column_count")
     files, sizes = materialize_measuring(
@@ -70,6 +70,7 @@ def write_requested_reports(files: DataFrame, kinds: Kinds, output: str) -> Data
 def _sorted_lines(files: DataFrame, kinds: Kinds) -> DataFrame:
     """Each report's lines in one partition, in order. Its header also has its ``s3_output_key``."""
     parts, places = [], []
+    copies = files.select("message_id", "content_id")
     for name, (layout, rows) in kinds.items():
         header = layout.header_line().alias("line")
         own_files = files.where(F.col("report") == name)
@@ -78,7 +79,7 @@ def _sorted_lines(files: DataFrame, kinds: Kinds) -> DataFrame:
         if layout.order:
             places.append(f"place_in_{name}")
             body.append(F.struct(*layout.order).alias(places[-1]))
-        parts.append(rows.join(files, "message_id", "left_semi").select("message_id", *body))
+        parts.append(rows.join(copies, "content_id").select("message_id", *body))
     return (
         stack(parts)
         .repartition("message_id")
@@ -93,13 +94,13 @@ def _write_in_parallel(
     """Give each report a Spark write. The rows are split first, so that each reads only its own."""
     due = {}
     for name, (_, rows) in kinds.items():
-        ids = [file.message_id for file in files if file.report == name]
-        rows = rows.where(F.col("message_id").isin(ids))
-        due[name] = materialize(rows, split_by=["message_id"]) if len(ids) > 1 else rows
+        ids = {file.content_id for file in files if file.report == name}
+        rows = rows.where(F.col("content_id").isin(ids))
+        due[name] = materialize(rows, split_by=["content_id"]) if len(ids) > 1 else rows
 
     def write(file: Row) -> None:
         layout, _ = kinds[file.report]
-        rows = due[file.report].where(F.col("message_id") == file.message_id)
+        rows = due[file.report].where(F.col("content_id") == file.content_id)
         layout.write(rows, report_path(output, file.s3_output_key), (file.first_day, file.last_day))
 
     run_side_by_side(spark, write, files)

@@ -22,14 +22,14 @@ def write_notes(spark, output, notes_by_key):
     rows = literal_table(
         spark,
         [(number, note, id) for number, (_, notes) in reports for id, note in enumerate(notes)],
-        "message_id bigint, note string, id bigint",
+        "content_id bigint, note string, id bigint",
     )
     files = literal_table(
         spark,
         [(number, key, "notes", len(notes), 2, None, None) for number, (key, notes) in reports],
         "message_id bigint, s3_output_key string, report string, row_count bigint,"
         " column_count int, first_day date, last_day date",
-    )
+    ).withColumn("content_id", F.col("message_id"))
     report_files.write_requested_reports(files, {"notes": (NOTES, rows)}, output)
 
 

@@ -1,16 +1,23 @@
 """What the report service leaves behind: files and ledger."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from rollbook.audits.deliveries import delivery_audit
 from rollbook.operators import matching
+from rollbook.operators.filters import FILTER_FIELDS, ReportFilter
+from rollbook.operators.layout import literal_table
 from rollbook.plans.catalogue import REPORTS
+from rollbook.plans.exports import export_report
+from rollbook.plans.selection import Selection
 from rollbook.service import demand, jobs
 from rollbook.service import sql as service_sql
 from rollbook.service.ledger import StoredLedger
+from rollbook.sinks import report_files
+from rollbook.sources.tables import open_tables
 from rollbook.streaming.report_service import ReportService, RestartDrill
 from rollbook.streaming.sql import FINAL_LEDGER_SQL, PUBLISHED_REPORTS_SQL
 from tests.support import (
@@ -96,10 +103,12 @@ def test_the_stored_ledger_shows_the_finished_keys(spark, awkward, served):
 @pytest.mark.parametrize("report", REPORTS)
 def test_a_batch_writes_what_the_request_gives_alone(spark, awkward, served, output, report):
     largest = f"""
-        SELECT s3_output_key, body FROM ({PUBLISHED_REPORTS_SQL}) JOIN report_requests
-        USING (message_id) WHERE report = '{report}' ORDER BY row_count DESC LIMIT 1
+        SELECT s3_output_key, body, {", ".join(FILTER_FIELDS)}
+        FROM ({PUBLISHED_REPORTS_SQL}) JOIN report_requests USING (message_id)
+        JOIN ({service_sql.REQUESTS_DECODE_SQL}) USING (message_id, s3_output_key)
+        WHERE report = '{report}' ORDER BY row_count DESC LIMIT 1
     """
-    [(key, body)] = tuples(sql_result(awkward, largest))
+    [(key, body, *filters)] = tuples(sql_result(awkward, largest))
     rows = jobs.serve_request(spark, awkward, body, output)
     alone, in_batch = read_csv(output, key), read_csv(served, key)
     assert rows.count() == len(alone) - 1 > 1
@@ -107,6 +116,9 @@ def test_a_batch_writes_what_the_request_gives_alone(spark, awkward, served, out
     arrange = list if REPORTS[report].layout.order else sorted
     assert arrange(alone) == arrange(in_batch)
 
+    export_report(spark, awkward, REPORTS[report], ReportFilter(*filters), output)
+    assert arrange(read_csv(output, f"{report}.csv")) == arrange(in_batch)
+
 
 @pytest.mark.parametrize(
     ("job", "sql"),
@@ -142,6 +154,22 @@ def test_each_outcome_and_a_second_run(spark, three_sites, output):
         assert done_keys(spark, three_sites, output) == FINISHED
 
 
+@pytest.mark.parametrize("max_size", [0, 1000], ids=["large", "ordinary"])
+def test_requests_for_the_same_content_are_built_once(
+    spark, three_sites, output, monkeypatch, max_size
+):
+    monkeypatch.setattr(report_files, "MAX_ORDINARY_SIZE", max_size)
+    selecting = Mock(wraps=Selection.of_requests)
+    monkeypatch.setattr(Selection, "of_requests", selecting)
+    retries = [(id, request_body(location_id=2, s3_output_key=str(id % 3))) for id in range(300)]
+    queue = literal_table(spark, retries, "message_id bigint, body string")
+    tables = open_tables(spark, three_sites).replacing(report_requests=queue)
+    rows = jobs.student_detail_requests(spark, tables, output)
+    assert [call.args[-1] for call in selecting.call_args_list] == [1]
+    assert tuples(rows, "message_id", "session_id") == [(id, 20) for id in range(300)]
+    assert [entry_ids(output, key) for key in "012"] == [["20"]] * 3
+
+
 def test_requests_served_one_by_one_have_the_same_outcomes(spark, three_sites, output):
     with pytest.raises(jobs.InvalidRequest, match="bad_key"):
         jobs.serve_request(spark, three_sites, request_body(s3_output_key="../x"), output)
