@@ -33,6 +33,7 @@ BATCH_JOBS = {
         jobs.report_service_batch,
         jobs.requests_outcome,
         jobs.pending_report_recovery,
+        jobs.stale_report_refresh,
         jobs.tutor_detail_requests,
         jobs.tutor_calendar_requests,
         jobs.student_detail_requests,

@@ -23,7 +23,7 @@ from rollbook.plans.selection import Selection
 from rollbook.service.ledger import Ledger
 from rollbook.service.requests import SAME_CONTENT, distinct_contents, is_valid
 from rollbook.session import run_side_by_side
-from rollbook.sinks.report_files import write_requested_reports
+from rollbook.sinks.report_files import UnwrittenReports, write_requested_reports
 from rollbook.sources.schemas import BIGINT, BOOLEAN, DATE, schema_of
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize, materialize_measuring
@@ -118,10 +118,15 @@ class ReportRun:
 def serve(tables: Tables, requests: DataFrame, output: str, ledger: Ledger) -> ReportRun:
     """Write the reports of decoded requests under ``<output>/reports/``, then update the ledger.
 
-    A failed write raises before the ledger is touched. Running again gives the same result.
+    A failed write is an error and leaves its key open. If only single keys fail, such as names too
+    long for the storage, the other requests are finished first. Running again does no harm.
     """
     run = ReportRun(tables, requests)
-    run.write_files(output)
+    try:
+        run.write_files(output)
+    except UnwrittenReports as failure:
+        ledger.mark_done(run.finished().where(~F.col("s3_output_key").isin(failure.keys)))
+        raise
     ledger.mark_done(run.finished())
     return run
 

@@ -269,6 +269,16 @@ LEFT JOIN (
 
 REPORT_SERVICE_BATCH_SQL = WITH_SELECTIONS_SQL + SERVICE_SUMMARY_SQL
 
+STALE_REPORT_REFRESH_SQL = f"""
+{WITH_SELECTIONS_SQL}
+SELECT s3_output_key, message_id, report, row_count FROM ({SERVICE_SUMMARY_SQL})
+WHERE outcome = 'written' AND s3_output_key IN (
+    SELECT s3_output_key FROM valid
+    WHERE message_id IN (SELECT message_id FROM source_rows WHERE session_date > sent_at)
+)
+QUALIFY message_id = max(message_id) OVER (PARTITION BY s3_output_key)
+"""
+
 PENDING_REPORT_RECOVERY_SQL = f"""
 {WITH_SELECTIONS_SQL}
 SELECT s3_output_key, message_id, coalesce(outcome, 'no_request') AS outcome, open_rows

@@ -7,10 +7,13 @@ A report that is too large for one task gets a parallel write to itself.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollbook.operators.layout import stack
@@ -30,9 +33,20 @@ MAX_ORDINARY_SHARE = 0.125
 
 PARALLEL_WRITES_PER_TURN = 1000
 
+# With more failed writes than this, the fault lies with the storage and not with single keys.
+MAX_UNWRITTEN = 1000
+
 Kinds = Mapping[str, tuple[CsvLayout, DataFrame]]
 
 
+class UnwrittenReports(OSError):
+    """The reports of some ``keys`` could not be written. All others are complete."""
+
+    def __init__(self, keys: Sequence[str]):
+        super().__init__(f"Could not write {len(keys)} of the reports, such as {keys[0]!r}.")
+        self.keys = list(keys)
+
+
 def write_requested_reports(files: DataFrame, kinds: Kinds, output: str) -> DataFrame:
     """Write a report under ``<output>/reports/`` for every row of ``files``, and return these rows.
 
@@ -62,8 +76,7 @@ def write_requested_reports(files: DataFrame, kinds: Kinds, output: str) -> Data
         if measured["reports"]:
             remaining.append(files.join(passed_on, "message_id", "left_semi"))
     if remaining:
-        for turn in batched(stack(remaining).toLocalIterator(), PARALLEL_WRITES_PER_TURN):
-            _write_in_parallel(files.sparkSession, turn, kinds, output)
+        _write_in_parallel(stack(remaining), kinds, output)
     return files
 
 
@@ -88,22 +101,35 @@ def _sorted_lines(files: DataFrame, kinds: Kinds) -> DataFrame:
     )
 
 
-def _write_in_parallel(
-    spark: SparkSession, files: Sequence[Row], kinds: Kinds, output: str
-) -> None:
-    """Give each report a Spark write. The rows are split first, so that each reads only its own."""
-    due = {}
+def _write_in_parallel(files: DataFrame, kinds: Kinds, output: str) -> None:
+    """Give each report a Spark write of its own. One that fails does not hold up the others."""
+    failures: dict[str, Exception] = {}
+
+    def write(rows_by_kind: Mapping[str, DataFrame], file: Row) -> None:
+        layout, _ = kinds[file.report]
+        rows = rows_by_kind[file.report].where(F.col("content_id") == file.content_id)
+        path = report_path(output, file.s3_output_key)
+        try:
+            layout.write(rows, path, (file.first_day, file.last_day))
+        except (OSError, Py4JJavaError, PySparkException) as failure:
+            failures[file.s3_output_key] = failure
+            if len(failures) > MAX_UNWRITTEN:
+                raise
+
+    for turn in batched(files.toLocalIterator(), PARALLEL_WRITES_PER_TURN):
+        run_side_by_side(files.sparkSession, partial(write, _split_by_content(turn, kinds)), turn)
+    if failures:
+        raise UnwrittenReports(sorted(failures)) from failures[min(failures)]
+
+
+def _split_by_content(files: Sequence[Row], kinds: Kinds) -> dict[str, DataFrame]:
+    """The rows of these files by kind, stored so that each file's write reads only its own."""
+    split = {}
     for name, (_, rows) in kinds.items():
         ids = {file.content_id for file in files if file.report == name}
         rows = rows.where(F.col("content_id").isin(ids))
-        due[name] = materialize(rows, split_by=["content_id"]) if len(ids) > 1 else rows
-
-    def write(file: Row) -> None:
-        layout, _ = kinds[file.report]
-        rows = due[file.report].where(F.col("content_id") == file.content_id)
-        layout.write(rows, report_path(output, file.s3_output_key), (file.first_day, file.last_day))
-
-    run_side_by_side(spark, write, files)
+        split[name] = materialize(rows, split_by=["content_id"]) if len(ids) > 1 else rows
+    return split
 
 
 def _file_writer(
@@ -111,8 +137,8 @@ def _file_writer(
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that writes the reports in its sorted lines and returns those it had to pass on.
 
-    It passes on a report that would leave files of an earlier one beside it. It is self-contained,
-    so executors need PyArrow but not this package.
+    It passes on a report whose path it cannot use, or that would leave files of an earlier one
+    beside it. It is self-contained, so executors need PyArrow but not this package.
     """
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,22 +154,23 @@ def _file_writer(
                 for start, end in pairwise(sorted({0, *starts, batch.num_rows})):
                     yield batch.slice(start, end - start)
 
-        def only_file_of(path: str) -> str | None:
-            found = filesystem.get_file_info(path).type
-            part = f"{path}/part-00000.csv"
-            if found == fs.FileType.NotFound:
-                return path if as_plain_files else part
-            if found == fs.FileType.File:
-                return path if as_plain_files else None
-            entries = filesystem.get_file_info(fs.FileSelector(path))
-            return None if any(entry.is_file and entry.path != part for entry in entries) else part
+        def only_file_of(path: str) -> str:
+            found = filesystem.get_file_info(path)
+            is_folder = found.type == fs.FileType.Directory
+            target = path if as_plain_files and not is_folder else f"{path}/part-00000.csv"
+            earlier = filesystem.get_file_info(fs.FileSelector(path)) if is_folder else [found]
+            if any(entry.is_file and entry.path != target for entry in earlier):
+                raise FileExistsError(path)
+            return target
 
         filesystem, root = fs.FileSystem.from_uri(output_uri)
         filesystem.create_dir(f"{root}/_staging")
         for _, pieces in groupby(cut_at_headers(), lambda piece: piece["message_id"][0].as_py()):
             first = next(pieces)
-            target = only_file_of(f"{root}/reports/{first['s3_output_key'][0].as_py()}")
-            if target is None:
+            try:
+                target = only_file_of(f"{root}/reports/{first['s3_output_key'][0].as_py()}")
+                filesystem.create_dir(dirname(target))
+            except (OSError, ValueError):
                 yield first.slice(0, 1).select(["message_id"])
                 continue
             # Readers see the earlier report or the whole new one, also if this task is lost.
@@ -151,7 +178,6 @@ def _file_writer(
             with filesystem.open_output_stream(staged) as stream:
                 for piece in chain([first], pieces):
                     stream.write(b"\n".join(piece["line"].to_numpy(zero_copy_only=False)) + b"\n")
-            filesystem.create_dir(dirname(target))
             filesystem.move(staged, target)
 
     return write_files

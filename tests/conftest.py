@@ -10,10 +10,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a time zone with daylight saving, on which no result may depend."""
+    """A local session that retries a failed task, as a cluster does.
+
+    Its time zone has daylight saving, on which no result may depend.
+    """
     session = (
         session_builder("rollbook-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

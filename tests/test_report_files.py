@@ -4,6 +4,7 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook.operators.layout import literal_table
@@ -81,6 +82,26 @@ def test_reports_that_span_arrow_batches_stay_whole(spark, output):
         assert [int(id) for _, id in read_csv(output, key)[1:]] == list(range(len(expected)))
 
 
+def test_a_task_lost_in_mid_report_is_redone_without_damage(spark, output, monkeypatch):
+    make_writer = report_files._file_writer
+
+    def make_failing_writer(*settings):
+        write_files = make_writer(*settings)
+
+        def cut_off(batches):
+            for batch in batches:
+                yield batch
+                if TaskContext.get().attemptNumber() == 0:
+                    raise ConnectionError("made-up loss of an executor")
+
+        return lambda batches: write_files(cut_off(batches))
+
+    monkeypatch.setattr(report_files, "_file_writer", make_failing_writer)
+    notes = {"short.csv": ["x"], "long.csv": ["x"] * 15_000}
+    write_notes(spark, output, notes)
+    assert {key: [note for note, _ in read_csv(output, key)[1:]] for key in notes} == notes
+
+
 def test_a_report_replaces_an_earlier_one_of_any_shape(spark, output):
     many_parts = spark.range(100, numPartitions=5).select(F.lit("old").alias("note"), "id")
     write_report(many_parts, report_path(output, "parts.csv"))

@@ -4,7 +4,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
 from rollbook.audits.deliveries import delivery_audit
 from rollbook.operators import matching
@@ -184,11 +184,27 @@ def test_requests_served_one_by_one_have_the_same_outcomes(spark, three_sites, o
 def test_a_failed_write_leaves_the_ledger_alone(spark, three_sites, output):
     Path(output).mkdir()
     Path(output, "reports").write_text("a file where the folder of reports should be")
-    with pytest.raises(PySparkException):
+    with pytest.raises(report_files.UnwrittenReports, match="shared"):
         jobs.student_detail_requests(spark, three_sites, output)
     assert done_keys(spark, three_sites, output) == set()
 
 
+def test_keys_that_the_storage_refuses_do_not_hold_up_the_others(spark, make_source, output):
+    """The keys are made up to be refused: one is too long for a file name, one holds a NUL."""
+    keys = ["fine", "long" * 100, "nul\0"]
+    source = make_source(
+        sessions=[{"id": 1}],
+        session_students=[{"id": 10, "session_id": 1, "student_id": 1}],
+        students=[{"id": 1}],
+        report_requests=[message(id, s3_output_key=key) for id, key in enumerate(keys)],
+        organization_report=[{"s3_output_key": key, "status": "PENDING"} for key in keys],
+    )
+    with pytest.raises(report_files.UnwrittenReports) as failure:
+        jobs.report_service_batch(spark, source, output)
+    assert failure.value.keys == keys[1:]
+    assert set(stored_reports(output)) == done_keys(spark, source, output) == {"fine"}
+
+
 def test_recovery_redoes_only_open_keys_by_their_newest_request(spark, three_sites, output):
     jobs.student_calendar_requests(spark, three_sites, output)
     finished_earlier = Path(output, "reports/header only/part-00000.csv")
