@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Mapping, Sequence
-from math import ceil
+from math import ceil, sqrt
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,78 +14,82 @@ SAMPLE_SHARE = 0.01
 HOT_SHARE = 0.005
 LANES_PER_PARTITION = 8
 
-HotKeys = Mapping[int | None, float]
+# For each hot key, the number of lanes, and so of tasks, that its rows are spread over.
+HotKeys = Mapping[int | None, int]
 
 _sampled: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """The hot values of an integer column, each with its share. A frame is sampled only once."""
+    """The hot values of an integer column, with lanes by their share. A frame is sampled once."""
     known = _sampled.setdefault(rows, {})
     if key not in known:
         sample = rows.select(key).sample(SAMPLE_SHARE, seed=0)
         counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("n"))
         largest = counts.orderBy(F.desc("is_total"), F.desc("n")).take(1 + int(1 / HOT_SHARE))
         shares = {count[key]: count.n / largest[0].n for count in largest[1:]}
-        known[key] = {value: share for value, share in shares.items() if share >= HOT_SHARE}
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        known[key] = {
+            value: ceil(share * partitions * LANES_PER_PARTITION)
+            for value, share in shares.items()
+            if share >= HOT_SHARE
+        }
     return known[key]
 
 
-def lanes_of(spark: SparkSession, key: str, hot: HotKeys) -> Column:
-    """The number of tasks to spread a row's key over: one, or for a hot key more by its share."""
-    all_lanes = LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cases = [
-        f"WHEN {key} <=> {'NULL' if value is None else f'{value}L'} THEN {ceil(share * all_lanes)}"
-        for value, share in hot.items()
-    ]
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+def lane_of(key: str, hot: HotKeys, identity: Sequence[str]) -> Column:
+    """A row's lane. It follows from the ``identity`` columns, so a repeated task picks the same."""
+    return F.pmod(F.hash(*identity), _lane_count(key, hot))
 
 
-def join_in_lanes(
+def salted_join(
     rows: DataFrame,
     other: DataFrame,
     key: str,
-    hot: HotKeys,
-    identity: Sequence[str],
     how: str = "inner",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner, left or semi join of large sides, in which each hot key is spread over several tasks.
+    """Inner, left or semi join on an integer key that spreads the hot keys of ``rows`` over tasks.
 
-    The rows of a hot key pick a lane by their ``identity`` columns, so a repeated task picks the
-    same, and its rows in ``other`` are copied to each lane. Without hot keys the join is a plain
-    one, which needs no shuffle on bucketed tables.
+    Hot keys are sampled from ``origin``, the stored table that the rows come from, which spares
+    computing the rows twice; for a stream it is the stored history. The join is a plain one if
+    Spark can broadcast ``other``, or if no key is hot. On bucketed tables it then needs no shuffle.
     """
-    # Rows with a null key reach the shuffle only in a left join.
-    hot = {value: share for value, share in hot.items() if value is not None or how == "left"}
-    on = [key]
+    if _fits_broadcast(other):
+        return rows.join(other, key, how)
+    origin = rows if origin is None else origin
+    hot = dict(hot_keys(origin, key))
+    if how != "left":
+        # Spark drops null keys before the shuffle.
+        hot.pop(None, None)
     if hot:
-        lanes = lanes_of(rows.sparkSession, key, hot)
-        rows = rows.withColumn("_lane", F.pmod(F.hash(*identity), lanes))
-        other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        on.append("_lane")
+        own_columns = [name for name in origin.columns if name in rows.columns]
+        identity = ["id"] if "id" in own_columns else own_columns
+        rows = rows.withColumn("_lane", lane_of(key, hot, identity))
+        other = other.withColumn("_lane", _every_lane(key, hot))
     # A stream is planned anew for every batch, and Spark stays free to broadcast a small one.
-    return rows.join(other if rows.isStreaming else other.hint("merge"), on, how).drop("_lane")
+    other = other if rows.isStreaming else other.hint("merge")
+    return rows.join(other, [key, "_lane"] if hot else key, how).drop("_lane")
 
 
-def salted_join(
-    rows: DataFrame,
-    other: DataFrame,
-    key: str,
-    how: str = "inner",
-    origin: DataFrame | None = None,
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str
 ) -> DataFrame:
-    """Inner, left or semi join on an integer key that spreads the hot keys of ``rows`` over tasks.
+    """Many-to-many inner join on an integer key that may be hot on either side.
 
-    Hot keys are sampled from ``origin``, the stored table that the rows come from, which spares
-    computing the rows twice; for a stream it is the stored history. None of this is needed if
-    ``other`` is small enough for Spark to broadcast.
+    Each side spreads its own hot keys over lanes and is copied to the lanes of the other. A key
+    that is hot on both gets a grid of lanes, which keeps the copies of both sides few.
     """
-    origin = rows if origin is None else origin
-    if _fits_broadcast(other):
-        return rows.join(other, key, how)
-    own_columns = [name for name in origin.columns if name in rows.columns]
-    identity = ["id"] if "id" in own_columns else own_columns
-    return join_in_lanes(rows, other, key, hot_keys(origin, key), identity, how)
+    across, down = dict(hot_keys(left, key)), dict(hot_keys(right, key))
+    for value in across.keys() & down.keys():
+        across[value], down[value] = ceil(sqrt(across[value])), ceil(sqrt(down[value]))
+    left = left.withColumns(
+        {"_across": lane_of(key, across, [left_id]), "_down": _every_lane(key, down)}
+    )
+    right = right.withColumns(
+        {"_across": _every_lane(key, across), "_down": lane_of(key, down, [right_id])}
+    )
+    return left.join(right.hint("merge"), [key, "_across", "_down"]).drop("_across", "_down")
 
 
 def look_up(
@@ -143,6 +147,18 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def _lane_count(key: str, hot: HotKeys) -> Column:
+    cases = [
+        f"WHEN {key} <=> {'NULL' if value is None else f'{value}L'} THEN {lanes}"
+        for value, lanes in hot.items()
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
+
+
+def _every_lane(key: str, hot: HotKeys) -> Column:
+    return F.explode(F.sequence(F.lit(0), _lane_count(key, hot) - 1))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= broadcast_threshold(table.sparkSession)

@@ -1,4 +1,4 @@
-"""Pairing a table of requests with the rows that each one selects.
+"""Pairing a table of requests with the sessions that each one selects.
 
 Optional filters on their own would compare every request with every session. Instead, a request
 is filed on one shelf: that of its location, or else of its program, or else of its semester, or
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.filters import SCOPE_FIELDS, WANTED, selects_session, wanted
-from rollbook.operators.joins import broadcast_threshold, hot_keys, join_in_lanes
+from rollbook.operators.joins import broadcast_threshold, grid_join
 
 # A shelf number has the kind of shelf in its two lowest bits and the id above them. Ids that differ
 # only in the two bits that are lost share a shelf, which adds candidates but never a match.
@@ -28,29 +28,19 @@ def as_wanted(requests: DataFrame, *carried: str) -> DataFrame:
     return requests.selectExpr("message_id", *filters, *carried)
 
 
-def join_requests(
-    rows: DataFrame,
-    requests: DataFrame,
-    key: str,
-    identity: Sequence[str],
-    count: int | None = None,
-) -> DataFrame:
-    """Join rows, told apart by ``identity``, to requests on an integer key.
-
-    A small batch is broadcast, if the session allows broadcasts, so the rows are not shuffled at
-    all. A larger one is joined by shuffle, and keys with many rows or many requests are split over
-    tasks. The requests are counted unless ``count`` is given.
-    """
-    count = requests.count() if count is None else count
-    if count <= MAX_BROADCAST_REQUESTS and broadcast_threshold(rows.sparkSession) >= 0:
-        return rows.join(F.broadcast(requests), key)
-    busy, asked_for = hot_keys(rows, key), hot_keys(requests, key)
-    hot = {value: max(busy.get(value, 0), asked_for.get(value, 0)) for value in busy | asked_for}
-    return join_in_lanes(rows, requests, key, hot, identity)
+def can_broadcast(requests: DataFrame, count: int | None = None) -> bool:
+    """Whether the session broadcasts at all and the requests, counted if need be, are few."""
+    if broadcast_threshold(requests.sparkSession) < 0:
+        return False
+    return (requests.count() if count is None else count) <= MAX_BROADCAST_REQUESTS
 
 
 def match_sessions(sessions: DataFrame, requests: DataFrame, count: int) -> DataFrame:
-    """One row per request and session in its scope and period, with the wanted values."""
+    """One row per request and session in its scope and period, with the wanted values.
+
+    A small batch is broadcast, so sessions are not shuffled at all. A larger one is joined by
+    shuffle, and shelves with many sessions or many requests are split over tasks.
+    """
     filed = as_wanted(requests, f"coalesce({', '.join(SHELVES)}) AS shelf")
     if count <= MAX_BROADCAST_REQUESTS:
         return _look_on(SHELVES, sessions, filed, count)
@@ -64,5 +54,8 @@ def _look_on(
     shelves: Sequence[str], sessions: DataFrame, filed: DataFrame, count: int | None = None
 ) -> DataFrame:
     looking = sessions.selectExpr("*", f"explode(array({', '.join(shelves)})) AS shelf")
-    candidates = join_requests(looking.where("shelf IS NOT NULL"), filed, "shelf", ["id"], count)
+    if can_broadcast(filed, count):
+        candidates = looking.join(F.broadcast(filed), "shelf")
+    else:
+        candidates = grid_join(looking, filed, "shelf", "id", "message_id")
     return candidates.where(selects_session()).drop("shelf")

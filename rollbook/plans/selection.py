@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.filters import (
@@ -14,7 +14,7 @@ from rollbook.operators.filters import (
     is_filtered,
     selects_session,
 )
-from rollbook.operators.joins import look_up, salted_join
+from rollbook.operators.joins import hot_keys, look_up, salted_join
 from rollbook.operators.matching import match_sessions
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize_measuring
@@ -66,32 +66,35 @@ class Selection:
 
         The wanted subject is tested on the row, not on its session.
         """
-        sessions, in_id_range = self._sessions_to_join
-        stored = self.tables[table]
-        rows = salted_join(stored.where(in_id_range), sessions, "session_id", origin=stored)
-        return rows.where(has_wanted("subject_id"))
+        sessions, in_reach = self._to_join
+        return salted_join(in_reach[table], sessions, "session_id").where(has_wanted("subject_id"))
 
     def of_students(self, table: str, *columns: str) -> DataFrame:
         """Those of :meth:`rows_of` whose student exists, with the given columns of the student."""
-        students, origin = self.tables["students"], self.tables[table]
-        rows = self.rows_of(table)
-        return look_up(rows, "student_id", students, *columns, how="inner", origin=origin)
+        _, in_reach = self._to_join
+        rows, students = self.rows_of(table), self.tables["students"]
+        return look_up(rows, "student_id", students, *columns, how="inner", origin=in_reach[table])
 
     def attendance(self) -> DataFrame:
         return self.of_students("session_students")
 
+    def hot_students(self) -> list[int | None]:
+        _, in_reach = self._to_join
+        return list(hot_keys(in_reach["session_students"], "student_id"))
+
     @cached_property
-    def _sessions_to_join(self) -> tuple[DataFrame, Column]:
-        """The sessions' join columns, and a test on ``session_id`` that a scan can skip by."""
+    def _to_join(self) -> tuple[DataFrame, Tables]:
+        """The sessions' join columns, and the tables cut to the range of these sessions' ids."""
         sessions = self.scope.selectExpr(
             *self.by, "id AS session_id", "session_date", "program_id", WANTED["subject_id"]
         )
         if not self.may_be_small:
-            return sessions, F.lit(True)
+            return sessions, self.tables
         stored, ids = materialize_measuring(
             sessions, lowest=F.min("session_id"), highest=F.max("session_id")
         )
-        return stored, F.col("session_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
+        in_range = F.col("session_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
+        return stored, Tables(lambda name: self.tables[name].where(in_range))
 
 
 def selects_attendance(tables: Tables, report_filter: ReportFilter) -> bool:

@@ -14,7 +14,7 @@ from rollbook.operators.calendars import (
     merge_strips,
     pad_to_range,
 )
-from rollbook.operators.joins import hot_keys, look_up
+from rollbook.operators.joins import look_up
 from rollbook.plans.content import Content
 from rollbook.plans.extracts import named_people, student_sessions, with_subject_and_program
 from rollbook.plans.selection import Selection
@@ -138,7 +138,7 @@ def _attendance_strips(selection: Selection, fill: str) -> DataFrame:
     """
     tables = selection.tables
     keys = ["student_id", *selection.by, "subject", "program_name"]
-    is_hot = F.col("student_id").isin(list(hot_keys(tables["session_students"], "student_id")))
+    is_hot = F.col("student_id").isin(selection.hot_students())
     run = {"day": day_of(), "moment": F.col("session_date"), "run": F.shiftright("id", RUN_BITS)}
     records = (
         with_subject_and_program(selection.rows_of("session_students"), tables)

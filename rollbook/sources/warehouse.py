@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import hot_keys, lanes_of
+from rollbook.operators.joins import hot_keys, lane_of
 from rollbook.session import run_side_by_side
 from rollbook.sources.schemas import DATABASE_TABLES, SCHEMAS, check_schema
 from rollbook.sources.tables import Source, Tables, open_tables
@@ -41,7 +41,7 @@ def store_bucketed(spark: SparkSession, source: Source, database: str, buckets:
         writer = rows.write
         if key:
             # Each task writes one bucket, except that hot sessions are shared among several tasks.
-            lane = F.pmod(F.hash(*rows.columns), lanes_of(spark, key, hot_keys(rows, key)))
+            lane = lane_of(key, hot_keys(rows, key), rows.columns)
             route = F.when(lane == 0, F.col(key)).otherwise(F.xxhash64(key, lane))
             writer = rows.repartition(buckets, route).write.bucketBy(buckets, key).sortBy(key)
         writer.saveAsTable(f"{database}.{name}", format="parquet")

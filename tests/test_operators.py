@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from rollbook.analytics.student_groups import student_circles
 from rollbook.operators.components import connected_components
 from rollbook.operators.intervals import count_overlaps
-from rollbook.operators.joins import salted_join
+from rollbook.operators.joins import grid_join, referred_to_by, salted_join
 from rollbook.operators.layout import literal_table
 from rollbook.operators.numbering import number_rows, number_rows_per_group
 from rollbook.operators.running import totals_before
 from rollbook.plans.sql import ATTENDANCE_RECORDS_SQL
-from tests.support import sql_result, tuples
+from tests.support import plan_of, sql_result, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -58,6 +58,24 @@ def test_salted_join_equals_a_plain_one_and_splits_hot_keys(spark, how):
     assert max(sizes) < 0.45 * sum(sizes)
 
 
+@pytest.mark.parametrize(("sessions", "requests"), [(3000, 2), (2, 3000), (300, 300)])
+def test_grid_join_splits_a_key_that_is_hot_on_either_side(spark, sessions, requests):
+    left = spark.range(sessions + 600).selectExpr("id", "if(id < 600, id, -1) AS site")
+    right = spark.range(requests + 600).selectExpr("id AS wish", "if(id < 600, id, -1) AS site")
+    paired = grid_join(left, right, "site", "id", "wish")
+    assert tuples(paired) == tuples(left.join(right, "site"))
+    sizes = rows_per_task(paired)
+    assert max(sizes) < 0.5 * sum(sizes)
+
+
+def test_a_large_table_is_cut_down_to_a_small_batch_without_a_shuffle(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    batch = literal_table(spark, [(7,), (7,), (None,), (-1,)], "session_id bigint")
+    found = referred_to_by(spark.range(100_000), batch, "session_id")
+    assert "hashpartitioning" not in plan_of(found)
+    assert tuples(found) == [(7,)]
+
+
 def test_running_totals_carry_over_blocks(spark):
     amounts = [random.Random(step).choice([None, -2, 1, 5]) for step in range(60)]
     rows = [(group, step, amount) for group in (None, 1) for step, amount in enumerate(amounts)]
