@@ -29,10 +29,11 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
         largest = counts.orderBy(F.desc("is_total"), F.desc("n")).take(1 + int(1 / HOT_SHARE))
         shares = {count[key]: count.n / largest[0].n for count in largest[1:]}
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_lanes = partitions * LANES_PER_PARTITION
         known[key] = {
-            value: ceil(share * partitions * LANES_PER_PARTITION)
+            value: ceil(share * all_lanes)
             for value, share in shares.items()
-            if share >= HOT_SHARE
+            if share >= HOT_SHARE and share * all_lanes > 1
         }
     return known[key]
 

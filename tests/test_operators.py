@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.analytics.student_groups import student_circles
 from rollbook.operators.components import connected_components
 from rollbook.operators.intervals import count_overlaps
-from rollbook.operators.joins import grid_join, referred_to_by, salted_join
+from rollbook.operators.joins import grid_join, hot_keys, referred_to_by, salted_join
 from rollbook.operators.layout import literal_table
 from rollbook.operators.numbering import number_rows, number_rows_per_group
 from rollbook.operators.running import totals_before
@@ -58,6 +58,11 @@ def test_salted_join_equals_a_plain_one_and_splits_hot_keys(spark, how):
     assert max(sizes) < 0.45 * sum(sizes)
 
 
+def test_only_keys_that_need_several_lanes_are_hot(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 ELSE id END AS site"
+    assert list(hot_keys(spark.range(500_000).selectExpr(key), "site")) == [-1]
+
+
 @pytest.mark.parametrize(("sessions", "requests"), [(3000, 2), (2, 3000), (300, 300)])
 def test_grid_join_splits_a_key_that_is_hot_on_either_side(spark, sessions, requests):
     left = spark.range(sessions + 600).selectExpr("id", "if(id < 600, id, -1) AS site")
