@@ -117,7 +117,11 @@ def _write_in_parallel(files: DataFrame, kinds: Kinds, output: str) -> None:
                 raise
 
     for turn in batched(files.toLocalIterator(), PARALLEL_WRITES_PER_TURN):
-        run_side_by_side(files.sparkSession, partial(write, _split_by_content(turn, kinds)), turn)
+        write_own_rows = partial(write, _split_by_content(turn, kinds))
+        # A key can lie inside another key's folder, so only keys of equal depth run at once.
+        for depth in sorted({file.s3_output_key.count("/") for file in turn}):
+            level = [file for file in turn if file.s3_output_key.count("/") == depth]
+            run_side_by_side(files.sparkSession, write_own_rows, level)
     if failures:
         raise UnwrittenReports(sorted(failures)) from failures[min(failures)]
 

@@ -143,3 +143,12 @@ def test_a_key_that_names_a_folder_of_reports_never_destroys_them(spark, output)
         write_report(spark.range(3), report_path(output, "march"))
     assert read_csv(output, "march/a.csv")[1] == ["kept", "0"]
     assert read_csv(output, "march")[1] == ["beside it", "0"]
+
+
+def test_large_reports_with_nested_keys_never_overwrite_each_other(spark, output, monkeypatch):
+    monkeypatch.setattr(report_files, "MAX_ORDINARY_SIZE", 0)
+    notes = {"march/a.csv": ["inner"], "march": ["outer"]}
+    write_notes(spark, output, notes)
+    with pytest.raises(report_files.UnwrittenReports, match="'march'"):
+        write_notes(spark, output, notes)
+    assert [read_csv(output, key)[1] for key in notes] == [["inner", "0"], ["outer", "0"]]
