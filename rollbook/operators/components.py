@@ -49,6 +49,17 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
     return join_groups(leaders, components, ["leader"]).select("node", "component", "size")
 
 
+def lowest_reachable(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """Within a task: for nodes numbered from 0, the lowest one that the links connect each to."""
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        lower, higher = np.sort([root[one], root[other]], axis=0)
+        np.minimum.at(root, higher, lower)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").where("a <> b")
     stored, measured = materialize_measuring(ordered.distinct(), links=F.count("*"))
@@ -65,13 +76,7 @@ def _choose_leaders(links: DataFrame, seed: int, links_per_step: int) -> DataFra
             draws = np.concatenate([step["draw_a"], step["draw_b"]])
             # The hash is one-to-one on 64-bit ids, so nodes can be numbered by their draws.
             draws, first_seen, numbers = np.unique(draws, return_index=True, return_inverse=True)
-            one, other = numbers.reshape(2, -1)
-            root = np.arange(len(draws))
-            while (root[one] != root[other]).any():
-                lower, higher = np.sort([root[one], root[other]], axis=0)
-                np.minimum.at(root, higher, lower)
-                while (root != root[root]).any():
-                    root = root[root]
+            root = lowest_reachable(*numbers.reshape(2, -1), len(draws))
             nodes = ends[first_seen]
             yield pd.DataFrame({"node": nodes, "leader": nodes[root], "draw": draws[root]})
 
