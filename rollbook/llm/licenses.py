@@ -6,8 +6,6 @@ digest of a whole document is joined to those of the known licences, and so are
 paragraphs and lines. Only an entire text matches, so prose that mentions a licence does not.
 """
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +61,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     The sorted lists name what the document, or a paragraph or line of it, is the text of.
     ``is_license`` says that the whole document matched, and ``digest`` is the SHA-256 of its
-    canonical form, by which unknown texts can be grouped for review.
+    canonical form, by which unknown texts can be grouped for review. "All rights reserved" counts
+    only where no licence is granted, since it is customary in the copyright notices of licences.
 
     Texts that are null or have no letters or digits match nothing, and long ones are read whole.
     A text that the catalogue gives for two licences has both. Every row is scanned, whatever its
@@ -78,6 +77,12 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
     pieces = F.array_union(F.split("lines", r"\n{2,}"), F.split("lines", r"\n"))
     is_whole = F.col("place") == 0
+
+    def found(column: str) -> Column:
+        granted = F.when(F.col("digest") != _digest(F.lit(_RESERVED)), F.col(column))
+        names = F.when(F.count(granted) > 0, F.collect_set(granted))
+        return F.sort_array(names.otherwise(F.collect_set(column)))
+
     return (
         keyed(docs)
         .select("key", "doc_id", _canonical_lines("text").alias("lines"))
@@ -87,8 +92,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         .where(is_whole | F.isnotnull("license"))
         .groupBy("key", "doc_id")
         .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.sort_array(F.collect_set("category")).alias("categories"),
+            found("license").alias("licenses"),
+            found("category").alias("categories"),
             F.bool_or(is_whole & F.isnotnull("license")).alias("is_license"),
             F.max(F.when(is_whole, F.col("digest"))).alias("digest"),
         )
@@ -107,5 +112,6 @@ def _digest(lines: Column) -> Column:
     """A reservation of rights belongs to the copyright line, and counts only if it stands alone."""
     joined = F.replace(lines, F.lit("\n"))
     text = F.when(joined == _RESERVED, joined).otherwise(F.replace(joined, F.lit(_RESERVED)))
-    respelt = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), SPELLINGS.items(), text)
-    return F.sha2(respelt, 256)
+    for variant, usual in SPELLINGS.items():
+        text = F.replace(text, F.lit(variant), F.lit(usual))
+    return F.sha2(text, 256)
