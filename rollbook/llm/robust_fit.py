@@ -9,7 +9,6 @@ sorted or gathered, and a task sees only the few hundred shells of one.
 """
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import combinations_with_replacement
 from math import exp, lgamma, log
 
@@ -44,7 +43,9 @@ def fit_cohorts(points: DataFrame, least_spread: Sequence[float], support: float
     # The nearest points of a normal sample are less spread out than the whole, by this factor.
     cut = chi_square_quantile(support, dimensions)
     inflation = support / _chi_square_share(cut, dimensions + 2)
-    concentrate = partial(_concentrate, np.square(least_spread), support, inflation)
+
+    def concentrate(shells: pd.DataFrame) -> pd.DataFrame:
+        return _concentrate(np.square(least_spread), support, inflation, shells)
 
     coordinates = [f"point[{i}]" for i in range(dimensions)]
     products = [" * ".join(pair) for pair in combinations_with_replacement(coordinates, 2)]
