@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.analytics.facts import of_known_students, scored_results, with_grade
 from rollbook.analytics.growth import PAIR, pre_post_growth
-from rollbook.functions.days import day_of
 from rollbook.models.fitting import NotConverged, fit_linear
 from rollbook.sources.tables import Source, open_tables
 from rollbook.workspace import materialize, materialize_measuring
@@ -63,36 +62,21 @@ def post_score_model(
 ) -> DataFrame:
     """Predict the post-test of each pair that ends from ``cutoff`` on, from the pairs before it.
 
-    Beside the pre-test the model sees the grade, and how far all the student's results up to the
-    pre-test day lie above the pre-test, which tells a bad day from a weak student.
+    The model sees only a pair's own pre-test and the student's grade. Any other result would carry
+    scores into the fit that were not yet known on some pair's pre-test day.
     """
     tables = open_tables(spark, source)
-    pairs = with_grade(pre_post_growth(spark, tables), tables)
-    test_days = (
-        scored_results(tables)
-        .groupBy("student_id", day_of().alias("day"))
-        .agg(F.count("*").alias("results"), F.sum("percent").alias("points"))
-    )
-    pairs = materialize(
-        pairs.join(test_days, "student_id")
-        .where(F.col("day") <= F.col("pre_day"))
-        .groupBy(pairs.columns)
-        .agg((F.sum("points") / F.sum("results")).alias("mean_so_far"))
-    )
-    pre = F.col("pre_percent")
-    features = [
-        pre,
-        (F.col("mean_so_far") - pre) / 10,
-        F.zeroifnull(F.tanh((F.col("grade_level") - 6) / 12)),
-    ]
+    pairs = materialize(with_grade(pre_post_growth(spark, tables), tables))
+    pre, post = F.col("pre_percent"), F.col("post_percent")
     is_known = F.col("post_day") < cutoff
-    predicted = fit_linear(pairs.where(is_known), features, F.col("post_percent"), penalty=20)
-    return pairs.where(~is_known).select(
-        *PAIR,
-        "pre_percent",
-        "post_percent",
-        (pre if predicted is None else predicted).alias("predicted_percent"),
-    )
+    predicted = fit_linear(pairs.where(is_known), [pre], post)
+    if predicted is None:
+        predicted = pre
+    else:
+        # The grade says little, so it only corrects the line, and only when many pairs agree.
+        grade = F.zeroifnull(F.tanh((F.col("grade_level") - 6) / 12))
+        predicted += fit_linear(pairs.where(is_known), [grade], post - predicted, penalty=10_000)
+    return pairs.where(~is_known).select(*PAIR, pre, post, predicted.alias("predicted_percent"))
 
 
 def _with_ability(cells: DataFrame, tests: DataFrame) -> DataFrame:
