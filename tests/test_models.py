@@ -2,10 +2,12 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import batched, product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.analytics.sql import PRE_POST_GROWTH_SQL, SCORED_RESULTS_SQL
 from rollbook.models.achievement import ability_difficulty_fit, post_score_model
@@ -15,6 +17,7 @@ from rollbook.models.risk import absence_risk_model, non_return_model
 from rollbook.models.segments import student_segments
 from rollbook.models.value_added import tutor_value_added
 from rollbook.plans.sql import ATTENDANCE_RECORDS_SQL as RECORDS
+from rollbook.sources.tables import open_tables
 from tests.awkward_data import awkward_rows
 from tests.support import assert_matches_sql, at, sql_result, tuples
 
@@ -171,6 +174,20 @@ def test_post_scores_are_predicted_as_well_as_by_a_straight_line(spark, school_y
     assert error < 1.02 * np.linalg.norm(line - scored.post_percent)
 
 
+def test_later_scores_outside_all_pairs_move_no_prediction(spark, school_year):
+    tables = open_tables(spark, school_year)
+    quizzes = tables["assessments"].where("pre IS NOT TRUE AND post IS NOT TRUE")
+    is_quiz = F.col("assessment_id").isin([id for (id,) in tuples(quizzes, "id")])
+    results = tables["assessments_students"]
+    changed = results.withColumn("score", F.when(is_quiz, 1.0).otherwise(F.col("score")))
+    assert not results.where(is_quiz).isEmpty()
+    before, after = (
+        np.array(tuples(post_score_model(spark, source)))
+        for source in (tables, tables.replacing(assessments_students=changed))
+    )
+    assert after == pytest.approx(before, abs=1e-9)
+
+
 def test_without_training_pairs_the_pre_test_is_the_prediction(spark, awkward):
     scored = frame(post_score_model(spark, awkward, cutoff=at("2020-01-01").date()))
     assert len(scored) and scored.predicted_percent.equals(scored.pre_percent)
@@ -266,3 +283,13 @@ def test_planted_themes_are_found_where_they_were_planted(spark, make_source):
         theme = by_site[by_site.terms.str.contains(word)]
         assert theme[["location_id", "notes", "lift"]].values.tolist() == [[site, 20, 3.0]]
     assert by_site[by_site.terms.str.contains("fractions")].lift.tolist() == [1.0] * 3
+
+
+def test_no_note_is_lost_to_a_large_vocabulary_and_all_are_counted(spark, make_source):
+    """The notes are made up: 20,736 distinct words, each used once, and three of stop words."""
+    words = ("q" + "".join(letters) for letters in product("bcdfghjklmnp", repeat=4))
+    notes = [*map(" ".join, batched(words, 48)), *["They were there."] * 3]
+    sessions = [{"id": id, "notes": note} for id, note in enumerate(notes)]
+    topics = frame(session_note_topics(spark, make_source(sessions=sessions), topics=3))
+    totals = topics[topics.grain == "total"]
+    assert totals.notes.groupby(totals.topic.isna()).sum().to_dict() == {False: 432, True: 3}
