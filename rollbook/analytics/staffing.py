@@ -10,9 +10,6 @@ from rollbook.operators.intervals import count_overlaps
 from rollbook.operators.joins import look_up
 from rollbook.sources.tables import Source, open_tables
 
-# Some 4,000 years. Reading a longer duration as this one keeps a session's end representable.
-_LONGEST_MINUTES = 2**31 - 1
-
 
 def tutor_timesheet(spark: SparkSession, source: Source) -> DataFrame:
     """Total each tutor's teaching time per month; a session saved twice counts once."""
@@ -49,9 +46,13 @@ def tutor_double_booking(spark: SparkSession, source: Source) -> DataFrame:
         & (F.col("duration") > 0)
         & (start != day_of().cast("timestamp_ntz"))
     )
-    length = F.make_dt_interval(mins=F.least("duration", F.lit(_LONGEST_MINUTES)).cast("int"))
-    intervals = timed.select(
-        "id", F.col("tutor_id").alias("owner"), start.alias("start"), (start + length).alias("end")
+    # As decimal microseconds, even the end of an absurdly long session is exact.
+    micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', session_date)"
+    intervals = timed.selectExpr(
+        "id",
+        "tutor_id AS owner",
+        f"CAST({micros} AS decimal(30)) AS start",
+        f"CAST({micros} + duration * 60000000BD AS decimal(30)) AS end",
     )
     return timed.join(count_overlaps(intervals), "id").select(
         F.col("id").alias("session_id"),
