@@ -61,6 +61,19 @@ def test_a_database_scan_is_parallel_and_pushes_filters_down(spark, awkward, dat
     assert_matches_sql(rows, awkward, "SELECT id, duration FROM sessions WHERE location_id = 2")
 
 
+def test_the_ledger_is_read_in_even_ranges_of_its_keys(spark, database):
+    rows = database.scan(spark, "organization_report", ["status"], "s3_output_key IS NOT NULL")
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 3 and max(sizes) < 1.5 * min(sizes)
+
+
+def test_an_extract_pushes_each_tables_choice_down(spark, database):
+    choices = {"sessions": (["id"], "id = 2"), "students": (["id"], "id < 2 AND id > 0")}
+    rows = database.extract(spark, choices)
+    assert "EqualTo(ID,2)" in plan_of(rows) and "NAME" not in plan_of(rows)
+    assert tuples(rows) == [("sessions", '{"id":2}'), ("students", '{"id":1}')]
+
+
 def test_reports_run_straight_from_the_database(spark, awkward, database):
     assert_matches_sql(tutor_summary(spark, database.tables(spark)), awkward, TUTOR_SUMMARY_SQL)
 
