@@ -158,33 +158,46 @@ LEFT JOIN (SELECT message_id, count(*) AS n FROM their_results GROUP BY ALL) r U
 """
 
 REQUEST_FILTER_FUNNEL_SQL = f"""
-WITH valid AS (SELECT * FROM ({_ALL_REQUESTS}) WHERE problem IS NULL),
+WITH valid AS (
+    SELECT *, CASE WHEN entity = 'tutor' THEN 'sessions'
+                   WHEN report LIKE 'assessment%' THEN 'assessments_students'
+                   ELSE 'session_students' END AS source
+    FROM ({_ALL_REQUESTS}) WHERE problem IS NULL
+),
+their_attendance AS ({_selected(reports.ATTENDANCE_RECORDS_SQL, "q.entity = 'student'")}),
 countable AS (
-    SELECT 'tutor' AS entity, * FROM sessions
+    SELECT 'sessions' AS source, * FROM sessions
     UNION ALL BY NAME
-    SELECT 'student' AS entity, * FROM ({reports.ATTENDANCE_RECORDS_SQL})
+    SELECT 'session_students' AS source, * FROM ({reports.ATTENDANCE_RECORDS_SQL})
+    UNION ALL BY NAME
+    SELECT 'assessments_students' AS source, * FROM ({reports.RESULT_RECORDS_SQL})
 ),
 tested AS (
-    SELECT q.message_id, q.entity, q.entity = 'student' OR ({_FILTERED_TUTOR_REQUEST}) AS filtered,
-           x.id IS NOT NULL AS in_location,
+    SELECT q.message_id, q.entity, q.source, q.report,
+           q.entity = 'student' OR ({_FILTERED_TUTOR_REQUEST}) AS filtered,
+           q.message_id IN (SELECT message_id FROM their_attendance) AS attended,
+           x.source IS NOT NULL AS in_location,
            in_location AND (q.program_id IS NULL OR q.program_id = x.program_id) AS in_program,
            in_program AND (q.semester_id IS NULL OR q.semester_id = x.semester_id) AS in_semester,
            in_semester AND (q.subject_id IS NULL OR q.subject_id = x.subject_id) AS in_subject,
            in_subject AND (date_from IS NULL OR session_date::DATE >= date_from)
                       AND (date_to IS NULL OR session_date::DATE <= date_to) AS in_dates
     FROM valid q LEFT JOIN countable x
-      ON x.entity = q.entity AND (q.location_id IS NULL OR q.location_id = x.location_id)
+      ON x.source = q.source AND (q.location_id IS NULL OR q.location_id = x.location_id)
 ),
 funnels AS (
-    SELECT message_id, entity, filtered,
+    SELECT message_id, entity, source, report, filtered, attended,
            {_each("count(*) FILTER (WHERE in_{field}) AS after_{field}",
                   ("location", "program", "semester", "subject", "dates"))}
     FROM tested GROUP BY ALL
 )
-SELECT * EXCLUDE (filtered),
-       CASE WHEN NOT filtered THEN 'no_filter' WHEN after_location = 0 THEN 'location'
+SELECT * EXCLUDE (report, filtered, attended),
+       if(attended OR source <> 'assessments_students', after_dates, 0) AS after_attendance,
+       CASE WHEN report IS NULL THEN 'no_report'
+            WHEN NOT filtered THEN 'no_filter' WHEN after_location = 0 THEN 'location'
             WHEN after_program = 0 THEN 'program' WHEN after_semester = 0 THEN 'semester'
             WHEN after_subject = 0 THEN 'subject' WHEN after_dates = 0 THEN 'dates'
+            WHEN after_attendance = 0 THEN 'attendance'
        END AS emptied_by
 FROM funnels
 """
@@ -291,3 +304,27 @@ LEFT JOIN (
     FROM outcomes WHERE outcome <> 'invalid' GROUP BY s3_output_key
 ) USING (s3_output_key)
 """
+
+ERASED_REPORTS_SQL = f"""
+WITH leavers AS (
+    SELECT student_id FROM ({reports.ATTENDANCE_RECORDS_SQL})
+    GROUP BY ALL HAVING max(session_date) < DATE '2025-01-01'
+),
+stayers AS (SELECT * FROM students WHERE id NOT IN (SELECT student_id FROM leavers)),
+shown AS (
+    SELECT message_id, id FROM ({STUDENT_DETAIL_REQUESTS_SQL})
+    UNION ALL SELECT message_id, id FROM ({STUDENT_CALENDAR_REQUESTS_SQL})
+    UNION ALL SELECT message_id, id FROM ({ASSESSMENT_DETAIL_REQUESTS_SQL})
+    UNION ALL SELECT message_id, id FROM ({ASSESSMENT_BY_STUDENT_REQUESTS_SQL})
+),
+affected AS (
+    SELECT message_id, count(DISTINCT student_id) AS erased_students, count(*) AS rows_before
+    FROM shown LEFT JOIN leavers ON student_id = id
+    WHERE message_id IN (SELECT message_id FROM ({REQUESTS_OUTCOME_SQL}) WHERE supplies_file)
+    GROUP BY ALL HAVING erased_students > 0
+)
+SELECT s3_output_key, message_id, erased_students, rows_before,
+       if(outcome = 'written', 'rewritten', 'deleted') AS action, row_count AS rows_after
+FROM affected
+JOIN (WITH students AS (FROM stayers) FROM ({REPORT_SERVICE_BATCH_SQL})) USING (message_id)
+"""
