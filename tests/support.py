@@ -31,6 +31,15 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def named_rows(columns: str, *values: tuple) -> list[dict]:
+    """Rows of the space-separated columns. A ``session_date`` may be given as text."""
+    named = [dict(zip(columns.split(), row, strict=True)) for row in values]
+    return [
+        row | {"session_date": at(row["session_date"])} if row.get("session_date") else row
+        for row in named
+    ]
+
+
 def request_body(**fields) -> str:
     """A request for the unfiltered student attendance list, with the given fields changed."""
     usual = {
