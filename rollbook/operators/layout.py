@@ -22,6 +22,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def repeat_rows(rows: DataFrame, times: str, at_once: int = 100_000) -> DataFrame:
+    """Each row as often as its column ``times`` says. Many copies are made by many tasks."""
+    return (
+        rows.where(f"{times} > 0")
+        .selectExpr("*", f"explode(sequence(1L, {times}, {at_once}L)) AS _first")
+        .repartition(*rows.columns, "_first")
+        .selectExpr("*", f"explode(sequence(_first, least(_first + {at_once - 1}, {times})))")
+        .select(rows.columns)
+    )
+
+
 def literal_table(
     spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
 ) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import join_groups
+from rollbook.operators.layout import repeat_rows, stack
 from rollbook.service.requests import decode_requests, valid_requests
-from rollbook.sinks.stored_tables import StepFolders
+from rollbook.sinks.stored_tables import KeyedTable
 from rollbook.sources.database import Database
-from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.tables import Source, open_tables
 from rollbook.workspace import materialize, new_folder
 
 DONE = "DONE"
 
+_SOURCE_ROW = ("s3_output_key", "source_status", "source_retry_count")
+
 
 class Ledger(Protocol):
     """Where the service records finished reports."""
@@ -27,28 +29,68 @@ class Ledger(Protocol):
 
 
 class StoredLedger:
-    """The ledger as a series of complete versions under ``path``.
+    """A copy under ``path`` of the source's ``organization_report``, with the completions.
 
-    It starts as the source's ``organization_report`` table. Keys that the application enters there
-    later are taken over as they appear; the service itself never adds a row.
+    The source decides which rows there are. A completion covers the rows that its key had at the
+    time, so a row that the application adds or changes later is open again. Rows have no identity,
+    and equal ones are stored once with their number of ``copies``. An update writes only the rows
+    that it changes.
     """
 
     def __init__(self, spark: SparkSession, source: Source, path: str):
         self._tables = open_tables(spark, source)
-        self._versions = StepFolders(spark, path, SCHEMAS["organization_report"])
+        self.table = KeyedTable(
+            spark,
+            path,
+            "s3_output_key string, status string, retry_count bigint, copies bigint,"
+            " source_status string, source_retry_count bigint, completed boolean",
+            [*_SOURCE_ROW, "completed"],
+        )
 
     def read(self) -> DataFrame:
-        entered = self._tables.reopened()["organization_report"]
-        version = self._versions.latest()
-        if version is None:
-            return entered
-        stored = self._versions.read([version])
-        known_keys = stored.select("s3_output_key").distinct()
-        return stored.unionByName(join_groups(entered, known_keys, ["s3_output_key"], "left_anti"))
+        return self.beside_source().drop("source_status", "source_retry_count")
+
+    def beside_source(self) -> DataFrame:
+        """The ledger's rows, each with the status and retry count that it has in the source."""
+        rows = repeat_rows(self._reconciled(), "copies")
+        return rows.select(*_SOURCE_ROW, "status", "retry_count")
 
     def mark_done(self, finished: DataFrame) -> None:
-        version = self._versions.latest()
-        self._versions.write(apply_done(self.read(), finished), (version or 0) + 1)
+        self._store(self._reconciled(finished))
+
+    def sync(self) -> None:
+        """Store the source's new, changed and deleted rows; every update does so as well."""
+        self._store(self._reconciled())
+
+    def _store(self, reconciled: DataFrame) -> None:
+        changes = reconciled.where("copies <> stored_copies")
+        self.table.upsert(changes, self.table.next_step(), remove=F.col("copies") == 0)
+
+    def _reconciled(self, finished: DataFrame | None = None) -> DataFrame:
+        """For each distinct row, its completed and its open ``copies``, now and as stored."""
+        entered = self._tables.reopened()["organization_report"].selectExpr(
+            "s3_output_key", "status AS source_status", "retry_count AS source_retry_count"
+        )
+        tally = (
+            stack([entered, self.table.read()])
+            .groupBy(*_SOURCE_ROW)
+            .agg(
+                F.expr("count_if(completed IS NULL) AS entered"),
+                F.expr("sum(if(completed, copies, 0)) AS was_done"),
+                F.expr("sum(if(NOT completed, copies, 0)) AS was_open"),
+            )
+        )
+        done = "least(was_done, entered)"
+        if finished is not None:
+            tally, done = _with_finished(tally, finished), f"if(_finished, entered, {done})"
+        both = f"stack(2, true, {done}, was_done, false, entered - {done}, was_open)"
+        return tally.selectExpr(
+            *_SOURCE_ROW, f"{both} AS (completed, copies, stored_copies)"
+        ).selectExpr(
+            "*",
+            f"if(completed, '{DONE}', source_status) AS status",
+            "if(completed, 0, source_retry_count) AS retry_count",
+        )
 
 
 class DatabaseLedger:
@@ -72,9 +114,8 @@ def is_done() -> Column:
 
 def apply_done(ledger: DataFrame, finished: DataFrame) -> DataFrame:
     """Set the rows whose ``s3_output_key`` is in ``finished`` to done, with no retries."""
-    keys = finished.select("s3_output_key").dropna().distinct().withColumn("_finished", F.lit(True))
     return (
-        join_groups(ledger, keys, ["s3_output_key"], "left")
+        _with_finished(ledger, finished)
         .withColumns(
             {
                 "status": F.when(F.col("_finished"), DONE).otherwise(F.col("status")),
@@ -102,6 +143,16 @@ def status_update(spark: SparkSession, source: Source, output: str | None = None
     )
 
 
+def ledger_sync(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Bring ``<output>/ledger`` up to date with the source, and show its rows beside the source's.
+
+    Completions are kept for the rows that are still there; a key that was requested again reopens.
+    """
+    ledger = StoredLedger(spark, source, f"{output or new_folder(spark, 'service')}/ledger")
+    ledger.sync()
+    return ledger.beside_source()
+
+
 def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Compare queue and ledger key by key, to find lost, unrecorded and colliding reports."""
     tables = open_tables(spark, source)
@@ -125,3 +176,8 @@ def ledger_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("finding", finding)
     )
+
+
+def _with_finished(rows: DataFrame, finished: DataFrame) -> DataFrame:
+    keys = finished.select("s3_output_key").dropna().distinct().withColumn("_finished", F.lit(True))
+    return join_groups(rows, keys, ["s3_output_key"], "left")

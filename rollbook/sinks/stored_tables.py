@@ -84,6 +84,13 @@ class KeyedTable:
     def latest(self) -> int | None:
         return self._changes.latest()
 
+    def next_step(self) -> int:
+        return (self.latest() or 0) + 1
+
+    def changed_in(self, step: int) -> DataFrame:
+        """The rows that one step inserted, replaced or dropped."""
+        return self._changes.read([step]).drop("_step", "_removed")
+
     def upsert(self, rows: DataFrame, step: int, remove: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key. Keys for which ``remove`` holds are dropped."""
         removed = F.lit(False) if remove is None else remove
