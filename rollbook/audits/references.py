@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.marks import total
 from rollbook.operators.joins import look_up
 from rollbook.operators.layout import literal_table, stack
-from rollbook.plans.extracts import with_subject_and_program
+from rollbook.plans.selection import with_subject_and_program
 from rollbook.sources.tables import Source, open_tables
 
 # For each table, its referring columns; and for each such column, the table that it points to.

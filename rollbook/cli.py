@@ -16,15 +16,15 @@ from rollbook.models import achievement, forecast, note_topics, risk, segments,
 from rollbook.operators.filters import DATE_FIELDS, FILTER_FIELDS, ReportFilter
 from rollbook.plans import exports, student_totals
 from rollbook.plans.catalogue import REPORTS
-from rollbook.service import demand, jobs, ledger, requests
+from rollbook.service import demand, erasure, jobs, ledger, requests
 from rollbook.session import session_builder
-from rollbook.sinks import report_csv
 from rollbook.sources import snapshot
 from rollbook.sources.database import Database
 from rollbook.sources.schemas import SCHEMAS, SchemaMismatch
 from rollbook.sources.tables import Source, open_tables
 from rollbook.sources.warehouse import catalog_tables, store_bucketed
 from rollbook.streaming import alerts, report_service, scoring, totals
+from rollbook.streaming.live import BATCH_BYTES
 from rollbook.workspace import qualified, scratch_space
 
 BATCH_JOBS = {
@@ -48,7 +48,10 @@ BATCH_JOBS = {
         demand.stale_reports,
         demand.report_size_estimate,
         ledger.status_update,
+        ledger.ledger_sync,
         ledger.ledger_reconciliation,
+        erasure.erase_leavers,
+        report_service.deliver_held_reports,
         exports.extract_tutor_sessions,
         exports.extract_student_sessions,
         exports.extract_assessments,
@@ -60,7 +63,7 @@ BATCH_JOBS = {
         exports.calendar_spine,
         exports.calendar_csv_readback,
         student_totals.student_summary_merge,
-        report_csv.csv_roundtrip,
+        exports.csv_roundtrip,
         snapshot.table_snapshot,
         references.broken_link_audit,
         references.calendar_dropped_rows,
@@ -156,8 +159,9 @@ def _live(spark: SparkSession, source: Source, options: Namespace, shared: dict)
     kind = LIVE_JOBS[options.job]
     job = kind(spark, source, **_accepted_by(kind, shared))
     if options.replay:
-        job.replay()
-    job.start(*job.inbox_streams(options.files_per_batch), every=options.every).awaitTermination()
+        job.replay(batch_bytes=options.batch_bytes)
+    streams = job.inbox_streams(dict.fromkeys(job.streamed, options.batch_bytes))
+    job.start(*streams, every=options.every).awaitTermination()
 
 
 def _accepted_by(job, shared: dict) -> dict:
@@ -224,6 +228,6 @@ def _parser() -> ArgumentParser:
     live = add_command("live", _live, "run a live job on the files that reach <output>/inbox")
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("--every", help='keep running, with a batch e.g. every "30 seconds"')
-    live.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+    live.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes at a time")
     live.add_argument("--replay", action="store_true", help="first work off the stored history")
     return parser

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.marks import MARK_SEPARATOR
 from rollbook.operators.joins import join_groups
+from rollbook.operators.layout import literal_table
 
 CELL_SEPARATOR = "|"
+STRIP_COLUMNS = ("strip_start", "strip_end", "strip")
 CALENDAR_COLUMNS = ("first_day", "last_day", "day_cells")
 
 DayRange = tuple[date | None, date | None]
@@ -34,6 +36,11 @@ def day_bounds(
     )
 
 
+def days_in(day_range: DayRange) -> list[date]:
+    first, last = day_range
+    return [first + timedelta(days) for days in range((last - first).days + 1)] if first else []
+
+
 def day_spine(bounds: DataFrame) -> DataFrame:
     """Every ``day`` from ``first_day`` to ``last_day``, weekends and closures included."""
     return bounds.select(F.explode(F.sequence("first_day", "last_day")).alias("day"))
@@ -72,30 +79,39 @@ def merge_strips(
     )
 
 
-def pad_to_range(strips: DataFrame, bounds: DataFrame, by: Sequence[str], fill: str) -> DataFrame:
-    """Turn strips into calendars over their group's range; keys with no marked day drop out."""
-    strips = strips.where(F.col("strip_start").isNotNull())
+def with_range(
+    shown: DataFrame, strips: DataFrame, by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``shown`` strips with the range of all ``strips`` of their group, and those ranges.
+
+    Keys with no marked day drop out. A single range is worked out at once and becomes a constant.
+    """
+    shown = shown.where(F.col("strip_start").isNotNull())
+    bounds = day_bounds(strips, by, "strip_start", "strip_end")
     if by:
-        ranged = join_groups(strips, bounds, by)
-    else:
-        whole_range = bounds.select(F.struct("first_day", "last_day")).scalar()
-        ranged = strips.withColumn("_range", whole_range).select("*", "_range.*")
+        return join_groups(shown, bounds, by), bounds
+    [days] = bounds.collect()
+    constants = [F.lit(day and day.isoformat()).cast("date") for day in days]
+    return (
+        shown.withColumns(dict(zip(bounds.columns, constants))),
+        literal_table(strips.sparkSession, [days], bounds.schema),
+    )
+
+
+def pad_to_range(ranged: DataFrame, fill: str) -> DataFrame:
+    """Turn strips into calendars from their ``first_day`` to their ``last_day``."""
     day_cells = F.concat(
         F.repeat(_filled_cell(fill), F.datediff("strip_start", "first_day")),
         F.col("strip"),
         F.repeat(F.lit(CELL_SEPARATOR + fill), F.datediff("last_day", "strip_end")),
     )
-    return ranged.withColumn("day_cells", day_cells).drop(
-        "_range", "strip", "strip_start", "strip_end"
-    )
+    return ranged.withColumn("day_cells", day_cells).drop(*STRIP_COLUMNS)
 
 
 def widen(calendars: DataFrame, day_range: DayRange) -> DataFrame:
     """Spread calendars that share one range into a ``yyyy-MM-dd`` column per day."""
-    first, last = day_range
-    width = (last - first).days + 1 if first else 0
     kept = [f"`{name}`" for name in calendars.columns if name not in CALENDAR_COLUMNS]
-    days = [f"_cells[{index}] AS `{first + timedelta(index)}`" for index in range(width)]
+    days = [f"_cells[{index}] AS `{day}`" for index, day in enumerate(days_in(day_range))]
     cells = F.split("day_cells", "\\" + CELL_SEPARATOR)
     return calendars.withColumn("_cells", cells).selectExpr(*kept, *days)
 

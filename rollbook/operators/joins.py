@@ -54,9 +54,9 @@ def salted_join(
 
     Hot keys are sampled from ``origin``, the stored table that the rows come from, which spares
     computing the rows twice; for a stream it is the stored history. The join is a plain one if
-    Spark can broadcast ``other``, or if no key is hot. On bucketed tables it then needs no shuffle.
+    Spark can broadcast a side, or if no key is hot. On bucketed tables it then needs no shuffle.
     """
-    if _fits_broadcast(other):
+    if fits_broadcast(other) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(other, key, how)
     origin = rows if origin is None else origin
     hot = dict(hot_keys(origin, key))
@@ -68,8 +68,6 @@ def salted_join(
         identity = ["id"] if "id" in own_columns else own_columns
         rows = rows.withColumn("_lane", lane_of(key, hot, identity))
         other = other.withColumn("_lane", _every_lane(key, hot))
-    # A stream is planned anew for every batch, and Spark stays free to broadcast a small one.
-    other = other if rows.isStreaming else other.hint("merge")
     return rows.join(other, [key, "_lane"] if hot else key, how).drop("_lane")
 
 
@@ -125,7 +123,7 @@ def referred_to_by(table: DataFrame, batch: DataFrame, reference: str) -> DataFr
     down while it is scanned.
     """
     ids = batch.select(F.col(reference).alias("id"))
-    if _fits_broadcast(table) or not _fits_broadcast(ids):
+    if fits_broadcast(table) or not fits_broadcast(ids):
         return table
     return table.join(ids, "id", "left_semi")
 
@@ -148,6 +146,14 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    if table.isStreaming:
+        return False
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_threshold(table.sparkSession)
+
+
 def _lane_count(key: str, hot: HotKeys) -> Column:
     cases = [
         f"WHEN {key} <=> {'NULL' if value is None else f'{value}L'} THEN {lanes}"
@@ -158,8 +164,3 @@ def _lane_count(key: str, hot: HotKeys) -> Column:
 
 def _every_lane(key: str, hot: HotKeys) -> Column:
     return F.explode(F.sequence(F.lit(0), _lane_count(key, hot) - 1))
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_threshold(table.sparkSession)

@@ -35,13 +35,15 @@ def can_broadcast(requests: DataFrame, count: int | None = None) -> bool:
     return (requests.count() if count is None else count) <= MAX_BROADCAST_REQUESTS
 
 
-def match_sessions(sessions: DataFrame, requests: DataFrame, count: int) -> DataFrame:
-    """One row per request and session in its scope and period, with the wanted values.
+def match_sessions(
+    sessions: DataFrame, requests: DataFrame, count: int, *carried: str
+) -> DataFrame:
+    """One row per request and session in its scope and period, with wanted and carried values.
 
     A small batch is broadcast, so sessions are not shuffled at all. A larger one is joined by
     shuffle, and shelves with many sessions or many requests are split over tasks.
     """
-    filed = as_wanted(requests, f"coalesce({', '.join(SHELVES)}) AS shelf")
+    filed = as_wanted(requests, *carried, f"coalesce({', '.join(SHELVES)}) AS shelf")
     if count <= MAX_BROADCAST_REQUESTS:
         return _look_on(SHELVES, sessions, filed, count)
     # Nearly all requests name a site. Taking the others apart spares a shuffle for every shelf.

@@ -4,19 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.calendars import NO_DAYS, DayRange
+from rollbook.operators.calendars import NO_DAYS, DayRange, pad_to_range
 
 
 @dataclass(frozen=True)
 class Content:
-    """The ``rows`` of one report, or of one report per request.
+    """The rows of one report, or of one report per request.
 
-    Calendars also have ``bounds``: the ``first_day`` and ``last_day`` of every request that selects
-    anything. A calendar without rows still has its days.
+    They are stored and sorted in ``compact`` form, in which a calendar's strips are not yet padded
+    with their ``fill``. Calendars also have ``bounds``: the ``first_day`` and ``last_day`` of every
+    request that selects anything. A calendar without rows still has its days.
     """
 
-    rows: DataFrame
+    compact: DataFrame
     bounds: DataFrame | None = None
+    fill: str | None = None
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.compact if self.fill is None else pad_to_range(self.compact, self.fill)
 
     def day_range(self) -> DayRange:
         """The days of a single report, which a schema or a header needs before any job runs."""

@@ -4,6 +4,7 @@ Jobs with an ``output`` also write the report to ``<output>/reports/<report name
 an earlier one. Without an ``output`` they write to a fresh folder in the shared folder.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,15 @@ from rollbook.operators.numbering import number_rows
 from rollbook.plans import catalogue, extracts
 from rollbook.plans.content import Content
 from rollbook.plans.selection import Selection, selects_attendance
-from rollbook.plans.student_reports import attendance_calendar, attendance_summary, day_marks
+from rollbook.plans.student_reports import (
+    attendance_calendar,
+    attendance_summary,
+    day_marks,
+    mark_runs,
+)
 from rollbook.plans.tutor_reports import WORKLOAD_KEYS, workload, workload_calendar
-from rollbook.sinks.report_csv import read_report, report_path, write_report
+from rollbook.sinks.report_csv import CsvLayout, read_report, report_path
+from rollbook.sinks.report_files import ReportFolder
 from rollbook.sources.tables import Source, Tables, open_tables
 from rollbook.workspace import new_folder
 
@@ -39,7 +46,9 @@ def export_report(
 ) -> DataFrame:
     """Build any of the six reports for one filter, write it as CSV and return its rows."""
     content = _build(report, open_tables(spark, source), report_filter)
-    report.layout.write(content.rows, _export_path(spark, output, report), content.day_range())
+    order = report.layout.order
+    in_order = replace(content, compact=content.compact.orderBy(*order)) if order else content
+    _folder(spark, output).write(in_order.rows, report.layout, _key(report), content.day_range())
     return content.rows
 
 
@@ -103,10 +112,23 @@ def assessment_by_student(
     report = catalogue.ASSESSMENT_BY_STUDENT
     content = _build(report, open_tables(spark, source), report_filter)
     rows = number_rows(content.rows, report.layout.order)
-    write_report(rows.drop("line_number"), _export_path(spark, output, report))
+    _folder(spark, output).write(rows, report.layout, _key(report))
     return rows
 
 
+def csv_roundtrip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Export the sessions' free-text fields as a report and return what is read back.
+
+    Every value survives, except that empty text comes back as null.
+    """
+    output, key = output or new_folder(spark, "export"), "session_notes.csv"
+    notes = open_tables(spark, source)["sessions"].select(
+        "id", "session_date", "start_time", "student_count", "substitute", "notes"
+    )
+    _folder(spark, output).write(notes, CsvLayout({name: name for name in notes.columns}), key)
+    return read_report(spark, report_path(output, key), notes.schema)
+
+
 def extract_tutor_sessions(
     spark: SparkSession, source: Source, report_filter: ReportFilter = SINCE_RECORDS_BEGAN
 ) -> DataFrame:
@@ -146,7 +168,7 @@ def student_summary(
 def student_day_marks(spark: SparkSession, source: Source) -> DataFrame:
     """Give the student calendar in long form, a row per marked day, for tools that pivot."""
     tables = open_tables(spark, source)
-    return day_marks(tables["session_students"], tables)
+    return day_marks(mark_runs(tables["session_students"], tables), tables)
 
 
 def student_calendar_per_program(
@@ -196,7 +218,7 @@ def calendar_csv_readback(
     """Export the tutor calendar, then total the delivered file per day."""
     output = output or new_folder(spark, "export")
     tutor_calendar(spark, source, output)
-    delivered = read_report(spark, _export_path(spark, output, catalogue.TUTOR_CALENDAR))
+    delivered = read_report(spark, report_path(output, _key(catalogue.TUTOR_CALENDAR)))
     return calendar_day_totals(delivered)
 
 
@@ -240,11 +262,16 @@ def _select(spark: SparkSession, source: Source, report_filter: ReportFilter) ->
 
 def _build(report: catalogue.Report, tables: Tables, report_filter: ReportFilter) -> Content:
     """Results are reported only if the same filter also selects attendance, of any student."""
-    content = report.build(Selection.of_filter(tables, report_filter))
-    if report.source == catalogue.RESULTS and not selects_attendance(tables, report_filter):
+    selection = Selection.of_filter(tables, report_filter)
+    content = report.build(selection)
+    if report.source == catalogue.RESULTS and not selects_attendance(selection, report_filter):
         return Content(content.rows.limit(0))
     return content
 
 
-def _export_path(spark: SparkSession, output: str | None, report: catalogue.Report) -> str:
-    return report_path(output or new_folder(spark, "export"), f"{report.name}.csv")
+def _folder(spark: SparkSession, output: str | None) -> ReportFolder:
+    return ReportFolder(spark, output or new_folder(spark, "export"))
+
+
+def _key(report: catalogue.Report) -> str:
+    return f"{report.name}.csv"

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.marks import subject_label
-from rollbook.operators.joins import look_up
+from rollbook.operators.joins import look_up, referred_to_by
 from rollbook.plans.selection import Selection
 from rollbook.sources.tables import Tables
 
@@ -15,20 +14,14 @@ TEST_DETAILS = ("letter", "cycle", "pre", "mid", "post", "version")
 
 def with_tutor_and_program(sessions: DataFrame, tables: Tables) -> DataFrame:
     """Add the tutor's and the program's names. The id of a deleted program is blanked."""
-    named = look_up(sessions, "tutor_id", tables["tutors"], *NAMES, origin=tables["sessions"])
+    tutors = referred_to_by(tables["tutors"], sessions, "tutor_id")
+    named = look_up(sessions, "tutor_id", tutors, *NAMES, origin=sessions)
     named = look_up(
         named, "program_id", tables["programs"], "program_name", F.col("id").alias("found_id")
     )
     return named.withColumns({"session_id": F.col("id"), "program_id": F.col("found_id")})
 
 
-def with_subject_and_program(attendance: DataFrame, tables: Tables) -> DataFrame:
-    """Add the ``subject`` and ``program_name`` under which reports show an attendance row."""
-    titled = look_up(attendance, "subject_id", tables["subjects"], "title")
-    labelled = titled.withColumn("subject", subject_label("subject_id", "title"))
-    return look_up(labelled, "program_id", tables["programs"], "program_name")
-
-
 def named_people(people: DataFrame, reference: str) -> DataFrame:
     """The id, as ``reference``, and names of the tutors or students who have both names."""
     return people.select(F.col("id").alias(reference), *NAMES).dropna()
@@ -58,8 +51,7 @@ def student_sessions(selection: Selection) -> DataFrame:
     ``id`` is the student. ``session_id`` is the id of the attendance record, not of its session,
     because that is the number that attendance reports show under this heading.
     """
-    attendance = selection.of_students("session_students", *NAMES, "grade_level", *TIMEFRAME)
-    return with_subject_and_program(attendance, selection.tables).select(
+    return selection.attendance().select(
         *selection.by,
         F.col("student_id").alias("id"),
         *NAMES,
@@ -78,7 +70,7 @@ def student_assessments(selection: Selection) -> DataFrame:
     """One row per selected result of an existing student, whose id is ``id``."""
     tests = selection.tables["assessments"].withColumnRenamed("title", "assessment_title")
     subjects = selection.tables["subjects"].withColumnRenamed("title", "subject_title")
-    rows = selection.of_students("assessments_students", *NAMES)
+    rows = selection.of_students("assessments_students")
     rows = look_up(rows, "assessment_id", tests, "assessment_title", "max_score", *TEST_DETAILS)
     return look_up(rows, "subject_id", subjects, "subject_title").select(
         *selection.by,

@@ -1,11 +1,12 @@
 """What one request, or each of a table of requests, selects from the tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.marks import subject_label
 from rollbook.operators.filters import (
     WANTED,
     ReportFilter,
@@ -14,10 +15,10 @@ from rollbook.operators.filters import (
     is_filtered,
     selects_session,
 )
-from rollbook.operators.joins import hot_keys, look_up, salted_join
+from rollbook.operators.joins import fits_broadcast, hot_keys, look_up, salted_join
 from rollbook.operators.matching import match_sessions
 from rollbook.sources.tables import Tables
-from rollbook.workspace import materialize_measuring
+from rollbook.workspace import materialize, materialize_measuring
 
 # The filters of up to this many requests are pushed into the scan of the sessions.
 FEW_REQUESTS = 32
@@ -26,6 +27,13 @@ FEW_REQUESTS = 32
 ROWS_TRIED_FIRST = 50
 
 
+def with_subject_and_program(attendance: DataFrame, tables: Tables) -> DataFrame:
+    """Add the ``subject`` and ``program_name`` under which reports show an attendance row."""
+    titled = look_up(attendance, "subject_id", tables["subjects"], "title")
+    labelled = titled.withColumn("subject", subject_label("subject_id", "title")).drop("title")
+    return look_up(labelled, "program_id", tables["programs"], "program_name")
+
+
 @dataclass(frozen=True)
 class Selection:
     """The rows that requests select.
@@ -34,28 +42,46 @@ class Selection:
     columns that tell requests apart; every extract and report starts with them, so one plan serves
     any number of requests.
 
-    A scope that ``may_be_small`` is stored before other tables are joined to it. Once Spark knows
-    that it is small, it drops all other attendance and results while scanning, without a shuffle.
+    A scope that may be small is stored, and ``session_ids`` is then the range of its ids. Once
+    Spark knows that it is small, it drops all other rows while scanning, without a shuffle.
     """
 
     tables: Tables
     scope: DataFrame
     by: tuple[str, ...] = ()
-    may_be_small: bool = False
+    session_ids: tuple[int | None, int | None] | None = None
+    stored_attendance: DataFrame | None = None
 
     @classmethod
     def of_filter(cls, tables: Tables, report_filter: ReportFilter) -> "Selection":
         scope = tables["sessions"].withColumns(report_filter.columns()).where(selects_session())
-        return cls(tables, scope, may_be_small=report_filter.location_id is not None)
+        selection = cls(tables, scope)
+        return selection if report_filter.location_id is None else selection._storing_scope()
 
     @classmethod
     def of_requests(cls, tables: Tables, requests: DataFrame, count: int) -> "Selection":
-        """The selections of ``count`` valid requests."""
+        """The selections of ``count`` valid requests. Every row has its request's ``report``."""
         sessions = tables["sessions"]
         if count <= FEW_REQUESTS:
             filters = [ReportFilter.of_request(request) for request in requests.collect()]
             sessions = sessions.where(envelope(filters))
-        return cls(tables, match_sessions(sessions, requests, count), ("message_id",), True)
+        scope = match_sessions(sessions, requests, count, "report")
+        # Notes are most of a session's bytes, and only one report shows them.
+        shown = F.when(F.col("report") == "tutor_detail", F.col("notes"))
+        return cls(tables, scope.withColumn("notes", shown), ("message_id",))._storing_scope()
+
+    def storing_attendance(self) -> "Selection":
+        """The same selection with its attendance joined once, for all reports that read it."""
+        return replace(self, stored_attendance=materialize(self.attendance()))
+
+    def only(self, requests: Column) -> "Selection":
+        """The part of this selection that belongs to some of its requests."""
+        stored = self.stored_attendance
+        return replace(
+            self,
+            scope=self.scope.where(requests),
+            stored_attendance=None if stored is None else stored.where(requests),
+        )
 
     def sessions(self) -> DataFrame:
         """The sessions of a tutor request. A request without any filter selects none."""
@@ -66,39 +92,59 @@ class Selection:
 
         The wanted subject is tested on the row, not on its session.
         """
-        sessions, in_reach = self._to_join
-        return salted_join(in_reach[table], sessions, "session_id").where(has_wanted("subject_id"))
+        request = [*self.by, "report"] if self.by else []
+        sessions = self.scope.selectExpr(
+            *request, "id AS session_id", "session_date", "program_id", WANTED["subject_id"]
+        )
+        rows = salted_join(self._in_reach[table], sessions, "session_id")
+        return rows.where(has_wanted("subject_id")).drop(WANTED["subject_id"])
+
+    def of_students(self, table: str) -> DataFrame:
+        """Those of :meth:`rows_of` whose student exists, with the student's columns.
 
-    def of_students(self, table: str, *columns: str) -> DataFrame:
-        """Those of :meth:`rows_of` whose student exists, with the given columns of the student."""
-        _, in_reach = self._to_join
+        The rows of a few sessions are stored first. Spark then knows their size, and sends them to
+        the scan of the students instead of shuffling that table.
+        """
         rows, students = self.rows_of(table), self.tables["students"]
-        return look_up(rows, "student_id", students, *columns, how="inner", origin=in_reach[table])
+        origin = self._in_reach[table]
+        if self.session_ids and fits_broadcast(self.scope.select("id")):
+            if not fits_broadcast(students):
+                rows = origin = materialize(rows)
+        own_columns = students.drop("id").columns
+        return look_up(rows, "student_id", students, *own_columns, how="inner", origin=origin)
 
     def attendance(self) -> DataFrame:
-        return self.of_students("session_students")
+        """The attendance of existing students, with their columns, subject and program name."""
+        if self.stored_attendance is not None:
+            return self.stored_attendance
+        return with_subject_and_program(self.of_students("session_students"), self.tables)
+
+    def roll_call_entries(self) -> DataFrame:
+        """At least the rows of :meth:`attendance`, for plans that look students up later."""
+        if self.stored_attendance is not None:
+            return self.stored_attendance
+        return with_subject_and_program(self.rows_of("session_students"), self.tables)
 
     def hot_students(self) -> list[int | None]:
-        _, in_reach = self._to_join
-        return list(hot_keys(in_reach["session_students"], "student_id"))
+        stored = self.stored_attendance
+        entries = self._in_reach["session_students"] if stored is None else stored
+        return list(hot_keys(entries, "student_id"))
+
+    def _storing_scope(self) -> "Selection":
+        scope, ids = materialize_measuring(self.scope, lowest=F.min("id"), highest=F.max("id"))
+        return replace(self, scope=scope, session_ids=(ids["lowest"], ids["highest"]))
 
     @cached_property
-    def _to_join(self) -> tuple[DataFrame, Tables]:
-        """The sessions' join columns, and the tables cut to the range of these sessions' ids."""
-        sessions = self.scope.selectExpr(
-            *self.by, "id AS session_id", "session_date", "program_id", WANTED["subject_id"]
-        )
-        if not self.may_be_small:
-            return sessions, self.tables
-        stored, ids = materialize_measuring(
-            sessions, lowest=F.min("session_id"), highest=F.max("session_id")
-        )
-        in_range = F.col("session_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
-        return stored, Tables(lambda name: self.tables[name].where(in_range))
+    def _in_reach(self) -> Tables:
+        """The tables cut to the range of the selected sessions' ids, if that is known."""
+        if self.session_ids is None:
+            return self.tables
+        in_range = F.col("session_id").between(*map(F.lit, self.session_ids))
+        return Tables(lambda name: self.tables[name].where(in_range))
 
 
-def selects_attendance(tables: Tables, report_filter: ReportFilter) -> bool:
-    """Whether the filter selects any attendance.
+def selects_attendance(selection: Selection, report_filter: ReportFilter) -> bool:
+    """Whether the selection of one filter has any attendance.
 
     One record settles it, so the full join runs only if a few lookups by id find none.
     """
@@ -106,7 +152,7 @@ def selects_attendance(tables: Tables, report_filter: ReportFilter) -> bool:
     def first_values(rows: DataFrame, column: str) -> list[int | None]:
         return [value for (value,) in rows.select(column).take(ROWS_TRIED_FIRST)]
 
-    selection = Selection.of_filter(tables, report_filter)
+    tables = selection.tables
     entries = (
         tables["session_students"]
         .withColumns(report_filter.columns())
@@ -114,4 +160,4 @@ def selects_attendance(tables: Tables, report_filter: ReportFilter) -> bool:
         .where(has_wanted("subject_id"))
     )
     students = tables["students"].where(F.col("id").isin(first_values(entries, "student_id")))
-    return not students.isEmpty() or not selection.attendance().isEmpty()
+    return not students.isEmpty() or not selection.of_students("session_students").isEmpty()

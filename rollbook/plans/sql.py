@@ -227,3 +227,9 @@ WHERE first_name IS NOT NULL AND last_name IS NOT NULL
   AND subject IS NOT NULL AND program_name IS NOT NULL
 GROUP BY id, subject, program_name
 """
+
+CSV_ROUNDTRIP_SQL = """
+SELECT id, session_date, nullif(start_time, '') AS start_time, student_count, substitute,
+       nullif(notes, '') AS notes
+FROM sessions
+"""

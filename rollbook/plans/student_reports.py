@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.days import day_of
 from rollbook.functions.marks import ABSENT, attendance_mark, ordered_marks, total
-from rollbook.operators.calendars import (
-    CALENDAR_COLUMNS,
-    as_strips,
-    day_bounds,
-    merge_strips,
-    pad_to_range,
-)
+from rollbook.operators.calendars import STRIP_COLUMNS, as_strips, merge_strips, with_range
 from rollbook.operators.joins import look_up
 from rollbook.plans.content import Content
-from rollbook.plans.extracts import named_people, student_sessions, with_subject_and_program
-from rollbook.plans.selection import Selection
+from rollbook.plans.extracts import named_people, student_sessions
+from rollbook.plans.selection import Selection, with_subject_and_program
 from rollbook.sinks.report_csv import CsvLayout
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize
@@ -42,6 +36,8 @@ SUMMARY_KEYS = ("id", "first_name", "last_name", "subject", "program_name")
 TOTALS = ("duration_total", "absent_count", "present_count")
 SUMMARY_COLUMNS = (*SUMMARY_KEYS, *TOTALS)
 
+CELL = ("student_id", "subject", "program_name", "session_day")
+
 # The marks of one day follow the time of the session, and then the order of entry.
 MARK_ORDER = ("session_date", "id")
 
@@ -89,21 +85,32 @@ def attendance_summary(records: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def day_marks(entries: DataFrame, tables: Tables) -> DataFrame:
-    """The calendar's marked cells, one per row, from a table or a stream of roll call entries."""
-    cell = ["student_id", "subject", "program_name", "session_day"]
+def mark_runs(entries: DataFrame, tables: Tables) -> DataFrame:
+    """The ``marks`` of each calendar cell in runs, from a table or a stream of roll call entries.
+
+    A run holds the entries of one ``moment`` whose ids lie close together, so no aggregate and no
+    state value gathers a crowded cell's records.
+    """
     sessions, stored = tables["sessions"], tables["session_students"]
     records = look_up(
         entries, "session_id", sessions, "session_date", "program_id", how="inner", origin=stored
     )
     return (
         with_subject_and_program(records, tables)
-        .withColumn("session_day", day_of())
-        .dropna(subset=cell)
-        .groupBy(cell)
-        .agg(ordered_marks(attendance_mark(), *MARK_ORDER).alias("marks"))
+        .withColumns({"session_day": day_of(), **_run()})
+        .dropna(subset=CELL)
+        .groupBy(*CELL, *_run())
+        .agg(ordered_marks(attendance_mark(), "id").alias("marks"))
+    )
+
+
+def day_marks(runs: DataFrame, tables: Tables) -> DataFrame:
+    """The calendar's marked cells, one per row, joined up from the text of their runs."""
+    return (
+        runs.groupBy(*CELL)
+        .agg(ordered_marks(F.col("marks"), *_run()).alias("marks"))
         .join(named_people(tables["students"], "student_id"), "student_id")
-        .select(*cell, "marks")
+        .select(*CELL, "marks")
     )
 
 
@@ -118,51 +125,50 @@ def attendance_calendar(
     row because a name, subject or program is null.
     """
     by = selection.by
-    groups = materialize(_attendance_strips(selection, fill))
-    bounds = day_bounds(groups, by, "strip_start", "strip_end")
+    groups = _attendance_strips(selection, fill)
     shown = groups.dropna(subset=SUMMARY_KEYS)
-    columns = [*by, *SUMMARY_COLUMNS]
     if not match_program:
         shown = _across_programs(shown, by)
-        columns.append("calendar_program")
-    rows = pad_to_range(shown, bounds, by, fill)
-    return Content(rows.select(*columns, *CALENDAR_COLUMNS), bounds)
+    return Content(*with_range(shown, groups, by), fill)
+
+
+def _run() -> dict[str, Column]:
+    return {"moment": F.col("session_date"), "run": F.shiftright("id", RUN_BITS)}
 
 
 def _attendance_strips(selection: Selection, fill: str) -> DataFrame:
-    """Totals and marks per student, subject and program.
+    """Totals and marks per student, subject and program, stored.
 
     A hot student, such as the walk-in guests' shared record, is reduced to text in steps: runs of
     entries from one moment, then days, then the whole strip. No task gathers more of their records
     than a run has ids. Other students are done after the first step.
     """
-    tables = selection.tables
-    keys = ["student_id", *selection.by, "subject", "program_name"]
-    is_hot = F.col("student_id").isin(selection.hot_students())
-    run = {"day": day_of(), "moment": F.col("session_date"), "run": F.shiftright("id", RUN_BITS)}
+    by, hot = selection.by, selection.hot_students()
+    keys = ["student_id", *by, "subject", "program_name"]
+    is_hot, run = F.col("student_id").isin(hot), {"day": day_of(), **_run()}
     records = (
-        with_subject_and_program(selection.rows_of("session_students"), tables)
+        selection.roll_call_entries()
         .withColumns({name: F.when(is_hot, value) for name, value in run.items()})
         # Records come grouped by session, where a map-side merge would find nothing to merge.
         .repartition(*keys, *run)
     )
     marks = as_strips(records, day_of(), attendance_mark())
-    sums = [F.sum(name).alias(name) for name in TOTALS]
-    runs = merge_strips(marks, [*keys, *run], fill, *attendance_totals(), order=MARK_ORDER)
-    days = merge_strips(runs, [*keys, "day"], fill, *sums, order=["moment", "run"])
-    strips = merge_strips(days, keys, fill, *sums)
-    students = tables["students"].select("id", "first_name", "last_name")
-    return strips.withColumnRenamed("student_id", "id").join(students, "id")
+    runs = materialize(
+        merge_strips(marks, [*keys, *run], fill, *attendance_totals(), order=MARK_ORDER)
+        .withColumnRenamed("student_id", "id")
+        .join(selection.tables["students"].select("id", "first_name", "last_name"), "id")
+    )
+    finished = runs.where("run IS NULL").select(*by, *SUMMARY_COLUMNS, *STRIP_COLUMNS)
+    if not hot:
+        return finished
+    group, sums = [*by, *SUMMARY_KEYS], [F.sum(name).alias(name) for name in TOTALS]
+    days = merge_strips(runs.where("run IS NOT NULL"), [*group, "day"], fill, *sums, order=_run())
+    return finished.unionByName(materialize(merge_strips(days, group, fill, *sums)))
 
 
 def _across_programs(groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Pair the totals and strips of a student's subject; the program catalogue bounds the pairs."""
     course = [*by, "id", "subject"]
-    strips = groups.select(
-        *course,
-        F.col("program_name").alias("calendar_program"),
-        "strip_start",
-        "strip_end",
-        "strip",
-    )
-    return groups.select(*by, *SUMMARY_COLUMNS).join(strips, course)
+    strips = groups.select(*course, F.col("program_name").alias("calendar_program"), *STRIP_COLUMNS)
+    paired = groups.drop(*STRIP_COLUMNS).join(strips, course)
+    return paired.select(*by, *SUMMARY_COLUMNS, "calendar_program", *STRIP_COLUMNS)

@@ -8,13 +8,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.days import day_of
 from rollbook.functions.marks import NO_SESSION, PRESENT, any_flag, repeated_mark, total
-from rollbook.operators.calendars import (
-    CALENDAR_COLUMNS,
-    as_strips,
-    day_bounds,
-    merge_strips,
-    pad_to_range,
-)
+from rollbook.operators.calendars import STRIP_COLUMNS, as_strips, merge_strips, with_range
 from rollbook.operators.joins import look_up
 from rollbook.operators.layout import conform
 from rollbook.plans.content import Content
@@ -111,10 +105,12 @@ def workload_calendar(selection: Selection, fill: str = NO_SESSION) -> Content:
     """
     by = selection.by
     tutors = materialize(_workload_strips(selection, fill))
-    bounds = day_bounds(tutors, by, "strip_start", "strip_end")
-    named = tutors.join(named_people(selection.tables["tutors"], "tutor_id"), "tutor_id")
-    rows = pad_to_range(named, bounds, by, fill).select("*", F.inline("programs"))
-    return Content(rows.select(*by, *WORKLOAD_COLUMNS, *CALENDAR_COLUMNS), bounds)
+    shown = (
+        tutors.join(named_people(selection.tables["tutors"], "tutor_id"), "tutor_id")
+        .select("*", F.inline("programs"))
+        .select(*by, *WORKLOAD_COLUMNS, *STRIP_COLUMNS)
+    )
+    return Content(*with_range(shown, tutors, by), fill)
 
 
 def _workload_strips(selection: Selection, fill: str) -> DataFrame:

@@ -11,6 +11,9 @@ Every request gets an outcome:
 """
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,12 +21,22 @@ from pyspark.sql import functions as F
 from rollbook.functions.days import days_spanned
 from rollbook.operators.joins import join_groups
 from rollbook.operators.layout import conform, stack
-from rollbook.plans.catalogue import REPORTS, RESULTS, STUDENT, TUTOR, Report, per_report
+from rollbook.plans.catalogue import (
+    ATTENDANCE,
+    REPORTS,
+    RESULTS,
+    SESSIONS,
+    STUDENT,
+    TUTOR,
+    Report,
+    per_report,
+)
+from rollbook.plans.content import Content
 from rollbook.plans.selection import Selection
 from rollbook.service.ledger import Ledger
 from rollbook.service.requests import SAME_CONTENT, distinct_contents, is_valid
 from rollbook.session import run_side_by_side
-from rollbook.sinks.report_files import UnwrittenReports, write_requested_reports
+from rollbook.sinks.report_files import ReportFolder, UnwrittenReports
 from rollbook.sources.schemas import BIGINT, BOOLEAN, DATE, schema_of
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize, materialize_measuring
@@ -35,17 +48,23 @@ WRITTEN = "written"
 
 # What a run finds out about its requests, in pieces that are then summed up per request.
 _FINDING = schema_of(
-    message_id=BIGINT, has_data=BOOLEAN, is_row=BOOLEAN, first_day=DATE, last_day=DATE
+    message_id=BIGINT,
+    has_sessions=BOOLEAN,
+    has_attendance=BOOLEAN,
+    is_row=BOOLEAN,
+    first_day=DATE,
+    last_day=DATE,
 )
 
 
 class ReportRun:
     """The report rows and outcomes of a batch of decoded requests.
 
-    All requests for one kind of report share one plan, so the number of Spark jobs does not grow
-    with the number of requests. Of requests that ask for the same, only the first is built, and its
-    id becomes the ``content_id`` of all. The rows are stored, and outcomes, headers and files are
-    all taken from that copy, so they agree even if the source changes during the run.
+    Sessions are matched to all requests once, attendance and results are each joined once, and only
+    then does the work branch by report. So the number of Spark jobs does not grow with the number
+    of requests. Of requests that ask for the same, only the first is built, and its id becomes the
+    ``content_id`` of all. The rows are stored, and outcomes, headers and files are all taken from
+    that copy, so they agree even if the source changes during the run.
 
     :attr:`outcomes` has each message's ``s3_output_key``, ``report`` and ``outcome``. Written ones
     also have a ``row_count`` and ``column_count``, and calendars a ``first_day`` and ``last_day``.
@@ -53,66 +72,69 @@ class ReportRun:
 
     def __init__(self, tables: Tables, requests: DataFrame):
         spark = tables["sessions"].sparkSession
-        self._tables = tables
-        self._built: dict[str, DataFrame] = {}
-        self._groups = _request_groups()
         requests = requests.selectExpr("message_id", *SAME_CONTENT, "s3_output_key", "problem")
-        requests = materialize(requests, spark)
-        contents = distinct_contents(requests.where(is_valid()))
-        self._firsts, self._sizes = materialize_measuring(
-            contents.withColumnRenamed("first_message_id", "message_id"),
-            **{group: F.count_if(belongs) for group, belongs in self._groups.items()},
+        self.requests = materialize(requests, spark)
+        firsts, self._asked = materialize_measuring(
+            distinct_contents(self.requests.where(is_valid())).withColumnRenamed(
+                "first_message_id", "message_id"
+            ),
+            contents=F.count("*"),
+            students=F.count_if(F.col("entity") == STUDENT),
+            reports=F.collect_set("report"),
         )
-        asked_for = [group for group, size in self._sizes.items() if size]
-        findings = run_side_by_side(spark, self._work_off, asked_for)
-        self.outcomes = materialize(_sum_up(requests, self._firsts, findings))
+        self._selection = Selection.of_requests(tables, firsts, self._asked["contents"] or 0)
+        self._built: dict[str, DataFrame] = {}
+        findings = run_side_by_side(spark, self._work_off, [ATTENDANCE, RESULTS, SESSIONS])
+        self.outcomes = materialize(_sum_up(self.requests, firsts, sum(findings, [])))
 
     def written(self) -> DataFrame:
         return self.outcomes.where(F.col("outcome") == WRITTEN)
 
-    def finished(self) -> DataFrame:
-        """The requests whose keys are to be marked done."""
-        return self.outcomes.where(F.col("outcome").isin(WRITTEN, NO_REPORT))
+    def finished(self, unwritten: DataFrame | None = None) -> DataFrame:
+        """The requests whose keys are to be marked done, given the keys left ``unwritten``."""
+        written = self.written()
+        if unwritten is not None:
+            written = written.join(unwritten, "s3_output_key", "left_anti")
+        return written.unionByName(self.outcomes.where(F.col("outcome") == NO_REPORT))
 
     def rows(self, report: Report) -> DataFrame:
         """The rows of all written requests for one kind of report, by ``message_id``."""
         if report.name not in self._built:
-            return report.build(self._select(report.name)).rows
-        written = self.written().select("message_id", "content_id")
+            return report.build(self._selection.only(F.lit(False))).rows
+        written = self.written().where(F.col("report") == report.name)
+        written = written.select("message_id", "content_id")
         return written.join(self._built[report.name], "content_id").drop("content_id")
 
-    def write_files(self, output: str, published: DataFrame | None = None) -> DataFrame:
-        """Write the newest request's report for each key, and return the requests written.
-
-        ``published`` gives the ``message_id`` behind each ``s3_output_key`` that earlier batches
-        wrote. Such a file is replaced only by a newer message.
-        """
-        files = newest_per_key(self.written())
-        if published is not None:
-            earlier = published.select("s3_output_key", F.col("message_id").alias("_published"))
-            is_newer = F.col("_published").isNull() | (F.col("message_id") > F.col("_published"))
-            files = files.join(earlier, "s3_output_key", "left").where(is_newer).drop("_published")
+    def write_files(self, folder: ReportFolder, files: DataFrame) -> DataFrame | None:
+        """Write the reports of some written requests, one a key; return the refusals, if any."""
         kinds = {name: (REPORTS[name].layout, rows) for name, rows in sorted(self._built.items())}
-        return write_requested_reports(files, kinds, output)
-
-    def _select(self, group: str) -> Selection:
-        requests = self._firsts.where(self._groups[group])
-        return Selection.of_requests(self._tables, requests, self._sizes[group] or 0)
-
-    def _work_off(self, group: str) -> DataFrame:
-        """Build the reports of one group of requests, or check them for data, and give findings."""
-        selection = self._select(group)
-        if group not in REPORTS:
-            data = selection.sessions() if group == TUTOR else selection.attendance()
-            return _finding(materialize(data.select("message_id").distinct()), has_data=True)
-        report = REPORTS[group]
-        content = report.build(selection)
-        rows = materialize(content.rows)
-        self._built[group] = rows.withColumnRenamed("message_id", "content_id")
-        findings = _finding(rows, has_data=report.source != RESULTS, is_row=True)
-        if content.bounds is None:
-            return findings
-        return findings.union(_finding(content.bounds, has_data=True))
+        return folder.write_all(files, kinds)
+
+    def _work_off(self, source: str) -> list[DataFrame]:
+        """Build the requested reports that are made of one table, and give the findings."""
+        selection, findings = self._selection, []
+        if source == SESSIONS:
+            findings.append(_finding(selection.sessions(), has_sessions=True))
+        if source == ATTENDANCE and self._asked["students"]:
+            selection = selection.storing_attendance()
+            findings.append(_finding(selection.attendance(), has_attendance=True))
+        asked = [REPORTS[name] for name in sorted(self._asked["reports"] or ())]
+        own = [report for report in asked if report.source == source]
+        same_rows = [list(reports) for _, reports in groupby(own, attrgetter("build"))]
+        spark = selection.scope.sparkSession
+        return findings + run_side_by_side(spark, partial(self._build, selection), same_rows)
+
+    def _build(self, selection: Selection, reports: Sequence[Report]) -> DataFrame:
+        """Build reports that differ only in their layout."""
+        first = reports[0]
+        content = first.build(selection.only(F.col("report").isin([one.name for one in reports])))
+        # An attendance list is just a choice of the columns that are stored already.
+        if first.source != ATTENDANCE or first.layout.is_calendar:
+            content = Content(materialize(content.compact), content.bounds, content.fill)
+        for report in reports:
+            self._built[report.name] = content.rows.withColumnRenamed("message_id", "content_id")
+        findings = _finding(content.compact, is_row=True)
+        return findings if content.bounds is None else findings.union(_finding(content.bounds))
 
 
 def serve(tables: Tables, requests: DataFrame, output: str, ledger: Ledger) -> ReportRun:
@@ -122,11 +144,11 @@ def serve(tables: Tables, requests: DataFrame, output: str, ledger: Ledger) -> R
     long for the storage, the other requests are finished first. Running again does no harm.
     """
     run = ReportRun(tables, requests)
-    try:
-        run.write_files(output)
-    except UnwrittenReports as failure:
-        ledger.mark_done(run.finished().where(~F.col("s3_output_key").isin(failure.keys)))
-        raise
+    folder = ReportFolder(run.outcomes.sparkSession, output)
+    refused = run.write_files(folder, materialize(newest_per_key(run.written())))
+    if refused is not None:
+        ledger.mark_done(run.finished(refused))
+        raise UnwrittenReports(refused)
     ledger.mark_done(run.finished())
     return run
 
@@ -148,18 +170,6 @@ def newest_per_key(requests: DataFrame) -> DataFrame:
     return ranked.where(F.col("_recency") == 1).drop("_recency")
 
 
-def _request_groups() -> dict[str, Column]:
-    """The requests that share a plan: one group per report to build, one per entity to check.
-
-    A check for data is needed where building would not tell: for requests that name no report, and
-    for lists of results, which are written only if attendance is selected too.
-    """
-    builds = {name: F.col("report") == name for name in REPORTS}
-    needs_check = F.coalesce(per_report(lambda report: report.source == RESULTS), F.lit(True))
-    checks = {entity: (F.col("entity") == entity) & needs_check for entity in (TUTOR, STUDENT)}
-    return builds | checks
-
-
 def _finding(rows: DataFrame, **facts: bool) -> DataFrame:
     return conform(rows.withColumns({name: F.lit(fact) for name, fact in facts.items()}), _FINDING)
 
@@ -167,10 +177,11 @@ def _finding(rows: DataFrame, **facts: bool) -> DataFrame:
 def _sum_up(requests: DataFrame, firsts: DataFrame, findings: Sequence[DataFrame]) -> DataFrame:
     """The outcomes of all requests, from the findings about the first of each content."""
     found = (
-        stack([conform(requests.limit(0), _FINDING), *findings])
+        stack(findings)
         .groupBy("message_id")
         .agg(
-            F.bool_or("has_data").alias("has_data"),
+            F.bool_or("has_sessions").alias("has_sessions"),
+            F.bool_or("has_attendance").alias("has_attendance"),
             F.count_if("is_row").alias("rows"),
             F.min("first_day").alias("first_day"),
             F.max("last_day").alias("last_day"),
@@ -178,6 +189,7 @@ def _sum_up(requests: DataFrame, firsts: DataFrame, findings: Sequence[DataFrame
         .join(firsts, "message_id")
         .withColumnRenamed("message_id", "content_id")
     )
+    has_data = F.expr(f"if(entity = '{TUTOR}', has_sessions, has_attendance)")
     # A calendar is written even if it has only its header.
     has_report = (F.col("rows") > 0) | per_report(lambda report: report.layout.is_calendar)
     days = F.zeroifnull(days_spanned("first_day", "last_day"))
@@ -185,7 +197,7 @@ def _sum_up(requests: DataFrame, firsts: DataFrame, findings: Sequence[DataFrame
     is_written = F.col("outcome") == WRITTEN
     return (
         join_groups(requests, found, SAME_CONTENT, "left")
-        .withColumn("outcome", outcome(F.col("has_data"), has_report))
+        .withColumn("outcome", outcome(has_data, has_report))
         .select(
             "message_id",
             "s3_output_key",

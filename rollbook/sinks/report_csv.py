@@ -1,4 +1,4 @@
-"""The CSV format of reports, and the writing and reading of one report.
+"""The CSV format of reports.
 
 A report is a folder of UTF-8 part files, each with a header line. Fields that hold a comma, quote
 or line break are quoted, with quotes doubled; a backslash is ordinary text and padding is kept.
@@ -6,19 +6,17 @@ Null and empty text both give an empty field. Booleans are ``True`` and ``False`
 keep any fraction of a second.
 """
 
+import csv
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from io import StringIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StringType, StructType
 
-from rollbook.operators.calendars import NO_DAYS, DayRange
-from rollbook.operators.layout import literal_table, stack
-from rollbook.session import run_side_by_side
-from rollbook.sources.tables import Source, open_tables
-from rollbook.workspace import list_names, new_folder, rename
+from rollbook.operators.calendars import DayRange, days_in
 
 _DIALECT = {
     "header": True,
@@ -29,17 +27,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# What writing a report leaves in its folder: parts, their checksums and Spark's commit markers.
-_REPORT_CONTENT = re.compile(r"\.?(part-\d+[\w-]*\.(csv|txt)|_SUCCESS)(\.crc)?|_temporary")
-
 # A calendar's cells as CSV fields. Only cells with several marks hold a comma and need quotes.
-_DAY_FIELDS = r"""replace(regexp_replace(day_cells, r'\w ,[^|]*+', '"$0"'), '|', ',')"""
-
-CSV_ROUNDTRIP_SQL = """
-SELECT id, session_date, nullif(start_time, '') AS start_time, student_count, substitute,
-       nullif(notes, '') AS notes
-FROM sessions
-"""
+_DAY_FIELDS = r"""replace(
+    if(contains(day_cells, ','), regexp_replace(day_cells, r'\w ,[^|]*+', '"$0"'), day_cells),
+    '|', ',')"""
 
 
 @dataclass(frozen=True)
@@ -54,55 +45,24 @@ class CsvLayout:
     order: Sequence[str] = ()
     is_calendar: bool = False
 
-    def write(self, rows: DataFrame, path: str, day_range: DayRange = NO_DAYS) -> None:
-        """Write the rows of one report in parallel, replacing an earlier report at ``path``.
+    def header(self, day_range: DayRange) -> str:
+        """The first line of every part, with a calendar's days."""
+        text = StringIO()
+        csv.writer(text).writerow([*self.headers.values(), *days_in(day_range)])
+        return text.getvalue().removesuffix("\r\n") + "\n"
 
-        Calendars are rendered straight to lines, which is many times faster than handing Spark's
-        CSV writer hundreds of columns.
-        """
-        if self.is_calendar:
-            # This row has no cells and sorts first, so even a calendar without rows gets a header.
-            opening = literal_table(rows.sparkSession, [day_range], "first_day date, last_day date")
-            line = F.when(F.col("day_cells").isNotNull(), self.data_line(rows.schema))
-            in_order = stack([opening, rows]).orderBy(*self.order)
-            _write_lines(in_order, self.header_line(), line, path)
-        else:
-            shown = [F.col(name).alias(heading) for name, heading in self.headers.items()]
-            write_report((rows.orderBy(*self.order) if self.order else rows).select(shown), path)
-
-    def header_line(self) -> Column:
-        """The header as text. A calendar's days come from ``first_day`` and ``last_day``."""
-        headings = [_quoted(f"'{heading}'") for heading in self.headers.values()]
-        if self.is_calendar:
-            headings.append("CAST(sequence(first_day, last_day) AS array<string>)")
-        return F.expr(f"concat_ws(',', {', '.join(headings)})")
-
-    def data_line(self, schema: StructType) -> Column:
-        """A row as text, which needs no column per day and so fits reports of any width."""
-        fields = []
-        for name in self.headers:
-            data_type = schema[name].dataType
-            text = _quoted(name) if data_type == StringType() else _as_text(name, data_type)
-            fields.append(f"coalesce({text}, '')")
+    def line(self, schema: StructType) -> Column:
+        """A row as a line of text, which needs no column per day and so fits any width."""
+        fields = [f"coalesce({_field(name, schema[name].dataType)}, '')" for name in self.headers]
         if self.is_calendar:
             fields.append(_DAY_FIELDS)
-        return F.expr(f"concat_ws(',', {', '.join(fields)})")
+        return F.expr(" || ',' || ".join(fields) + r" || '\n'")
 
 
 def report_path(output: str, key: str) -> str:
     return f"{output}/reports/{key}"
 
 
-def write_report(rows: DataFrame, path: str) -> None:
-    """Write one report in parallel, replacing an earlier report at ``path``.
-
-    A folder that holds anything but a report, such as other reports, is left alone and is an error.
-    """
-    _check_replaceable(rows.sparkSession, path)
-    texts = [f"{_as_text(field.name, field.dataType)} AS `{field.name}`" for field in rows.schema]
-    rows.selectExpr(*texts).write.csv(path, mode="overwrite", emptyValue="", **_DIALECT)
-
-
 def read_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a report with a declared schema, or as text columns named by its header."""
     literal_path = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -110,43 +70,11 @@ def read_report(spark: SparkSession, path: str, schema: StructType | None = None
     return reader.csv(literal_path, schema=schema)
 
 
-def csv_roundtrip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export the sessions' free-text fields as a report and return what is read back.
-
-    Every value survives, except that empty text comes back as null.
-    """
-    notes = open_tables(spark, source)["sessions"].select(
-        "id", "session_date", "start_time", "student_count", "substitute", "notes"
-    )
-    path = report_path(output or new_folder(spark, "export"), "session_notes.csv")
-    write_report(notes, path)
-    return read_report(spark, path, notes.schema)
-
-
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    foreign = [name for name in list_names(spark, path) if not _REPORT_CONTENT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"{path} is not a report: it holds {foreign[0]}")
-
-
-def _write_lines(rows: DataFrame, header: Column, line: Column, path: str) -> None:
-    """Like :func:`write_report`, with the header and each row's line given as finished text."""
-    spark = rows.sparkSession
-    _check_replaceable(spark, path)
-    # The lower 33 bits of this id count the rows of a partition.
-    starts_part = F.monotonically_increasing_id() % 2**33 == 0
-    text = rows.select(F.concat_ws("\n", F.when(starts_part, header), line))
-    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
-    parts = [name.removesuffix(".txt") for name in list_names(spark, path) if name.endswith(".txt")]
-    run_side_by_side(spark, lambda p: rename(spark, f"{path}/{p}.txt", f"{path}/{p}.csv"), parts)
-
-
-def _as_text(name: str, data_type: DataType) -> str:
+def _field(name: str, data_type: DataType) -> str:
+    value = f"`{name}`"
     if isinstance(data_type, BooleanType):
-        return f"CASE WHEN `{name}` THEN 'True' WHEN NOT `{name}` THEN 'False' END"
-    return f"CAST(`{name}` AS STRING)"
-
-
-def _quoted(text: str) -> str:
-    needs_quotes = " OR ".join(f"contains({text}, {special!r})" for special in ',"\r\n')
-    return f"""if({needs_quotes}, '"' || replace({text}, '"', '""') || '"', {text})"""
+        return f"CASE WHEN {value} THEN 'True' WHEN NOT {value} THEN 'False' END"
+    if isinstance(data_type, StringType):
+        needs_quotes = " OR ".join(f"contains({value}, {special!r})" for special in ',"\r\n')
+        return f"""if({needs_quotes}, '"' || replace({value}, '"', '""') || '"', {value})"""
+    return f"CAST({value} AS STRING)"

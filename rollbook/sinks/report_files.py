@@ -1,187 +1,214 @@
-"""Writing the files of many requested reports at once.
+"""Writing reports: one way for one report or a whole backlog, and for every size.
 
-Spark's own writer gives one job one schema and one target, while a backlog holds thousands of
-reports with a path, and for calendars a header, of their own. So ordinary reports are rendered to
-lines by Spark, shuffled by request and streamed to their files by the executors, all in one job.
-A report that is too large for one task gets a parallel write to itself.
+Spark's own writer gives one job one schema and one target, and clears that target before it starts.
+A backlog holds thousands of reports with a path, and for calendars a header, of their own. So Spark
+renders and orders the lines, and the executors write them in two steps:
+
+1. *Stage.* Each task streams its share of each report into a part in a staging folder.
+2. *Publish.* Once all parts of all reports are staged, tasks move them to their keys.
+
+A failure in the first step leaves every earlier report as it was. Nothing under ``reports/`` is
+ever removed: the parts that a shrunken report no longer needs are replaced by its bare header.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from fnmatch import fnmatchcase
 from functools import partial
-from itertools import batched
+from itertools import chain, groupby, pairwise
+from uuid import uuid4
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.layout import stack
-from rollbook.session import run_side_by_side
-from rollbook.sinks.report_csv import CsvLayout, report_path
-from rollbook.workspace import arrow_uri, materialize, materialize_measuring
-
-# A session setting. If it is true, an ordinary report is one file at its key instead of a folder.
-PLAIN_FILES_SETTING = "spark.rollbook.reports.plainFiles"
-
-# A report's size is its rows times its columns; a million is about 7 MB of an attendance list. One
-# task writes any report up to the first size and none beyond the second. In between it writes
-# those that are a small part of their batch, so that the job never waits long for one task.
-ALWAYS_ORDINARY_SIZE = 1_000_000
-MAX_ORDINARY_SIZE = 15_000_000
-MAX_ORDINARY_SHARE = 0.125
-
-PARALLEL_WRITES_PER_TURN = 1000
-
-# With more failed writes than this, the fault lies with the storage and not with single keys.
-MAX_UNWRITTEN = 1000
+from rollbook.operators.calendars import NO_DAYS, DayRange
+from rollbook.operators.layout import literal_table, stack
+from rollbook.sinks.report_csv import CsvLayout
+from rollbook.workspace import arrow_uri, materialize_measuring, own_folder
 
+# Gives a task the file system and the path for a URI. Pass your own to supply credentials.
+Connect = Callable[[str], tuple[FileSystem, str]]
 Kinds = Mapping[str, tuple[CsvLayout, DataFrame]]
+Batches = Iterator[pa.RecordBatch]
 
-
-class UnwrittenReports(OSError):
-    """The reports of some ``keys`` could not be written. All others are complete."""
-
-    def __init__(self, keys: Sequence[str]):
-        super().__init__(f"Could not write {len(keys)} of the reports, such as {keys[0]!r}.")
-        self.keys = list(keys)
+_FILE = "message_id bigint, s3_output_key string, report string, first_day date, last_day date"
+_SHAPE = ("report", "first_day", "last_day")
 
 
-def write_requested_reports(files: DataFrame, kinds: Kinds, output: str) -> DataFrame:
-    """Write a report under ``<output>/reports/`` for every row of ``files``, and return these rows.
-
-    ``files`` has a unique ``message_id`` and ``s3_output_key``, the kind of ``report``, its
-    ``content_id``, ``row_count`` and ``column_count``, and a calendar's ``first_day`` and
-    ``last_day``. ``kinds`` has the layout of each kind and its rows by ``content_id``. A report
-    without rows gets just its header. All files are complete when this returns.
-    """
-    size = F.col("row_count") * F.col("column_count")
-    files, sizes = materialize_measuring(
-        files, smallest=F.min(size), largest=F.max(size), total=F.sum(size)
-    )
-    if sizes["total"] is None:
-        return files
-    as_plain_files = files.sparkSession.conf.get(PLAIN_FILES_SETTING, "false").lower() == "true"
-    limit = MAX_ORDINARY_SIZE
-    if not as_plain_files:
-        limit = min(limit, max(ALWAYS_ORDINARY_SIZE, MAX_ORDINARY_SHARE * sizes["total"]))
-
-    remaining = [files.where(size > limit)] if sizes["largest"] > limit else []
-    if sizes["smallest"] <= limit:
-        writer = _file_writer(arrow_uri(files.sparkSession, output), as_plain_files)
-        lines = _sorted_lines(files.where(size <= limit), kinds)
-        passed_on, measured = materialize_measuring(
-            lines.mapInArrow(writer, "message_id bigint"), reports=F.count("*")
+class UnwrittenReports(OSError):
+    """The storage refused some reports, which ``refused`` lists with their errors."""
+
+    def __init__(self, refused: DataFrame):
+        self.refused = refused.select("s3_output_key", "error")
+        key, error = self.refused.orderBy("s3_output_key").first()
+        super().__init__(f"Could not write {refused.count()} reports, such as {key!r}: {error}")
+
+
+def connect_by_uri(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri)
+
+
+def is_part(entry: FileInfo) -> bool:
+    return entry.is_file and fnmatchcase(entry.base_name, "part-*.csv")
+
+
+class ReportFolder:
+    """The reports under ``<output>/reports/``, each a folder of numbered parts at its key."""
+
+    def __init__(self, spark: SparkSession, output: str, connect: Connect = connect_by_uri):
+        self._spark = spark
+        self._output = output
+        self._connect = connect
+
+    def write(
+        self, rows: DataFrame, layout: CsvLayout, key: str, day_range: DayRange = NO_DAYS
+    ) -> None:
+        """Write one report, a part for each partition, with the rows in the order they come."""
+        file = literal_table(self._spark, [(0, key, "", *day_range)], _FILE)
+        days = [F.lit(day and day.isoformat()).cast("date") for day in day_range]
+        lines = rows.select(F.lit(0).cast("bigint"), F.lit(""), *days, layout.line(rows.schema))
+        refused = self._store(file, lines.toDF("message_id", *_SHAPE, "line"), {"": layout})
+        if refused is not None:
+            raise UnwrittenReports(refused)
+
+    def write_all(self, files: DataFrame, kinds: Kinds) -> DataFrame | None:
+        """Write a report for every row of ``files``; return the refused keys with errors, if any.
+
+        ``files`` has a unique ``message_id`` and ``s3_output_key``, the kind of ``report``, its
+        ``content_id``, and a calendar's ``first_day`` and ``last_day``. ``kinds`` has the layout of
+        each kind and its rows by ``content_id``. All lines are cut into ranges of similar size, so
+        a large report spans many tasks and small ones share one.
+        """
+        if not kinds:
+            return None
+        bodies, places = [], []
+        for name, (layout, rows) in kinds.items():
+            body = [layout.line(rows.schema).alias("line")]
+            if layout.order:
+                places.append(f"place_in_{name}")
+                body.append(F.struct(*layout.order).alias(places[-1]))
+            bodies.append(rows.select("content_id", F.lit(name).alias("report"), *body))
+        lines = (
+            stack(bodies)
+            .join(files.select("content_id", "message_id", *_SHAPE), ["content_id", "report"])
+            .repartitionByRange("message_id", *places, F.hash("line"))
+            .sortWithinPartitions("message_id", *places)
+            .select("message_id", *_SHAPE, "line")
         )
-        if measured["reports"]:
-            remaining.append(files.join(passed_on, "message_id", "left_semi"))
-    if remaining:
-        _write_in_parallel(stack(remaining), kinds, output)
-    return files
-
-
-def _sorted_lines(files: DataFrame, kinds: Kinds) -> DataFrame:
-    """Each report's lines in one partition, in order. Its header also has its ``s3_output_key``."""
-    parts, places = [], []
-    copies = files.select("message_id", "content_id")
-    for name, (layout, rows) in kinds.items():
-        header = layout.header_line().alias("line")
-        own_files = files.where(F.col("report") == name)
-        parts.append(own_files.select("message_id", "s3_output_key", header))
-        body = [layout.data_line(rows.schema).alias("line")]
-        if layout.order:
-            places.append(f"place_in_{name}")
-            body.append(F.struct(*layout.order).alias(places[-1]))
-        parts.append(rows.join(copies, "content_id").select("message_id", *body))
-    return (
-        stack(parts)
-        .repartition("message_id")
-        .sortWithinPartitions("message_id", F.col("s3_output_key").isNull(), *places)
-        .select("message_id", "s3_output_key", F.col("line").cast("binary"))
+        return self._store(files, lines, {name: layout for name, (layout, _) in kinds.items()})
+
+    def blank(self, files: DataFrame, layouts: Mapping[str, CsvLayout]) -> DataFrame | None:
+        """Like :meth:`write_all`, replacing every part of these reports by the bare header."""
+        no_lines = files.select("message_id", *_SHAPE, F.lit("").alias("line")).limit(0)
+        return self._store(files, no_lines, layouts)
+
+    def _store(
+        self, files: DataFrame, lines: DataFrame, layouts: Mapping[str, CsvLayout]
+    ) -> DataFrame | None:
+        with own_folder(self._spark, f"{self._output}/_staging") as staging:
+            storage = partial(_Storage, self._connect, arrow_uri(self._spark, staging), layouts)
+            staged = lines.mapInArrow(partial(_stage, storage), "message_id bigint, name string")
+            part = F.struct(F.spark_partition_id(), "name").alias("part")
+            file = F.struct("s3_output_key", *_SHAPE).alias("file")
+            numbered = F.posexplode_outer("names").alias("n", "name")
+            # This shuffle is the barrier between the steps: it ends only when every part is staged.
+            moves = (
+                stack([files.select("message_id", file), staged.select("message_id", part)])
+                .groupBy("message_id")
+                .agg(
+                    F.max("file").alias("file"),
+                    F.sort_array(F.collect_list("part"))["name"].alias("names"),
+                )
+                .select("file.*", F.size("names").alias("parts"), numbered)
+                .repartition("s3_output_key", "n")
+            )
+            refused, measured = materialize_measuring(
+                moves.mapInArrow(partial(_publish, storage), "s3_output_key string, error string"),
+                parts=F.count("*"),
+            )
+        if not measured["parts"]:
+            return None
+        return refused.groupBy("s3_output_key").agg(F.min("error").alias("error"))
+
+
+class _Storage:
+    """A task's hold on the staging folder of one write and on the reports beside it."""
+
+    def __init__(self, connect: Connect, staging_uri: str, layouts: Mapping[str, CsvLayout]):
+        self._files, self._staging = connect(staging_uri)
+        self._reports = f"{self._staging.rsplit('/', 2)[0]}/reports"
+        self._layouts = layouts
+
+    def stage(self, shape: Mapping, lines: Iterator[pa.Buffer] | tuple = ()) -> str:
+        """Write a header and lines under a name that no other attempt of any task has."""
+        name = uuid4().hex
+        header = self._layouts[shape["report"]].header((shape["first_day"], shape["last_day"]))
+        with self._files.open_output_stream(f"{self._staging}/{name}") as stream:
+            stream.write(header.encode())
+            for some in lines:
+                stream.write(some)
+        return name
+
+    def publish(self, move: Mapping) -> None:
+        """Put one part in place. The task with a report's first part also blanks the surplus."""
+        folder = f"{self._reports}/{move['s3_output_key']}"
+        self._files.create_dir(folder)
+        staged = f"{self._staging}/{move['name'] or self.stage(move)}"
+        target = f"{folder}/{_part_name(move['n'] or 0)}"
+        # An earlier attempt of this task may have moved the part already.
+        waiting, arrived = self._files.get_file_info([staged, target])
+        if waiting.is_file or not arrived.is_file:
+            self._files.move(staged, target)
+        if not move["n"]:
+            current = set(map(_part_name, range(max(move["parts"], 1))))
+            for entry in self._files.get_file_info(FileSelector(folder)):
+                if is_part(entry) and entry.base_name not in current:
+                    self._files.move(f"{self._staging}/{self.stage(move)}", entry.path)
+
+    def check(self, shape: Mapping) -> None:
+        """Fail if the storage takes nothing at all, as opposed to refusing single keys."""
+        self._files.create_dir(self._reports)
+        self.stage(shape)
+
+
+def _part_name(number: int) -> str:
+    """Names sort in the order of their numbers; each digit beyond the fifth adds a ``z``."""
+    return f"part-{'z' * (len(str(number)) - 5)}{number:05d}.csv"
+
+
+def _stage(open_storage: Callable[[], _Storage], batches: Batches) -> Batches:
+    def by_report() -> Batches:
+        for batch in batches:
+            ends = pc.run_end_encode(batch["message_id"]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    storage, ids, names = open_storage(), [], []
+    for message_id, pieces in groupby(by_report(), lambda piece: piece["message_id"][0].as_py()):
+        first = next(pieces)
+        shape = {name: first[name][0].as_py() for name in _SHAPE}
+        ids.append(message_id)
+        names.append(storage.stage(shape, map(_text_of, chain([first], pieces))))
+    yield pa.record_batch(
+        {"message_id": pa.array(ids, pa.int64()), "name": pa.array(names, pa.string())}
     )
 
 
-def _write_in_parallel(files: DataFrame, kinds: Kinds, output: str) -> None:
-    """Give each report a Spark write of its own. One that fails does not hold up the others."""
-    failures: dict[str, Exception] = {}
-
-    def write(rows_by_kind: Mapping[str, DataFrame], file: Row) -> None:
-        layout, _ = kinds[file.report]
-        rows = rows_by_kind[file.report].where(F.col("content_id") == file.content_id)
-        path = report_path(output, file.s3_output_key)
-        try:
-            layout.write(rows, path, (file.first_day, file.last_day))
-        except (OSError, Py4JJavaError, PySparkException) as failure:
-            failures[file.s3_output_key] = failure
-            if len(failures) > MAX_UNWRITTEN:
-                raise
-
-    for turn in batched(files.toLocalIterator(), PARALLEL_WRITES_PER_TURN):
-        write_own_rows = partial(write, _split_by_content(turn, kinds))
-        # A key can lie inside another key's folder, so only keys of equal depth run at once.
-        for depth in sorted({file.s3_output_key.count("/") for file in turn}):
-            level = [file for file in turn if file.s3_output_key.count("/") == depth]
-            run_side_by_side(files.sparkSession, write_own_rows, level)
-    if failures:
-        raise UnwrittenReports(sorted(failures)) from failures[min(failures)]
-
-
-def _split_by_content(files: Sequence[Row], kinds: Kinds) -> dict[str, DataFrame]:
-    """The rows of these files by kind, stored so that each file's write reads only its own."""
-    split = {}
-    for name, (_, rows) in kinds.items():
-        ids = {file.content_id for file in files if file.report == name}
-        rows = rows.where(F.col("content_id").isin(ids))
-        split[name] = materialize(rows, split_by=["content_id"]) if len(ids) > 1 else rows
-    return split
-
-
-def _file_writer(
-    output_uri: str, as_plain_files: bool
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that writes the reports in its sorted lines and returns those it had to pass on.
-
-    It passes on a report whose path it cannot use, or that would leave files of an earlier one
-    beside it. It is self-contained, so executors need PyArrow but not this package.
-    """
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from itertools import chain, groupby, pairwise
-        from posixpath import dirname
-        from uuid import uuid4
-
-        from pyarrow import compute, fs
-
-        def cut_at_headers() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                starts = compute.indices_nonzero(batch["s3_output_key"].is_valid()).to_pylist()
-                for start, end in pairwise(sorted({0, *starts, batch.num_rows})):
-                    yield batch.slice(start, end - start)
-
-        def only_file_of(path: str) -> str:
-            found = filesystem.get_file_info(path)
-            is_folder = found.type == fs.FileType.Directory
-            target = path if as_plain_files and not is_folder else f"{path}/part-00000.csv"
-            earlier = filesystem.get_file_info(fs.FileSelector(path)) if is_folder else [found]
-            if any(entry.is_file and entry.path != target for entry in earlier):
-                raise FileExistsError(path)
-            return target
-
-        filesystem, root = fs.FileSystem.from_uri(output_uri)
-        filesystem.create_dir(f"{root}/_staging")
-        for _, pieces in groupby(cut_at_headers(), lambda piece: piece["message_id"][0].as_py()):
-            first = next(pieces)
+def _text_of(piece: pa.RecordBatch) -> pa.Buffer:
+    lines = pa.ListArray.from_arrays([0, len(piece)], piece["line"])
+    return pc.binary_join(lines, pa.scalar("", piece["line"].type))[0].as_buffer()
+
+
+def _publish(open_storage: Callable[[], _Storage], batches: Batches) -> Batches:
+    storage = open_storage()
+    for batch in batches:
+        refused = []
+        for move in batch.to_pylist():
             try:
-                target = only_file_of(f"{root}/reports/{first['s3_output_key'][0].as_py()}")
-                filesystem.create_dir(dirname(target))
-            except (OSError, ValueError):
-                yield first.slice(0, 1).select(["message_id"])
-                continue
-            # Readers see the earlier report or the whole new one, also if this task is lost.
-            staged = f"{root}/_staging/{uuid4().hex}"
-            with filesystem.open_output_stream(staged) as stream:
-                for piece in chain([first], pieces):
-                    stream.write(b"\n".join(piece["line"].to_numpy(zero_copy_only=False)) + b"\n")
-            filesystem.move(staged, target)
-
-    return write_files
+                storage.publish(move)
+            except (OSError, ValueError) as error:
+                refused.append({"s3_output_key": move["s3_output_key"], "error": str(error)})
+        if refused:
+            storage.check(move)
+            yield pa.RecordBatch.from_pylist(refused)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import look_up, referring_to
-from rollbook.sinks.stored_tables import StepFolders
+from rollbook.sinks.stored_tables import KeyedTable
 from rollbook.sources.tables import Source
 from rollbook.streaming.live import LiveJob
 
@@ -18,11 +18,12 @@ class AbsenceAlerts(LiveJob):
     thresholds = (3, 5, 10)
 
     @cached_property
-    def alerts(self) -> StepFolders:
-        return StepFolders(
+    def alerts(self) -> KeyedTable:
+        return KeyedTable(
             self.spark,
             f"{self.output}/alerts",
             "student_id bigint, semester_id bigint, threshold int",
+            ["student_id", "semester_id", "threshold"],
         )
 
     def transform(self, roll_calls: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ class AbsenceAlerts(LiveJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         raised = self.alerts.read()
-        self.alerts.write(batch.join(raised, raised.columns, "left_anti"), batch_id)
+        self.alerts.upsert(batch.join(raised, raised.columns, "left_anti"), batch_id)
 
     def is_stored(self, batch_id: int) -> bool:
         return self.alerts.has(batch_id)

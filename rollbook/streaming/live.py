@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.sources.schemas import SCHEMAS
 from rollbook.sources.tables import Source, open_tables
-from rollbook.workspace import exists, is_local, make_folder, new_folder, rename
+from rollbook.workspace import exists, is_local, make_folder, new_folder, rename, size_of
 
+# A batch takes at most this many bytes of each table's files, or else one file.
+BATCH_BYTES = 16 << 30
 REPLAY_WAVES = 3
 
 # Rows count however late they come, so state is never evicted and has to live on disk.
@@ -25,15 +28,18 @@ STATE_SETTINGS = {
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BATCH_BYTES
 ) -> DataFrame:
     """The rows of ``table`` as a stream of the Parquet files that arrive anywhere in ``folder``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     # By default Spark would skip a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+
+
+def save_state(batch: DataFrame) -> None:
+    """Compute a batch whose rows are stored already, since only then does Spark save its state."""
+    batch.write.save(format="noop", mode="append")
 
 
 class LiveJob(ABC):
@@ -98,52 +104,50 @@ class LiveJob(ABC):
         with _defaults(self.spark, settings):
             return writer.start()
 
-    def inbox_streams(self, files_per_batch: int | None = None) -> list[DataFrame]:
+    def inbox_streams(self, bytes_per_batch: Mapping[str, int] | None = None) -> list[DataFrame]:
         """Streams of the Parquet files that arrive in ``<output>/inbox/<table>``."""
+        limits = bytes_per_batch or dict.fromkeys(self.streamed, BATCH_BYTES)
         for name in self.streamed:
             make_folder(self.spark, self._inbox(name))
         return [
-            read_arrivals(self.spark, self._inbox(name), name, files_per_batch)
+            read_arrivals(self.spark, self._inbox(name), name, limits[name])
             for name in self.streamed
         ]
 
-    def catch_up(self) -> None:
+    def catch_up(self, bytes_per_batch: Mapping[str, int] | None = None) -> None:
         """Work off the files that have reached the inbox since the last run."""
-        self.start(*self.inbox_streams()).awaitTermination()
+        self.start(*self.inbox_streams(bytes_per_batch)).awaitTermination()
 
-    def replay(self, waves: int = REPLAY_WAVES) -> DataFrame:
+    def replay(self, waves: int = REPLAY_WAVES, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Bring the job up to date with the source's stored history, and return its result.
 
-        The history is dealt into waves that enter the inbox one at a time, which bounds the size
-        of a batch. The job resumes from saved progress for each, as does a repeated replay.
+        The source need not consist of files, so its history is copied to the inbox, once. One run
+        then works it off in about ``waves`` batches, or as many more as ``batch_bytes`` demands.
+        A repeated replay resumes from saved progress.
         """
+        limits = {}
         for name in self.streamed:
-            make_folder(self.spark, self._inbox(name))
-            if not exists(self.spark, f"{self._history(name)}/_SUCCESS"):
+            copy, history = f"{self.output}/history/{name}", f"{self._inbox(name)}/history"
+            if not exists(self.spark, history):
                 wave = F.pmod(F.monotonically_increasing_id(), F.lit(waves))
                 dealt = self.tables[name].withColumn("wave", wave)
-                dealt.write.parquet(self._history(name), mode="overwrite", partitionBy="wave")
-        for number in range(waves):
-            for name in self.streamed:
-                waiting = f"{self._history(name)}/wave={number}"
-                if exists(self.spark, waiting):
-                    rename(self.spark, waiting, f"{self._inbox(name)}/history-{number}")
-            self.catch_up()
+                dealt.write.parquet(copy, mode="overwrite", partitionBy="wave")
+                make_folder(self.spark, self._inbox(name))
+                rename(self.spark, copy, history)
+            # Whole files fill a batch unevenly, so it gets a little more than its share.
+            limits[name] = min(ceil(size_of(self.spark, history) / (waves - 0.5)) + 1, batch_bytes)
+        self.catch_up(limits)
         return self.read()
 
     def _store_once(self, batch: DataFrame, batch_id: int) -> None:
         if self.is_stored(batch_id):
-            # Spark saves the state of a batch only when the batch is computed.
-            batch.write.save(format="noop", mode="append")
+            save_state(batch)
         else:
             self.store(batch, batch_id)
 
     def _inbox(self, table: str) -> str:
         return f"{self.output}/inbox/{table}"
 
-    def _history(self, table: str) -> str:
-        return f"{self.output}/history/{table}"
-
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:

@@ -1,22 +1,38 @@
 """The report service as a stream: each batch of messages gets its files, then its ledger update."""
 
+from collections.abc import Mapping
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rollbook.operators.layout import stack
 from rollbook.service.ledger import Ledger, StoredLedger
 from rollbook.service.requests import decode_requests
-from rollbook.service.run import ReportRun
+from rollbook.service.run import ReportRun, newest_per_key
+from rollbook.sinks.report_files import Connect, ReportFolder, connect_by_uri
 from rollbook.sinks.stored_tables import KeyedTable
 from rollbook.sources.tables import Source
 from rollbook.streaming.live import LiveJob
-from rollbook.workspace import scratch_space
+from rollbook.workspace import materialize, scratch_space
+
+_KEY = "s3_output_key"
+
+# A key has up to two of these: the request behind its file, and a newer one that is held.
+_DELIVERY = (
+    "s3_output_key string, held boolean, message_id bigint, entity string, report string,"
+    " location_id bigint, program_id bigint, semester_id bigint, subject_id bigint,"
+    " date_from date, date_to date, row_count bigint, column_count int, error string"
+)
 
 
 class ReportService(LiveJob):
     """Serves a stream of queue messages against the tables as they stand at each batch.
 
     It remembers which message supplied each file, so that an older or redelivered message never
-    replaces a newer one's report, whatever the order of arrival.
+    replaces a newer one's report, whatever the order of arrival. A request whose report the storage
+    refuses is held, with its key left open, and holds up no other. If the storage takes nothing at
+    all, the batch fails.
     """
 
     streamed = ("report_requests",)
@@ -29,39 +45,65 @@ class ReportService(LiveJob):
         output: str | None = None,
         progress: str | None = None,
         ledger: Ledger | None = None,
+        connect: Connect = connect_by_uri,
     ):
         super().__init__(spark, source, output, progress)
         self.ledger = ledger or StoredLedger(spark, source, f"{self.output}/ledger")
-        self._published = KeyedTable(
-            spark,
-            f"{self.output}/published",
-            "s3_output_key string, message_id bigint, report string, row_count bigint,"
-            " column_count int",
-            ["s3_output_key"],
-        )
+        self._folder = ReportFolder(spark, self.output, connect)
+        self._deliveries = KeyedTable(spark, f"{self.output}/deliveries", _DELIVERY, [_KEY, "held"])
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_space(self.spark):
-            run = ReportRun(self.tables.reopened(), decode_requests(batch))
-            if not self._published.has(batch_id):
-                files = run.write_files(self.output, self._published.read())
-                self._published.upsert(files, batch_id)
-            self.record(run.finished(), batch_id)
+        self._serve(decode_requests(batch), batch_id)
 
     def is_stored(self, batch_id: int) -> bool:
         """A repeated batch is always handled again, since marking keys done twice is harmless."""
         return False
 
-    def record(self, finished: DataFrame, batch_id: int) -> None:
+    def record(self, finished: DataFrame, batch_id: int | None) -> None:
         """Update the ledger; all files of the batch are complete by now."""
         self.ledger.mark_done(finished)
 
     def read(self) -> DataFrame:
         """One row per stored report: its message, kind, and data rows and header fields."""
-        return self._published.read()
+        stored = self._deliveries.read().where("NOT held")
+        return stored.select("s3_output_key", "message_id", "report", "row_count", "column_count")
+
+    def held(self) -> DataFrame:
+        """One row per held key: its newest request, decoded, and the storage's ``error``."""
+        return self._deliveries.read().where("held").drop("held")
+
+    def deliver_held(self) -> None:
+        """Serve the held requests again, and release those that the storage no longer refuses.
+
+        The queue is not read. Call this while the stream is stopped.
+        """
+        if not self.held().isEmpty():
+            self._serve(self.held().withColumn("problem", F.lit(None).cast("string")))
+
+    def _serve(self, requests: DataFrame, batch_id: int | None = None) -> None:
+        """Files, then the ledger, then the deliveries: a stop in between only repeats work."""
+        with scratch_space(self.spark):
+            run = ReportRun(self.tables.reopened(), requests)
+            keys = run.requests.select(_KEY).distinct()
+            known = materialize(self._deliveries.read().join(keys, _KEY, "left_semi"))
+            files = materialize(_due_files(run, known))
+            refused = run.write_files(self._folder, files)
+            if refused is None:
+                refused = known.select(_KEY, "error").limit(0)
+
+            held = known.where("held")
+            untried = held.join(files, _KEY, "left_anti")
+            self.record(run.finished(untried.select(_KEY).union(refused.select(_KEY))), batch_id)
+
+            # A held request that has no report any more is released too.
+            lapsed = untried.join(run.outcomes, "message_id", "left_semi")
+            tried = files.join(refused, _KEY, "left").withColumn("held", F.isnotnull("error"))
+            delivered = held.join(tried.where("NOT held"), _KEY, "left_semi")
+            changes = stack([tried, stack([lapsed, delivered]).withColumn("released", F.lit(True))])
+            self._deliveries.upsert(changes, self._deliveries.next_step(), F.isnotnull("released"))
 
 
 class RestartDrill(ReportService):
@@ -73,20 +115,29 @@ class RestartDrill(ReportService):
     stop_in_batch = 1
     stops = 0
 
-    def record(self, finished: DataFrame, batch_id: int) -> None:
+    def record(self, finished: DataFrame, batch_id: int | None) -> None:
         if batch_id == self.stop_in_batch and not self.stops:
             self.stops += 1
             raise InterruptedError(f"Restart drill: planned stop in batch {batch_id}")
         super().record(finished, batch_id)
 
-    def catch_up(self) -> None:
+    def catch_up(self, bytes_per_batch: Mapping[str, int] | None = None) -> None:
         stops_before = self.stops
         try:
-            super().catch_up()
+            super().catch_up(bytes_per_batch)
         except StreamingQueryException:
             if self.stops == stops_before:
                 raise
-            super().catch_up()
+            super().catch_up(bytes_per_batch)
+
+
+def deliver_held_reports(
+    spark: SparkSession, source: Source, output: str, ledger: Ledger | None = None
+) -> DataFrame:
+    """Deliver the reports that the live service in ``output`` holds, and list those still held."""
+    service = ReportService(spark, source, output, ledger=ledger)
+    service.deliver_held()
+    return service.held()
 
 
 def report_service_stream(
@@ -103,3 +154,16 @@ def report_service_restart(
     drill = RestartDrill(spark, source, output)
     drill.replay()
     return drill.ledger.read()
+
+
+def _due_files(run: ReportRun, known: DataFrame) -> DataFrame:
+    """Each key's newest written request, if it is newer than the stored one and any other held."""
+    earlier = known.groupBy(_KEY).agg(
+        F.expr("max(if(held, NULL, message_id)) AS stored"), F.max("message_id").alias("newest")
+    )
+    return (
+        newest_per_key(run.written())
+        .join(earlier, _KEY, "left")
+        .where("(message_id > stored AND message_id >= newest) IS NOT FALSE")
+        .join(run.requests.drop(_KEY, "report"), "message_id")
+    )

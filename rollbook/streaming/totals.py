@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rollbook.functions.days import day_of
 from rollbook.plans.catalogue import STUDENT, TUTOR
 from rollbook.plans.extracts import named_people
-from rollbook.plans.student_reports import day_marks
+from rollbook.plans.student_reports import CELL, day_marks, mark_runs
 from rollbook.plans.tutor_reports import in_named_programs, workload_totals
 from rollbook.service.requests import with_fields
 from rollbook.sinks.stored_tables import KeyedTable
 from rollbook.sources.tables import Source
-from rollbook.streaming.live import LiveJob
+from rollbook.streaming.live import LiveJob, save_state
 
 
 class LiveTable(LiveJob):
@@ -82,16 +82,33 @@ class TutorSummary(LiveTable):
 
 
 class StudentDayMarks(LiveTable):
-    """The cells of the student calendar. A late roll call repairs the cell of its own day."""
+    """The cells of the student calendar. A late roll call repairs the cell of its own day.
+
+    The state is kept by run, not by cell. A batch stores the text of the runs that it changes, and
+    then joins up the cells that those belong to.
+    """
 
     streamed = ("session_students",)
     columns = (
         "student_id bigint, subject string, program_name string, session_day date, marks string"
     )
-    keys = ("student_id", "subject", "program_name", "session_day")
+    keys = CELL
+
+    @cached_property
+    def runs(self) -> KeyedTable:
+        columns = f"{self.columns}, moment timestamp_ntz, run bigint"
+        return KeyedTable(self.spark, f"{self.output}/runs", columns, [*CELL, "moment", "run"])
 
     def transform(self, roll_calls: DataFrame) -> DataFrame:
-        return day_marks(roll_calls, self.tables)
+        return mark_runs(roll_calls, self.tables)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if self.runs.has(batch_id):
+            save_state(batch)
+        self.runs.upsert(batch, batch_id)
+        changed = self.runs.changed_in(batch_id).select(*CELL).distinct()
+        runs = self.runs.read().join(changed, list(CELL), "left_semi")
+        self.table.upsert(day_marks(runs, self.tables), batch_id)
 
 
 class MissingRollCalls(LiveTable):

@@ -4,6 +4,8 @@ Intermediate results are written there rather than held on executors, so that lo
 never loses them.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,14 +24,19 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset.
+
+    It then gets a temporary folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rollbook-"))
+    temporary = tempfile.mkdtemp(prefix="rollbook-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -77,13 +84,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Discard the tables materialized inside the block, so that a long-running job stays small."""
-    own_folder = new_folder(spark, "scratch")
-    token = _scratch_folder.set(own_folder)
+    with own_folder(spark, f"{shared_folder(spark)}/rollbook/scratch") as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder in ``parent``, and remove that folder after the block."""
+    folder = f"{parent}/{uuid4().hex}"
+    make_folder(spark, folder)
     try:
-        yield
+        yield folder
     finally:
-        _scratch_folder.reset(token)
-        filesystem, path = _resolve(spark, own_folder)
+        filesystem, path = _resolve(spark, folder)
         filesystem.delete(path, True)
 
 
@@ -112,6 +129,12 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return filesystem.getFileStatus(path).getModificationTime()
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it is not a folder."""
     filesystem, path = _resolve(spark, folder)

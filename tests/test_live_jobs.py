@@ -1,10 +1,13 @@
 """Live jobs between batches and across failures."""
 
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.plans import student_reports
+from rollbook.plans.exports import student_day_marks
 from rollbook.plans.sql import STUDENT_DAY_MARKS_SQL
 from rollbook.sources.tables import Tables, read_table
 from rollbook.streaming import sql as streaming_sql
@@ -74,6 +77,38 @@ def test_a_late_entry_repairs_its_day_in_session_order(spark, make_source, outpu
     assert [cell[-1] for cell in arrive(job, session_students=[morning])] == ["P ,A"]
 
 
+def test_a_crowded_cell_is_held_in_runs_and_in_order(spark, make_source, output, monkeypatch):
+    monkeypatch.setattr(student_reports, "RUN_BITS", 4)
+    draw = random.Random(0)
+    entries = [
+        {"id": id, "session_id": draw.choice([10, 15]), "student_id": 1}
+        | {"absent": draw.random() < 0.5}
+        for id in draw.sample(range(-100, 100), 200)
+    ]
+    source = make_source(
+        sessions=[
+            {"id": hour, "program_id": 1, "session_date": at(f"2025-01-06 {hour}:00")}
+            for hour in (10, 15)
+        ],
+        session_students=entries,
+        students=[{"id": 1, "first_name": "Walk-in", "last_name": "Guest"}],
+        programs=[{"id": 1, "program_name": "Oak"}],
+    )
+    in_order = sorted(entries, key=lambda entry: (entry["session_id"], entry["id"]))
+    cell = [(" ,".join("A" if entry["absent"] else "P" for entry in in_order),)]
+    job = StudentDayMarks(spark, source, output)
+    assert tuples(student_day_marks(spark, source), "marks") == cell
+    assert tuples(job.replay(), "marks") == cell
+    assert max(len(marks.split(",")) for (marks,) in tuples(job.runs.read(), "marks")) <= 16
+
+
+def test_a_replay_takes_as_many_batches_as_its_bytes_demand(spark, awkward, output):
+    tables = Tables(lambda name: read_table(spark, awkward, name).repartition(2))
+    usual, bounded = (TutorSummary(spark, tables, f"{output}/{name}") for name in "ab")
+    assert tuples(usual.replay()) == tuples(bounded.replay(batch_bytes=1))
+    assert (usual.table.latest(), bounded.table.latest()) == (2, 5)
+
+
 def test_results_are_scored_against_sessions_entered_since_the_start(spark, make_source, output):
     catalogues = make_source(students=[{"id": 1}], assessments=[{"id": 1, "max_score": 8}])
     sessions = Path(output, "sessions.parquet")
@@ -110,5 +145,5 @@ def test_alerts_are_appended_in_the_batch_that_reaches_them(spark, make_source,
     assert miss(0, 1, 1) == []
     assert miss(1, 2) == [3]
     assert miss(*range(11)) == [3, 5, 10]
-    assert tuples(job.alerts.read([2]), "threshold") == [(5,), (10,)]
+    assert tuples(job.alerts.changed_in(2), "threshold") == [(5,), (10,)]
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)

@@ -68,5 +68,22 @@ def test_a_few_requests_read_large_attendance_without_shuffling_it(spark, school
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_report_for_one_site_does_not_shuffle_the_students(spark, make_source):
+    source = make_source(
+        sessions=[{"id": id, "location_id": id % 500} for id in range(5000)],
+        session_students=[
+            {"id": id, "session_id": id // 5, "student_id": id} for id in range(25_000)
+        ],
+        students=[{"id": id, "first_name": f"Child {id}"} for id in range(25_000)],
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        rows = exports.extract_student_sessions(spark, source, ReportFilter(location_id=7))
+        assert "students.parquet" in " ".join(rows.inputFiles())
+        assert "hashpartitioning" not in plan_of(rows) and rows.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_the_audit_sample_is_cut_before_the_shuffle(spark, awkward):
     assert ", 20, Partial" in plan_of(estimates.session_audit_sample(spark, awkward))

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from rollbook.operators.layout import literal_table
 from rollbook.plans import exports
 from rollbook.sinks import report_files
-from rollbook.sinks.report_csv import CsvLayout, read_report, report_path, write_report
-from tests.support import at, read_csv, tuples
+from rollbook.sinks.report_csv import CsvLayout, read_report, report_path
+from rollbook.sinks.report_files import ReportFolder, UnwrittenReports
+from tests.support import at, read_csv, stored_reports, tuples
 
 PIECES = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "NULL", "é🙂"]
 TEXTS = sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})
 NOTES = CsvLayout({"note": "Note, as typed", "id": "id"}, order=["id"])
+MANY = [f"note {number}" for number in range(200)]
 
 
 def write_notes(spark, output, notes_by_key):
+    """Write all reports in one go, and return the refused keys."""
     reports = list(enumerate(notes_by_key.items()))
     rows = literal_table(
         spark,
@@ -27,16 +30,27 @@ def write_notes(spark, output, notes_by_key):
     )
     files = literal_table(
         spark,
-        [(number, key, "notes", len(notes), 2, None, None) for number, (key, notes) in reports],
-        "message_id bigint, s3_output_key string, report string, row_count bigint,"
-        " column_count int, first_day date, last_day date",
+        [(number, key, "notes", None, None) for number, (key, _) in reports],
+        "message_id bigint, s3_output_key string, report string, first_day date, last_day date",
     ).withColumn("content_id", F.col("message_id"))
-    report_files.write_requested_reports(files, {"notes": (NOTES, rows)}, output)
+    refused = ReportFolder(spark, output).write_all(files, {"notes": (NOTES, rows)})
+    return [] if refused is None else [key for key, _ in tuples(refused)]
 
 
-def text_of(output, key):
-    [part] = Path(output, "reports", key).glob("part-*.csv")
-    return part.read_bytes().decode()
+def stored_notes(output):
+    return {key: [note for note, _ in lines[1:]] for key, lines in stored_reports(output).items()}
+
+
+def parts_of(output, key):
+    return sorted(Path(output, "reports", key).glob("part-*.csv"))
+
+
+@pytest.fixture(params=["one part", "many parts"])
+def in_parts(request):
+    """Only Spark's partitioning differs between the two, and so the number of parts."""
+    if request.param == "many parts":
+        request.getfixturevalue("as_if_large")
+    return request.param == "many parts"
 
 
 def test_the_exact_text_of_a_report(spark, output):
@@ -48,8 +62,10 @@ def test_the_exact_text_of_a_report(spark, output):
         ],
         "count bigint, flag boolean, time timestamp_ntz, note string, score double",
     )
-    write_report(rows.coalesce(1), report_path(output, "plain.csv"))
-    assert text_of(output, "plain.csv") == (
+    layout = CsvLayout({name: name for name in rows.columns})
+    ReportFolder(spark, output).write(rows.coalesce(1), layout, "plain.csv")
+    [part] = parts_of(output, "plain.csv")
+    assert part.read_bytes().decode() == (
         "count,flag,time,note,score\n"
         '3,True,2025-03-09 02:30:00," say ""a\\b"", then ",12.5\n'
         ",False,2025-01-01 23:59:59.999999,,\n"
@@ -59,96 +75,101 @@ def test_the_exact_text_of_a_report(spark, output):
 def test_any_text_survives_writing_and_reading(spark, output):
     rows = [(text, id, text) for id, text in enumerate([*TEXTS, "long " * 5000])]
     written = literal_table(spark, rows, "first string, id bigint, last string")
-    path = report_path(output, "a [b]*/{c}.csv")
-    write_report(written, path)
+    key = "a [b]*/{c}.csv"
+    ReportFolder(spark, output).write(written, CsvLayout({c: c for c in written.columns}), key)
     expected = written.replace("", None)
-    assert tuples(read_report(spark, path, written.schema)) == tuples(expected)
+    assert tuples(read_report(spark, report_path(output, key), written.schema)) == tuples(expected)
 
 
-@pytest.mark.parametrize("max_size", [-1, 0, 10_000], ids=["large", "mixed", "ordinary"])
-def test_both_writers_keep_text_and_order(spark, output, monkeypatch, max_size):
-    monkeypatch.setattr(report_files, "MAX_ORDINARY_SIZE", max_size)
+def test_text_and_order_are_kept(spark, output, in_parts):
     write_notes(spark, output, {"all.csv": TEXTS, "none.csv": []})
     header = ["Note, as typed", "id"]
     lines = [[text, str(id)] for id, text in enumerate(TEXTS)]
+    assert (len(parts_of(output, "all.csv")) > 1) == in_parts
     assert read_csv(output, "all.csv") == [header, *lines]
     assert read_csv(output, "none.csv") == [header]
+    assert not list(Path(output, "_staging").iterdir())
 
 
-def test_reports_that_span_arrow_batches_stay_whole(spark, output):
-    notes = {f"{size}.csv": ["x"] * size for size in (9_999, 1, 25_000, 10_000)}
-    write_notes(spark, output, notes)
-    for key, expected in notes.items():
-        assert [int(id) for _, id in read_csv(output, key)[1:]] == list(range(len(expected)))
+def test_a_second_run_replaces_nested_keys_and_keys_with_a_colon(spark, output, in_parts):
+    keys = ["m", "m/a.csv", "x/10:30 a.csv"]
+    for run in ("first", "second"):
+        notes = {key: [f"{run} {key} {note}" for note in MANY] for key in keys}
+        assert write_notes(spark, output, notes) == []
+        assert stored_notes(output) == notes
+    assert all((len(parts_of(output, key)) > 1) == in_parts for key in keys)
+
+
+def test_nothing_remains_of_a_report_that_shrinks(spark, output, in_parts):
+    for notes in (MANY, ["new"], []):
+        write_notes(spark, output, {"a.csv": notes})
+        assert stored_notes(output) == {"a.csv": notes}
+
+
+def test_a_failed_rewrite_keeps_the_old_report(spark, output, in_parts, monkeypatch):
+    write_notes(spark, output, {"a.csv": MANY})
+    stage = report_files._stage
 
+    def fail_at_the_last_line(storage, batches):
+        batches = list(batches)
+        yield from stage(storage, batches)
+        if any("last" in line for batch in batches for line in batch["line"].to_pylist()):
+            raise ConnectionError("made-up failure")
 
-def test_a_task_lost_in_mid_report_is_redone_without_damage(spark, output, monkeypatch):
-    make_writer = report_files._file_writer
+    monkeypatch.setattr(report_files, "_stage", fail_at_the_last_line)
+    with pytest.raises(Exception, match="made-up failure"):
+        write_notes(spark, output, {"a.csv": ["new"] * 199 + ["last"]})
+    assert stored_notes(output) == {"a.csv": MANY}
 
-    def make_failing_writer(*settings):
-        write_files = make_writer(*settings)
 
-        def cut_off(batches):
-            for batch in batches:
-                yield batch
-                if TaskContext.get().attemptNumber() == 0:
-                    raise ConnectionError("made-up loss of an executor")
+@pytest.mark.parametrize("step", ["_stage", "_publish"])
+def test_a_lost_task_is_redone_without_damage(spark, output, in_parts, monkeypatch, step):
+    work = getattr(report_files, step)
 
-        return lambda batches: write_files(cut_off(batches))
+    def lost_at_first(storage, batches):
+        yield from work(storage, batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
 
-    monkeypatch.setattr(report_files, "_file_writer", make_failing_writer)
-    notes = {"short.csv": ["x"], "long.csv": ["x"] * 15_000}
+    monkeypatch.setattr(report_files, step, lost_at_first)
+    notes = {"short.csv": ["x"], "long.csv": MANY}
+    assert write_notes(spark, output, notes) == []
+    assert stored_notes(output) == notes
+
+
+def test_reports_that_span_arrow_batches_stay_whole(spark, output):
+    notes = {f"{size}.csv": ["x"] * size for size in (9_999, 1, 25_000, 10_000)}
     write_notes(spark, output, notes)
-    assert {key: [note for note, _ in read_csv(output, key)[1:]] for key in notes} == notes
+    for key, expected in notes.items():
+        assert [int(id) for _, id in read_csv(output, key)[1:]] == list(range(len(expected)))
+
 
+def test_any_number_of_refused_keys_holds_up_no_other(spark, output):
+    too_long = sorted(f"{number}{'x' * 300}" for number in range(1200))
+    assert write_notes(spark, output, dict.fromkeys([*too_long, "fine"], ["x"])) == too_long
+    assert stored_notes(output) == {"fine": ["x"]}
 
-def test_a_report_replaces_an_earlier_one_of_any_shape(spark, output):
-    many_parts = spark.range(100, numPartitions=5).select(F.lit("old").alias("note"), "id")
-    write_report(many_parts, report_path(output, "parts.csv"))
-    Path(output, "reports", "single.csv").write_text("an earlier report in one file")
-    write_notes(spark, output, {"small.csv": ["old", "old"]})
-    keys = ["parts.csv", "single.csv", "small.csv"]
-    write_notes(spark, output, dict.fromkeys(keys, ["new"]))
-    assert [read_csv(output, key)[1:] for key in keys] == [[["new", "0"]]] * 3
 
+def test_a_file_that_is_no_report_folder_is_left_alone(spark, output):
+    Path(output, "reports").mkdir(parents=True)
+    Path(output, "reports", "taken").write_text("put here by hand")
+    with pytest.raises(UnwrittenReports, match="taken"):
+        ReportFolder(spark, output).write(spark.range(3), CsvLayout({"id": "id"}), "taken")
+    assert Path(output, "reports", "taken").read_text() == "put here by hand"
 
-def test_plain_files_stand_directly_at_their_keys(spark, output):
-    write_notes(spark, output, {"was a folder.csv": ["old"]})
-    spark.conf.set(report_files.PLAIN_FILES_SETTING, True)
-    try:
-        for note in ("first", "second"):
-            write_notes(spark, output, dict.fromkeys(["site/a.csv.gz", "was a folder.csv"], [note]))
-    finally:
-        spark.conf.unset(report_files.PLAIN_FILES_SETTING)
-    expected = '"Note, as typed",id\nsecond,0\n'
-    assert Path(output, "reports", "site", "a.csv.gz").read_text() == expected
-    assert text_of(output, "was a folder.csv") == expected
+
+def test_part_names_sort_by_their_numbers():
+    names = [report_files._part_name(number) for number in (0, 9, 99_999, 100_000, 1_000_000)]
+    assert names == sorted(names)
 
 
 def test_a_calendar_in_several_parts_equals_its_wide_table(spark, awkward, as_if_large, output):
     exports.student_calendar(spark, awkward, output)
     exports.student_calendar(spark, awkward, output)
-    assert len(list(Path(output, "reports", "student_calendar.csv").glob("part-*"))) > 1
+    assert len(parts_of(output, "student_calendar.csv")) > 1
     wide = exports.calendar_wide(spark, awkward, "student", fill="A").drop("calendar_program")
     header, *lines = read_csv(output, "student_calendar.csv")
     assert header == wide.columns
     assert sorted(lines) == sorted([str(value) for value in row] for row in tuples(wide))
     order = [(int(id), subject, program) for id, _, _, subject, program, *_ in lines]
     assert order == sorted(order)
-
-
-def test_a_key_that_names_a_folder_of_reports_never_destroys_them(spark, output):
-    write_notes(spark, output, {"march/a.csv": ["kept"], "march": ["beside it"]})
-    with pytest.raises(FileExistsError):
-        write_report(spark.range(3), report_path(output, "march"))
-    assert read_csv(output, "march/a.csv")[1] == ["kept", "0"]
-    assert read_csv(output, "march")[1] == ["beside it", "0"]
-
-
-def test_large_reports_with_nested_keys_never_overwrite_each_other(spark, output, monkeypatch):
-    monkeypatch.setattr(report_files, "MAX_ORDINARY_SIZE", 0)
-    notes = {"march/a.csv": ["inner"], "march": ["outer"]}
-    write_notes(spark, output, notes)
-    with pytest.raises(report_files.UnwrittenReports, match="'march'"):
-        write_notes(spark, output, notes)
-    assert [read_csv(output, key)[1] for key in notes] == [["inner", "0"], ["outer", "0"]]

@@ -4,26 +4,29 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PythonException, StreamingQueryException
 
 from rollbook.audits.deliveries import delivery_audit
 from rollbook.operators import matching
 from rollbook.operators.filters import FILTER_FIELDS, ReportFilter
 from rollbook.operators.layout import literal_table
+from rollbook.plans import selection
 from rollbook.plans.catalogue import REPORTS
 from rollbook.plans.exports import export_report
 from rollbook.plans.selection import Selection
 from rollbook.service import demand, jobs
 from rollbook.service import sql as service_sql
-from rollbook.service.ledger import StoredLedger
+from rollbook.service.erasure import erase_leavers, erased_tables
+from rollbook.service.ledger import StoredLedger, ledger_sync
 from rollbook.sinks import report_files
 from rollbook.sources.tables import open_tables
-from rollbook.streaming.report_service import ReportService, RestartDrill
+from rollbook.streaming.report_service import ReportService, RestartDrill, deliver_held_reports
 from rollbook.streaming.sql import FINAL_LEDGER_SQL, PUBLISHED_REPORTS_SQL
 from tests.support import (
     assert_matches_sql,
     at,
     message,
+    named_rows,
     read_csv,
     request_body,
     sql_result,
@@ -47,6 +50,15 @@ KEYS = ["shared", "no data", "no results", "no route", "invalid", "header only"]
 FINISHED = {"shared", "no results", "no route", "header only"}
 
 
+def pending(*keys, status="PENDING", retries=2):
+    return [{"s3_output_key": key, "status": status, "retry_count": retries} for key in keys]
+
+
+def with_ledger(spark, source, other_source):
+    ledger = open_tables(spark, other_source)["organization_report"]
+    return open_tables(spark, source).replacing(organization_report=ledger)
+
+
 @pytest.fixture(scope="module")
 def three_sites(tmp_path_factory):
     """Sites 1 and 2 have attendance, site 3 only a result. No session has a program."""
@@ -60,9 +72,7 @@ def three_sites(tmp_path_factory):
         assessments_students=[{"session_id": 3, "student_id": 1}],
         students=[{"id": 1, "first_name": "Noor", "last_name": "Vale"}],
         report_requests=QUEUE,
-        organization_report=[
-            {"s3_output_key": key, "status": "PENDING", "retry_count": 2} for key in KEYS
-        ],
+        organization_report=pending(*KEYS),
     )
 
 
@@ -154,11 +164,7 @@ def test_each_outcome_and_a_second_run(spark, three_sites, output):
         assert done_keys(spark, three_sites, output) == FINISHED
 
 
-@pytest.mark.parametrize("max_size", [0, 1000], ids=["large", "ordinary"])
-def test_requests_for_the_same_content_are_built_once(
-    spark, three_sites, output, monkeypatch, max_size
-):
-    monkeypatch.setattr(report_files, "MAX_ORDINARY_SIZE", max_size)
+def test_requests_for_the_same_content_are_built_once(spark, three_sites, output, monkeypatch):
     selecting = Mock(wraps=Selection.of_requests)
     monkeypatch.setattr(Selection, "of_requests", selecting)
     retries = [(id, request_body(location_id=2, s3_output_key=str(id % 3))) for id in range(300)]
@@ -170,6 +176,16 @@ def test_requests_for_the_same_content_are_built_once(
     assert [entry_ids(output, key) for key in "012"] == [["20"]] * 3
 
 
+def test_a_batch_matches_sessions_and_joins_each_table_once(spark, awkward, monkeypatch):
+    steps = ("match_sessions", "salted_join")
+    calls = {name: Mock(wraps=getattr(selection, name)) for name in steps}
+    for name, spy in calls.items():
+        monkeypatch.setattr(selection, name, spy)
+    written = jobs.report_service_batch(spark, awkward).where("outcome = 'written'")
+    assert {report for (report,) in tuples(written, "report")} == set(REPORTS)
+    assert [spy.call_count for spy in calls.values()] == [1, 2]
+
+
 def test_requests_served_one_by_one_have_the_same_outcomes(spark, three_sites, output):
     with pytest.raises(jobs.InvalidRequest, match="bad_key"):
         jobs.serve_request(spark, three_sites, request_body(s3_output_key="../x"), output)
@@ -181,11 +197,14 @@ def test_requests_served_one_by_one_have_the_same_outcomes(spark, three_sites, o
     assert done_keys(spark, three_sites, output) == FINISHED
 
 
-def test_a_failed_write_leaves_the_ledger_alone(spark, three_sites, output):
+def test_a_storage_that_takes_nothing_fails_the_whole_run(spark, three_sites, output):
     Path(output).mkdir()
     Path(output, "reports").write_text("a file where the folder of reports should be")
-    with pytest.raises(report_files.UnwrittenReports, match="shared"):
+    with pytest.raises(PythonException, match="reports"):
         jobs.student_detail_requests(spark, three_sites, output)
+    deliver(output, "first.parquet", QUEUE[:1])
+    with pytest.raises(StreamingQueryException, match="reports"):
+        ReportService(spark, three_sites, output).catch_up()
     assert done_keys(spark, three_sites, output) == set()
 
 
@@ -201,7 +220,7 @@ def test_keys_that_the_storage_refuses_do_not_hold_up_the_others(spark, make_sou
     )
     with pytest.raises(report_files.UnwrittenReports) as failure:
         jobs.report_service_batch(spark, source, output)
-    assert failure.value.keys == keys[1:]
+    assert [key for key, _ in tuples(failure.value.refused)] == keys[1:]
     assert set(stored_reports(output)) == done_keys(spark, source, output) == {"fine"}
 
 
@@ -221,10 +240,15 @@ def test_recovery_redoes_only_open_keys_by_their_newest_request(spark, three_sit
     assert done_keys(spark, three_sites, output) == FINISHED - {"shared"}
 
 
-def test_the_delivery_audit_compares_ledger_and_storage(spark, three_sites, output):
+def test_the_delivery_audit_compares_ledger_and_storage(spark, three_sites, make_source, output):
     jobs.report_service_batch(spark, three_sites, output)
+    jobs.serve_request(spark, three_sites, request_body(s3_output_key="shared/a/b.csv"), output)
     Path(output, "reports", "invalid").write_text("a report that was put here by hand")
-    assert dict(tuples(delivery_audit(spark, three_sites, output), "s3_output_key", "finding")) == {
+    later = make_source(organization_report=pending(*KEYS, "long" * 100, "../up"))
+    assert dict(tuples(delivery_audit(spark, later, output), "s3_output_key", "finding")) == {
+        "shared/a/b.csv": "file_without_row",
+        "long" * 100: "unusable_key",
+        "../up": "unusable_key",
         "shared": "delivered",
         "header only": "delivered",
         "no results": "done_without_file",
@@ -247,6 +271,130 @@ def test_the_ledger_takes_over_keys_entered_later(spark, make_source, output):
     ]
 
 
+def test_the_ledger_follows_new_changed_and_deleted_rows(spark, make_source, output):
+    def synced(*rows):
+        source = make_source(organization_report=[row for some in rows for row in some])
+        return tuples(ledger_sync(spark, source, output), "s3_output_key", "status", "retry_count")
+
+    first = make_source(organization_report=pending("a", "b", "c", "c", None))
+    ledger = StoredLedger(spark, first, f"{output}/ledger")
+    ledger.mark_done(spark.sql("SELECT explode(array('a', 'c')) AS s3_output_key"))
+    changes = pending("a", status="RETRY"), pending("b", status="FAILED", retries=5)
+    assert synced(pending("a", "a", "c", None, None), *changes) == [
+        *[(None, "PENDING", 2)] * 2,
+        ("a", "DONE", 0),
+        ("a", "PENDING", 2),
+        ("a", "RETRY", 2),
+        ("b", "FAILED", 5),
+        ("c", "DONE", 0),
+    ]
+    for _ in range(2):
+        assert synced(pending("c", "c")) == [("c", "DONE", 0), ("c", "PENDING", 2)]
+    assert ledger.table.changed_in(ledger.table.latest()).isEmpty()
+
+
+def test_a_ledger_update_stores_only_its_changes(spark, three_sites, output):
+    ledger = StoredLedger(spark, three_sites, output)
+    ledger.sync()
+    ledger.mark_done(spark.sql("SELECT 'shared' AS s3_output_key"))
+    changes = tuples(ledger.table.changed_in(2), "s3_output_key", "status", "copies")
+    assert changes == [("shared", "DONE", 1), ("shared", "PENDING", 0)]
+
+
+def test_recovery_redoes_a_key_that_was_requested_again(spark, three_sites, make_source, output):
+    jobs.student_calendar_requests(spark, three_sites, output)
+    again = make_source(organization_report=pending("header only", "header only"))
+    tables = with_ledger(spark, three_sites, again)
+    recovered = jobs.pending_report_recovery(spark, tables, output)
+    assert tuples(recovered) == [("header only", 8, "written", 1)]
+    assert jobs.pending_report_recovery(spark, tables, output).isEmpty()
+
+
+def test_a_refresh_is_repeated_only_when_there_is_something_new(spark, make_source, output):
+    def refreshed(*days):
+        source = make_source(
+            sessions=named_rows(
+                "id location_id session_date", *((day, 1, f"2025-01-{day}") for day in days)
+            ),
+            report_requests=[
+                message(id, entity="tutor", location_id=1, s3_output_key=key)
+                | {"sent_at": at(sent)}
+                for id, key, sent in [(1, "early", "2025-01-10"), (2, "on time", "2025-01-20")]
+            ],
+        )
+        files = jobs.stale_report_refresh(spark, source, output)
+        return tuples(files, "s3_output_key", "row_count")
+
+    assert refreshed(10, 20) == [("early", 2)]
+    assert refreshed(10, 20) == []
+    assert refreshed(10, 20, 21) == [("early", 3), ("on time", 3)]
+
+
+def test_the_live_service_holds_refused_keys_and_delivers_them_later(
+    spark, three_sites, make_source, output
+):
+    """One key is made up to be too long for good; the other has a file in its way for a while."""
+    long = "long" * 100
+    ledger = make_source(organization_report=pending("good", long, "blocked/a", "later"))
+    tables = with_ledger(spark, three_sites, ledger)
+    obstacle = Path(output, "reports", "blocked")
+    obstacle.parent.mkdir(parents=True)
+    obstacle.touch()
+    keys = ["good", long, "blocked/a"]
+    first = [message(id, s3_output_key=key) for id, key in enumerate(keys, 1)]
+    older = message(0, s3_output_key="blocked/a", location_id=1)
+    for name, messages in {"1": first, "2": [older, message(4, s3_output_key="later")]}.items():
+        deliver(output, f"{name}.parquet", messages)
+        service = ReportService(spark, tables, output)
+        service.catch_up()
+    assert done_keys(spark, tables, output) == set(stored_reports(output)) == {"good", "later"}
+    assert tuples(service.held(), "s3_output_key", "message_id") == [("blocked/a", 3), (long, 2)]
+
+    obstacle.unlink()
+    [(key, error)] = tuples(deliver_held_reports(spark, tables, output), "s3_output_key", "error")
+    assert key == long and "too long" in error
+    assert done_keys(spark, tables, output) == {"good", "later", "blocked/a"}
+    assert sorted(entry_ids(output, "blocked/a")) == ["10", "20"]
+
+
+def test_erasure_leaves_no_row_of_a_leaver_in_tables_or_reports(spark, make_source, output):
+    """Student 1 left. Student 2 came on the cut-off day, and student 3 has no dated session."""
+    days = {1: at("2024-12-31 23:59"), 2: at("2025-01-01"), 3: None}
+    source = make_source(
+        sessions=named_rows(
+            "id location_id program_id session_date", *((id, id, 1, days[id]) for id in days)
+        ),
+        session_students=[{"id": id, "session_id": id, "student_id": id} for id in days],
+        assessments_students=[{"session_id": 2, "student_id": id} for id in (1, 1, None)],
+        students=[{"id": id, "first_name": f"Child{id}", "last_name": "Vale"} for id in days],
+        programs=[{"id": 1, "program_name": "Oak"}],
+        report_requests=[
+            message(1, s3_output_key="calendar", sort_key="group_students"),
+            message(2, s3_output_key="site 1", location_id=1),
+            message(3, s3_output_key="site 2", location_id=2),
+            message(4, s3_output_key="results", data_type="Assessments"),
+        ],
+    )
+    jobs.report_service_batch(spark, source, output)
+    untouched = Path(output, "reports/site 2/part-00000.csv")
+    written_at = untouched.stat().st_mtime_ns
+    erased = erase_leavers(spark, source, output)
+    assert tuples(erased) == [
+        ("calendar", 1, 1, 2, "rewritten", 1),
+        ("results", 4, 1, 2, "deleted", None),
+        ("site 1", 2, 1, 1, "deleted", None),
+    ]
+    assert_matches_sql(erased, source, service_sql.ERASED_REPORTS_SQL)
+    assert not [path for path in Path(output).rglob("*.csv") if "Child1" in path.read_text()]
+    assert read_csv(output, "calendar")[0][8:] == ["2025-01-01"]
+    assert untouched.stat().st_mtime_ns == written_at
+
+    remaining = erased_tables(spark, source, output)
+    assert tuples(remaining["students"], "id") == [(2,), (3,)]
+    assert tuples(remaining["assessments_students"], "student_id") == [(None,)]
+    assert erase_leavers(spark, remaining, output).isEmpty()
+
+
 def test_a_stop_between_files_and_ledger_loses_nothing(spark, three_sites, output):
     stopping = RestartDrill(spark, three_sites, output)
     deliver(output, "first.parquet", QUEUE[7:])
