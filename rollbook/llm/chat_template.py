@@ -9,7 +9,7 @@ _TURN = re.compile(f"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.DO
 
 
 def escape(text: str) -> str:
-    r"""Put a backslash into every ``<|``, and one more into ``<\|`` and so on, to stay reversible."""
+    r"""Put a backslash into every ``<|``, and one more into ``<\|`` so that it can be undone."""
     return re.sub(r"<(?=\\*\|)", r"<\\", text)
 
 

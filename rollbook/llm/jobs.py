@@ -97,7 +97,7 @@ def token_files(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def describe_tokens(stored: DataFrame) -> DataFrame:
-    """Each stored document's ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids_crc32``."""
+    """Each document's ``doc_id``, ``start`` among all ids, ``n_tokens`` and ``ids_crc32``."""
     checked = store(
         stored.drop("n_tokens").mapInArrow(
             _checksums, "doc_id long, sequence long, n_tokens long, ids_crc32 long"

@@ -167,7 +167,7 @@ def _judge(
 
 
 def _word_evidence(words: Words, weights: np.ndarray) -> np.ndarray:
-    """Log-likelihoods by component and word, relative to the word's best and safe to exponentiate."""
+    """Log-likelihoods by component and word, relative to the word's best and above underflow."""
     chosen, lengths, which = _vocabulary(words)
     by_place = sum(weights.take(buckets, axis=0) for buckets in _ngram_buckets(words, chosen))
     by_word = np.add.reduceat(by_place, bounds_of(lengths)[:-1]).T.astype(float, order="C")
@@ -177,7 +177,7 @@ def _word_evidence(words: Words, weights: np.ndarray) -> np.ndarray:
 def _select_mixtures(
     likelihoods: np.ndarray, bounds: np.ndarray, alone: np.ndarray, penalty: float
 ) -> np.ndarray:
-    """Proportions by component and text, 0 outside the set that the penalised likelihood selects."""
+    """Proportions by component and text, 0 outside the set that penalised likelihood selects."""
     texts = np.arange(len(bounds) - 1)
     shares, fit = np.eye(len(alone))[:, alone.argmax(axis=0)], alone.max(axis=0)
     free_shares, best_possible = _maximise(likelihoods, bounds, texts, np.ones(alone.shape, bool))

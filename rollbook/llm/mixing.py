@@ -38,7 +38,7 @@ class Mixture:
     _docs: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each document's ``size`` and the words ``taken``, beside its source's size and target."""
         taken = self.pieces.groupBy("key").agg(F.sum("n_words").alias("taken"))
         return (
             join_groups(self._sizes.join(taken, "key", "left"), self.targets, ["source"])
@@ -165,7 +165,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: flo
 
 
 def _quotas(sources: DataFrame, block_words: int) -> DataFrame:
-    """Add each source's ``quota`` in words, the ``draws`` of blocks that fill it, and its tickets."""
+    """Add each source's ``quota`` in words, the ``draws`` that fill it, and its first ticket."""
     per_epoch = f"((source_size + {block_words - 1}) div {block_words})"
     last_epoch = f"(quota % source_size + {block_words - 1}) div {block_words}"
     counted = sources.withColumn("quota", F.round("target").cast("long")).selectExpr(
@@ -186,12 +186,8 @@ def _draw_slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     slots, count = sources.agg(F.zeroifnull(F.sum("draws")), F.count("*")).first()
     # A source holds a range of tickets. Cells of tickets make looking one up an equi-join.
     cell = max(1, ceil(slots / max(count, _SOURCE_LANES)))
-    holders = sources.where("draws > 0").selectExpr(
-        "source",
-        "first_ticket",
-        "draws",
-        f"explode(sequence(first_ticket div {cell}, (first_ticket + draws - 1) div {cell})) AS cell",
-    )
+    cells = F.expr(f"sequence(first_ticket div {cell}, (first_ticket + draws - 1) div {cell})")
+    holders = sources.where("draws > 0").withColumn("cell", F.explode(cells))
     drawn = (
         sources.sparkSession.range(slots)
         .selectExpr(

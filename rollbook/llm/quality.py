@@ -61,12 +61,9 @@ def judge_quality(
     failed = F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     )
-    counted = store(
-        pick(docs, "doc_id", *group)
-        .drop("row")
-        .mapInArrow(_count, f"doc_id long, lang string, source string, {' long, '.join(COUNTS)} long")
-        .withColumn("base_failed", failed)
-    )
+    schema = f"doc_id long, lang string, source string, {' long, '.join(COUNTS)} long"
+    texts = pick(docs, "doc_id", *group).drop("row")
+    counted = store(texts.mapInArrow(_count, schema).withColumn("base_failed", failed))
     is_large = F.count_if(~F.col("base_failed")) >= min_cohort
     name = F.when(is_large, F.xxhash64(F.to_json(F.struct(*group)))).otherwise(0)
     cohorts = store(counted.groupBy(*group).agg(name.alias("cohort")))

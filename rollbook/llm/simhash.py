@@ -124,7 +124,7 @@ def _group(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
 
 
 def _branch(stems: DataFrame, start: int, end: int, radius: int) -> DataFrame:
-    """Vary the bits from ``start`` to ``end``, counted from the top, as far as the radius allows."""
+    """Vary the bits from ``start`` to ``end``, counted from the top, within the radius."""
     masks = [
         _longs((_flips(end - start, radius - used) << (BITS - end)).view(np.int64).tolist())
         for used in range(radius + 1)

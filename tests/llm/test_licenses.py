@@ -22,7 +22,7 @@ def test_what_matches_and_what_does_not(spark):
         (f"Copyright 2031 Example.\nAll rights reserved.\n\n{bullets}", ["BSD-3-Clause"], True),
         ("released under the GNU GPL v3.0", ["GPL-3.0"], True),
         (f"{prose(1, 30)}\n\n{TEXTS['ISC'][0]}\n \n{prose(2, 30)}", ["ISC"], False),
-        (f"# SPDX-License-Identifier: MPL-2.0\n{prose(3, 9)}\nLicence: CC0", ["CC0-1.0", "MPL-2.0"], False),
+        ("# SPDX-License-Identifier: MPL-2.0\nx = 1\nLicence: CC0", ["CC0-1.0", "MPL-2.0"], False),
         (f"{prose(4, 30)}\nCopyright © 2031 Example. All Rights Reserved", [RESERVED], False),
         (MIT.replace("free of charge", "for a fee"), [], False),
         ("This is not released under the MIT License.", [], False),

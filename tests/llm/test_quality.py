@@ -35,7 +35,8 @@ def test_chi_square_quantiles_match_the_tables():
 def test_the_fit_ignores_a_fifth_of_outliers_and_finds_the_best_subset(spark):
     draw = np.random.default_rng(0)
     covariance = np.array([[4.0, 1.8], [1.8, 1.0]])
-    large = [*draw.multivariate_normal([1, 2], covariance, 4000), *draw.normal([0, 9], 1, (1000, 2))]
+    outliers = draw.normal([0, 9], 1, (1000, 2))
+    large = [*draw.multivariate_normal([1, 2], covariance, 4000), *outliers]
     small = np.array([*draw.normal(0, 1, (9, 2)), *draw.normal(8, 3, (3, 2))])
     rows = [(id, point.tolist()) for id, some in enumerate([large, small]) for point in some]
     points = spark.createDataFrame([*rows, (2, [5.0, 5.0])], "cohort long, point array<double>")

@@ -56,7 +56,8 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance, cell_vari
     unsigned += [near(centres[2], draw.randint(1, 6)) for _ in range(200)]
     prints = {value - 2**63 for value in unsigned}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     links = link_fingerprints(table, distance, cell_variants).collect()
     assert smallest_reachable(prints, links) == smallest_reachable(prints, close)
 

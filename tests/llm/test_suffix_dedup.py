@@ -39,7 +39,7 @@ def test_splices_periods_and_overlaps(spark, window, bucket_suffixes):
         return draw.choice(
             [
                 stock[start : start + draw.randint(window - 3, window + 60)],
-                prose(draw.random(), draw.randint(1, 25))[: draw.randint(1, 130)] * draw.randint(1, 9),
+                prose(draw.random(), 25)[: draw.randint(1, 130)] * draw.randint(1, 9),
                 "".join(draw.choices("ab", k=40)),
                 "x" * draw.randint(window - 2, window + 2),
             ]

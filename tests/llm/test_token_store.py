@@ -54,7 +54,8 @@ def test_the_job_describes_what_the_tokenizer_gives(spark, samples, plain_ids, a
     folder, expected, start = str(samples / "sf0.001"), [], 0
     for doc in jobs.read(spark, folder).orderBy("doc_id").collect():
         ids = [*plain_ids(doc.text), 2]
-        expected.append((doc.doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        checksum = zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        expected.append((doc.doc_id, start, len(ids), checksum))
         start += len(ids)
     assert sorted(jobs.token_files(spark, folder).collect()) == expected
 
