@@ -12,9 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import join_groups
 from rollbook.operators.numbering import number_rows
-from rollbook.workspace import materialize, materialize_measuring
+from rollbook.workspace import materialize, materialize_measuring, own_folder, shared_folder
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,10 +72,14 @@ def store_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"] or 0
 
 
-def recurring(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in ``column`` occurs more than once, with its ``occurrences``."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("occurrences"))
-    return join_groups(rows, counts.where("occurrences > 1"), [column])
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`store`, for a large table that is not needed after the block."""
+    spark = rows.sparkSession
+    with own_folder(spark, f"{shared_folder(spark)}/rollbook/scratch") as folder:
+        with _releasing_shuffles(spark):
+            rows.write.parquet(f"{folder}/table")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

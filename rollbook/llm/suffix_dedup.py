@@ -28,7 +28,8 @@ from rollbook.llm.batches import (
     whole_groups,
     without_spans,
 )
-from rollbook.llm.corpus import keyed, recurring, shuffle_partitions, store, store_counting
+from rollbook.llm.corpus import keyed, shuffle_partitions, store, store_counting, stored_for_now
+from rollbook.operators.joins import join_groups
 
 # A bucket with more suffixes than this is split before a task sorts it.
 BUCKET_SUFFIXES = 200_000
@@ -56,20 +57,15 @@ def remove_repeats(
     if window < 8:
         raise ValueError("The window must have at least 8 bytes.")
     texts = keyed(docs).select("key", "doc_id", F.col("text").cast("binary"))
-
-    strips = texts.drop("doc_id").mapInArrow(
-        partial(_find_strips, window), "anchor long, key long, start int, suffixes int"
-    )
-    contested = store(
-        recurring(store(strips), "anchor")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("anchor", "start", "suffixes")).alias("contested"))
-    )
+    contested = _contested_strips(texts, window)
     filled = texts.join(contested, "key").mapInArrow(
         partial(_fill_strips, window), "anchor long, strip binary, key long, start int"
     )
+    # Neighbouring strips overlap, so they are small while they are stored in document order.
+    with stored_for_now(filled) as strips:
+        distinct = store(_earliest_copies(strips))
     firsts = (
-        _split_crowded(store(_earliest_copies(filled)), window, bucket_suffixes)
+        _split_crowded(distinct, window, bucket_suffixes)
         .repartition(shuffle_partitions(docs), "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_first_occurrences, window), "key long, start int, suffixes int")
@@ -83,8 +79,20 @@ def remove_repeats(
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+def _contested_strips(texts: DataFrame, window: int) -> DataFrame:
+    """For each document that has any, the places of the strips that share their bucket."""
+    found = texts.drop("doc_id").mapInArrow(
+        partial(_find_strips, window), "anchor long, key long, start int, suffixes int"
+    )
+    places = F.sort_array(F.collect_list(F.struct("start", "suffixes", "anchor")))
+    with stored_for_now(found) as strips:
+        shared = strips.groupBy("anchor").count().where("count > 1")
+        contested = join_groups(strips, shared, ["anchor"], "left_semi")
+        return store(contested.groupBy("key").agg(places.alias("contested")))
+
+
 def _earliest_copies(strips: DataFrame) -> DataFrame:
-    """Later copies of a strip can hold no first occurrence, so they are dropped before shuffling."""
+    """Later copies of a strip hold no first occurrence, so they go before the shuffle."""
     return (
         strips.groupBy("anchor", "strip")
         .agg(F.min(F.struct("key", "start")).alias("earliest"))
@@ -168,7 +176,7 @@ def _fill_strips(window: int, batches: Batches) -> Batches:
     for rows in text_slices(batches):
         texts = rows["text"].to_pylist()
         owners = np.repeat(np.arange(len(rows)), rows["contested"].value_lengths())
-        anchors, starts, suffixes = rows["contested"].flatten().flatten()
+        starts, suffixes, anchors = rows["contested"].flatten().flatten()
         ends = starts.to_numpy() + suffixes.to_numpy() + window - 1
         places = zip(owners.tolist(), starts.to_numpy().tolist(), ends.tolist())
         strips = pa.array([texts[owner][start:end] for owner, start, end in places], pa.binary())
@@ -234,11 +242,12 @@ def _cut(window: int, batches: Batches) -> Batches:
             merge_spans(starts[a:b] - origin, ends[a:b] - origin + window - 1) if a < b else []
             for a, b, origin in zip(own, own[1:], bounds)
         ]
+        kept = map(without_spans, rows["text"].to_pylist(), removed)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
                 "n_bytes": np.diff(bounds),
                 "removed": pa.array(removed, _SPANS),
-                "kept": pa.array(map(without_spans, rows["text"].to_pylist(), removed), pa.binary()),
+                "kept": pa.array(kept, pa.binary()),
             }
         )
