@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollbook.llm.batches import bounds_of, flat_bytes
 
@@ -17,7 +18,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # A worker process remembers at most this many bytes of words and their ids.
 MEMORY_BYTES = 48 << 20
-_ENCODED_AT_ONCE = 4096
+_ENCODED_AT_ONCE = 256
+_WORDS_JOINED = 64
 
 
 def default_tokenizer() -> str:
@@ -30,26 +32,29 @@ def default_tokenizer() -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens added, padding or truncation.
 
-    A byte-level tokenizer never lets a token run from a word into the white space after it. Texts
-    are cut there, and the tokenizer sees each distinct word once instead of at every occurrence.
-    Any other kind of tokenizer gets the whole texts.
+    A byte-level tokenizer never lets a token run from a word into the white space or punctuation
+    after it. Texts are cut there, and the tokenizer sees each distinct word once instead of at
+    every occurrence. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self._by_word = _ends_tokens_at_blanks(json.loads(definition))
+        self._token_bytes = _bytes_per_token(json.loads(definition))
         self._words = pa.array([], pa.large_string())
         self._ids = self._encode_each(self._words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
+        if self._token_bytes is None:
             return self._encode_each(texts)
-        words, bounds = _cut_after_words(texts)
-        words = words.dictionary_encode()
+        data, bounds = flat_bytes(texts)
+        is_cut = _word_ends(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = _cut(data, cuts).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only those not met before are encoded."""
@@ -59,12 +64,23 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
         ids = self._ids.take(places)
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._words, self._ids = words, ids
+            # Frequent words are met early, so it is the latest that are forgotten.
+            kept = 3 * len(self._words) // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         return ids
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Every string costs the tokenizer extra, so it gets words that cannot fuse joined up."""
+        data, bounds = flat_bytes(words)
+        apart = ~_word_ends(data)[bounds]
+        apart[::_WORDS_JOINED] = True
+        ids = self._encode_each(_cut(data, bounds[apart])).values
+        token_bounds = bounds_of(self._token_bytes[ids.to_numpy()])
+        return pa.ListArray.from_arrays(np.searchsorted(token_bounds, bounds).astype(np.int32), ids)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         lengths, ids = [], [np.empty(0, np.int32)]
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
@@ -77,7 +93,7 @@ class Encoder:
 
 
 class SharedTokenizer:
-    """A tokenizer file that is read where the job starts, and loaded once in each worker process."""
+    """A tokenizer file that is read where the job starts, and loaded once by each worker."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         definition = Path(path or default_tokenizer()).read_text(encoding="utf-8")
@@ -92,29 +108,39 @@ class SharedTokenizer:
         return in_this_process["encoder"]
 
 
-def _ends_tokens_at_blanks(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            token["rstrip"] or {" ", "\n"} & set(token["content"])
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space or line feed that follows a word, and each text's bounds."""
-    data, bounds = flat_bytes(texts)
+def _bytes_per_token(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer is one that respects word ends."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    added = definition["added_tokens"]
+    if (
+        definition["normalizer"]
+        or (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+        or any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
+        or any(set(token["content"]) & set(" \n,.") for token in added)
+    ):
+        return None
+    sizes = {id: len(token) for token, id in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, whether a space, line feed, comma or stop follows a word."""
     blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, white space beyond ASCII has two bytes from C2, or three from E1, E2 or E3.
+    # White space beyond ASCII has two bytes from C2, or three from E1, E2 or E3.
     after_word = (last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[after_word]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, np.searchsorted(cuts, bounds)
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    lowered = data.take(stops - 1, mode="clip") | 0x20
+    after_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[blanks[after_word]] = ends[stops[after_letter]] = True
+    return ends
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
