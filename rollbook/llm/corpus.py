@@ -19,11 +19,18 @@ from rollbook.workspace import materialize, materialize_measuring, own_folder, s
 WORD = r"[^\x20\x09-\x0D]+"
 
 _TYPES = {"doc_id": "long", "item_id": "long", "conv_id": "long", "turn": "long"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def pick(table: DataFrame, *names: str) -> DataFrame:
-    """The named columns, a ``text`` that is never null, and the untouched input as ``row``."""
+    """The named columns, a ``text`` that is never null, and the untouched input as ``row``.
+
+    Unless the session sets its own, this also gives it a limit on Arrow batches that suits texts.
+    Executors and their Python workers each hold several copies of a batch.
+    """
+    if table.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        table.sparkSession.conf.set(_BATCH_BYTES, "4m")
     plain = table.toDF(*(f"c{place}" for place in range(len(table.columns))))
     named = {
         name: F.col(field_of(table, name)).cast(_TYPES.get(name, "string"))

@@ -19,7 +19,7 @@ from rollbook.llm.tokenizing import SharedTokenizer
 
 SCHEMA = "doc_id long, sequence long, n_tokens int, ids array<int>"
 
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 5 << 20
 
 
 def write_tokens(

@@ -70,6 +70,8 @@ class Encoder:
             # Frequent words are met early, so it is the latest that are forgotten.
             kept = 3 * len(self._words) // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
+        # Arrow would hold on to every outgrown copy of the two arrays.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
