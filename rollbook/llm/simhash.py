@@ -75,7 +75,9 @@ def link_fingerprints(
     """Links ``a``-``b`` that connect just what all pairs within ``max_distance`` bits would."""
     radius = ceil(max_distance / 2)
     stems, count = store_counting(prints.select("fingerprint").distinct())
-    stems = stems.withColumn("stem", F.col("fingerprint"))
+    # Each fingerprint turns into many rows, so its own bytes are no measure for a task's share.
+    partitions = shuffle_partitions(prints)
+    stems = stems.repartition(partitions, "fingerprint").withColumn("stem", F.col("fingerprint"))
     # Cells start a quarter full on average, so that only true crowds need splitting.
     cells = 4 * max(count, 1) * _ball_size(BITS, radius) / cell_variants
     fixed, depth = 0, min(max(ceil(log2(cells)), 1), BITS)
@@ -96,7 +98,7 @@ def link_fingerprints(
         fixed, depth = depth, min(depth + _BITS_PER_SPLIT, BITS)
     return (
         reduce(DataFrame.unionByName, settled, stems)
-        .repartition(shuffle_partitions(prints), "cell", "depth")
+        .repartition(partitions, "cell", "depth")
         .sortWithinPartitions("cell", "depth")
         .mapInArrow(partial(_meet, radius, max_distance), "a long, b long")
     )
