@@ -58,18 +58,20 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     counted = (
         labelled.mapInArrow(_count_ngrams, "lang string, bucket long, n double")
         .groupBy("lang", "bucket")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.struct(F.col("bucket").cast("int"), F.sum("n").cast("float")).alias("entry"))
+        .groupBy("lang")
+        .agg(F.collect_list("entry").alias("entries"))
         .toArrow()
+        .sort_by("lang")
     )
-    languages = pc.unique(counted["lang"]).sort()
-    counts = np.zeros((_BUCKETS, len(languages) + 1))
-    columns = pc.index_in(counted["lang"], languages).to_numpy()
-    counts[counted["bucket"].to_numpy(), columns] = counted["n"].to_numpy()
-    counts[:, -1] = 1
-    chances = (1 - _UNSEEN_SHARE) * counts / counts.sum(axis=0) + _UNSEEN_SHARE / _BUCKETS
+    weights = np.zeros((_BUCKETS + 1, len(counted) + 1), np.float32)
+    weights[:-1, -1] = -np.log(_BUCKETS)
+    for column, entries in enumerate(counted["entries"]):
+        counts = np.bincount(*entries.values.flatten(), _BUCKETS)
+        seen = (1 - _UNSEEN_SHARE) * counts / counts.sum()
+        weights[:-1, column] = np.log(seen + _UNSEEN_SHARE / _BUCKETS)
     # N-grams of several lengths tell much the same about a word, so their evidence is averaged.
-    weights = np.pad(np.log(chances) / LONGEST_NGRAM, ((0, 1), (0, 0)))
-    return LanguageModel(tuple(languages.to_pylist()), weights.astype(np.float32))
+    return LanguageModel(tuple(counted["lang"].to_pylist()), weights / LONGEST_NGRAM)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 25.0) -> DataFrame:
