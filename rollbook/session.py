@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One pass of the service generates more classes than Spark's default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for every session, generated code is compiled again and again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark renders a plan as text whenever it adapts it, and the long form is slow to render.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

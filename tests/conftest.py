@@ -32,8 +32,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "5")
         .getOrCreate()
     )
