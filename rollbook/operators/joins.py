@@ -14,6 +14,9 @@ SAMPLE_SHARE = 0.01
 HOT_SHARE = 0.005
 LANES_PER_PARTITION = 8
 
+# A smaller table has too few row groups to give every core a part of its scan.
+SMALL_BYTES_PER_CORE = 2 << 20
+
 # For each hot key, the number of lanes, and so of tasks, that its rows are spread over.
 HotKeys = Mapping[int | None, int]
 
@@ -148,10 +151,19 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
-    if table.isStreaming:
-        return False
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= broadcast_threshold(table.sparkSession)
+    threshold = broadcast_threshold(table.sparkSession)
+    return not table.isStreaming and _estimated_bytes(table) <= threshold
+
+
+def for_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join that multiplies its rows, deal out a table whose scan leaves cores idle."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(table) < cores * SMALL_BYTES_PER_CORE
+    return table.repartition(cores, key) if is_small else table
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _lane_count(key: str, hot: HotKeys) -> Column:

@@ -1,7 +1,9 @@
 """What one request, or each of a table of requests, selects from the tables."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from rollbook.operators.filters import (
     is_filtered,
     selects_session,
 )
-from rollbook.operators.joins import fits_broadcast, hot_keys, look_up, salted_join
+from rollbook.operators.joins import fits_broadcast, for_all_cores, hot_keys, look_up, salted_join
 from rollbook.operators.matching import match_sessions
+from rollbook.session import run_side_by_side
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize, materialize_measuring
 
@@ -26,6 +29,21 @@ FEW_REQUESTS = 32
 # Whether there is any attendance is first tried on this many rows, and only then on all.
 ROWS_TRIED_FIRST = 50
 
+# A batch stores a row for every request that selects it, with only the values that its report uses.
+_SESSION_VALUES = {
+    ("tutor_id", "student_count", "substitute"): ("tutor_detail", "tutor_calendar"),
+    ("start_time", "duration", "notes"): ("tutor_detail",),
+}
+_ATTENDANCE_VALUES = {
+    ("id", "student_id", "absent", "duration", "session_date", "subject", "program_name"): (
+        "student_detail",
+        "student_calendar",
+    ),
+    ("first_name", "last_name", "grade_level", "timeframe", "timeframe_start", "timeframe_end"): (
+        "student_detail",
+    ),
+}
+
 
 def with_subject_and_program(attendance: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``subject`` and ``program_name`` under which reports show an attendance row."""
@@ -51,28 +69,37 @@ class Selection:
     by: tuple[str, ...] = ()
     session_ids: tuple[int | None, int | None] | None = None
     stored_attendance: DataFrame | None = None
+    known_hot: list[int | None] | None = None
 
     @classmethod
     def of_filter(cls, tables: Tables, report_filter: ReportFilter) -> "Selection":
         scope = tables["sessions"].withColumns(report_filter.columns()).where(selects_session())
-        selection = cls(tables, scope)
+        selection = cls(tables, _for_tutors(scope))
         return selection if report_filter.location_id is None else selection._storing_scope()
 
     @classmethod
     def of_requests(cls, tables: Tables, requests: DataFrame, count: int) -> "Selection":
-        """The selections of ``count`` valid requests. Every row has its request's ``report``."""
+        """The selections of ``count`` valid requests. The scope has ``entity`` and ``report``."""
         sessions = tables["sessions"]
         if count <= FEW_REQUESTS:
             filters = [ReportFilter.of_request(request) for request in requests.collect()]
             sessions = sessions.where(envelope(filters))
-        scope = match_sessions(sessions, requests, count, "report")
-        # Notes are most of a session's bytes, and only one report shows them.
-        shown = F.when(F.col("report") == "tutor_detail", F.col("notes"))
-        return cls(tables, scope.withColumn("notes", shown), ("message_id",))._storing_scope()
+        else:
+            sessions = for_all_cores(sessions, "id")
+            tables = tables.changing("session_students", partial(for_all_cores, key="session_id"))
+        scope = _for_tutors(match_sessions(sessions, requests, count, "entity", "report"))
+        always = ["entity", "id", "session_date", "program_id", WANTED["subject_id"], "for_tutors"]
+        return cls(tables, _used(scope, always, _SESSION_VALUES), ("message_id",))._storing_scope()
+
+    def storing_attendance(self, find_hot: bool = False) -> "Selection":
+        """The same selection with its attendance joined once, for all reports that read it.
 
-    def storing_attendance(self) -> "Selection":
-        """The same selection with its attendance joined once, for all reports that read it."""
-        return replace(self, stored_attendance=materialize(self.attendance()))
+        If they will be needed, the hot students can be looked for in the meantime.
+        """
+        used = _used(self.attendance(), [], _ATTENDANCE_VALUES)
+        steps = [partial(materialize, used), self.hot_students if find_hot else lambda: None]
+        stored, hot = run_side_by_side(used.sparkSession, call, steps)
+        return replace(self, stored_attendance=stored, known_hot=hot)
 
     def only(self, requests: Column) -> "Selection":
         """The part of this selection that belongs to some of its requests."""
@@ -85,7 +112,7 @@ class Selection:
 
     def sessions(self) -> DataFrame:
         """The sessions of a tutor request. A request without any filter selects none."""
-        return self.scope.where(is_filtered() & has_wanted("subject_id"))
+        return self.scope.where("for_tutors")
 
     def rows_of(self, table: str) -> DataFrame:
         """Attendance or result rows of the sessions in scope, with session date and program.
@@ -126,9 +153,9 @@ class Selection:
         return with_subject_and_program(self.rows_of("session_students"), self.tables)
 
     def hot_students(self) -> list[int | None]:
-        stored = self.stored_attendance
-        entries = self._in_reach["session_students"] if stored is None else stored
-        return list(hot_keys(entries, "student_id"))
+        if self.known_hot is not None:
+            return self.known_hot
+        return list(hot_keys(self._in_reach["session_students"], "student_id"))
 
     def _storing_scope(self) -> "Selection":
         scope, ids = materialize_measuring(self.scope, lowest=F.min("id"), highest=F.max("id"))
@@ -161,3 +188,19 @@ def selects_attendance(selection: Selection, report_filter: ReportFilter) -> boo
     )
     students = tables["students"].where(F.col("id").isin(first_values(entries, "student_id")))
     return not students.isEmpty() or not selection.of_students("session_students").isEmpty()
+
+
+def _for_tutors(scope: DataFrame) -> DataFrame:
+    return scope.withColumn("for_tutors", is_filtered() & has_wanted("subject_id"))
+
+
+def _used(
+    rows: DataFrame, always: Sequence[str], users: Mapping[Sequence[str], Sequence[str]]
+) -> DataFrame:
+    """Each row's request and the columns ``always`` needed; the others are null unless used."""
+    values = [
+        F.when(F.col("report").isin(*reports), F.col(name)).alias(name)
+        for names, reports in users.items()
+        for name in names
+    ]
+    return rows.select("message_id", "report", *always, *values)

@@ -133,7 +133,7 @@ def status_update(spark: SparkSession, source: Source, output: str | None = None
     """
     tables = open_tables(spark, source)
     ledger = StoredLedger(spark, tables, f"{output or new_folder(spark, 'service')}/ledger")
-    finished = valid_requests(tables["report_requests"])
+    finished = materialize(valid_requests(tables["report_requests"]).select("s3_output_key"))
     before = ledger.read().withColumns(
         {"old_status": F.col("status"), "old_retry_count": F.col("retry_count")}
     )

@@ -13,7 +13,7 @@ Every request gets an outcome:
 from collections.abc import Sequence
 from functools import partial
 from itertools import groupby
-from operator import attrgetter
+from operator import attrgetter, call
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from rollbook.plans.selection import Selection
 from rollbook.service.ledger import Ledger
 from rollbook.service.requests import SAME_CONTENT, distinct_contents, is_valid
 from rollbook.session import run_side_by_side
-from rollbook.sinks.report_files import ReportFolder, UnwrittenReports
+from rollbook.sinks.report_files import Kind, ReportFolder, UnwrittenReports
 from rollbook.sources.schemas import BIGINT, BOOLEAN, DATE, schema_of
 from rollbook.sources.tables import Tables
 from rollbook.workspace import materialize, materialize_measuring
@@ -83,7 +83,7 @@ class ReportRun:
             reports=F.collect_set("report"),
         )
         self._selection = Selection.of_requests(tables, firsts, self._asked["contents"] or 0)
-        self._built: dict[str, DataFrame] = {}
+        self._built: dict[str, Content] = {}
         findings = run_side_by_side(spark, self._work_off, [ATTENDANCE, RESULTS, SESSIONS])
         self.outcomes = materialize(_sum_up(self.requests, firsts, sum(findings, [])))
 
@@ -103,37 +103,41 @@ class ReportRun:
             return report.build(self._selection.only(F.lit(False))).rows
         written = self.written().where(F.col("report") == report.name)
         written = written.select("message_id", "content_id")
-        return written.join(self._built[report.name], "content_id").drop("content_id")
+        return written.join(self._built[report.name].rows, "content_id").drop("content_id")
 
     def write_files(self, folder: ReportFolder, files: DataFrame) -> DataFrame | None:
         """Write the reports of some written requests, one a key; return the refusals, if any."""
-        kinds = {name: (REPORTS[name].layout, rows) for name, rows in sorted(self._built.items())}
+        kinds = {
+            name: Kind(REPORTS[name].layout, content.compact, content.fill)
+            for name, content in sorted(self._built.items())
+        }
         return folder.write_all(files, kinds)
 
     def _work_off(self, source: str) -> list[DataFrame]:
         """Build the requested reports that are made of one table, and give the findings."""
-        selection, findings = self._selection, []
-        if source == SESSIONS:
-            findings.append(_finding(selection.sessions(), has_sessions=True))
-        if source == ATTENDANCE and self._asked["students"]:
-            selection = selection.storing_attendance()
-            findings.append(_finding(selection.attendance(), has_attendance=True))
         asked = [REPORTS[name] for name in sorted(self._asked["reports"] or ())]
         own = [report for report in asked if report.source == source]
-        same_rows = [list(reports) for _, reports in groupby(own, attrgetter("build"))]
-        spark = selection.scope.sparkSession
-        return findings + run_side_by_side(spark, partial(self._build, selection), same_rows)
+        selection, steps = self._selection, []
+        if source == SESSIONS:
+            steps.append(partial(_selecting, selection.sessions(), has_sessions=True))
+        if source == ATTENDANCE and self._asked["students"]:
+            students = selection.only(F.col("entity") == STUDENT)
+            selection = students.storing_attendance(any(one.layout.is_calendar for one in own))
+            steps.append(partial(_selecting, selection.attendance(), has_attendance=True))
+        for _, reports in groupby(own, attrgetter("build")):
+            steps.append(partial(self._build, selection, list(reports)))
+        return run_side_by_side(selection.scope.sparkSession, call, steps)
 
     def _build(self, selection: Selection, reports: Sequence[Report]) -> DataFrame:
         """Build reports that differ only in their layout."""
         first = reports[0]
         content = first.build(selection.only(F.col("report").isin([one.name for one in reports])))
         # An attendance list is just a choice of the columns that are stored already.
-        if first.source != ATTENDANCE or first.layout.is_calendar:
-            content = Content(materialize(content.compact), content.bounds, content.fill)
-        for report in reports:
-            self._built[report.name] = content.rows.withColumnRenamed("message_id", "content_id")
-        findings = _finding(content.compact, is_row=True)
+        is_stored = first.source == ATTENDANCE and not first.layout.is_calendar
+        rows = content.compact if is_stored else materialize(content.compact)
+        built = Content(rows.withColumnRenamed("message_id", "content_id"), fill=content.fill)
+        self._built |= {report.name: built for report in reports}
+        findings = _finding(rows, is_row=True)
         return findings if content.bounds is None else findings.union(_finding(content.bounds))
 
 
@@ -170,6 +174,11 @@ def newest_per_key(requests: DataFrame) -> DataFrame:
     return ranked.where(F.col("_recency") == 1).drop("_recency")
 
 
+def _selecting(rows: DataFrame, **facts: bool) -> DataFrame:
+    """One finding for each request that has any of the rows."""
+    return _finding(materialize(rows.select("message_id").distinct()), **facts)
+
+
 def _finding(rows: DataFrame, **facts: bool) -> DataFrame:
     return conform(rows.withColumns({name: F.lit(fact) for name, fact in facts.items()}), _FINDING)
 

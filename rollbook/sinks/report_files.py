@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator, Mapping
 from fnmatch import fnmatchcase
 from functools import partial
 from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
@@ -23,20 +24,38 @@ from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators.calendars import NO_DAYS, DayRange
+from rollbook.operators.calendars import NO_DAYS, DayRange, pad_to_range
 from rollbook.operators.layout import literal_table, stack
 from rollbook.sinks.report_csv import CsvLayout
 from rollbook.workspace import arrow_uri, materialize_measuring, own_folder
 
 # Gives a task the file system and the path for a URI. Pass your own to supply credentials.
 Connect = Callable[[str], tuple[FileSystem, str]]
-Kinds = Mapping[str, tuple[CsvLayout, DataFrame]]
 Batches = Iterator[pa.RecordBatch]
 
+# A report in no particular order gets a part for about every so many fields, some 7 MB.
+PART_FIELDS = 1_000_000
+
 _FILE = "message_id bigint, s3_output_key string, report string, first_day date, last_day date"
 _SHAPE = ("report", "first_day", "last_day")
 
 
+class Kind(NamedTuple):
+    """A kind of report: its ``layout`` and its ``rows`` by ``content_id``.
+
+    Calendars come as strips, which are padded with their ``fill`` only after they are sorted.
+    """
+
+    layout: CsvLayout
+    rows: DataFrame
+    fill: str | None = None
+
+    def lines(self, rows: DataFrame, *kept: str) -> DataFrame:
+        shown = rows if self.fill is None else pad_to_range(rows, self.fill)
+        line = self.layout.line(shown.schema).alias("line")
+        return shown.select("message_id", *_SHAPE, line, *kept)
+
+
 class UnwrittenReports(OSError):
     """The storage refused some reports, which ``refused`` lists with their errors."""
 
@@ -73,31 +92,29 @@ class ReportFolder:
         if refused is not None:
             raise UnwrittenReports(refused)
 
-    def write_all(self, files: DataFrame, kinds: Kinds) -> DataFrame | None:
+    def write_all(self, files: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame | None:
         """Write a report for every row of ``files``; return the refused keys with errors, if any.
 
         ``files`` has a unique ``message_id`` and ``s3_output_key``, the kind of ``report``, its
-        ``content_id``, and a calendar's ``first_day`` and ``last_day``. ``kinds`` has the layout of
-        each kind and its rows by ``content_id``. All lines are cut into ranges of similar size, so
-        a large report spans many tasks and small ones share one.
+        ``content_id``, ``row_count`` and ``column_count``, and a calendar's ``first_day`` and
+        ``last_day``. A large report spans many tasks, and small ones share one.
         """
-        if not kinds:
-            return None
-        bodies, places = [], []
-        for name, (layout, rows) in kinds.items():
-            body = [layout.line(rows.schema).alias("line")]
-            if layout.order:
-                places.append(f"place_in_{name}")
-                body.append(F.struct(*layout.order).alias(places[-1]))
-            bodies.append(rows.select("content_id", F.lit(name).alias("report"), *body))
-        lines = (
-            stack(bodies)
-            .join(files.select("content_id", "message_id", *_SHAPE), ["content_id", "report"])
-            .repartitionByRange("message_id", *places, F.hash("line"))
-            .sortWithinPartitions("message_id", *places)
-            .select("message_id", *_SHAPE, "line")
-        )
-        return self._store(files, lines, {name: layout for name, (layout, _) in kinds.items()})
+        dealt, unordered = [], []
+        for name, kind in kinds.items():
+            own_files = files.where(F.col("report") == name).select(
+                "content_id", "message_id", *_SHAPE, F.expr("row_count * column_count AS fields")
+            )
+            rows = kind.rows.drop("first_day", "last_day").join(own_files, "content_id")
+            if kind.layout.order:
+                dealt.append(kind.lines(rows.orderBy("message_id", *kind.layout.order)))
+            else:
+                unordered.append(kind.lines(rows, "fields"))
+        if unordered:
+            part = F.pmod(F.hash("line"), F.ceil(F.col("fields") / PART_FIELDS))
+            in_parts = stack(unordered).repartition("message_id", part)
+            dealt.append(in_parts.sortWithinPartitions("message_id").drop("fields"))
+        layouts = {name: kind.layout for name, kind in kinds.items()}
+        return self._store(files, stack(dealt), layouts) if dealt else None
 
     def blank(self, files: DataFrame, layouts: Mapping[str, CsvLayout]) -> DataFrame | None:
         """Like :meth:`write_all`, replacing every part of these reports by the bare header."""
@@ -122,7 +139,7 @@ class ReportFolder:
                     F.sort_array(F.collect_list("part"))["name"].alias("names"),
                 )
                 .select("file.*", F.size("names").alias("parts"), numbered)
-                .repartition("s3_output_key", "n")
+                .repartition(self._spark.sparkContext.defaultParallelism, "s3_output_key", "n")
             )
             refused, measured = materialize_measuring(
                 moves.mapInArrow(partial(_publish, storage), "s3_output_key string, error string"),

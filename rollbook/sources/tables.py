@@ -25,6 +25,10 @@ class Tables:
         """The same tables as they stand now; an open table keeps the files that it first saw."""
         return Tables(self._open_table)
 
+    def changing(self, table: str, change: Callable[[DataFrame], DataFrame]) -> "Tables":
+        """The same tables, with ``change`` applied to one of them if it is ever opened."""
+        return Tables(lambda name: change(self[name]) if name == table else self[name])
+
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them swapped for the given frames."""
         return Tables(lambda name: frames[name] if name in frames else self._open_table(name))

@@ -11,7 +11,7 @@ from rollbook.operators.layout import literal_table
 from rollbook.plans import exports
 from rollbook.sinks import report_files
 from rollbook.sinks.report_csv import CsvLayout, read_report, report_path
-from rollbook.sinks.report_files import ReportFolder, UnwrittenReports
+from rollbook.sinks.report_files import Kind, ReportFolder, UnwrittenReports
 from tests.support import at, read_csv, stored_reports, tuples
 
 PIECES = ["", " ", "\t", ",", '"', "\\", "\n", "\r", "#", "NULL", "é🙂"]
@@ -20,7 +20,7 @@ NOTES = CsvLayout({"note": "Note, as typed", "id": "id"}, order=["id"])
 MANY = [f"note {number}" for number in range(200)]
 
 
-def write_notes(spark, output, notes_by_key):
+def write_notes(spark, output, notes_by_key, layout=NOTES):
     """Write all reports in one go, and return the refused keys."""
     reports = list(enumerate(notes_by_key.items()))
     rows = literal_table(
@@ -30,10 +30,11 @@ def write_notes(spark, output, notes_by_key):
     )
     files = literal_table(
         spark,
-        [(number, key, "notes", None, None) for number, (key, _) in reports],
-        "message_id bigint, s3_output_key string, report string, first_day date, last_day date",
+        [(number, key, "notes", len(notes), 2, None, None) for number, (key, notes) in reports],
+        "message_id bigint, s3_output_key string, report string, row_count bigint,"
+        " column_count int, first_day date, last_day date",
     ).withColumn("content_id", F.col("message_id"))
-    refused = ReportFolder(spark, output).write_all(files, {"notes": (NOTES, rows)})
+    refused = ReportFolder(spark, output).write_all(files, {"notes": Kind(layout, rows)})
     return [] if refused is None else [key for key, _ in tuples(refused)]
 
 
@@ -91,6 +92,13 @@ def test_text_and_order_are_kept(spark, output, in_parts):
     assert not list(Path(output, "_staging").iterdir())
 
 
+def test_size_decides_the_parts_of_an_unordered_report(spark, output, as_if_large, monkeypatch):
+    monkeypatch.setattr(report_files, "PART_FIELDS", 40)
+    write_notes(spark, output, {"large": MANY, "small": MANY[:20]}, CsvLayout(NOTES.headers))
+    assert len(parts_of(output, "small")) == 1 < len(parts_of(output, "large"))
+    assert sorted(stored_notes(output)["large"]) == sorted(MANY)
+
+
 def test_a_second_run_replaces_nested_keys_and_keys_with_a_colon(spark, output, in_parts):
     keys = ["m", "m/a.csv", "x/10:30 a.csv"]
     for run in ("first", "second"):

@@ -359,7 +359,7 @@ def test_the_live_service_holds_refused_keys_and_delivers_them_later(
 
 def test_erasure_leaves_no_row_of_a_leaver_in_tables_or_reports(spark, make_source, output):
     """Student 1 left. Student 2 came on the cut-off day, and student 3 has no dated session."""
-    days = {1: at("2024-12-31 23:59"), 2: at("2025-01-01"), 3: None}
+    days = {1: "2024-12-31 23:59", 2: "2025-01-01", 3: None}
     source = make_source(
         sessions=named_rows(
             "id location_id program_id session_date", *((id, id, 1, days[id]) for id in days)
