@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.corpus import store
+from rollbook.operators.joins import join_groups
 from rollbook.workspace import materialize_measuring
 
 # An estimate is settled once a step lowers the logarithm of its determinant by less than this.
@@ -55,7 +56,7 @@ def fit_cohorts(points: DataFrame, least_spread: Sequence[float], support: float
     estimates = store(_starts(points, least_spread))
     while True:
         improved = (
-            points.join(estimates.where("NOT settled"), "cohort")
+            join_groups(points, estimates.where("NOT settled"), ["cohort"])
             .groupBy("cohort", "start", shell.alias("shell"))
             .agg(moments.alias("moments"), F.max("log_determinant").alias("before"))
             .groupBy("cohort", "start")

@@ -5,10 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from rollbook.llm import jobs
+from rollbook.llm import jobs, robust_fit
 from rollbook.llm.quality import COUNTS, judge_quality, text_counts
 from rollbook.llm.robust_fit import chi_square_quantile, fit_cohorts
+from rollbook.workspace import materialize, materialize_measuring
 from tests.llm.support import ODD_ROWS, by_id, documents, ids_of, prose
+from tests.support import plan_of
 
 
 def test_counts_by_hand():
@@ -51,6 +53,26 @@ def test_the_fit_ignores_a_fifth_of_outliers_and_finds_the_best_subset(spark):
     assert fits[2].centre == [5, 5]
 
 
+def test_a_hot_cohort_is_split_when_the_estimates_cannot_be_broadcast(spark, monkeypatch):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    plans = []
+
+    def recording(step, **measures):
+        step.collect()
+        plans.append(plan_of(step))
+        return materialize_measuring(step, **measures)
+
+    monkeypatch.setattr(robust_fit, "materialize_measuring", recording)
+    points = large.range(-4000, 4001, 1, 4).selectExpr("0L AS cohort", "array(id / 4000) AS point")
+    [fit] = fit_cohorts(materialize(points), [0.01], support=0.75).collect()
+    assert fit.centre == pytest.approx([0], abs=0.01)
+    assert plans and all("skew=true" in plan for plan in plans)
+
+
 def test_a_document_is_judged_by_its_own_cohort(spark):
     def code(id):
         return prose(id, 120).replace(" ", " <$> ")
