@@ -38,6 +38,7 @@ STATISTICS = {
     "asin(sqrt(n_repeat_words / n_words))": 0.18,
 }
 
+_GROUP = ("lang", "source")
 _SYMBOLS = b"#*$%&|<>"
 _NON_LETTERS = (string.digits + string.punctuation).encode()
 _CAPITALS = string.ascii_uppercase.encode()
@@ -51,24 +52,22 @@ def judge_quality(
     A document fails the base rules if it has under 50 words, or over half of them lie in repeated
     three-word windows. The others are compared with their cohort, the documents of their ``lang``
     and ``source``, and are kept if their Mahalanobis ``distance`` from its robust estimate is
-    within the ``confidence`` region. Cohorts smaller than ``min_cohort`` are pooled into one.
+    within the ``confidence`` region. A language's cohorts of under ``min_cohort`` documents are
+    pooled, or join its largest cohort if even together they are too few. Languages never mix.
 
     Null and empty texts have no words and fail, with a null distance; long ones are read whole.
     Null is a language and a source like any other. Every row is counted and judged, whatever its
     id. An empty table gives no rows, and other columns are ignored.
     """
-    group = ["lang", "source"]
     failed = F.expr(
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     )
     schema = f"doc_id long, lang string, source string, {' long, '.join(COUNTS)} long"
-    texts = pick(docs, "doc_id", *group).drop("row")
+    texts = pick(docs, "doc_id", *_GROUP).drop("row")
     counted = store(texts.mapInArrow(_count, schema).withColumn("base_failed", failed))
-    is_large = F.count_if(~F.col("base_failed")) >= min_cohort
-    name = F.when(is_large, F.xxhash64(F.to_json(F.struct(*group)))).otherwise(0)
-    cohorts = store(counted.groupBy(*group).agg(name.alias("cohort")))
+    cohorts = store(_cohorts(counted, min_cohort))
     point = F.when(~F.col("base_failed"), F.array(*map(F.expr, STATISTICS)))
-    placed = store(join_groups(counted, cohorts, group).withColumn("point", point))
+    placed = store(join_groups(counted, cohorts, _GROUP).withColumn("point", point))
 
     estimates = fit_cohorts(placed.where("NOT base_failed"), list(STATISTICS.values()), support)
     limit = chi_square_quantile(confidence, len(STATISTICS))
@@ -106,6 +105,19 @@ def text_counts(text: str) -> tuple[int, ...]:
     )
 
 
+def _cohorts(counted: DataFrame, min_cohort: int) -> DataFrame:
+    """The ``cohort`` of each ``lang`` and ``source``."""
+    own = F.xxhash64(F.to_json(F.struct(*_GROUP)))
+    sizes = counted.groupBy(*_GROUP).agg(F.count_if(~F.col("base_failed")).alias("size"))
+    is_large = F.col("size") >= min_cohort
+    largest = F.max(F.when(is_large, F.struct("size", own.alias("cohort"))))["cohort"]
+    too_few = F.sum(F.when(~is_large, F.col("size"))) < min_cohort
+    pool = F.coalesce(F.when(too_few, largest), F.xxhash64(F.to_json(F.array("lang"))))
+    pools = sizes.groupBy("lang").agg(pool.alias("pool"))
+    cohort = F.when(is_large, own).otherwise(F.col("pool"))
+    return join_groups(sizes, pools, ["lang"]).select(*_GROUP, cohort.alias("cohort"))
+
+
 def _repeated_words(words: list[bytes]) -> int:
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)

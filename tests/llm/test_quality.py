@@ -99,6 +99,19 @@ def test_a_document_is_judged_by_its_own_cohort(spark):
     assert all(row.kept for id, row in result.items() if id >= 100)
 
 
+def test_small_sources_are_judged_within_their_own_language(spark):
+    long_words = "kallio metsaa jarven saaren talven kesaan"
+    rows = [(id, prose(id, 120), "ka", f"site {id % 10}") for id in range(100)]
+    rows += [(id, prose(id, 120, long_words), "kallio", f"site {id}") for id in range(100, 108)]
+    rows += [(id, prose(id, 120), None, "web") for id in range(200, 240)]
+    rows += [
+        (300, prose(300, 120).upper(), "ka", "site 0"),
+        (301, prose(301, 120).upper(), None, "lone site"),
+        (302, prose(302, 120), None, None),
+    ]
+    assert ids_of(judge_quality(documents(spark, rows)).where("NOT kept")) == [300, 301]
+
+
 def test_the_job_agrees_with_labels_that_it_never_saw(spark, school_year):
     labels = jobs.read(spark, school_year, "labels")
     judged = jobs.quality_outliers(spark, school_year).where("NOT base_failed")
