@@ -7,7 +7,7 @@ source, and the blocks are joined by that index. Only indexes move until text is
 """
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -201,15 +201,15 @@ def _draw_slots(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
         .where("ticket - first_ticket BETWEEN 0 AND draws - 1")
         .select("slot", "shard", "source", "draws", "one")
     )
-    numbered = store(totals_before(drawn, ["source"], "slot", F.col("shard"), {"draw": "one"}))
-    return _even_out(numbered, sources)
+    # The n slots are counted in √n stretches of √n, which is all that any window then holds.
+    stretch = F.expr(f"slot div {isqrt(slots) + 1}")
+    numbered = store(totals_before(drawn, ["source"], "slot", stretch, {"draw": "one"}))
+    return _even_out(numbered, sources, stretch)
 
 
-def _even_out(slots: DataFrame, sources: DataFrame) -> DataFrame:
+def _even_out(slots: DataFrame, sources: DataFrame, stretch: Column) -> DataFrame:
     """Hand the few slots that chance gave a source beyond its quota to the sources left short."""
-    surplus = totals_before(
-        slots.where("draw >= draws"), [], "slot", F.col("shard"), {"vacancy": "one"}
-    )
+    surplus = totals_before(slots.where("draw >= draws"), [], "slot", stretch, {"vacancy": "one"})
     got = slots.groupBy("source").agg(F.count("*").alias("got"))
     short = (
         join_groups(sources.select("source", "draws"), got, ["source"], "left")
