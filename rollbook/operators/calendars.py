@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.marks import MARK_SEPARATOR
 from rollbook.operators.joins import join_groups
-from rollbook.operators.layout import literal_table
+from rollbook.workspace import materialize, materialize_measuring
 
 CELL_SEPARATOR = "|"
 STRIP_COLUMNS = ("strip_start", "strip_end", "strip")
@@ -26,6 +26,9 @@ CALENDAR_COLUMNS = ("first_day", "last_day", "day_cells")
 DayRange = tuple[date | None, date | None]
 NO_DAYS: DayRange = (None, None)
 
+# The range of one calendar, or a table with the keys, ``first_day`` and ``last_day`` of many.
+Days = DayRange | DataFrame
+
 
 def day_bounds(
     rows: DataFrame, by: Sequence[str] = (), earliest: str = "day", latest: str = "day"
@@ -79,23 +82,24 @@ def merge_strips(
     )
 
 
-def with_range(
-    shown: DataFrame, strips: DataFrame, by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The ``shown`` strips with the range of all ``strips`` of their group, and those ranges.
+def store_strips(strips: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Days]:
+    """Store strips, and give the days that they cover in each group.
 
-    Keys with no marked day drop out. A single range is worked out at once and becomes a constant.
+    A single range is measured while the strips are written, so it takes no job of its own.
     """
-    shown = shown.where(F.col("strip_start").isNotNull())
-    bounds = day_bounds(strips, by, "strip_start", "strip_end")
     if by:
-        return join_groups(shown, bounds, by), bounds
-    [days] = bounds.collect()
-    constants = [F.lit(day and day.isoformat()).cast("date") for day in days]
-    return (
-        shown.withColumns(dict(zip(bounds.columns, constants))),
-        literal_table(strips.sparkSession, [days], bounds.schema),
-    )
+        stored = materialize(strips)
+        return stored, day_bounds(stored, by, "strip_start", "strip_end")
+    stored, day = materialize_measuring(strips, first=F.min("strip_start"), last=F.max("strip_end"))
+    return stored, (day["first"], day["last"])
+
+
+def with_range(strips: DataFrame, days: Days) -> DataFrame:
+    """Add the ``first_day`` and ``last_day`` of the calendar that each strip belongs to."""
+    if isinstance(days, DataFrame):
+        return join_groups(strips, days, days.drop(*CALENDAR_COLUMNS).columns)
+    first, last = (F.lit(day and day.isoformat()).cast("date") for day in days)
+    return strips.withColumns({"first_day": first, "last_day": last})
 
 
 def pad_to_range(ranged: DataFrame, fill: str) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rollbook.operators.calendars import NO_DAYS, DayRange, pad_to_range
+from rollbook.operators.calendars import NO_DAYS, Days, pad_to_range, with_range
 
 
 @dataclass(frozen=True)
@@ -12,20 +12,16 @@ class Content:
     """The rows of one report, or of one report per request.
 
     They are stored and sorted in ``compact`` form, in which a calendar's strips are not yet padded
-    with their ``fill``. Calendars also have ``bounds``: the ``first_day`` and ``last_day`` of every
-    request that selects anything. A calendar without rows still has its days.
+    with their ``fill``. Its ``days`` are kept apart until then, and known for every request that
+    selects anything: a calendar without rows still has its days.
     """
 
     compact: DataFrame
-    bounds: DataFrame | None = None
+    days: Days = NO_DAYS
     fill: str | None = None
 
     @property
     def rows(self) -> DataFrame:
-        return self.compact if self.fill is None else pad_to_range(self.compact, self.fill)
-
-    def day_range(self) -> DayRange:
-        """The days of a single report, which a schema or a header needs before any job runs."""
-        if self.bounds is None:
-            return NO_DAYS
-        return tuple(self.bounds.select("first_day", "last_day").first())
+        if self.fill is None:
+            return self.compact
+        return pad_to_range(with_range(self.compact, self.days), self.fill)

@@ -48,7 +48,7 @@ def export_report(
     content = _build(report, open_tables(spark, source), report_filter)
     order = report.layout.order
     in_order = replace(content, compact=content.compact.orderBy(*order)) if order else content
-    _folder(spark, output).write(in_order.rows, report.layout, _key(report), content.day_range())
+    _folder(spark, output).write(in_order.rows, report.layout, _key(report), content.days)
     return content.rows
 
 
@@ -197,7 +197,7 @@ def calendar_wide(
     else:
         raise ValueError(f"There is no calendar for the entity {entity!r}.")
     content = build(_select(spark, source, report_filter or default_filter), fill)
-    return widen(content.rows, content.day_range())
+    return widen(content.rows, content.days)
 
 
 def calendar_spine(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.days import day_of
 from rollbook.functions.marks import ABSENT, attendance_mark, ordered_marks, total
-from rollbook.operators.calendars import STRIP_COLUMNS, as_strips, merge_strips, with_range
+from rollbook.operators.calendars import STRIP_COLUMNS, as_strips, merge_strips, store_strips
 from rollbook.operators.joins import look_up
 from rollbook.plans.content import Content
 from rollbook.plans.extracts import named_people, student_sessions
@@ -124,27 +124,29 @@ def attendance_calendar(
     stand only beside their own. The range covers all selected records, also those that form no
     row because a name, subject or program is null.
     """
-    by = selection.by
-    groups = _attendance_strips(selection, fill)
-    shown = groups.dropna(subset=SUMMARY_KEYS)
+    by, hot = selection.by, selection.hot_students()
+    runs, days = store_strips(_attendance_runs(selection, hot, fill), by)
+    runs = runs.dropna(subset=SUMMARY_KEYS)
+    shown = runs.where("run IS NULL").select(*by, *SUMMARY_COLUMNS, *STRIP_COLUMNS)
+    if hot:
+        shown = shown.unionByName(materialize(_join_runs(runs.where("run IS NOT NULL"), by, fill)))
     if not match_program:
         shown = _across_programs(shown, by)
-    return Content(*with_range(shown, groups, by), fill)
+    return Content(shown.dropna(subset="strip_start"), days, fill)
 
 
 def _run() -> dict[str, Column]:
     return {"moment": F.col("session_date"), "run": F.shiftright("id", RUN_BITS)}
 
 
-def _attendance_strips(selection: Selection, fill: str) -> DataFrame:
-    """Totals and marks per student, subject and program, stored.
+def _attendance_runs(selection: Selection, hot: list[int | None], fill: str) -> DataFrame:
+    """Totals and marks per student, subject and program, and for hot students per ``run``.
 
     A hot student, such as the walk-in guests' shared record, is reduced to text in steps: runs of
     entries from one moment, then days, then the whole strip. No task gathers more of their records
-    than a run has ids. Other students are done after the first step.
+    than a run has ids. Other students are done after this first step.
     """
-    by, hot = selection.by, selection.hot_students()
-    keys = ["student_id", *by, "subject", "program_name"]
+    keys = ["student_id", *selection.by, "subject", "program_name"]
     is_hot, run = F.col("student_id").isin(hot), {"day": day_of(), **_run()}
     records = (
         selection.roll_call_entries()
@@ -153,17 +155,17 @@ def _attendance_strips(selection: Selection, fill: str) -> DataFrame:
         .repartition(*keys, *run)
     )
     marks = as_strips(records, day_of(), attendance_mark())
-    runs = materialize(
+    return (
         merge_strips(marks, [*keys, *run], fill, *attendance_totals(), order=MARK_ORDER)
         .withColumnRenamed("student_id", "id")
         .join(selection.tables["students"].select("id", "first_name", "last_name"), "id")
     )
-    finished = runs.where("run IS NULL").select(*by, *SUMMARY_COLUMNS, *STRIP_COLUMNS)
-    if not hot:
-        return finished
+
+
+def _join_runs(runs: DataFrame, by: Sequence[str], fill: str) -> DataFrame:
     group, sums = [*by, *SUMMARY_KEYS], [F.sum(name).alias(name) for name in TOTALS]
-    days = merge_strips(runs.where("run IS NOT NULL"), [*group, "day"], fill, *sums, order=_run())
-    return finished.unionByName(materialize(merge_strips(days, group, fill, *sums)))
+    days = merge_strips(runs, [*group, "day"], fill, *sums, order=_run())
+    return merge_strips(days, group, fill, *sums)
 
 
 def _across_programs(groups: DataFrame, by: Sequence[str]) -> DataFrame:

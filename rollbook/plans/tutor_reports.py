@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.functions.days import day_of
 from rollbook.functions.marks import NO_SESSION, PRESENT, any_flag, repeated_mark, total
-from rollbook.operators.calendars import STRIP_COLUMNS, as_strips, merge_strips, with_range
+from rollbook.operators.calendars import STRIP_COLUMNS, as_strips, merge_strips, store_strips
 from rollbook.operators.joins import look_up
 from rollbook.operators.layout import conform
 from rollbook.plans.content import Content
@@ -17,7 +17,6 @@ from rollbook.plans.selection import Selection
 from rollbook.sinks.report_csv import CsvLayout
 from rollbook.sources.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema_of
 from rollbook.sources.tables import Tables
-from rollbook.workspace import materialize
 
 SESSION_LIST_SCHEMA = schema_of(
     tutor_id=BIGINT,
@@ -104,13 +103,14 @@ def workload_calendar(selection: Selection, fill: str = NO_SESSION) -> Content:
     selected sessions, also those that form no row. A tutor with no dated session gets no row.
     """
     by = selection.by
-    tutors = materialize(_workload_strips(selection, fill))
+    tutors, days = store_strips(_workload_strips(selection, fill), by)
     shown = (
-        tutors.join(named_people(selection.tables["tutors"], "tutor_id"), "tutor_id")
+        tutors.dropna(subset="strip_start")
+        .join(named_people(selection.tables["tutors"], "tutor_id"), "tutor_id")
         .select("*", F.inline("programs"))
         .select(*by, *WORKLOAD_COLUMNS, *STRIP_COLUMNS)
     )
-    return Content(*with_range(shown, tutors, by), fill)
+    return Content(shown, days, fill)
 
 
 def _workload_strips(selection: Selection, fill: str) -> DataFrame:

@@ -11,6 +11,7 @@ Every request gets an outcome:
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import groupby
 from operator import attrgetter, call
@@ -103,12 +104,13 @@ class ReportRun:
             return report.build(self._selection.only(F.lit(False))).rows
         written = self.written().where(F.col("report") == report.name)
         written = written.select("message_id", "content_id")
-        return written.join(self._built[report.name].rows, "content_id").drop("content_id")
+        rows = _by_content(self._built[report.name].rows)
+        return written.join(rows, "content_id").drop("content_id")
 
     def write_files(self, folder: ReportFolder, files: DataFrame) -> DataFrame | None:
         """Write the reports of some written requests, one a key; return the refusals, if any."""
         kinds = {
-            name: Kind(REPORTS[name].layout, content.compact, content.fill)
+            name: Kind(REPORTS[name].layout, _by_content(content.compact), content.fill)
             for name, content in sorted(self._built.items())
         }
         return folder.write_all(files, kinds)
@@ -135,10 +137,9 @@ class ReportRun:
         # An attendance list is just a choice of the columns that are stored already.
         is_stored = first.source == ATTENDANCE and not first.layout.is_calendar
         rows = content.compact if is_stored else materialize(content.compact)
-        built = Content(rows.withColumnRenamed("message_id", "content_id"), fill=content.fill)
-        self._built |= {report.name: built for report in reports}
+        self._built |= {report.name: replace(content, compact=rows) for report in reports}
         findings = _finding(rows, is_row=True)
-        return findings if content.bounds is None else findings.union(_finding(content.bounds))
+        return findings.union(_finding(content.days)) if first.layout.is_calendar else findings
 
 
 def serve(tables: Tables, requests: DataFrame, output: str, ledger: Ledger) -> ReportRun:
@@ -174,6 +175,10 @@ def newest_per_key(requests: DataFrame) -> DataFrame:
     return ranked.where(F.col("_recency") == 1).drop("_recency")
 
 
+def _by_content(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("message_id", "content_id")
+
+
 def _selecting(rows: DataFrame, **facts: bool) -> DataFrame:
     """One finding for each request that has any of the rows."""
     return _finding(materialize(rows.select("message_id").distinct()), **facts)

@@ -104,7 +104,7 @@ class ReportFolder:
             own_files = files.where(F.col("report") == name).select(
                 "content_id", "message_id", *_SHAPE, F.expr("row_count * column_count AS fields")
             )
-            rows = kind.rows.drop("first_day", "last_day").join(own_files, "content_id")
+            rows = kind.rows.join(own_files, "content_id")
             if kind.layout.order:
                 dealt.append(kind.lines(rows.orderBy("message_id", *kind.layout.order)))
             else:
