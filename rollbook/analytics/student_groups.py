@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rollbook.analytics.facts import attendance_records, known_attendance
 from rollbook.functions.marks import is_absent
 from rollbook.operators.components import connected_components, link_to_smallest
-from rollbook.operators.joins import join_groups
+from rollbook.operators.joins import join_groups, salted_join
 from rollbook.sources.tables import Source, open_tables
 from rollbook.workspace import materialize
 
@@ -20,7 +20,10 @@ def student_circles(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     present = known_attendance(tables).where(~is_absent())
     seats = materialize(present.select("session_id", "student_id").distinct())
-    circles = connected_components(link_to_smallest(seats, ["session_id"], "student_id"))
+    links = link_to_smallest(
+        seats, ["session_id"], "student_id", lambda rows, hubs, key: salted_join(rows, hubs, *key)
+    )
+    circles = connected_components(links)
     students = seats.select("student_id").distinct()
     return students.join(circles, F.col("student_id") == F.col("node"), "left").select(
         "student_id",

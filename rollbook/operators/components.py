@@ -1,6 +1,6 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, islice
 
 import numpy as np
@@ -15,11 +15,16 @@ from rollbook.workspace import materialize, materialize_measuring
 LINKS_PER_STEP = 500_000
 
 
-def link_to_smallest(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
+def link_to_smallest(
+    members: DataFrame,
+    group: Sequence[str],
+    node: str,
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = join_groups,
+) -> DataFrame:
     """Links ``a``-``b`` that connect each group through its smallest member, one per member."""
     hubs = members.groupBy(*group).agg(F.min(node).alias("a"), F.max(node).alias("_largest"))
     shared = hubs.where(F.col("a") != F.col("_largest"))
-    return join_groups(members, shared, group).select("a", F.col(node).alias("b"))
+    return join(members, shared, group).select("a", F.col(node).alias("b"))
 
 
 def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> DataFrame:
