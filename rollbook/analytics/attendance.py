@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.analytics.facts import attendance_records, known_attendance, of_known_students
-from rollbook.functions.days import day_of, month_of, week_of
+from rollbook.analytics.facts import (
+    attendance_records,
+    known_attendance,
+    of_known_students,
+    sized_like_attendance,
+)
+from rollbook.functions.days import month_of, week_of
 from rollbook.functions.marks import ABSENT, NO_SESSION, PRESENT, is_absent, minutes_present
 from rollbook.sources.tables import Source, Tables, open_tables
 
@@ -47,17 +52,8 @@ def attendance_month_grid(spark: SparkSession, source: Source) -> DataFrame:
     A month's days are gathered as two bit sets, which aggregate map-side in a single step.
     """
     tables = open_tables(spark, source)
-    day_bit = F.expr("shiftleft(1L, dayofmonth(session_date))")
-    months = (
-        attendance_records(tables)
-        .where(F.col("session_date").isNotNull())
-        .groupBy("student_id", month_of().alias("month_start"))
-        .agg(
-            F.bit_or(day_bit).alias("scheduled"),
-            F.bit_or(F.when(~is_absent(), day_bit)).alias("attended"),
-        )
-        .withColumn("month_length", F.dayofmonth(F.last_day("month_start")))
-    )
+    month_length = F.dayofmonth(F.last_day("month_start"))
+    months = _monthly_days(tables).withColumn("month_length", month_length)
     cells = [
         f"CASE WHEN getbit(attended, {day}) = 1 THEN '{PRESENT}'"
         f" WHEN getbit(scheduled, {day}) = 1 THEN '{ABSENT}'"
@@ -74,10 +70,13 @@ def chronic_absence(
     tables = open_tables(spark, source)
     scheduled, missed = F.col("scheduled_days"), F.col("missed_days")
     chronic = (
-        _scheduled_days(tables, "semester_id")
+        _monthly_days(tables, "semester_id")
         .where(F.col("semester_id").isNotNull())
         .groupBy("student_id", "semester_id")
-        .agg(F.count("*").alias("scheduled_days"), F.count_if("missed").alias("missed_days"))
+        .agg(
+            F.expr("sum(bit_count(scheduled)) AS scheduled_days"),
+            F.expr("sum(bit_count(scheduled & ~attended)) AS missed_days"),
+        )
         .where((scheduled >= min_days) & (missed * missed_one_in >= scheduled))
     )
     return of_known_students(chronic, tables).withColumn("missed_share", missed / scheduled)
@@ -90,8 +89,9 @@ def absence_streaks(spark: SparkSession, source: Source, min_days: int = 3) -> D
     """
     tables = open_tables(spark, source)
     timeline = Window.partitionBy("student_id").orderBy("day")
+    months = of_known_students(_monthly_days(tables), tables)
     return (
-        of_known_students(_scheduled_days(tables), tables)
+        _scheduled_days(sized_like_attendance(months, tables, "student_id"))
         .withColumns(
             {
                 "days_attended": F.count_if(~F.col("missed")).over(timeline),
@@ -162,11 +162,28 @@ def _absence_rate() -> Column:
     return (F.col("absences") / F.col("records")).alias("absence_rate")
 
 
-def _scheduled_days(tables: Tables, *within: str) -> DataFrame:
-    """A student's days with records; a day is ``missed`` if all its records are absences."""
+def _monthly_days(tables: Tables, *within: str) -> DataFrame:
+    """Per student and month, bit sets of the days ``scheduled`` and of those ``attended``."""
+    day_bit = F.expr("shiftleft(1L, dayofmonth(session_date))")
     return (
         attendance_records(tables)
         .where(F.col("session_date").isNotNull())
-        .groupBy("student_id", *within, day_of().alias("day"))
-        .agg(F.bool_and(is_absent()).alias("missed"))
+        .groupBy("student_id", *within, month_of().alias("month_start"))
+        .agg(
+            F.bit_or(day_bit).alias("scheduled"),
+            F.bit_or(F.when(is_absent(), 0).otherwise(day_bit)).alias("attended"),
+        )
+    )
+
+
+def _scheduled_days(months: DataFrame) -> DataFrame:
+    """A student's days with records; a day is ``missed`` if all its records are absences."""
+    return (
+        months.withColumn("number", F.explode(F.lit(list(range(1, 32)))))
+        .where("getbit(scheduled, number) = 1")
+        .selectExpr(
+            "student_id",
+            "date_add(month_start, number - 1) AS day",
+            "getbit(attended, number) = 0 AS missed",
+        )
     )

@@ -5,11 +5,11 @@ Rows of deleted students do not count. Jobs that aggregate per student drop them
 jobs start from :func:`known_attendance` or :func:`known_results`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.scores import is_finite, percent
-from rollbook.operators.joins import look_up, referring_to, salted_join
+from rollbook.operators.joins import in_tasks, look_up, referring_to, salted_join, tasks_for
 from rollbook.sources.tables import Tables
 
 
@@ -47,6 +47,11 @@ def with_grade(rows: DataFrame, tables: Tables, origin: DataFrame | None = None)
     return look_up(rows, "student_id", students, "grade_level", how="inner", origin=origin)
 
 
+def sized_like_attendance(rows: DataFrame, tables: Tables, *keys: Column | str) -> DataFrame:
+    """Deal rows out by ``keys`` for a step that handles about as many as the roll calls have."""
+    return in_tasks(rows, tasks_for(tables["session_students"], "session_id"), *keys)
+
+
 def _session_details(tables: Tables) -> DataFrame:
     return tables["sessions"].select(
         F.col("id").alias("session_id"),
