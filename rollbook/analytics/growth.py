@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.analytics.facts import attendance_records, of_known_students, scored_results
+from rollbook.analytics.facts import (
+    attendance_records,
+    of_known_students,
+    scored_results,
+    sized_like_attendance,
+)
 from rollbook.functions.days import day_of, month_of, week_of
 from rollbook.functions.marks import is_absent, total, usable_minutes
 from rollbook.operators.joins import look_up, referring_to
@@ -119,11 +124,17 @@ def minutes_before_assessment(spark: SparkSession, source: Source) -> DataFrame:
         .select(*moment, usable_minutes().alias("minutes"))
         .dropna()
     )
+    events = lessons.unionByName(sittings.select(moment), allowMissingColumns=True)
     timeline = materialize(
-        lessons.unionByName(sittings.select(moment), allowMissingColumns=True)
+        sized_like_attendance(events, tables, *moment)
         .groupBy(moment)
-        .agg(F.count("minutes").alias("records"), F.sum("minutes").alias("minutes"))
+        .agg(
+            F.count("minutes").alias("records"),
+            F.sum("minutes").alias("minutes"),
+            F.bool_or(F.isnull("minutes")).alias("has_sitting"),
+        )
     )
+    timeline = sized_like_attendance(timeline, tables, *COURSE, week_of())
     before = totals_before(
         timeline.withColumn("lesson_day", F.when(F.col("records") > 0, day_of())),
         COURSE,
@@ -132,7 +143,7 @@ def minutes_before_assessment(spark: SparkSession, source: Source) -> DataFrame:
         sums={"records_before": "records", "minutes_before": "minutes"},
         maxima={"last_lesson": "lesson_day"},
     )
-    return sittings.join(before, moment).select(
+    return sittings.join(before.where("has_sitting"), moment).select(
         *COURSE,
         "session_id",
         "records_before",
