@@ -24,6 +24,7 @@ from rollbook.plans.student_reports import (
     attendance_summary,
     day_marks,
     mark_runs,
+    single_marks,
 )
 from rollbook.plans.tutor_reports import WORKLOAD_KEYS, workload, workload_calendar
 from rollbook.sinks.report_csv import CsvLayout, read_report, report_path
@@ -168,7 +169,7 @@ def student_summary(
 def student_day_marks(spark: SparkSession, source: Source) -> DataFrame:
     """Give the student calendar in long form, a row per marked day, for tools that pivot."""
     tables = open_tables(spark, source)
-    return day_marks(mark_runs(tables["session_students"], tables), tables)
+    return day_marks(mark_runs(single_marks(tables["session_students"], tables)), tables)
 
 
 def student_calendar_per_program(

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.days import day_of
 from rollbook.plans.catalogue import STUDENT, TUTOR
 from rollbook.plans.extracts import named_people
-from rollbook.plans.student_reports import CELL, day_marks, mark_runs
+from rollbook.plans.student_reports import CELL, changed_day_marks, single_marks
 from rollbook.plans.tutor_reports import in_named_programs, workload_totals
 from rollbook.service.requests import with_fields
-from rollbook.sinks.stored_tables import KeyedTable
+from rollbook.sinks.stored_tables import KeyedTable, StepFolders
 from rollbook.sources.tables import Source
-from rollbook.streaming.live import LiveJob, save_state
+from rollbook.streaming.live import LiveJob
+from rollbook.workspace import scratch_space
 
 
 class LiveTable(LiveJob):
@@ -84,8 +85,8 @@ class TutorSummary(LiveTable):
 class StudentDayMarks(LiveTable):
     """The cells of the student calendar. A late roll call repairs the cell of its own day.
 
-    The state is kept by run, not by cell. A batch stores the text of the runs that it changes, and
-    then joins up the cells that those belong to.
+    There are nearly as many cells as entries, so Spark keeps no state for them. A batch appends its
+    marks to ``runs``, each under its cell and run, and then joins up the cells that they belong to.
     """
 
     streamed = ("session_students",)
@@ -95,20 +96,21 @@ class StudentDayMarks(LiveTable):
     keys = CELL
 
     @cached_property
-    def runs(self) -> KeyedTable:
-        columns = f"{self.columns}, moment timestamp_ntz, run bigint"
-        return KeyedTable(self.spark, f"{self.output}/runs", columns, [*CELL, "moment", "run"])
+    def runs(self) -> StepFolders:
+        columns = f"{self.columns}, moment timestamp_ntz, run bigint, id bigint"
+        return StepFolders(self.spark, f"{self.output}/runs", columns)
 
     def transform(self, roll_calls: DataFrame) -> DataFrame:
-        return mark_runs(roll_calls, self.tables)
+        return single_marks(roll_calls, self.tables)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self.runs.has(batch_id):
-            save_state(batch)
-        self.runs.upsert(batch, batch_id)
-        changed = self.runs.changed_in(batch_id).select(*CELL).distinct()
-        runs = self.runs.read().join(changed, list(CELL), "left_semi")
-        self.table.upsert(day_marks(runs, self.tables), batch_id)
+        steps = list(self.runs.newest_first(before=batch_id))
+        if self.table.latest() not in (None, batch_id, *steps):
+            raise FileNotFoundError(f"The marks of the stored cells are not in {self.runs.path}")
+        self.runs.write(batch, batch_id)
+        new, earlier = self.runs.read([batch_id]), self.runs.read(steps)
+        with scratch_space(self.spark):
+            self.table.upsert(changed_day_marks(new, earlier, self.tables), batch_id)
 
 
 class MissingRollCalls(LiveTable):

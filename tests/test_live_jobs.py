@@ -102,6 +102,31 @@ def test_a_crowded_cell_is_held_in_runs_and_in_order(spark, make_source, output,
     assert max(len(marks.split(",")) for (marks,) in tuples(job.runs.read(), "marks")) <= 16
 
 
+def test_day_marks_resume_from_stored_marks_without_any_state(spark, make_source, output):
+    class Crashing(StudentDayMarks):
+        def store(self, batch, batch_id):
+            self.runs.write(batch, batch_id)
+            raise InterruptedError("made-up crash")
+
+    source = make_source(
+        sessions=[
+            {"id": day, "program_id": 1, "session_date": at(f"2025-01-0{day} 10:00")}
+            for day in (6, 7, 8)
+        ],
+        students=[{"id": 1, "first_name": "Noor", "last_name": "Vale"}],
+        programs=[{"id": 1, "program_name": "Oak"}],
+    )
+    first = [{"id": 2 * n, "session_id": 6 + n // 2, "student_id": 1} for n in range(4)]
+    late = [{"id": day - 5, "session_id": day, "student_id": 1, "absent": True} for day in (6, 8)]
+    job = StudentDayMarks(spark, source, output)
+    arrive(job, session_students=first)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        arrive(Crashing(spark, source, output), session_students=late)
+    assert [cell[-1] for cell in arrive(job)] == ["P ,A ,P", "P ,P", "A"]
+    assert tuples(job.table.changed_in(1), "marks") == [("A",), ("P ,A ,P",)]
+    assert not Path(job.progress, "state").exists()
+
+
 def test_a_replay_takes_as_many_batches_as_its_bytes_demand(spark, awkward, output):
     tables = Tables(lambda name: read_table(spark, awkward, name).repartition(2))
     usual, bounded = (TutorSummary(spark, tables, f"{output}/{name}") for name in "ab")
