@@ -7,7 +7,9 @@ import pytest
 from rollbook.operators import matching
 from rollbook.plans import selection
 from rollbook.service import jobs
+from rollbook.service.requests import valid_requests
 from rollbook.service.sql import REPORT_SERVICE_BATCH_SQL
+from rollbook.sources.tables import open_tables
 from tests.support import assert_matches_sql, message, named_rows, tuples
 
 
@@ -40,3 +42,13 @@ def test_only_existing_students_in_the_wanted_subject_count_as_data(spark, make_
     )
     outcomes = tuples(jobs.report_service_batch(spark, source), "message_id", "outcome")
     assert outcomes == [(1, "no_report"), *((id, "no_data") for id in range(2, 7))]
+
+
+def test_sessions_are_copied_only_if_they_could_change_during_the_batch(spark, awkward, storing):
+    tables = open_tables(spark, awkward).reopened()
+    asked = valid_requests(tables["report_requests"])
+    assert selection.Selection.of_requests(tables, asked, asked.count()).is_dense
+    assert not storing.called
+    elsewhere = tables.replacing(sessions=tables["sessions"])
+    assert selection.Selection.of_requests(elsewhere, asked, asked.count()).is_dense
+    assert storing.call_count == 1
