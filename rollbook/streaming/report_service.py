@@ -86,7 +86,7 @@ class ReportService(LiveJob):
     def _serve(self, requests: DataFrame, batch_id: int | None = None) -> None:
         """Files, then the ledger, then the deliveries: a stop in between only repeats work."""
         with scratch_space(self.spark):
-            run = ReportRun(self.tables.reopened(), requests)
+            run = ReportRun(self.tables.reopened(), requests, f"{self.output}/lessons")
             keys = run.requests.select(_KEY).distinct()
             known = materialize(self._deliveries.read().join(keys, _KEY, "left_semi"))
             files = materialize(_due_files(run, known))

@@ -1,16 +1,18 @@
 """A backlog that selects each session many times stores less, and changes no result."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from rollbook.operators import matching
-from rollbook.plans import selection
+from rollbook.plans import lessons, selection
 from rollbook.service import jobs
 from rollbook.service.requests import valid_requests
 from rollbook.service.sql import REPORT_SERVICE_BATCH_SQL
 from rollbook.sources.tables import open_tables
-from tests.support import assert_matches_sql, message, named_rows, tuples
+from rollbook.streaming.report_service import ReportService
+from tests.support import assert_matches_sql, message, named_rows, tuples, write_table
 
 
 @pytest.fixture
@@ -52,3 +54,27 @@ def test_sessions_are_copied_only_if_they_could_change_during_the_batch(spark, a
     elsewhere = tables.replacing(sessions=tables["sessions"])
     assert selection.Selection.of_requests(elsewhere, asked, asked.count()).is_dense
     assert storing.call_count == 1
+
+
+def test_a_restarted_service_keeps_its_lessons_until_a_table_changes(
+    spark, make_source, output, storing, monkeypatch
+):
+    monkeypatch.setattr(lessons, "_lessons", working_out := Mock(wraps=lessons._lessons))
+    source = make_source(
+        sessions=[{"id": id, "location_id": id} for id in (1, 2)],
+        session_students=[{"id": id, "session_id": id, "student_id": id} for id in (1, 2)],
+        students=[{"id": 1}],
+        organization_report=[{"s3_output_key": key} for key in "123"],
+    )
+
+    def done_after(id, site):
+        request = message(id, location_id=site, sort_key="unknown", s3_output_key=str(id))
+        write_table(Path(output, f"inbox/report_requests/{id}"), "report_requests", [request])
+        service = ReportService(spark, source, output)
+        service.catch_up()
+        return [row.s3_output_key for row in service.ledger.read().dropna().collect()]
+
+    assert done_after(1, site=1) == done_after(2, site=2) == ["1"]
+    assert working_out.call_count == 1
+    write_table(Path(source, "students.parquet"), "students", [{"id": 2}])
+    assert sorted(done_after(3, site=2)) == ["1", "3"]
