@@ -90,7 +90,7 @@ class ReportService(LiveJob):
             keys = run.requests.select(_KEY).distinct()
             known = materialize(self._deliveries.read().join(keys, _KEY, "left_semi"))
             files = materialize(_due_files(run, known))
-            refused = run.write_files(self._folder, files)
+            refused = self._write(run, files)
             if refused is None:
                 refused = known.select(_KEY, "error").limit(0)
 
@@ -105,6 +105,14 @@ class ReportService(LiveJob):
             changes = stack([tried, stack([lapsed, delivered]).withColumn("released", F.lit(True))])
             self._deliveries.upsert(changes, self._deliveries.next_step(), F.isnotnull("released"))
 
+    def _write(self, run: ReportRun, files: DataFrame) -> DataFrame | None:
+        """Write the reports whose keys the storage takes; return all refusals, early or late."""
+        early = self._folder.reserve(files)
+        if early is None:
+            return run.write_files(self._folder, files)
+        late = run.write_files(self._folder, materialize(files.join(early, _KEY, "left_anti")))
+        return early if late is None else early.union(late)
+
 
 class RestartDrill(ReportService):
     """A service that stops once at the worst moment, between a batch's files and its ledger update.

@@ -9,6 +9,7 @@ from rollbook.operators import matching
 from rollbook.plans import lessons, selection
 from rollbook.service import jobs
 from rollbook.service.requests import valid_requests
+from rollbook.service.run import ReportRun
 from rollbook.service.sql import REPORT_SERVICE_BATCH_SQL
 from rollbook.sources.tables import open_tables
 from rollbook.streaming.report_service import ReportService
@@ -56,6 +57,19 @@ def test_sessions_are_copied_only_if_they_could_change_during_the_batch(spark, a
     assert storing.call_count == 1
 
 
+def test_kept_lessons_spare_a_sparser_batch_the_attendance_that_it_does_not_show(
+    spark, awkward, output, storing, monkeypatch
+):
+    tables = open_tables(spark, awkward)
+    lessons.attended_lessons(spark, tables, output)
+    monkeypatch.setattr(selection, "_is_dense", lambda *_: False)
+    asked = valid_requests(tables["report_requests"])
+    outcomes = tuples(ReportRun(tables, asked, output).outcomes)
+    [pairs] = [call.args[0] for call in storing.call_args_list if "report" in call.args[0].columns]
+    assert set(tuples(pairs, "report")) == {("student_detail",), ("student_calendar",)}
+    assert outcomes == tuples(ReportRun(tables, asked).outcomes)
+
+
 def test_a_restarted_service_keeps_its_lessons_until_a_table_changes(
     spark, make_source, output, storing, monkeypatch
 ):

@@ -357,6 +357,29 @@ def test_the_live_service_holds_refused_keys_and_delivers_them_later(
     assert sorted(entry_ids(output, "blocked/a")) == ["10", "20"]
 
 
+def test_a_refused_key_is_not_staged_and_a_late_refusal_is_held_too(
+    spark, three_sites, output, monkeypatch
+):
+    """A file is in the way of one report's folder, and a folder in the way of another's part."""
+    Path(output, "reports/late/part-00000.csv").mkdir(parents=True)
+    Path(output, "reports/early").touch()
+    stage = report_files._stage
+
+    def stage_all_but_the_first_message(storage, batches):
+        batches = list(batches)
+        if any(1 in batch["message_id"].to_pylist() for batch in batches):
+            raise RuntimeError("A refused report was staged.")
+        return stage(storage, batches)
+
+    monkeypatch.setattr(report_files, "_stage", stage_all_but_the_first_message)
+    keys = enumerate(["early", "late", "good"], 1)
+    deliver(output, "first.parquet", [message(id, s3_output_key=key) for id, key in keys])
+    service = ReportService(spark, three_sites, output)
+    service.catch_up()
+    assert tuples(service.held(), "s3_output_key", "message_id") == [("early", 1), ("late", 2)]
+    assert sorted(entry_ids(output, "good")) == ["10", "20"]
+
+
 def test_erasure_leaves_no_row_of_a_leaver_in_tables_or_reports(spark, make_source, output):
     """Student 1 left. Student 2 came on the cut-off day, and student 3 has no dated session."""
     days = {1: "2024-12-31 23:59", 2: "2025-01-01", 3: None}
